@@ -1,0 +1,28 @@
+"""Auditing the lookup from addresses to geography, which goes by city and country but not by state."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starloom.plans.geography import CITY_MATCH, accounts, geography, with_city_match, with_home
+from starloom.sources.tables import Sources
+
+
+def geography_ambiguity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the city names that match several geography rows, and count the customers put in the wrong state."""
+    sources = Sources(spark, source_dir)
+    members = geography(sources)
+    names = with_city_match(members, "city_name", "country_code").groupBy(*CITY_MATCH)
+    ambiguous = names.agg(
+        F.count("*").alias("member_count"),
+        F.count_distinct("state_province_id").alias("state_count"),
+        F.max("geography_key").alias("chosen_key"),
+        F.max_by("state_province_id", "geography_key").alias("chosen_state"),
+    ).where("member_count > 1")
+
+    customers = with_home(accounts(sources), sources, members)
+    residents = customers.groupBy(F.col("geography_key").alias("chosen_key"), "state_province_id").count()
+    placed = ambiguous.join(residents, "chosen_key", "left")
+    return placed.groupBy(*CITY_MATCH, "member_count", "state_count", "chosen_key").agg(
+        F.expr("coalesce(sum(count), 0) as customer_count"),
+        F.expr("coalesce(sum(count) filter (where state_province_id != chosen_state), 0) as misplaced_customers"),
+    )
