@@ -1,54 +1,60 @@
-"""Suggesting a subcategory for a product from the words in its name and the size of its price and cost."""
+"""Suggesting a subcategory for a product from the words in its name and the size of its price or cost.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+Each word votes for the subcategories that it was seen in, as strongly as its products agree with each other.
+"Tent" therefore counts for much and a colour for almost nothing. The votes are then weighed by how usual
+the product's price is in each subcategory. The model is two tables, so its vocabulary has no size limit.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import moment
+from starloom.operators.lookups import lookup
 from starloom.plans.dimensions import products
-from starloom.runtime.scratch import materialize
 from starloom.sources.tables import Sources
 
-# The model holds one weight per subcategory and token, so the vocabulary bounds its size.
-VOCABULARY_SIZE = 20_000
-SMOOTHING = 0.1
+# The standard deviation of log prices within a subcategory, and the weight that a far-off price still gets.
+PRICE_SPREAD = 0.4
+OUTLIER_WEIGHT = 0.01
 
 
 def subcategory_prediction(spark: SparkSession, source_dir: str, cutoff: str = "2024-01-01") -> DataFrame:
     """Learn from the categorized products last modified before `cutoff`, and predict for all the others."""
-    catalogue = materialize(
-        products(Sources(spark, source_dir)).select(
-            "product_id",
-            F.col("subcategory_key").alias("actual_key"),
-            F.concat(_words("product_name"), _bands("list_price"), _bands("standard_cost")).alias("tokens"),
-            (F.col("subcategory_key").isNotNull() & (F.col("modified_date") < moment(cutoff))).alias("teaches"),
-        )
-    )
-    training, others = catalogue.where("teaches"), catalogue.where("not teaches")
-    if training.isEmpty():
-        return others.selectExpr("product_id", "actual_key", "bigint(null) as predicted_key", "0D as confidence")
-
-    labels = StringIndexer(inputCol="actual_key", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-    counter = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE)
-    model = Pipeline(stages=[counter, NaiveBayes(smoothing=SMOOTHING)]).fit(labels.transform(training))
-    keys = F.split(F.lit(",".join(labels.labels)), ",").cast("array<bigint>")
-    return model.transform(others).select(
+    catalogue = products(Sources(spark, source_dir)).select(
         "product_id",
-        "actual_key",
-        keys[F.col("prediction").cast("int")].alias("predicted_key"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+        F.col("subcategory_key").alias("actual_key"),
+        _words("product_name").alias("words"),
+        F.ln("list_price").alias("price"),
+        F.ln("standard_cost").alias("cost"),
+        (F.col("subcategory_key").isNotNull() & (F.col("modified_date") < moment(cutoff))).alias("teaches"),
+    )
+    training = catalogue.where("teaches").withColumnRenamed("actual_key", "candidate")
+    worded = catalogue.where("not teaches").withColumn("word", F.explode("words"))
+
+    distance = f"coalesce(price - usual_price, cost - usual_cost, 0) / {PRICE_SPREAD}"
+    evidence = F.expr(f"sum(vote * (exp(-pow({distance}, 2) / 2) + {OUTLIER_WEIGHT})) as evidence")
+    candidates = lookup(worded, _votes(training), "word").groupBy("product_id", "actual_key", "candidate").agg(evidence)
+    return candidates.groupBy("product_id", "actual_key").agg(
+        # The last digits of a sum depend on its order, so they are kept out of the choice.
+        F.expr("max_by(candidate, struct(float(evidence), candidate)) as predicted_key"),
+        F.expr("coalesce(max(evidence) / sum(evidence), 0) as confidence"),
     )
 
 
 def _words(name: str) -> Column:
+    """The distinct words of a name, and the empty word, through which every subcategory gets a small vote."""
     # Upper case comes first, so that letters whose capital is two letters fold the same way in any spelling.
-    return F.regexp_extract_all(F.lower(F.upper(name)), F.lit(r"([\p{L}\p{M}\p{N}]+)"))
-
-
-def _bands(amount: str) -> Column:
-    """Two overlapping bands on a log scale, so that similar amounts share a token. No amount is a band too."""
-    bands = (f"concat('{amount}@{shift}:', coalesce(string(floor(ln({amount}) + {shift})), ''))" for shift in (0, 0.5))
-    return F.array(*map(F.expr, bands))
+    words = F.regexp_extract_all(F.lower(F.upper(name)), F.lit(r"([\p{L}\p{M}\p{N}]+)"))
+    return F.array_union(words, F.lit([""]))
+
+
+def _votes(training: DataFrame) -> DataFrame:
+    """Each word's `vote` for each `candidate` subcategory, with that subcategory's usual log price and cost."""
+    seen = training.select("candidate", F.explode("words").alias("word")).groupBy("word", "candidate").count()
+    word = Window.partitionBy("word")
+    uses = F.sum(F.expr("double(count)")).over(word)
+    # The smoothed chance that two products with this word are in the same subcategory.
+    agreement = (F.sum(F.expr("count * (count - 1D)")).over(word) + 0.2) / (uses * (uses - 1) + 2)
+    votes = seen.select("word", "candidate", (F.col("count") / uses * agreement**2).alias("vote"))
+    usual = training.groupBy("candidate").agg(F.avg("price").alias("usual_price"), F.avg("cost").alias("usual_cost"))
+    return lookup(votes, usual, "candidate")

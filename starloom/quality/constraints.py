@@ -24,7 +24,7 @@ from starloom.plans.model import (
     TABLES,
     Table,
 )
-from starloom.runtime.session import in_parallel
+from starloom.runtime.session import in_parallel, literal_rows
 from starloom.sources.tables import Sources
 from starloom.warehouse.tables import open_star
 
@@ -107,7 +107,7 @@ def check_primary_keys(spark: SparkSession, source_dir: str, warehouse_dir: str
         key_profile(rows, key).select(F.lit(name).alias("table_name"), F.lit(",".join(key)).alias("key_columns"), "*")
         for name, rows, key in tested
     )
-    return profiles.withColumn("is_unique", F.col("repeated_keys") == 0)
+    return profiles.drop("incomplete_rows").withColumn("is_unique", F.col("repeated_keys") == 0)
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
