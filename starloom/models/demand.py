@@ -5,10 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import date_of_key
 from starloom.operators.calendars import WEEK, date_bounds, fill_gaps
-from starloom.plans.star import SourceStar, with_attributes
+from starloom.plans.star import Star, fact_with
 from starloom.runtime.scratch import materialize
-from starloom.sources.tables import Sources
+from starloom.warehouse.tables import open_star
 
 WEEKS_PER_YEAR = 52
 YEARS_LEARNED = 4
@@ -18,10 +19,12 @@ SEASON_REACH = 2
 SEASON_PRIOR_UNITS = 20
 
 
-def demand_forecast(spark: SparkSession, source_dir: str, cutoff: str = "2024-01-01") -> DataFrame:
+def demand_forecast(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, cutoff: str = "2024-01-01"
+) -> DataFrame:
     """Forecast the 52 weeks from `cutoff` for each category that sold before it, beside the actual units."""
     start = date.fromisoformat(cutoff)
-    sold = materialize(_weekly_units(SourceStar(Sources(spark, source_dir)), start))
+    sold = materialize(_weekly_units(open_star(spark, source_dir, warehouse_dir), start))
     earlier = sold.where(F.col("week_start") < start)
     first_sale, _ = date_bounds(earlier, "week_start")
     weeks_known = (start - (first_sale or start)).days // 7
@@ -38,13 +41,13 @@ def demand_forecast(spark: SparkSession, source_dir: str, cutoff: str = "2024-01
     )
 
 
-def _weekly_units(star: SourceStar, start: date) -> DataFrame:
+def _weekly_units(star: Star, start: date) -> DataFrame:
     """Units per week and `category`, which is a struct so that the null category joins like any other."""
-    lines = star.sales_lines("product_key", "order_date", "quantity").where("quantity > 0")
-    day = F.col("order_date").cast("date")
+    lines = fact_with(star, "order_date_key", "quantity", product_key=["category_key"]).where("quantity > 0")
+    day = date_of_key("order_date_key")
     week_start = F.date_sub(day, F.pmod(F.datediff(day, F.lit(start)), F.lit(7))).alias("week_start")
-    weeks = with_attributes(lines, star, "product_key", "category_key").groupBy("category_key", week_start)
-    return weeks.agg(F.sum("quantity").alias("units")).selectExpr("struct(category_key) as category", "week_start", "units")
+    weeks = lines.groupBy("category_key", week_start).agg(F.sum("quantity").alias("units"))
+    return weeks.selectExpr("struct(category_key) as category", "week_start", "units")
 
 
 def _with_trend(series: DataFrame) -> DataFrame:

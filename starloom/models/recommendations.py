@@ -13,6 +13,7 @@ from starloom.functions.dates import moment
 from starloom.operators.lookups import lookup, top_per_key
 from starloom.operators.ordered import scan_slices, sum_before
 from starloom.runtime.scratch import materialize
+from starloom.runtime.session import shuffle_partitions
 from starloom.sources.tables import Sources
 
 LIST_LENGTH = 10
@@ -31,12 +32,18 @@ def product_recommendations(spark: SparkSession, source_dir: str, cutoff: str =
     shelved = purchases.withColumn("shelf", F.explode(F.array("subcategory", F.lit(_WHOLE_CATALOGUE))))
     popularity = shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
     ranked = popularity.withColumn("descending", -F.col("buyers"))
-    shelves = scan_slices(ranked, ["shelf"], ["descending", "product_id"], place=sum_before(F.lit(1)))
+    placed = scan_slices(ranked, ["shelf"], ["descending", "product_id"], place=sum_before(F.lit(1)))
+    shelves = materialize(placed.drop("descending"))
     tastes = materialize(shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("bought")))
 
-    offers = lookup(_places_to_try(_with_lift(tastes)), shelves, ["shelf", "place"], "inner")
-    scored = offers.groupBy("customer_id", "product_id").agg(F.expr("max(buyers * lift) as score"))
-    unowned = scored.join(purchases, ["customer_id", "product_id"], "left_anti")
+    places = _places_to_try(_with_lift(tastes))
+    offers = lookup(places, shelves, ["shelf", "place"], skewed_like=places)
+    entries = offers.selectExpr("customer_id", "product_id", "buyers * lift as score").unionByName(
+        purchases.selectExpr("customer_id", "product_id", "null as score")
+    )
+    # An entry without a score, from a purchase or from a place beyond the end of a shelf, rules its product out.
+    score = F.expr("if(count(score) = count(*), max(score), null) as score")
+    unowned = entries.groupBy("customer_id", "product_id").agg(score).where("score is not null")
     best = top_per_key(unowned, ["customer_id"], [F.desc("score"), "product_id"], LIST_LENGTH, "list_rank")
     return best.select("customer_id", "list_rank", "product_id", "score")
 
@@ -65,5 +72,6 @@ def _places_to_try(tastes: DataFrame) -> DataFrame:
     """
     last = f"bought + {LIST_LENGTH - 1}"
     runs = tastes.withColumn("first", F.expr(f"explode(sequence(0L, {last}, {_PLACES_PER_ROW}))"))
+    spread = runs.repartition(shuffle_partitions(tastes.sparkSession), "customer_id", "first")
     places = f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, {last}))) as place"
-    return runs.repartition("customer_id", "first").selectExpr("customer_id", "shelf", "lift", places)
+    return spread.selectExpr("customer_id", "shelf", "lift", places)

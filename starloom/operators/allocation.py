@@ -8,25 +8,19 @@ from pyspark.sql import functions as F
 from starloom.functions.money import with_money
 from starloom.operators.lookups import lookup
 from starloom.operators.ordered import scan_slices, sum_before
-from starloom.operators.skew import group_limit, split_hot
+from starloom.operators.skew import group_limit
 from starloom.runtime.scratch import materialize
 
 
-def allocate(
-    rows: DataFrame, key: str, order: str, amount: Column, weight: Column, hot: DataFrame | None
-) -> DataFrame:
+def allocate(rows: DataFrame, key: str, order: str, amount: Column, weight: Column, huge: bool = False) -> DataFrame:
     """Add each row's `position` in its group, from 1 by `order`, and its `share` of the amount in cents.
 
     `amount` and `weight` are doubles. The share is `(amount * weight) / total`, where the total adds the
     group's weights one by one in order. Without a positive total every row bears the whole amount. Cents
-    lost to rounding are not redistributed. The groups in `hot` are spread over many tasks.
+    lost to rounding are not redistributed. With `huge`, each group is spread over many tasks.
     """
     weighted = rows.withColumns({"_amount": amount, "_weight": weight})
-    if hot is None:
-        totalled = _total_by_window(weighted, key, order)
-    else:
-        ordinary, huge = split_hot(weighted, key, hot)
-        totalled = _total_by_window(ordinary, key, order).unionByName(_total_by_slices(huge, key, order))
+    totalled = (_total_by_slices if huge else _total_by_window)(weighted, key, order)
     return with_money(totalled, {"share": _share(F.col("_total"))}).drop("_amount", "_weight", "_total")
 
 
@@ -52,14 +46,15 @@ def _total_by_slices(rows: DataFrame, key: str, order: str) -> DataFrame:
     totals = materialize(numbered.groupBy(key).agg(F.sum("_weight").alias("_total"), slack.alias("_slack")))
 
     low, high = F.expr("_total - _slack"), F.expr("_total + _slack")
-    bounded = with_money(lookup(numbered, totals, key), {"_low": _share(low), "_high": _share(high)})
+    estimated = lookup(numbered, totals, key, skewed_like=numbered)
+    bounded = with_money(estimated, {"_low": _share(low), "_high": _share(high)})
     in_doubt = ((low > 0) != (high > 0)) | F.expr("_low is distinct from _high")
     undecided = materialize(bounded.where(in_doubt).select(key).distinct())
     totals = totals.drop("_slack")
     if not undecided.isEmpty():
         settled = _sum_in_order(numbered.join(undecided, key, "left_semi"), key)
         totals = materialize(totals.join(undecided, key, "left_anti").unionByName(settled))
-    return lookup(numbered, totals, key)
+    return lookup(numbered, totals, key, skewed_like=numbered)
 
 
 def _sum_in_order(numbered: DataFrame, key: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Iterative graph algorithms. Every step is written to the shared scratch folder, which cuts its lineage."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -78,7 +79,9 @@ def basket_pagerank(items: DataFrame, damping: float = 0.85, tolerance: float =
     `weight`, and its `score`. Scores flow from items into baskets and back, so no link is ever formed and
     a step is linear in the input, however wide a basket is.
 
-    Steps go on until every score is provably within `tolerance`, relatively, of the solution.
+    Links are symmetric, so the scores per weight solve a positive definite system. Conjugate gradients, in the
+    form that needs one pass per step (Chronopoulos and Gear, 1989), solve it in a fraction of the steps of power
+    iteration. They go on until every score is provably within `tolerance`, relatively, of the solution.
     """
     sizes = items.groupBy("basket").count().where("count > 1")
     links = materialize(lookup(items, sizes, "basket", "inner"))
@@ -87,23 +90,41 @@ def basket_pagerank(items: DataFrame, damping: float = 0.85, tolerance: float =
     if node_count == 0:
         return nodes.select("item", "weight", F.lit(0.0).alias("score"))
 
+    # Scores in proportion to weight are stationary under the links, so their residual is known without a pass.
     restart = (1 - damping) / node_count
-    scores = nodes.withColumn("score", restart + damping * F.col("weight") / total_weight)
+    state = nodes.withColumn("score", F.col("weight") / total_weight).selectExpr(
+        "*", f"{restart}D - {1 - damping}D * score as residual", "0D as direction", "0D as effect"
+    )
+    earlier_energy, step = math.inf, 1.0
     while True:
-        sent = lookup(links, scores.selectExpr("item", "score / weight as flow"), "item", "inner")
-        pooled = sent.groupBy("basket").agg(F.sum("flow").alias("pool"))
-        received = lookup(links, pooled, "basket", "inner").groupBy("item").agg(F.sum("pool").alias("pools"))
-        updated = restart + damping * F.expr("pools - baskets * score / weight")
-        stepped = scores.join(received, "item").withColumn("updated", updated)
-
-        # If no score moves by more than a share of the restart term, none is further than that share from
-        # the solution. The same holds for a share of (1 - damping) * weight * the least score per weight.
+        # If no residual exceeds a share of the restart term, no score is further than that share from the
+        # solution. The same holds for a share of (1 - damping) * weight * the least score per weight.
         progress = Observation()
-        watched = stepped.observe(
-            progress,
-            F.expr(f"max(abs(updated - score)) / {restart}D as by_restart"),
-            F.expr(f"max(abs(updated - score) / weight) / min(updated / weight) / {1 - damping}D as by_weight"),
+        state = materialize(
+            _with_response(state, links, damping).observe(
+                progress,
+                F.expr("sum(residual * residual / weight) as energy"),
+                F.expr("sum(residual * response / weight) as curvature"),
+                F.expr(f"max(abs(residual)) <= {tolerance * restart}D as close_by_restart"),
+                F.expr(f"max(abs(residual) / weight) <= {tolerance * (1 - damping)}D * min(score / weight) as close"),
+            )
         )
-        scores = materialize(watched.selectExpr("item", "weight", "baskets", "updated as score"))
-        if min(progress.get.values()) <= tolerance:
-            return scores.drop("baskets")
+        measured = progress.get
+        if measured["close"] or measured["close_by_restart"]:
+            return state.select("item", "weight", F.expr("score + residual as score"))
+        momentum = measured["energy"] / earlier_energy
+        step = measured["energy"] / (measured["curvature"] - momentum * measured["energy"] / step)
+        earlier_energy = measured["energy"]
+        turned = {"direction": f"residual + {momentum}D * direction", "effect": f"response + {momentum}D * effect"}
+        moved = {"score": f"score + {step}D * direction", "residual": f"residual - {step}D * effect"}
+        for update in (turned, moved):
+            state = state.withColumns({name: F.expr(value) for name, value in update.items()})
+
+
+def _with_response(state: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """Add `response`: by how much the residuals would fall if they were added to the scores."""
+    sent = lookup(links, state.selectExpr("item", "residual / weight as flow"), "item", "inner", skewed_like=links)
+    pooled = sent.groupBy("basket").agg(F.sum("flow").alias("pool"))
+    received = lookup(links, pooled, "basket").groupBy("item").agg(F.sum("pool").alias("pools"))
+    response = F.expr(f"residual - {damping}D * (pools - baskets * residual / weight)")
+    return state.join(received, "item").withColumn("response", response).drop("pools")

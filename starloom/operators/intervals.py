@@ -5,13 +5,14 @@ and another shuffle of the rows. Flattening the versions into disjoint periods f
 exactly one period.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import from_micros, to_micros
-from starloom.operators.lookups import lookup
+from starloom.operators.lookups import ROUTE, lookup, routed
 from starloom.operators.ordered import following, previous, scan_groups, scan_slices, sum_before
 from starloom.operators.skew import hot_keys, split_hot
 from starloom.runtime.scratch import materialize
@@ -63,22 +64,27 @@ class Timeline:
     def materialized(self) -> "Timeline":
         return replace(self, periods=materialize(self.periods))
 
-    def join_to(self, rows: DataFrame, at: str) -> DataFrame:
+    def join_to(
+        self, rows: DataFrame, at: str, skewed_like: DataFrame | None = None, salt_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Add to each row the columns of its key's period at time `at`, or nulls for an unknown key.
 
         The join is on key and grid cell. A short history lies in one cell of the coarsest grid. Each period
         of a long history is filed in the grid that suits its length, where it touches about two cells and
         shares them with a few dozen others at most. A row probes one cell in each grid that its key uses.
+        Keys that are frequent in `skewed_like` are salted, as `routed` describes.
         """
         periods, probes = self._with_scales(rows.withColumn("_at", to_micros(at)))
         cells = F.expr("sequence(shiftright(since, _scale), shiftright(until - 1, _scale))")
-        filed = periods.withColumn("_cell", F.explode(cells)).withColumnRenamed(self.key, "_key")
+        filed = periods.withColumn("_cell", F.explode(cells))
+        probes, filed = routed(probes, filed, [self.key], skewed_like, salt_by)
+        filed = filed.withColumnsRenamed({self.key: "_filed_key", ROUTE: "_filed_route"})
         matches = F.expr(
-            f"`{self.key}` = _key and _probed = _scale and shiftright(_at, _probed) = _cell"
-            " and since <= _at and _at < until"
+            f"`{self.key}` = _filed_key and {ROUTE} = _filed_route"
+            " and _probed = _scale and shiftright(_at, _probed) = _cell and since <= _at and _at < until"
         )
         found = probes.join(filed, matches, "left").where("since is not null or _only_probe")
-        return found.drop("_key", "_at", "_probed", "_only_probe", "_scale", "_cell", "since", "until")
+        return found.select(*rows.columns, *self.periods.drop(self.key, "since", "until").columns)
 
     def _with_scales(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The periods with the grid each is filed in, and the rows once for each grid they must probe."""

@@ -1,35 +1,89 @@
 """Many-to-one joins, and the picks that make their right side unique.
 
-No join here is hinted. Spark broadcasts a side whose measured size is under its threshold, and shuffles
-it otherwise.
+No join here is hinted. Spark broadcasts a side whose size is under the session's threshold. Beyond it the
+join is shuffled, and its frequent keys are salted.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.skew import frequent_values
+from starloom.runtime.session import shuffle_partitions
 
-def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
+ROUTE = "_route"
+
+# A salted key is cut into pieces of this fraction of an average partition, so that the pieces spread evenly.
+_PIECES_PER_PARTITION = 16
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "left",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
     """Join `rows`, in which some keys may be hot, to a table that is keyed by the same column names.
 
-    Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle
-    and the next operator doesn't rely on the join's partitioning. An aggregate or another join on the
-    same key, before or after, would silently prevent that. Joining on a derived column as well gives this
-    join a partitioning that no neighbour shares, and adds no shuffle when `table` is broadcast.
+    `skewed_like` has the key columns in about the same mix as `rows`, and is cheap to scan. See `routed`.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    rows, table = routed(rows, table, keys, skewed_like)
+    return rows.join(table, [*keys, ROUTE], how).drop(ROUTE)
+
+
+def routed(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], skewed_like: DataFrame | None, salt_by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides of a join on `keys` a `ROUTE` column to join on as well, which keeps hot keys divisible.
+
+    If `table` is too large to broadcast, each frequent key of `skewed_like` gets several routes. Its rows are
+    dealt out over them by `salt_by`, by default all columns, and its table rows are copied to each.
+
+    Any other key has one route, and is left to adaptive execution. That splits a key only if both sides come
+    straight from a shuffle and the next operator doesn't rely on the join's partitioning, which an aggregate or
+    a second join on the same key would. No neighbour is partitioned by route, so none can.
+    """
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if any(row_types[key] != table_types[key] for key in keys):
         raise TypeError(f"both sides of a lookup need the same types for {', '.join(keys)}")
-    route = F.hash(*keys)
-    joined = rows.withColumn("_route", route).join(table.withColumn("_route", route), [*keys, "_route"], how)
-    return joined.drop("_route")
-
-
-def highest_key_lookup(rows: DataFrame, dimension: DataFrame, names: Sequence[str], key: str) -> DataFrame:
+    key_hash = f"xxhash64({', '.join(keys)})"
+    salts = {} if skewed_like is None or _fits_broadcast(table) else _salts_needed(skewed_like, key_hash)
+    if not salts:
+        return rows.withColumn(ROUTE, F.expr(key_hash)), table.withColumn(ROUTE, F.expr(key_hash))
+
+    by_hash = ", ".join(f"{value}L, {count}" for value, count in salts.items())
+    count = f"if({key_hash} in ({', '.join(f'{value}L' for value in salts)}), map({by_hash})[{key_hash}], 1)"
+    salt = f"pmod(hash({', '.join(salt_by or rows.columns)}), {count})"
+    copies = table.withColumn(ROUTE, F.expr(f"explode(sequence(0, {count} - 1))"))
+    return (
+        rows.withColumn(ROUTE, F.expr(f"{key_hash} ^ {salt}")),
+        copies.withColumn(ROUTE, F.expr(f"{key_hash} ^ {ROUTE}")),
+    )
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether the planner's estimate of the table's size is within the session's broadcast threshold."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def _salts_needed(rows: DataFrame, key_hash: str) -> dict[int, int]:
+    """The number of routes for each key that would fill half a shuffle partition or more. There are at most 250."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    frequent = frequent_values(rows.selectExpr(f"{key_hash} as key"), "key").collect()
+    filled = {key: partitions * key_rows / total_rows for key, key_rows, total_rows in frequent}
+    return {key: math.ceil(share * _PIECES_PER_PARTITION) for key, share in filled.items() if share >= 0.5}
+
+
+def highest_key_lookup(
+    rows: DataFrame, dimension: DataFrame, names: Sequence[str], key: str, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Add a dimension's surrogate `key` by natural name. Of members with equal names the highest key wins."""
-    return lookup(rows, dimension.groupBy(*names).agg(F.max(key).alias(key)), names)
+    return lookup(rows, dimension.groupBy(*names).agg(F.max(key).alias(key)), names, skewed_like=skewed_like)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -1,17 +1,25 @@
-"""Finding the groups that are too large for one task.
+"""Finding the keys that hold too many rows for one task.
 
-Adaptive execution splits a skewed join, and partial aggregation absorbs a skewed `groupBy`. Nothing in
-Spark splits a window partition or a collected group. Operators that need those ask for the hot groups
-first and send them along a route that spreads each one over many tasks. Both routes give the same rows.
+Partial aggregation absorbs a skewed `groupBy`, but a window partition, a collected group and a shuffled join
+key each go to one task. Operators that need those ask here first, and send the hot keys along a route that
+spreads each one over many tasks. Both routes give the same rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.runtime.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.starloom.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 50_000
 
+# A value is frequent from half a percent of the rows. The sketch's counts are off by less than 0.03% of the
+# rows, so reporting from 0.45% misses none, and no more than 1 / 0.42% values can get there.
+_REPORTED_SHARE = 0.0045
+_MOST_REPORTED = 250
+_SKETCH_SIZE = 10_000
+_SKETCH_MERGERS = 64
+
 
 def group_limit(spark: SparkSession, at_most: int | None = None) -> int:
     """How many rows of one group a task may hold. Operators with quadratic work lower it with `at_most`."""
@@ -29,5 +37,23 @@ def hot_keys(rows: DataFrame, key: str, at_most: int | None = None) -> DataFrame
 def split_hot(rows: DataFrame, key: str, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary groups, and the rows of the groups in `hot`."""
     hot = hot.withColumnRenamed(key, "_hot")
-    is_hot = rows[key].eqNullSafe(hot["_hot"])
+    is_hot = F.expr(f"`{key}` <=> _hot")
     return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
+
+
+def frequent_values(rows: DataFrame, column: str) -> DataFrame:
+    """Each `key_value` that has half a percent of a column's non-null `total_rows`, with its `estimated_rows`.
+
+    There are at most 250. It takes one scan, which shuffles only a fixed-size frequent-items sketch per task.
+    """
+    values = rows.where(F.col(column).isNotNull())
+    # Sketches are merged in two steps, so that no single task has to read those of a whole cluster.
+    partial_sketches = values.groupBy((F.spark_partition_id() % _SKETCH_MERGERS).alias("merger")).agg(
+        F.expr(f"approx_top_k_accumulate(`{column}`, {_SKETCH_SIZE}) as sketch"), F.count("*").alias("rows")
+    )
+    merged = partial_sketches.selectExpr(
+        f"approx_top_k_combine(sketch, {_SKETCH_SIZE}) as sketch", "sum(rows) as total_rows"
+    )
+    top = merged.where("total_rows > 0").selectExpr(f"inline(approx_top_k_estimate(sketch, {_MOST_REPORTED}))", "*")
+    frequent = top.where(f"count >= {_REPORTED_SHARE} * total_rows")
+    return frequent.selectExpr("item as key_value", "count as estimated_rows", "total_rows")

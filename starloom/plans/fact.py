@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_key
 from starloom.functions.money import number_or_zero, with_money
 from starloom.operators.allocation import allocate
+from starloom.operators.compare import union_all
 from starloom.operators.intervals import Timeline, flatten_versions
-from starloom.operators.lookups import highest_key_lookup
-from starloom.operators.ordered import scan_groups, sum_before
-from starloom.operators.skew import hot_keys
+from starloom.operators.lookups import highest_key_lookup, lookup
+from starloom.operators.skew import hot_keys, split_hot
 from starloom.plans.dimensions import NO_CARD_NAME, ONLINE_KEY
 from starloom.plans.model import FACT_ONLINE_SALES
 from starloom.runtime.session import in_parallel
@@ -78,34 +78,51 @@ def sales_lines(sources: Sources, lookups: FactLookups, columns: Sequence[str] =
             lambda: hot_keys(details, "sales_order_id") if wanted & _PER_ORDER_COLUMNS else None,
         ],
     )
+    orders = headers
     if wanted & _CARD_COLUMNS:
-        headers = headers.join(sources["credit_card"], "credit_card_id", "left").fillna({"card_type": NO_CARD_NAME})
+        orders = lookup(orders, sources["credit_card"], "credit_card_id", skewed_like=headers)
+        orders = orders.fillna({"card_type": NO_CARD_NAME})
     if methods is not None:
-        headers = with_payment_method(headers, methods)
+        orders = with_payment_method(orders, methods)
+    orders = with_order_keys(orders.withColumnRenamed("sales_order_number", "order_key"))
+
+    if huge_orders is None:
+        lines = _join_orders(details, orders, wanted, huge=False)
+    else:
+        ordinary, huge = split_hot(details, "sales_order_id", huge_orders)
+        few_orders = materialize(orders.join(huge_orders, "sales_order_id", "left_semi"))
+        parts = _join_orders(ordinary, orders, wanted, huge=False), _join_orders(huge, few_orders, wanted, huge=True)
+        lines = union_all(parts)
+    if costs is not None:
+        lines = _with_cost(costs.join_to(lines, "order_date", skewed_like=details, salt_by=["sales_order_detail_id"]))
+    return lines.select(*columns)
 
+
+def _join_orders(details: DataFrame, orders: DataFrame, wanted: set[str], huge: bool) -> DataFrame:
+    """Lines with their order and prices and, if wanted, with their number and their share of the freight."""
+    if huge:
+        lines = lookup(details, orders, "sales_order_id", "inner", skewed_like=details)
+    else:
+        # A plain join, so that the window finds the lines already partitioned by order.
+        lines = details.join(orders, "sales_order_id")
     # Prices come before the window and costs after it. In one stage their generated code would outgrow the
     # size of method that the JVM compiles.
-    orders = with_order_keys(headers.withColumnRenamed("sales_order_number", "order_key"))
-    lines = with_prices(details.join(orders, "sales_order_id"))
-    if "delivery_cost" in wanted:
-        lines = with_delivery_cost(lines, "sales_order_id", "sales_order_detail_id", huge_orders)
-    elif "order_line_number" in wanted:
-        lines = _with_line_number(lines, huge_orders)
-    if costs is not None:
-        lines = _with_cost(lines, costs)
-    return lines.select(*columns)
+    lines = with_prices(lines)
+    if wanted & _PER_ORDER_COLUMNS:
+        lines = with_delivery_cost(lines, "sales_order_id", "sales_order_detail_id", huge)
+    return lines
 
 
 def with_payment_method(orders: DataFrame, dim_payment_method: DataFrame) -> DataFrame:
     """Add `payment_method_key` by the exact, raw `card_type`. No type means no card; an unknown one gives null."""
     name = F.coalesce(F.expr("nullif(card_type, '')"), F.lit(NO_CARD_NAME))
     named = orders.withColumn("payment_method_name", name)
-    return highest_key_lookup(named, dim_payment_method, ["payment_method_name"], "payment_method_key")
+    return highest_key_lookup(named, dim_payment_method, ["payment_method_name"], "payment_method_key", named)
 
 
-def with_delivery_cost(lines: DataFrame, order: str, sequence: str, huge_orders: DataFrame | None) -> DataFrame:
+def with_delivery_cost(lines: DataFrame, order: str, sequence: str, huge: bool) -> DataFrame:
     """Number each order's lines by `sequence`, and spread its freight over them by line total."""
-    shared = allocate(lines, order, sequence, number_or_zero("freight"), number_or_zero("line_total"), huge_orders)
+    shared = allocate(lines, order, sequence, number_or_zero("freight"), number_or_zero("line_total"), huge)
     return shared.withColumns({"order_line_number": F.col("position"), "delivery_cost": F.col("share")})
 
 
@@ -135,16 +152,10 @@ def with_prices(lines: DataFrame) -> DataFrame:
     return with_money(lines.withColumns(sold), prices)
 
 
-def _with_line_number(lines: DataFrame, huge_orders: DataFrame | None) -> DataFrame:
-    earlier = sum_before(F.lit(1))
-    counted = scan_groups(lines, "sales_order_id", ["sales_order_detail_id"], huge_orders, earlier_lines=earlier)
-    return counted.withColumn("order_line_number", F.expr("int(earlier_lines + 1)"))
-
-
-def _with_cost(lines: DataFrame, costs: Timeline) -> DataFrame:
+def _with_cost(lines: DataFrame) -> DataFrame:
     """Add the cost in force when the order was placed, else the product's current cost, else 0."""
     source = F.when(F.col("standard_cost").isNotNull(), "history").when(F.col("current_cost").isNotNull(), "product")
-    costed = costs.join_to(lines, "order_date").withColumns(
+    costed = lines.withColumns(
         {
             "effective_cost": F.expr(f"cast(coalesce(standard_cost, current_cost, 0) as {AMOUNT})"),
             "cost_source": source.otherwise("none"),

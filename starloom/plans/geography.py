@@ -74,10 +74,14 @@ def homes(sources: Sources, dim_geography: DataFrame) -> DataFrame:
     """
     addresses = sources["postal_address"].select("address_id", "city", "state_province_id")
     links = sources["business_entity_address"].withColumnRenamed("business_entity_id", "person_id")
-    primary = first_per_key(links.join(addresses, "address_id"), ["person_id"], ["address_type_id", "address_id"])
-    placed = with_city_match(primary.join(states(sources), "state_province_id"), "city", "country_region_code")
+    linked = lookup(links, addresses, "address_id", "inner", skewed_like=links)
+    primary = first_per_key(linked, ["person_id"], ["address_type_id", "address_id"])
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return with_city_match(rows.join(states(sources), "state_province_id"), "city", "country_region_code")
+
     members = with_city_match(dim_geography, "city_name", "country_code")
-    keyed = highest_key_lookup(placed, members, CITY_MATCH, "geography_key")
+    keyed = highest_key_lookup(placed(primary), members, CITY_MATCH, "geography_key", skewed_like=placed(addresses))
     return keyed.select("person_id", "state_province_id", "geography_key")
 
 
@@ -87,8 +91,9 @@ def accounts(sources: Sources) -> DataFrame:
 
 def with_names(customers: DataFrame, sources: Sources) -> DataFrame:
     """Add the account holder's names as they are. Shops and guests have none."""
-    return lookup(customers, sources["person"].withColumnRenamed("business_entity_id", "person_id"), "person_id")
+    people = sources["person"].withColumnRenamed("business_entity_id", "person_id")
+    return lookup(customers, people, "person_id", skewed_like=accounts(sources))
 
 
 def with_home(customers: DataFrame, sources: Sources, dim_geography: DataFrame) -> DataFrame:
-    return lookup(customers, homes(sources, dim_geography), "person_id")
+    return lookup(customers, homes(sources, dim_geography), "person_id", skewed_like=accounts(sources))

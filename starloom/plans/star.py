@@ -17,6 +17,9 @@ class Star(Protocol):
     def table(self, table: Table, *columns: str) -> DataFrame:
         """The given columns of a warehouse table, by default all of them."""
 
+    def key_mix(self, key: str) -> DataFrame | None:
+        """A column named `key` that is skewed like the fact's and is cheap to scan, if there is one."""
+
 
 _STANDALONE_PLANS = {
     model.DIM_DATE: dimensions.calendar,
@@ -28,6 +31,12 @@ _STANDALONE_PLANS = {
     model.DIM_PRODUCT: dimensions.products,
 }
 
+# Where the keys of the two dimensions that outgrow a broadcast come from.
+_SOURCE_OF_KEY = {
+    "product_key": ("sales_order_detail", "product_id"),
+    "customer_key": ("sales_order_header", "customer_id"),
+}
+
 # The source tables that each plan reads.
 SOURCES_OF = {
     model.DIM_DATE: ("sales_order_header",),
@@ -76,6 +85,12 @@ class SourceStar:
             rows = self._standalone[table]()
         return table.typed(rows, *columns)
 
+    def key_mix(self, key: str) -> DataFrame | None:
+        if key not in _SOURCE_OF_KEY:
+            return None
+        table, column = _SOURCE_OF_KEY[key]
+        return self.sources[table].selectExpr(f"{column} as {key}")
+
     def sales_lines(self, *columns: str) -> DataFrame:
         """Fact rows with any mix of fact columns and the source columns that they were made from."""
         return fact.sales_lines(self.sources, self.lookups, columns)
@@ -89,7 +104,19 @@ class SourceStar:
         return customers
 
 
+def fact_with(star: Star, *columns: str, **attributes: Sequence[str]) -> DataFrame:
+    """Fact `columns` together with dimension attributes, which are given by the fact's key for their dimension."""
+    rows = star.table(model.FACT_ONLINE_SALES, *dict.fromkeys([*columns, *attributes]))
+    for key, names in attributes.items():
+        rows = lookup(rows, _dimension_by_key(star, key, names), key, skewed_like=star.key_mix(key))
+    return rows
+
+
 def with_attributes(rows: DataFrame, star: Star, key: str, *attributes: str) -> DataFrame:
     """Add attributes of the dimension that the foreign key column `key` points at. No row is lost or repeated."""
+    return lookup(rows, _dimension_by_key(star, key, attributes), key)
+
+
+def _dimension_by_key(star: Star, key: str, attributes: Sequence[str]) -> DataFrame:
     dimension = next(table.foreign_keys[key] for table in model.TABLES if key in table.foreign_keys)
-    return lookup(rows, star.table(dimension, *dimension.key, *attributes).toDF(key, *attributes), key)
+    return star.table(dimension, *dimension.key, *attributes).toDF(key, *attributes)

@@ -5,19 +5,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import is_blank
 from starloom.operators.compare import stack, union_all
+from starloom.operators.skew import frequent_values
 from starloom.runtime.session import literal_rows
 from starloom.sources.tables import Sources
 
 PROFILED_TABLES = ("sales_order_header", "sales_order_detail")
 WATCHED_KEYS = {"product_id": "sales_order_detail", "customer_id": "sales_order_header"}
 
-# A key is hot from half a percent of the rows. The sketch's counts are off by less than 0.03% of the rows, so
-# reporting from 0.45% misses no hot key, and no more than 1 / 0.42% keys can get there.
-_REPORTED_SHARE = 0.0045
-_MOST_REPORTED = 250
-_SKETCH_SIZE = 10_000
-_SKETCH_MERGERS = 64
-
 
 def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile every column of the order headers and lines."""
@@ -55,18 +49,3 @@ def approx_hot_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the products and customers with at least half a percent of the rows, with estimated row counts."""
     sources = Sources(spark, source_dir)
     return stack({key: frequent_values(sources[table], key) for key, table in WATCHED_KEYS.items()}, "column_name")
-
-
-def frequent_values(rows: DataFrame, column: str) -> DataFrame:
-    """A column's hot values, from one scan that shuffles only a fixed-size frequent-items sketch per task."""
-    values = rows.where(F.col(column).isNotNull())
-    # Sketches are merged in two steps, so that no single task has to read those of a whole cluster.
-    partial_sketches = values.groupBy((F.spark_partition_id() % _SKETCH_MERGERS).alias("merger")).agg(
-        F.expr(f"approx_top_k_accumulate(`{column}`, {_SKETCH_SIZE}) as sketch"), F.count("*").alias("rows")
-    )
-    merged = partial_sketches.selectExpr(
-        f"approx_top_k_combine(sketch, {_SKETCH_SIZE}) as sketch", "sum(rows) as total_rows"
-    )
-    top = merged.where("total_rows > 0").selectExpr(f"inline(approx_top_k_estimate(sketch, {_MOST_REPORTED}))", "*")
-    hot = top.where(f"count >= {_REPORTED_SHARE} * total_rows")
-    return hot.selectExpr("item as key_value", "count as estimated_rows", "total_rows")

@@ -8,7 +8,7 @@ from starloom.functions.money import MONEY_TOTAL, extended, money_total, ratio,
 from starloom.operators.lookups import top_per_key
 from starloom.operators.ordered import scan_slices, sum_before
 from starloom.plans.model import DIM_PRODUCT, FACT_ONLINE_SALES
-from starloom.plans.star import with_attributes
+from starloom.plans.star import fact_with, with_attributes
 from starloom.runtime.scratch import materialize
 from starloom.warehouse.tables import open_star
 
@@ -44,8 +44,7 @@ def discount_effect(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     """Per subcategory and discount level: its cost, its margin, and units per line against no discount."""
     star = open_star(spark, source_dir, warehouse_dir)
     amounts = ("discount_pctg", "discount_amount", "transaction_price", "product_cost")
-    sales = star.table(FACT_ONLINE_SALES, "product_key", "quantity", *amounts).where("quantity > 0")
-    lines = with_attributes(sales, star, "product_key", "subcategory_key")
+    lines = fact_with(star, "quantity", *amounts, product_key=["subcategory_key"]).where("quantity > 0")
     levels = lines.groupBy("subcategory_key", "discount_pctg").agg(
         F.count("*").alias("line_count"),
         F.avg("quantity").alias("avg_quantity"),

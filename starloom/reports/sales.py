@@ -7,7 +7,7 @@ from starloom.functions.dates import month_key, year_of_key
 from starloom.functions.money import MONEY_TOTAL, extended, money_total, ratio, total_revenue
 from starloom.plans.fact import order_totals
 from starloom.plans.model import FACT_ONLINE_SALES
-from starloom.plans.star import with_attributes
+from starloom.plans.star import fact_with
 from starloom.sources.tables import Sources
 from starloom.warehouse.tables import open_star
 
@@ -29,10 +29,7 @@ def sales_star(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
     """Every fact row with the names from its seven dimensions. An unmatched key leaves them null."""
     star = open_star(spark, source_dir, warehouse_dir)
     measures = ("quantity", "transaction_price", "delivery_cost", "product_cost")
-    rows = star.table(FACT_ONLINE_SALES, *FACT_ONLINE_SALES.key, *STAR_ATTRIBUTES, *measures)
-    for key, attributes in STAR_ATTRIBUTES.items():
-        rows = with_attributes(rows, star, key, *attributes)
-    return rows.select(
+    return fact_with(star, *FACT_ONLINE_SALES.key, *measures, **STAR_ATTRIBUTES).select(
         *FACT_ONLINE_SALES.key,
         "full_date",
         "customer_key",
@@ -52,10 +49,9 @@ def sales_summary(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
     """Online sales by year and category. Amounts are summed; unit prices and percentages are only averaged."""
     star = open_star(spark, source_dir, warehouse_dir)
     prices = ("catalog_price", "discount_amount", "discount_pctg", "transaction_price", "delivery_cost")
-    fact = star.table(FACT_ONLINE_SALES, "order_key", "order_date_key", "product_key", "quantity", *prices)
-    lines = with_attributes(fact, star, "product_key", "category_key", "category_name")
-    years = lines.groupBy(year_of_key("order_date_key").alias("calendar_year"), "category_key", "category_name")
-    return years.agg(
+    category = ("category_key", "category_name")
+    lines = fact_with(star, "order_key", "order_date_key", "quantity", *prices, product_key=category)
+    return lines.groupBy(year_of_key("order_date_key").alias("calendar_year"), *category).agg(
         F.count("*").alias("line_count"),
         F.count_distinct("order_key").alias("order_count"),
         F.sum("quantity").alias("units"),

@@ -7,7 +7,7 @@ from starloom.functions.dates import date_of_key, month_key
 from starloom.functions.money import money_total, ratio, total_revenue
 from starloom.operators.calendars import MONTH, date_bounds, fill_gaps
 from starloom.plans.model import DIM_DATE, FACT_ONLINE_SALES
-from starloom.plans.star import with_attributes
+from starloom.plans.star import fact_with
 from starloom.runtime.scratch import materialize
 from starloom.sources.tables import Sources
 from starloom.warehouse.tables import open_star
@@ -38,8 +38,7 @@ def order_to_ship_calendar(spark: SparkSession, source_dir: str, warehouse_dir:
 def monthly_revenue_trend(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each category's revenue in every month, with its year to date and the same month a year earlier."""
     star = open_star(spark, source_dir, warehouse_dir)
-    fact = star.table(FACT_ONLINE_SALES, "product_key", "order_date_key", "quantity", "transaction_price")
-    lines = with_attributes(fact, star, "product_key", "category_key")
+    lines = fact_with(star, "order_date_key", "quantity", "transaction_price", product_key=["category_key"])
     month = F.trunc(date_of_key("order_date_key"), "month").alias("month")
     sold = materialize(lines.groupBy("category_key", month).agg(total_revenue()))
     months = fill_gaps(sold, ["category_key"], "month", date_bounds(sold, "month"), MONTH)

@@ -75,6 +75,12 @@ def match_lines_to_headers(
     return start_job("order_line_match", inserts, store, rematch_orders, every)
 
 
+def match_inserts(changes: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+    """Run `match_lines_to_headers` on a feed that carries both tables."""
+    headers, lines = changes.where("source_table = 'header'"), changes.where("source_table = 'detail'")
+    return match_lines_to_headers(headers, lines, store, every)
+
+
 def _pair_inserts(inserts: DataFrame) -> DataFrame:
     """Join on order and hour, so that a busy order compares only inserts that are close in time."""
     timed = inserts.withColumn("at", to_micros("changed_at"))

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.functions.dates import date_of_key
 from starloom.functions.money import extended, money_total
 from starloom.incremental.orders import FACT, OrderSync
 from starloom.incremental.products import stage_product_upsert
 from starloom.plans.fact import sales_lines
 from starloom.plans.model import DIM_PRODUCT
-from starloom.plans.star import SourceStar
+from starloom.plans.star import SourceStar, fact_with
 from starloom.sources.schemas import LINE_STATE
 from starloom.sources.tables import Sources
 from starloom.streaming.runner import start_job
@@ -63,13 +64,12 @@ def sum_daily_sales(lines: DataFrame, sources: Sources, warehouse: Warehouse, ev
     The totals are additive, so each batch is added to the stored ones. Unlike a stateful aggregation, that
     leaves adaptive execution on for the joins, in which one product can hold much of a batch.
     """
-    categories = SourceStar(sources).table(DIM_PRODUCT, "product_key", "category_key")
 
     def add_batch(batch: DataFrame) -> list[Snapshot]:
         star = SourceStar(sources.replacing(sales_order_detail=batch))
-        sold = star.sales_lines("order_date", "product_key", "quantity", "transaction_price")
-        entries = sold.join(categories, "product_key", "left").select(
-            F.col("order_date").cast("date").alias("order_day"),
+        sold = fact_with(star, "order_date_key", "quantity", "transaction_price", product_key=["category_key"])
+        entries = sold.select(
+            date_of_key("order_date_key").alias("order_day"),
             "category_key",
             F.lit(1).alias("line_count"),
             F.col("quantity").alias("units"),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.money import with_money
 from starloom.functions.records import parse_amount, parse_day
-from starloom.operators.skew import hot_keys
+from starloom.operators.compare import union_all
+from starloom.operators.skew import hot_keys, split_hot
 from starloom.plans.fact import with_delivery_cost, with_order_keys, with_payment_method, with_prices
 from starloom.plans.model import DIM_PAYMENT_METHOD, FACT_ONLINE_SALES
 from starloom.plans.star import SOURCES_OF, SourceStar
@@ -58,7 +59,11 @@ def transform(extract_folder: str, warehouse: Warehouse, staging_dir: str) -> st
     lines = materialize(read_stage_text(warehouse.spark, extract_folder, EXTRACT_COLUMNS).withColumns(parsed))
 
     priced = with_prices(with_order_keys(with_payment_method(lines, methods)))
-    shipped = with_delivery_cost(priced, "order_key", "order_line_number", hot_keys(lines, "order_key"))
+    huge_orders = hot_keys(lines, "order_key")
+    parts = [priced] if huge_orders is None else split_hot(priced, "order_key", huge_orders)
+    shipped = union_all(
+        with_delivery_cost(part, "order_key", "order_line_number", huge) for part, huge in zip(parts, (False, True))
+    )
     costed = with_money(shipped, {"product_cost": F.col("product_cost")})
     return write_stage(FACT_ONLINE_SALES.typed(costed), staging_dir, "transform")
 

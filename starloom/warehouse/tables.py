@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.compare import union_all
-from starloom.plans.model import TABLES, Table
+from starloom.plans.model import FACT_ONLINE_SALES, TABLES, Table
 from starloom.plans.star import SourceStar, Star
 from starloom.runtime.session import in_parallel, literal_rows
 from starloom.sources.tables import Sources
@@ -29,9 +29,10 @@ class Warehouse(TableStore):
         """The given columns of a stored table, by default all of them."""
         return table.typed(self.read(table.name), *columns)
 
-    def stage_checked(
-        self, table: Table, rows: DataFrame, parents: Mapping[str, DataFrame] | None = None
-    ) -> Snapshot:
+    def key_mix(self, key: str) -> DataFrame:
+        return self.table(FACT_ONLINE_SALES, key)
+
+    def stage_checked(self, table: Table, rows: DataFrame, parents: Mapping[str, DataFrame] | None = None) -> Snapshot:
         """Stage a full load, or raise `LoadRefused`. The written files are checked, so the plan runs once."""
         check = partial(check_load, table.name, key=table.key, required=table.required, parents=parents)
         return self.stage(table.name, rows, check)

@@ -1,11 +1,52 @@
+import shutil
+from urllib.parse import urlparse
+
 import pytest
 
-from starloom.operators.skew import MAX_GROUP_ROWS_SETTING
 from starloom.sources.tables import Sources
+from starloom.warehouse.refresh import refresh
 from starloom.warehouse.tables import Warehouse
-from tests.support import settings, start_spark, write_sources
+from tests.shop import awkward_shop
+from tests.support import AS_IF_HUGE, settings, start_spark, write_sources
 
 
 @pytest.fixture(scope="session")
 def spark():
     return start_spark()
+
+
+@pytest.fixture(scope="session")
+def shop(spark, tmp_path_factory):
+    """Small sources that are full of odd rows."""
+    return Sources(spark, write_sources(tmp_path_factory.mktemp("shop"), awkward_shop()))
+
+
+@pytest.fixture(scope="session")
+def loaded(spark, shop, tmp_path_factory):
+    """The shop's warehouse. Tests only read it."""
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
+    refresh(shop, warehouse)
+    return warehouse
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    """An empty warehouse."""
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def loaded_copy(spark, loaded, tmp_path):
+    """A copy of the shop's warehouse that a test may change."""
+    return Warehouse(spark, str(shutil.copytree(urlparse(loaded.location).path, tmp_path / "copy")))
+
+
+@pytest.fixture
+def make_sources(spark, tmp_path_factory):
+    return lambda **tables: Sources(spark, write_sources(tmp_path_factory.mktemp("sources"), tables))
+
+
+@pytest.fixture
+def as_if_huge(spark):
+    with settings(spark, AS_IF_HUGE):
+        yield

@@ -10,12 +10,21 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.operators.skew import MAX_GROUP_ROWS_SETTING
 from starloom.runtime.session import build_session
 from starloom.sources.schemas import SOURCE_TABLES
 
 # Test inputs are small, so the JVM's optimizing compiler would only compete with the tests for cores.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
+# Sends small inputs along the routes meant for huge ones: nothing is broadcast, and small groups count as hot.
+AS_IF_HUGE = {
+    MAX_GROUP_ROWS_SETTING: 4,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 4,
+}
+
 
 def start_spark() -> SparkSession:
     """A session in a time zone with daylight saving, which no result may depend on."""

@@ -1,11 +1,235 @@
-"""The models are judged on outcomes that they were not trained on."""
+"""Estimates are held to their error bounds, and models to outcomes that they were not trained on."""
+
+import math
+from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from starloom.models.customers import customer_segments, repeat_purchase_prediction
-from starloom.models.demand import demand_forecast
-from starloom.models.recommendations import product_recommendations
-from starloom.models.shipping import ship_lag_prediction
-from starloom.models.subcategories import subcategory_prediction
+from starloom.definitions import definition, definition_files
+from starloom.jobs import JOBS
+from starloom.models import recommendations
+from starloom.models.shipping import score_ship_lag, ship_lag_prediction
+from tests.shop import awkward_shop, line, lookup_members, order
 from tests.support import rows_of, run_sql, sample_dir
+
+PURCHASES = """
+    SELECT DISTINCT customer_id, product_id, product_subcategory_id, order_date < '2024-07-01' AS is_known
+    FROM sales_order_detail JOIN sales_order_header USING (sales_order_id) JOIN product USING (product_id)
+    WHERE online_order_flag AND order_qty > 0 AND customer_id IS NOT NULL
+"""
+
+
+@pytest.fixture(scope="module")
+def measure(spark):
+    """Run a job on the sample tables, and return the single row of a statement about its `result`."""
+    sample = sample_dir("sf0.01")
+    return lambda job, sql: rows_of(run_sql(sql, sample, result=JOBS[job](spark, sample).toArrow()))[0]
+
+
+def test_distinct_buyers_are_within_five_percent(measure):
+    sql = """
+        WITH exact AS (
+            SELECT ['month', 'territory', '', 'all'][1 + grouping(territory_id, order_month)] AS report_grain,
+                   territory_id, order_month, count(*) AS orders, count(DISTINCT customer_id) AS buyers
+            FROM (SELECT *, strftime(order_date, '%Y%m')::INTEGER AS order_month FROM sales_order_header)
+            WHERE online_order_flag AND customer_id IS NOT NULL GROUP BY ROLLUP (territory_id, order_month)
+        )
+        SELECT bool_and(coalesce(orders = order_count AND abs(customer_estimate - buyers) <= 0.05 * buyers, false))
+        FROM exact e FULL JOIN result r ON e.report_grain = r.report_grain
+            AND e.territory_id IS NOT DISTINCT FROM r.territory_id AND e.order_month IS NOT DISTINCT FROM r.order_month
+    """
+    assert measure("approx_distinct_customers", sql) == (True,)
+
+
+def test_quantiles_are_order_values_of_about_the_right_rank(measure):
+    sql = f"""
+        WITH orders AS (
+            SELECT order_key, year(order_day) AS calendar_year, sales_territory_key, sum(line_revenue) AS value
+            FROM ({definition("fact_lines")}) GROUP BY ALL
+        ), checked AS (
+            SELECT count(*) AS n, bool_or(value = estimate) AND n = order_count
+                   AND min(value) = min_value AND max(value) = max_value
+                   AND count_if(value < estimate) <= (q + 0.002) * n + 1
+                   AND count_if(value <= estimate) >= (q - 0.002) * n - 1 AS holds
+            FROM (SELECT *, unnest([0.5, 0.9, 0.99]) AS q, unnest([p50, p90, p99]) AS estimate FROM result) r
+            JOIN orders o ON o.calendar_year = r.calendar_year
+                AND o.sales_territory_key IS NOT DISTINCT FROM r.sales_territory_key
+            GROUP BY r.calendar_year, r.sales_territory_key, q, order_count, min_value, max_value
+        )
+        SELECT bool_and(holds), sum(n) = 3 * (SELECT count(*) FROM orders) FROM checked
+    """
+    assert measure("approx_order_value_quantiles", sql) == (True, True)
+
+
+def test_all_hot_keys_and_no_cold_ones_are_reported(measure):
+    sql = """
+        WITH keys(column_name, key_value) AS (
+            SELECT 'product_id', product_id FROM sales_order_detail
+            UNION ALL SELECT 'customer_id', customer_id FROM sales_order_header WHERE customer_id IS NOT NULL
+        ), exact AS (
+            SELECT *, count(*) AS n, sum(count(*)) OVER (PARTITION BY column_name) AS total
+            FROM keys GROUP BY column_name, key_value
+        )
+        SELECT count(total_rows) > 0, bool_and(if(
+            total_rows IS NULL,
+            n < 0.005 * total,
+            n >= 0.004 * total AND abs(estimated_rows - n) <= 0.001 * total AND total_rows = total
+        ))
+        FROM exact LEFT JOIN result USING (column_name, key_value)
+    """
+    assert measure("approx_hot_keys", sql) == (True, True)
+
+
+def test_copurchase_ranks_satisfy_their_equations(measure):
+    sql = f"""
+        WITH items AS ({definition("online_baskets")}),
+        flows AS (
+            SELECT b.item AS product_id, count(DISTINCT a.item) AS partners, count(*) AS weight,
+                   sum(rank_score / total_weight) AS inflow, count(*) OVER () AS n
+            FROM items a JOIN items b ON a.basket = b.basket AND a.item != b.item
+            LEFT JOIN result ON product_id = a.item GROUP BY b.item
+        )
+        SELECT bool_and(coalesce(partners = partner_count AND weight = total_weight, false)),
+               max(abs((0.15 / n + 0.85 * inflow) / rank_score - 1)) < 0.00015
+        FROM flows FULL JOIN result USING (product_id)
+    """
+    assert measure("product_copurchase_rank", sql) == (True, True)
+
+
+def test_subcategories_are_mostly_right(measure):
+    sql = "SELECT avg((predicted_key = actual_key)::INTEGER), bool_and(confidence BETWEEN 0 AND 1) FROM result"
+    accuracy, confident = measure("subcategory_prediction", sql)
+    assert accuracy >= 0.8 and confident
+
+
+def test_ship_lag_beats_the_median(measure):
+    sql = """
+        SELECT avg(abs(actual_days - predicted_days)) / avg(abs(actual_days - (
+            SELECT median(ship_date::DATE - order_date::DATE) FROM sales_order_header
+            WHERE online_order_flag AND order_date < '2024-01-01' AND ship_date < '2024-01-01'
+        ))) FROM result
+    """
+    assert measure("ship_lag_prediction", sql)[0] <= 0.5
+
+
+def test_demand_forecast_beats_last_years_mean(measure):
+    sql = f"""
+        WITH weeks AS (
+            SELECT actual_units, forecast_units,
+                   coalesce(sum(quantity) FILTER (order_day BETWEEN week_start AND week_start + 6), 0) AS sold,
+                   sum(quantity) FILTER (DATE '2024-01-01' - order_day BETWEEN 1 AND 364) / 52 AS baseline
+            FROM ({definition("fact_lines")}) LEFT JOIN ({definition("dim_product")}) p USING (product_key)
+            JOIN result r ON r.category_key IS NOT DISTINCT FROM p.category_key
+            WHERE quantity > 0 GROUP BY r.category_key, week_start, actual_units, forecast_units
+        )
+        SELECT count(*) % 52, bool_and(sold = actual_units), sum(abs(sold - forecast_units)) / sum(abs(sold - baseline))
+        FROM weeks
+    """
+    odd_weeks, actuals_agree, relative_error = measure("demand_forecast", sql)
+    assert odd_weeks == 0 and actuals_agree and relative_error <= 0.9
+
+
+def test_repeat_buyers_are_ranked_above_the_others(measure):
+    sql = """
+        WITH ranked AS (
+            SELECT ordered_again, rank() OVER (ORDER BY repeat_probability)
+                   + (count(*) OVER (PARTITION BY repeat_probability) - 1) / 2 AS midrank
+            FROM result
+        )
+        SELECT (avg(midrank) FILTER (ordered_again) - (count_if(ordered_again) + 1) / 2) / count_if(NOT ordered_again)
+        FROM ranked
+    """
+    assert measure("repeat_purchase_prediction", sql)[0] >= 0.8
+
+
+def test_segments_explain_most_of_the_variance(measure):
+    sql = """
+        WITH points AS (
+            SELECT segment_id, unnest([1, 2, 3]) AS axis,
+                   unnest([ln(1 + recency_days), ln(1 + order_count), ln(1 + greatest(revenue, 0))]) AS x
+            FROM result
+        ), distances AS (
+            SELECT *, (x - avg(x) OVER (PARTITION BY axis, segment_id)) / stddev_pop(x) OVER (PARTITION BY axis) AS d
+            FROM points
+        )
+        SELECT list(DISTINCT segment_id ORDER BY segment_id), avg(d * d) FROM distances
+    """
+    segments, unexplained = measure("customer_segments", sql)
+    assert segments == [1, 2, 3, 4, 5] and unexplained <= 0.45
+
+
+def test_recommendations_hit_more_often_than_best_sellers(measure):
+    sql = f"""
+        WITH purchases AS ({PURCHASES}), known AS (FROM purchases WHERE is_known), later AS (FROM purchases WHERE NOT is_known),
+        chart AS (SELECT list(product_id ORDER BY n DESC, product_id) FROM (SELECT product_id, count(*) AS n FROM known GROUP BY 1)),
+        owners AS (SELECT customer_id, list(product_id) AS owned, (FROM chart) AS ranking FROM known GROUP BY 1),
+        best_sellers AS (SELECT customer_id, unnest([p FOR p IN ranking IF p NOT IN owned][:10]) AS product_id FROM owners)
+        SELECT (SELECT count(DISTINCT customer_id) FROM result JOIN later USING (customer_id, product_id)),
+               (SELECT count(DISTINCT customer_id) FROM best_sellers JOIN later USING (customer_id, product_id))
+    """
+    hits, best_seller_hits = measure("product_recommendations", sql)
+    assert hits > best_seller_hits
+
+
+def test_recommendations_equal_scoring_the_whole_catalogue(spark, shop):
+    purchases = [row[:3] for row in rows_of(run_sql(PURCHASES, shop.folder)) if row[3]]
+    buyers, shelves = Counter(row[1:] for row in purchases), Counter(row[2] for row in purchases)
+    listed = defaultdict(list)
+    for customer, rank, product, score in rows_of(recommendations.product_recommendations(spark, shop.folder)):
+        listed[customer].append((rank, product, score))
+    for customer in {row[0] for row in purchases}:
+        owned = dict(row[1:] for row in purchases if row[0] == customer)
+        taste = Counter(owned.values())
+        scores = {
+            product: n * (1 + taste[shelf] / (recommendations.PRIOR_PURCHASES * shelves[shelf] / len(purchases)))
+            for (product, shelf), n in buyers.items()
+            if product not in owned
+        }
+        best = sorted(scores, key=lambda product: (-scores[product], product))[:10]
+        assert listed[customer] == [(rank, product, scores[product]) for rank, product in enumerate(best, start=1)]
+
+
+def test_a_names_case_and_padding_and_other_labels_dont_matter(spark, make_sources):
+    taught = [("Große Tent", 11, "2020-01-01"), ("Pan", 12, "2020-01-01"), ("Pot", 12, "2020-01-01")]
+    asked = [("große", 13, "2024-01-01"), ("\u3000GROSSE\t", None, "2020-01-01"), (None, 77, "2020-01-01")]
+    columns = ("product_id", "product_name", "product_subcategory_id", "modified_date")
+    catalogue = [dict(zip(columns, (number, *row))) for number, row in enumerate(taught + asked)]
+    sources = make_sources(product=catalogue, lookup_member=lookup_members())
+    plain, shouted, nameless = rows_of(JOBS["subcategory_prediction"](spark, sources.folder))
+    assert (plain[:3], shouted[:3], nameless[:3]) == ((3, 13, 11), (4, None, 11), (5, None, 12))
+    assert plain[3] == pytest.approx(shouted[3])
+
+
+@pytest.mark.parametrize(
+    ("job", "cutoff", "outcome"),
+    [("demand_forecast", "2024-01-01", "actual_units"), ("repeat_purchase_prediction", "2024-07-01", "ordered_again")],
+)
+def test_later_orders_dont_reach_the_prediction(spark, shop, make_sources, job, cutoff, outcome):
+    tables = awkward_shop()
+    tables["sales_order_header"] = [row for row in tables["sales_order_header"] if str(row["order_date"]) < cutoff]
+    blind = rows_of(JOBS[job](spark, make_sources(**tables).folder).drop(outcome))
+    seeing = rows_of(JOBS[job](spark, shop.folder).drop(outcome))
+    assert blind and blind == [(*row[:-1], pytest.approx(row[-1])) for row in seeing]
+
+
+def test_the_stored_ship_lag_model_scores_unseen_and_unshipped_orders(spark, shop, tmp_path):
+    model_dir = str(tmp_path / "model")
+    predicted = ship_lag_prediction(spark, shop.folder, model_dir).drop("actual_days")
+    orders = shop.online_orders().where("order_date >= '2024-01-01'").drop("ship_date", "modified_date")
+    assert rows_of(score_ship_lag(orders, model_dir).select(*predicted.columns)) == rows_of(predicted)
+    unseen = score_ship_lag(orders.withColumn("ship_method_id", F.lit(-1)), model_dir)
+    assert all(math.isfinite(days) for (days,) in rows_of(unseen.select("predicted_days")))
+
+
+@pytest.mark.parametrize("placed", [None, "2023-12-30", "2024-08-01"], ids=["no orders", "one early", "one late"])
+@pytest.mark.parametrize("job", [name for name in JOBS if name not in definition_files()])
+def test_next_to_no_data_is_no_error(spark, make_sources, job, placed):
+    tables = {
+        "sales_order_header": [order(1, customer_id=1, order_date=placed, ship_date=placed)],
+        "sales_order_detail": [line(1, 1), line(2, 1, product_id=2)],
+        "product": [{"product_id": 1, "modified_date": placed}],
+    }
+    result = rows_of(JOBS[job](spark, make_sources(**(tables if placed else {})).folder))
+    assert placed or not result
+    assert all(math.isfinite(value) for row in result for value in row if isinstance(value, float))
