@@ -17,6 +17,9 @@ from starloom.sources.tables import Sources
 PRICE_SPREAD = 0.4
 OUTLIER_WEIGHT = 0.01
 
+# The vote that all subcategories share by size, against 1 for a word that settles the matter.
+EMPTY_WORD_STRENGTH = 0.001
+
 
 def subcategory_prediction(spark: SparkSession, source_dir: str, cutoff: str = "2024-01-01") -> DataFrame:
     """Learn from the categorized products last modified before `cutoff`, and predict for all the others."""
@@ -55,6 +58,7 @@ def _votes(training: DataFrame) -> DataFrame:
     uses = F.sum(F.expr("double(count)")).over(word)
     # The smoothed chance that two products with this word are in the same subcategory.
     agreement = (F.sum(F.expr("count * (count - 1D)")).over(word) + 0.2) / (uses * (uses - 1) + 2)
-    votes = seen.select("word", "candidate", (F.col("count") / uses * agreement**2).alias("vote"))
+    strength = F.when(F.col("word") == "", EMPTY_WORD_STRENGTH).otherwise(agreement**2)
+    votes = seen.select("word", "candidate", (F.col("count") / uses * strength).alias("vote"))
     usual = training.groupBy("candidate").agg(F.avg("price").alias("usual_price"), F.avg("cost").alias("usual_cost"))
     return lookup(votes, usual, "candidate")

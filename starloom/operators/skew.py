@@ -51,9 +51,10 @@ def frequent_values(rows: DataFrame, column: str) -> DataFrame:
     partial_sketches = values.groupBy((F.spark_partition_id() % _SKETCH_MERGERS).alias("merger")).agg(
         F.expr(f"approx_top_k_accumulate(`{column}`, {_SKETCH_SIZE}) as sketch"), F.count("*").alias("rows")
     )
-    merged = partial_sketches.selectExpr(
-        f"approx_top_k_combine(sketch, {_SKETCH_SIZE}) as sketch", "sum(rows) as total_rows"
+    # Spark fails to merge zero sketches. With a grouping key, a task without input doesn't try.
+    merged = partial_sketches.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {_SKETCH_SIZE}) as sketch"), F.sum("rows").alias("total_rows")
     )
-    top = merged.where("total_rows > 0").selectExpr(f"inline(approx_top_k_estimate(sketch, {_MOST_REPORTED}))", "*")
+    top = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {_MOST_REPORTED}))", "total_rows")
     frequent = top.where(f"count >= {_REPORTED_SHARE} * total_rows")
     return frequent.selectExpr("item as key_value", "count as estimated_rows", "total_rows")

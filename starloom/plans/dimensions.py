@@ -1,6 +1,6 @@
 """The calendar, channel, territory, delivery, payment and product dimensions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import calendar_attributes
@@ -29,14 +29,15 @@ def calendar(sources: Sources) -> DataFrame:
     return years.select(days.alias("full_date")).withColumns(calendar_attributes("full_date"))
 
 
+def channel_key() -> Column:
+    return F.when(F.col("online_order_flag"), ONLINE_KEY).otherwise(IN_STORE_KEY).cast("smallint")
+
+
 def order_channels(sources: Sources) -> DataFrame:
     """The channels that at least one order came through."""
-    online = F.col("online_order_flag")
-    flags = sources["sales_order_header"].select(online).dropna().distinct()
-    return flags.select(
-        F.when(online, ONLINE_KEY).otherwise(IN_STORE_KEY).alias("order_channel_key"),
-        F.when(online, ONLINE_NAME).otherwise(IN_STORE_NAME).alias("channel_name"),
-    )
+    name = F.when(F.col("online_order_flag"), ONLINE_NAME).otherwise(IN_STORE_NAME)
+    flags = sources["sales_order_header"].select("online_order_flag").dropna().distinct()
+    return flags.select(channel_key().alias("order_channel_key"), name.alias("channel_name"))
 
 
 def sales_territories(sources: Sources) -> DataFrame:

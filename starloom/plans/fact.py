@@ -18,7 +18,7 @@ from starloom.operators.compare import union_all
 from starloom.operators.intervals import Timeline, flatten_versions
 from starloom.operators.lookups import highest_key_lookup, lookup
 from starloom.operators.skew import hot_keys, split_hot
-from starloom.plans.dimensions import NO_CARD_NAME, ONLINE_KEY
+from starloom.plans.dimensions import NO_CARD_NAME, channel_key
 from starloom.plans.model import FACT_ONLINE_SALES
 from starloom.runtime.session import in_parallel
 from starloom.sources.schemas import AMOUNT, HEADER_STATE, LINE_STATE
@@ -132,7 +132,7 @@ def with_order_keys(orders: DataFrame) -> DataFrame:
         {
             "customer_key": F.col("customer_id"),
             "sales_territory_key": F.col("territory_id"),
-            "channel_key": F.lit(ONLINE_KEY).cast("smallint"),
+            "channel_key": channel_key(),
             "delivery_method_key": F.col("ship_method_id"),
             "order_date_key": date_key("order_date"),
             "ship_date_key": date_key("ship_date"),

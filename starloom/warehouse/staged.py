@@ -58,7 +58,8 @@ def transform(extract_folder: str, warehouse: Warehouse, staging_dir: str) -> st
     parsed |= {name: parse_day(name) for name in ("order_date", "ship_date")}
     lines = materialize(read_stage_text(warehouse.spark, extract_folder, EXTRACT_COLUMNS).withColumns(parsed))
 
-    priced = with_prices(with_order_keys(with_payment_method(lines, methods)))
+    online = with_payment_method(lines, methods).withColumn("online_order_flag", F.lit(True))
+    priced = with_prices(with_order_keys(online))
     huge_orders = hot_keys(lines, "order_key")
     parts = [priced] if huge_orders is None else split_hot(priced, "order_key", huge_orders)
     shipped = union_all(

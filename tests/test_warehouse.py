@@ -44,7 +44,8 @@ def test_refused_loads_keep_the_old_rows_and_leave_no_files(spark, warehouse):
         (1, "missing_parent", 2),
         (1, "published", 1),
     ]
-    assert len(list(Path(urlparse(warehouse.path(DIM_DELIVERY_METHOD.name)).path).iterdir())) == 2
+    # The empty table that the offers started from, and the two published loads.
+    assert len(list(Path(urlparse(warehouse.path(DIM_DELIVERY_METHOD.name)).path).iterdir())) == 3
 
 
 def test_staged_tables_appear_together_and_readers_keep_their_version(spark, warehouse):
