@@ -82,6 +82,12 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return Warehouse(spark, options.warehouse).status()
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that hold only earlier states of tables. Nothing is removed."""
+    for folder in Warehouse(spark, options.warehouse).unused_folders():
+        print(folder)
+
+
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy the source tables into a new source folder, from CSV or from the source database."""
     if options.csv:
@@ -182,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     create.add_argument("--schema-prefix", default="", help="put this before the schema names dim and fact")
     create.add_argument("--reset", action="store_true", help="also empty the nine tables")
     add(_status, "warehouse")
+    add(_unused, "warehouse")
     land = add(_land, "source")
     land.add_argument("--csv", metavar="FOLDER", help="a folder with one folder of CSV files per table")
     land.add_argument("--crlf", action="store_true", help="records end in CRLF, not LF")

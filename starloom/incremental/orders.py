@@ -3,10 +3,8 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starloom.functions.dates import month_of_key
-from starloom.functions.money import MONEY_TOTAL, money_total, total_revenue
+from starloom.functions.money import MONEY_TOTAL
 from starloom.incremental.replicas import (
     HEADERS,
     LINES,
@@ -17,7 +15,8 @@ from starloom.incremental.replicas import (
     touched_orders,
     unusable_changes,
 )
-from starloom.operators.compare import diff_by_key, union_all
+from starloom.incremental.totals import add_totals, monthly_sales, negated
+from starloom.operators.compare import diff_by_key
 from starloom.operators.merge import upsert
 from starloom.plans.fact import sales_lines
 from starloom.plans.model import FACT_ONLINE_SALES
@@ -36,8 +35,6 @@ QUARANTINE = "order_changes_quarantine"
 # A change can rewrite an order's number, so a maintained fact is keyed by the order's id.
 TRACKED_FACT_COLUMNS = ["sales_order_id", *FACT_ONLINE_SALES.columns]
 
-_SUMMARY_KEY = ("order_month", "sales_territory_key")
-
 
 class OrderSync:
     """Keeps stored tables in step with the order change feed.
@@ -119,20 +116,9 @@ class OrderSync:
 
     def _stage_summary(self, before: Sources, after: Sources, _touched: DataFrame) -> Snapshot:
         """Take the touched orders out of the summary as they were, and put them back in as they are."""
-        withdrawn = monthly_sales(before).withColumns({name: -F.col(name) for name in ("line_count", "units", "revenue")})
-        entries = union_all([self._warehouse.read(MONTHLY_SALES), withdrawn, monthly_sales(after)])
-        summary = entries.groupBy(*_SUMMARY_KEY).agg(
-            F.sum("line_count").alias("line_count"), F.sum("units").alias("units"), money_total("revenue").alias("revenue")
-        )
-        return self._warehouse.stage(MONTHLY_SALES, summary.where("line_count > 0"))
-
-
-def monthly_sales(sources: Sources) -> DataFrame:
-    """Lines, units and revenue of the online orders per month and territory."""
-    lines = SourceStar(sources).sales_lines("order_date_key", "sales_territory_key", "quantity", "transaction_price")
-    return lines.groupBy(month_of_key("order_date_key").alias("order_month"), "sales_territory_key").agg(
-        F.count("*").alias("line_count"), F.sum("quantity").alias("units"), total_revenue()
-    )
+        withdrawn = negated(monthly_sales(before))
+        summary = add_totals(self._warehouse.read(MONTHLY_SALES), withdrawn, monthly_sales(after))
+        return self._warehouse.stage(MONTHLY_SALES, summary)
 
 
 def order_headers_merge(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -156,7 +142,7 @@ def fact_incremental_merge(spark: SparkSession, source_dir: str, warehouse_dir:
 def monthly_summary_maintenance(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Update the stored monthly summary from the touched orders, and return it with this run's `revenue_change`."""
     before, after = _sync(spark, source_dir, warehouse_dir, MONTHLY_SALES)
-    same_group = F.expr(" and ".join(f"after.{name} <=> before.{name}" for name in _SUMMARY_KEY))
+    same_group = [F.expr(f"after.{name} <=> before.{name}") for name in ("order_month", "sales_territory_key")]
     change = f"cast(after.revenue - coalesce(before.revenue, 0) as {MONEY_TOTAL}) as revenue_change"
     return after.alias("after").join(before.alias("before"), same_group, "left").selectExpr("after.*", change)
 

@@ -4,7 +4,7 @@ from starloom.incremental import orders, products
 from starloom.mining import baskets, households
 from starloom.models import customers as customer_models
 from starloom.models import demand, recommendations, shipping, subcategories
-from starloom.quality import constraints, costs, geography, profiling, reconciliation, reloads
+from starloom.quality import constraints, costs, keys, profiling, reconciliation, reloads
 from starloom.reports import customers, estimates, sales, timeseries
 from starloom.reports import products as product_reports
 from starloom.warehouse import conformed, drills, export, loads, refresh, sql_access, staged
@@ -54,7 +54,10 @@ JOB_GROUPS = {
         costs.cost_history_audit,
         costs.cost_timeline,
         costs.cost_source_coverage,
-        geography.geography_ambiguity,
+        keys.geography_ambiguity,
+        keys.payment_method_audit,
+        keys.country_key_conformance,
+        conformed.fact_rejection_report,
     ),
     "Reports": (
         sales.sales_star,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.operators.cooccurrence import count_partners
 from starloom.operators.graph import basket_pagerank
 from starloom.operators.itemsets import frequent_itemsets, frequent_pairs
+from starloom.plans.star import SourceStar
 from starloom.runtime.scratch import materialize
 from starloom.runtime.session import in_parallel
 from starloom.sources.tables import Sources
@@ -21,9 +22,8 @@ BASKETS_PER_BUNDLE = 10_000
 
 def online_baskets(sources: Sources) -> DataFrame:
     """One row per online order (`basket`) and distinct product bought in it (`item`)."""
-    bought = sources["sales_order_detail"].where("order_qty > 0")
-    online = bought.join(sources.online_orders(), "sales_order_id", "left_semi")
-    return materialize(online.selectExpr("sales_order_id as basket", "product_id as item").distinct())
+    bought = SourceStar(sources).sales_lines("sales_order_id", "product_id", "quantity").where("quantity > 0")
+    return materialize(bought.selectExpr("sales_order_id as basket", "product_id as item").distinct())
 
 
 def basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:

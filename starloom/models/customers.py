@@ -36,7 +36,8 @@ def repeat_purchase_prediction(spark: SparkSession, source_dir: str, cutoff: str
         learner = GeneralizedLinearRegression(
             family="binomial", regParam=0.001, tol=1e-3, predictionCol="repeat_probability"
         )
-        scored = learner.fit(lessons.withColumn("features", features)).transform(current.withColumn("features", features))
+        model = learner.fit(lessons.withColumn("features", features))
+        scored = model.transform(current.withColumn("features", features))
     else:
         # With only one outcome to learn from, everyone gets the same smoothed rate.
         scored = current.withColumn("repeat_probability", F.lit((returned + 1) / (customers + 2)))

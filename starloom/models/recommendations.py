@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import moment
 from starloom.operators.lookups import lookup, top_per_key
 from starloom.operators.ordered import scan_slices, sum_before
+from starloom.operators.skew import spread
+from starloom.plans.star import SourceStar
 from starloom.runtime.scratch import materialize
-from starloom.runtime.session import shuffle_partitions
 from starloom.sources.tables import Sources
 
 LIST_LENGTH = 10
@@ -50,10 +51,12 @@ def product_recommendations(spark: SparkSession, source_dir: str, cutoff: str =
 
 def _purchases(sources: Sources, cutoff: str) -> DataFrame:
     """The distinct known products that each customer bought online before the cutoff."""
-    orders = sources.online_orders().where(F.col("order_date") < moment(cutoff)).where("customer_id is not null")
-    lines = sources["sales_order_detail"].where("order_qty > 0").join(orders, "sales_order_id")
-    catalogue = sources["product"].selectExpr("product_id", "coalesce(string(product_subcategory_id), '') as subcategory")
-    return lines.select("customer_id", "product_id").distinct().join(catalogue, "product_id")
+    lines = SourceStar(sources).sales_lines("customer_id", "product_id", "order_date", "quantity")
+    bought = lines.where(F.col("order_date") < moment(cutoff)).where("quantity > 0 and customer_id is not null")
+    subcategory = "coalesce(string(product_subcategory_id), '') as subcategory"
+    catalogue = sources["product"].selectExpr("product_id", subcategory)
+    distinct = bought.select("customer_id", "product_id").distinct()
+    return lookup(distinct, catalogue, "product_id", "inner", skewed_like=sources["sales_order_detail"])
 
 
 def _with_lift(tastes: DataFrame) -> DataFrame:
@@ -72,6 +75,5 @@ def _places_to_try(tastes: DataFrame) -> DataFrame:
     """
     last = f"bought + {LIST_LENGTH - 1}"
     runs = tastes.withColumn("first", F.expr(f"explode(sequence(0L, {last}, {_PLACES_PER_ROW}))"))
-    spread = runs.repartition(shuffle_partitions(tastes.sparkSession), "customer_id", "first")
     places = f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, {last}))) as place"
-    return spread.selectExpr("customer_id", "shelf", "lift", places)
+    return spread(runs, "customer_id", "first").selectExpr("customer_id", "shelf", "lift", places)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import moment
 from starloom.operators.lookups import lookup
+from starloom.operators.skew import spread
 from starloom.plans.dimensions import products
 from starloom.sources.tables import Sources
 
@@ -32,7 +33,7 @@ def subcategory_prediction(spark: SparkSession, source_dir: str, cutoff: str = "
         (F.col("subcategory_key").isNotNull() & (F.col("modified_date") < moment(cutoff))).alias("teaches"),
     )
     training = catalogue.where("teaches").withColumnRenamed("actual_key", "candidate")
-    worded = catalogue.where("not teaches").withColumn("word", F.explode("words"))
+    worded = spread(catalogue.where("not teaches"), "product_id").withColumn("word", F.explode("words"))
 
     distance = f"coalesce(price - usual_price, cost - usual_cost, 0) / {PRICE_SPREAD}"
     evidence = F.expr(f"sum(vote * (exp(-pow({distance}, 2) / 2) + {OUTLIER_WEIGHT})) as evidence")
@@ -46,8 +47,9 @@ def subcategory_prediction(spark: SparkSession, source_dir: str, cutoff: str = "
 
 def _words(name: str) -> Column:
     """The distinct words of a name, and the empty word, through which every subcategory gets a small vote."""
-    # Upper case comes first, so that letters whose capital is two letters fold the same way in any spelling.
-    words = F.regexp_extract_all(F.lower(F.upper(name)), F.lit(r"([\p{L}\p{M}\p{N}]+)"))
+    # Lower case and then upper case also folds the letters whose other case is two letters, such as ß.
+    spaced = F.regexp_replace(F.lower(name), r"[^\p{L}\p{M}\p{N}]+", " ")
+    words = F.split(F.upper(spaced), " ")
     return F.array_union(words, F.lit([""]))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.compare import union_all
 from starloom.operators.lookups import lookup
-from starloom.operators.skew import group_limit, hot_keys
+from starloom.operators.skew import group_limit, hot_keys, spread
 from starloom.runtime.scratch import materialize
 
 TILE_ITEMS = 256
@@ -108,6 +108,6 @@ def _tiled_pairs(items: DataFrame) -> DataFrame:
     higher = tiles.where("tile > 0").selectExpr(
         "basket", "explode(sequence(0, tile - 1)) as low", "tile as high", "items as high_items"
     )
-    tile_pairs = lower.join(higher, ["basket", "low", "high"]).repartition("basket", "low", "high")
+    tile_pairs = spread(lower.join(higher, ["basket", "low", "high"]), "basket", "low", "high")
     across = tile_pairs.selectExpr("explode(low_items) as x", "high_items").selectExpr("x", "explode(high_items) as y")
     return union_all([_pairs_within(tiles), across.selectExpr("least(x, y) as a", "greatest(x, y) as b")])

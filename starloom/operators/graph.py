@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.operators.lookups import lookup
 from starloom.runtime.scratch import materialize
 
-# How many edges a task contracts in memory at a time.
+# How many edges a task holds in memory at a time.
 _EDGES_PER_CHUNK = 1_000_000
 
 
@@ -25,9 +25,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = materialize(edges.where("a != b").select("a", "b").distinct())
     while not edges.isEmpty():
+        # This hash permutes the 64-bit integers, so no two nodes get the same priority.
         salt = F.lit(len(merges))
         ranked = edges.withColumns({"priority_a": F.xxhash64(salt, "a"), "priority_b": F.xxhash64(salt, "b")})
-        offers = ranked.mapInArrow(_chunk_contraction(_EDGES_PER_CHUNK), "node bigint, leader bigint")
+        offers = ranked.mapInArrow(_chunk_leaders(_EDGES_PER_CHUNK), "node bigint, leader bigint")
         merge = materialize(offers.groupBy("node").agg(F.min_by("leader", F.xxhash64(salt, "leader")).alias("leader")))
         merges.append(merge)
         moved = lookup(lookup(edges, merge.toDF("a", "new_a"), "a"), merge.toDF("b", "new_b"), "b")
@@ -41,13 +42,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _chunk_contraction(chunk_size: int) -> Callable[[Iterator], Iterator]:
+def _chunk_leaders(chunk_size: int) -> Callable[[Iterator], Iterator]:
     """A task's combiner: within each bounded chunk of edges, offer every node the best node that it reaches.
 
     The functions are nested so that they are sent to executors by value, without this package.
     """
 
-    def contract(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def find_leaders(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         a, b, priority_a, priority_b = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
         _, first, ranks = np.unique(np.concatenate([priority_a, priority_b]), return_index=True, return_inverse=True)
         nodes, ends = np.concatenate([a, b])[first], ranks.reshape(2, -1)
@@ -59,17 +60,17 @@ def _chunk_contraction(chunk_size: int) -> Callable[[Iterator], Iterator]:
             ends = leaders[ends]
         return pa.record_batch({"node": nodes, "leader": nodes[leaders]})
 
-    def contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def leaders_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = []
         for batch in batches:
             chunk.append(batch)
             if sum(map(len, chunk)) >= chunk_size:
-                yield contract(chunk)
+                yield find_leaders(chunk)
                 chunk = []
         if chunk:
-            yield contract(chunk)
+            yield find_leaders(chunk)
 
-    return contract_chunks
+    return leaders_by_chunk
 
 
 def basket_pagerank(items: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import from_micros, to_micros
 from starloom.operators.lookups import ROUTE, lookup, routed
 from starloom.operators.ordered import following, previous, scan_groups, scan_slices, sum_before
-from starloom.operators.skew import hot_keys, split_hot
+from starloom.operators.skew import hot_keys, split_hot, spread
 from starloom.runtime.scratch import materialize
 
 # Times are microseconds since 1970. These two stand for the open ends.
@@ -153,10 +153,10 @@ def _winners_by_tree(versions: DataFrame, key: str) -> DataFrame:
 
     spans = lookup(versions, leaves.toDF(key, "since", "first_leaf"), [key, "since"])
     spans = lookup(spans, leaves.toDF(key, "until", "end_leaf"), [key, "until"])
-    claims = spans.withColumn("level", levels).withColumn("node", F.explode(_outermost_nodes()))
+    claims = spread(spans, key, "since").withColumn("level", levels).withColumn("node", F.explode(_outermost_nodes()))
     best = claims.groupBy(key, "level", "node").agg(F.max(F.struct("since", "value", "until")).alias("claim"))
 
-    ancestors = leaves.where(F.col("moment") < FOREVER).withColumn("level", levels)
+    ancestors = spread(leaves.where(F.col("moment") < FOREVER), key, "moment").withColumn("level", levels)
     ancestors = ancestors.withColumn("node", F.expr("shiftright(leaf, level)"))
     offers = lookup(ancestors, best, [key, "level", "node"]).where("claim is not null or level = 0")
     return offers.groupBy(key, F.col("moment").alias("since")).agg(F.max("claim").alias("winner"))

@@ -15,7 +15,7 @@ def frequent_pairs(items: DataFrame, min_baskets: int) -> DataFrame:
     An item that is too rare by itself can't be in such a pair, and is left out before any pair is formed.
     """
     common = materialize(items.groupBy("item").count().where(F.col("count") >= min_baskets))
-    pairs = count_pairs(items.join(common, "item", "left_semi"), min_baskets)
+    pairs = count_pairs(lookup(items, common, "item", "left_semi", skewed_like=items), min_baskets)
     return lookup(lookup(pairs, common.toDF("a", "baskets_a"), "a"), common.toDF("b", "baskets_b"), "b")
 
 

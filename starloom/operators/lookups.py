@@ -25,13 +25,14 @@ def lookup(
     keys: str | Sequence[str],
     how: str = "left",
     skewed_like: DataFrame | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join `rows`, in which some keys may be hot, to a table that is keyed by the same column names.
 
     `skewed_like` has the key columns in about the same mix as `rows`, and is cheap to scan. See `routed`.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    rows, table = routed(rows, table, keys, skewed_like)
+    rows, table = routed(rows, table, keys, skewed_like, salt_by)
     return rows.join(table, [*keys, ROUTE], how).drop(ROUTE)
 
 

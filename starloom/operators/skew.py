@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.runtime.scratch import materialize
+from starloom.runtime.session import shuffle_partitions
 
 MAX_GROUP_ROWS_SETTING = "spark.starloom.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 50_000
@@ -41,6 +42,14 @@ def split_hot(rows: DataFrame, key: str, hot: DataFrame) -> tuple[DataFrame, Dat
     return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
 
 
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows out over all shuffle partitions, before a step that multiplies them.
+
+    Spark sizes tasks by their input, so it would otherwise give that step to a few tasks.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
+
+
 def frequent_values(rows: DataFrame, column: str) -> DataFrame:
     """Each `key_value` that has half a percent of a column's non-null `total_rows`, with its `estimated_rows`.
 

@@ -20,6 +20,7 @@ from starloom.operators.lookups import highest_key_lookup, lookup
 from starloom.operators.skew import hot_keys, split_hot
 from starloom.plans.dimensions import NO_CARD_NAME, channel_key
 from starloom.plans.model import FACT_ONLINE_SALES
+from starloom.runtime.scratch import materialize
 from starloom.runtime.session import in_parallel
 from starloom.sources.schemas import AMOUNT, HEADER_STATE, LINE_STATE
 from starloom.sources.tables import Sources
@@ -29,6 +30,8 @@ _CARD_COLUMNS = {"card_type", "payment_method_key"}
 _PER_ORDER_COLUMNS = {"order_line_number", "delivery_cost"}
 _COST_COLUMNS = {"product_cost", "effective_cost", "cost_source", "has_history"}
 
+_LINE_ID = ("sales_order_detail_id",)
+
 
 @dataclass(frozen=True)
 class FactLookups:
@@ -94,17 +97,17 @@ def sales_lines(sources: Sources, lookups: FactLookups, columns: Sequence[str] =
         parts = _join_orders(ordinary, orders, wanted, huge=False), _join_orders(huge, few_orders, wanted, huge=True)
         lines = union_all(parts)
     if costs is not None:
-        lines = _with_cost(costs.join_to(lines, "order_date", skewed_like=details, salt_by=["sales_order_detail_id"]))
+        lines = _with_cost(costs.join_to(lines, "order_date", skewed_like=details, salt_by=_LINE_ID))
     return lines.select(*columns)
 
 
 def _join_orders(details: DataFrame, orders: DataFrame, wanted: set[str], huge: bool) -> DataFrame:
     """Lines with their order and prices and, if wanted, with their number and their share of the freight."""
-    if huge:
-        lines = lookup(details, orders, "sales_order_id", "inner", skewed_like=details)
-    else:
-        # A plain join, so that the window finds the lines already partitioned by order.
+    if wanted & _PER_ORDER_COLUMNS and not huge:
+        # No order here is hot. After a plain join, the window finds the lines already partitioned by order.
         lines = details.join(orders, "sales_order_id")
+    else:
+        lines = lookup(details, orders, "sales_order_id", "inner", skewed_like=details, salt_by=_LINE_ID)
     # Prices come before the window and costs after it. In one stage their generated code would outgrow the
     # size of method that the JVM compiles.
     lines = with_prices(lines)

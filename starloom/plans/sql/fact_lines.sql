@@ -12,7 +12,8 @@ WITH doubles AS (
 SELECT sales_order_id, order_key, order_line_number, customer_id AS customer_key, product_id AS product_key,
        territory_id AS sales_territory_key, 1::SMALLINT AS channel_key, payment_method_key,
        ship_method_id AS delivery_method_key,
-       strftime(order_date, '%Y%m%d')::INTEGER AS order_date_key, strftime(ship_date, '%Y%m%d')::INTEGER AS ship_date_key,
+       strftime(order_date, '%Y%m%d')::INTEGER AS order_date_key,
+       strftime(ship_date, '%Y%m%d')::INTEGER AS ship_date_key,
        order_qty AS quantity,
        printf('%.2f', p)::DECIMAL(18, 2) AS catalog_price,
        printf('%.2f', p * d)::DECIMAL(18, 2) AS discount_amount,

@@ -1,7 +1,8 @@
 -- Every line of an online order, with its header, card type and unrounded cost.
 WITH lines AS (
     SELECT d.* EXCLUDE (modified_date), h.* EXCLUDE (sales_order_id, modified_date, order_note),
-           (row_number() OVER (PARTITION BY d.sales_order_id ORDER BY sales_order_detail_id))::INTEGER AS order_line_number
+           (row_number() OVER (PARTITION BY d.sales_order_id ORDER BY sales_order_detail_id))::INTEGER
+               AS order_line_number
     FROM sales_order_detail d JOIN sales_order_header h ON h.sales_order_id = d.sales_order_id AND h.online_order_flag
 ), winners AS (
     SELECT l.sales_order_detail_id, v.standard_cost AS history_cost

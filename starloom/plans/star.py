@@ -104,6 +104,11 @@ class SourceStar:
         return customers
 
 
+def parent_keys(star: Star, table: Table) -> dict[str, DataFrame]:
+    """The valid values of each of a table's foreign key columns."""
+    return {column: star.table(parent, *parent.key) for column, parent in table.foreign_keys.items()}
+
+
 def fact_with(star: Star, *columns: str, **attributes: Sequence[str]) -> DataFrame:
     """Fact `columns` together with dimension attributes, which are given by the fact's key for their dimension."""
     rows = star.table(model.FACT_ONLINE_SALES, *dict.fromkeys([*columns, *attributes]))

@@ -24,6 +24,7 @@ from starloom.plans.model import (
     TABLES,
     Table,
 )
+from starloom.plans.star import parent_keys
 from starloom.runtime.session import in_parallel, literal_rows
 from starloom.sources.tables import Sources
 from starloom.warehouse.tables import open_star
@@ -115,7 +116,7 @@ def check_foreign_keys(spark: SparkSession, source_dir: str, warehouse_dir: str
     star = open_star(spark, source_dir, warehouse_dir)
 
     def check(table: Table) -> DataFrame:
-        parents = {column: star.table(parent, *parent.key) for column, parent in table.foreign_keys.items()}
+        parents = parent_keys(star, table)
         usage = foreign_key_usage(star.table(table, *parents), parents)
         counts = usage.groupBy("column_name").agg(
             F.expr("sum(key_rows) as checked_rows"),

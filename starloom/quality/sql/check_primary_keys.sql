@@ -3,7 +3,8 @@ WITH keys(table_name, key_columns, key) AS (
     UNION ALL SELECT 'dim_product', 'product_code', json_array(product_code) FROM ${dim_product}
     UNION ALL SELECT 'dim_customer', 'customer_key', json_array(customer_key) FROM ${dim_customer}
     UNION ALL SELECT 'dim_geography', 'geography_key', json_array(geography_key) FROM ${dim_geography}
-    UNION ALL SELECT 'dim_geography', 'city_name,country_code', json_array(city_name, country_code) FROM ${dim_geography}
+    UNION ALL SELECT 'dim_geography', 'city_name,country_code', json_array(city_name, country_code)
+    FROM ${dim_geography}
     UNION ALL SELECT 'dim_payment_method', 'payment_method_name', json_array(payment_method_name)
     FROM ${dim_payment_method}
     UNION ALL SELECT 'fact_online_sales', 'order_key,order_line_number', json_array(order_key, order_line_number)

@@ -69,9 +69,8 @@ def sales_cube(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
     The bits of `rolled_up` tell which axes a row sums over. All axes belong to the order, so order counts add
     up, and lines are reduced to one row per cell and customer before the cube multiplies them by 16.
     """
-    fact = open_star(spark, source_dir, warehouse_dir).table(
-        FACT_ONLINE_SALES, "order_key", "customer_key", "order_date_key", *CUBE_AXES[1:], "quantity", "transaction_price"
-    )
+    order = ("order_key", "customer_key", "order_date_key", *CUBE_AXES[1:])
+    fact = open_star(spark, source_dir, warehouse_dir).table(FACT_ONLINE_SALES, *order, "quantity", "transaction_price")
     cells = fact.withColumn("calendar_year", year_of_key("order_date_key")).groupBy(*CUBE_AXES, "customer_key")
     buyers = cells.agg(F.count("*").alias("lines"), F.count_distinct("order_key").alias("orders"), total_revenue())
     cube = buyers.cube(*CUBE_AXES).agg(

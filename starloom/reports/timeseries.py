@@ -24,7 +24,8 @@ def order_to_ship_calendar(spark: SparkSession, source_dir: str, warehouse_dir:
     days = fact.groupBy(*keys).agg(F.count("*").alias("lines"), total_revenue())
     calendar = star.table(DIM_DATE, "date_key", "full_date", "is_weekend")
     for role in ("order", "ship"):
-        days = days.join(calendar.toDF(f"{role}_date_key", f"{role}_day", f"{role}_weekend"), f"{role}_date_key", "left")
+        in_role = calendar.toDF(f"{role}_date_key", f"{role}_day", f"{role}_weekend")
+        days = days.join(in_role, f"{role}_date_key", "left")
     months = month_key("order_day").alias("order_month"), month_key("ship_day").alias("ship_month")
     return days.groupBy(*months, "delivery_method_key").agg(
         F.sum("lines").alias("line_count"),
@@ -42,11 +43,12 @@ def monthly_revenue_trend(spark: SparkSession, source_dir: str, warehouse_dir: s
     month = F.trunc(date_of_key("order_date_key"), "month").alias("month")
     sold = materialize(lines.groupBy("category_key", month).agg(total_revenue()))
     months = fill_gaps(sold, ["category_key"], "month", date_bounds(sold, "month"), MONTH)
+    year_to_date = Window.partitionBy("category_key", F.year("month")).orderBy("month")
     trend = months.select(
         "category_key",
         month_key("month").alias("order_month"),
         "revenue",
-        F.sum("revenue").over(Window.partitionBy("category_key", F.year("month")).orderBy("month")).alias("revenue_ytd"),
+        F.sum("revenue").over(year_to_date).alias("revenue_ytd"),
         F.lag("revenue", 12).over(Window.partitionBy("category_key").orderBy("month")).alias("prior_year_revenue"),
     )
     return trend.withColumn("year_ratio", ratio("revenue", "prior_year_revenue"))
@@ -101,7 +103,9 @@ def open_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     daily = materialize(
         movements.groupBy("ship_method_id", "full_date").agg(
-            F.expr("count_if(orders = 1) as placed_orders"), F.sum("orders").alias("orders"), F.sum("value").alias("value")
+            F.expr("count_if(orders = 1) as placed_orders"),
+            F.sum("orders").alias("orders"),
+            F.sum("value").alias("value"),
         )
     )
     order_days = date_bounds(daily.where("placed_orders > 0"), "full_date")

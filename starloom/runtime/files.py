@@ -28,6 +28,10 @@ class SharedPath:
         """The bytes of all files at or below this path."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def matches(self) -> list[str]:
+        """Treat the path as a glob and return all its matches."""
+        return [status.getPath().toString() for status in self._system.globStatus(self._path) or ()]
+
     def last_match(self) -> "SharedPath | None":
         """Treat the path as a glob and return its last match in name order."""
         matches = self._system.globStatus(self._path)

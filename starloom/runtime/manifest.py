@@ -22,10 +22,16 @@ class Manifest:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = f"{folder}/_manifest"
+        latest = SharedPath(spark, f"{self._folder}/*.json").last_match()
+        self._text = latest.read_text() if latest else json.dumps({"version": 0, "tables": {}, "marks": {}})
 
     def read(self) -> dict[str, Any]:
-        latest = SharedPath(self._spark, f"{self._folder}/*.json").last_match()
-        return json.loads(latest.read_text()) if latest else {"version": 0, "tables": {}, "marks": {}}
+        """The current document. The folder is listed only once; after that, the next number is tried."""
+        document = json.loads(self._text)
+        while (newer := self._file(document["version"] + 1)).exists():
+            self._text = text = newer.read_text()
+            document = json.loads(text)
+        return document
 
     def update(self, tables: Mapping[str, Any], marks: Mapping[str, Any]) -> None:
         """Change the given entries together, and keep all others."""
@@ -34,5 +40,7 @@ class Manifest:
             document["version"] += 1
             document["tables"].update(tables)
             document["marks"].update(marks)
-            target = SharedPath(self._spark, f"{self._folder}/{document['version']:012}.json")
-            target.create_text(json.dumps(document, indent=1))
+            self._file(document["version"]).create_text(json.dumps(document, indent=1))
+
+    def _file(self, version: int) -> SharedPath:
+        return SharedPath(self._spark, f"{self._folder}/{version:012}.json")

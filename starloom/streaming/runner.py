@@ -21,7 +21,12 @@ def landing_stream(spark: SparkSession, folder: str, table: str, files_per_batch
 
 
 def start_job(
-    name: str, stream: DataFrame, store: TableStore, handle: BatchHandler, every: str | None = None, mode: str = "append"
+    name: str,
+    stream: DataFrame,
+    store: TableStore,
+    handle: BatchHandler,
+    every: str | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Start a job that resumes from its saved progress in `store`.
 
@@ -29,10 +34,11 @@ def start_job(
     A batch's tables are committed together with its id, so a batch that Spark replays after a stop is skipped.
     """
     last_batch = f"stream.{name}.last_batch"
+    batches_dir = scratch_folder(store.spark, "batches")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         # Handlers read a batch several times, and a stateful stream must run through even a skipped one.
-        folder = OwnFolder(store.spark, scratch_folder(store.spark, "stream"), name)
+        folder = OwnFolder(store.spark, batches_dir, name)
         batch.write.parquet(str(folder))
         if batch_id > store.marks().get(last_batch, -1):
             rows = store.spark.read.schema(batch.schema).parquet(str(folder))

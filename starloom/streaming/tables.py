@@ -1,18 +1,18 @@
-"""Streams that maintain the fact, the product dimension and the daily sales."""
+"""Streams that maintain the fact, the product dimension and the daily sales.
+
+The tables in `sources` are taken as static. Restart a job to make it use a newer source snapshot.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.functions.dates import date_of_key
-from starloom.functions.money import extended, money_total
 from starloom.incremental.orders import FACT, OrderSync
 from starloom.incremental.products import stage_product_upsert
+from starloom.incremental.totals import add_totals, daily_sales
 from starloom.plans.fact import sales_lines
 from starloom.plans.model import DIM_PRODUCT
-from starloom.plans.star import SourceStar, fact_with
 from starloom.sources.schemas import LINE_STATE
 from starloom.sources.tables import Sources
 from starloom.streaming.runner import start_job
@@ -52,13 +52,17 @@ def follow_order_changes(
     return start_job("order_changes", changes, warehouse, sync.stage, every)
 
 
-def upsert_products(lines: DataFrame, sources: Sources, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def upsert_products(
+    lines: DataFrame, sources: Sources, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Validate a stream of raw product update lines and merge them into the stored product dimension."""
     stored_or_loaded(sources, warehouse, DIM_PRODUCT)
     return start_job("product_upsert", lines, warehouse, partial(stage_product_upsert, sources, warehouse), every)
 
 
-def sum_daily_sales(lines: DataFrame, sources: Sources, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def sum_daily_sales(
+    lines: DataFrame, sources: Sources, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep lines, units and revenue per order day and category. A late line counts toward its order's day.
 
     The totals are additive, so each batch is added to the stored ones. Unlike a stateful aggregation, that
@@ -66,22 +70,9 @@ def sum_daily_sales(lines: DataFrame, sources: Sources, warehouse: Warehouse, ev
     """
 
     def add_batch(batch: DataFrame) -> list[Snapshot]:
-        star = SourceStar(sources.replacing(sales_order_detail=batch))
-        sold = fact_with(star, "order_date_key", "quantity", "transaction_price", product_key=["category_key"])
-        entries = sold.select(
-            date_of_key("order_date_key").alias("order_day"),
-            "category_key",
-            F.lit(1).alias("line_count"),
-            F.col("quantity").alias("units"),
-            extended("transaction_price").alias("revenue"),
-        )
+        totals = daily_sales(sources.replacing(sales_order_detail=batch))
         if DAILY_SALES in warehouse:
-            entries = entries.unionByName(warehouse.read(DAILY_SALES))
-        totals = entries.groupBy("order_day", "category_key").agg(
-            F.sum("line_count").alias("line_count"),
-            F.sum("units").alias("units"),
-            money_total("revenue").alias("revenue"),
-        )
+            totals = add_totals(warehouse.read(DAILY_SALES), totals)
         return [warehouse.stage(DAILY_SALES, totals)]
 
     return start_job("daily_sales", lines, warehouse, add_batch, every)

@@ -2,7 +2,8 @@
 
 Each job reads the sources with declared schemas, refuses an empty result or a null or repeated key, replaces
 the stored table whole, logs the number of rows and returns the stored rows. Without `warehouse_dir` it loads
-into a temporary warehouse.
+into a temporary warehouse. Tables that hold the loaded table's keys are left to their own jobs; `refresh_table`
+rebuilds them too.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -128,6 +128,15 @@ class TableStore:
         """Make the staged tables current and record `marks`, all in one step."""
         self._manifest.update({snapshot.table: asdict(snapshot) for snapshot in staged}, marks or {})
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier table states, and any that a job has staged but not committed.
+
+        The store never removes these, since it can't know who still reads them. That is left to its operators.
+        """
+        current = self.snapshots().values()
+        used = {self.path(folder) for snapshot in current for folder in (snapshot.base, snapshot.patch) if folder}
+        return [folder for folder in SharedPath(self.spark, self.path("*/rows-*")).matches() if folder not in used]
+
     def _patch(self, snapshot: Snapshot) -> DataFrame:
         return self.spark.read.schema(f"{snapshot.schema}, {REMOVED} boolean").parquet(self.path(snapshot.patch))
 

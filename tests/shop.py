@@ -19,7 +19,7 @@ ODD_TEXTS = (
     "#1 Légère 🏕",
     "An overlong name that fits none of the declared text columns",
 )
-CITIES = (None, "", " ", "Elm", "elm", "Elm  ", " ELM", "Elm\t", "Zoë", "Zoe\u0308", "Ash", "\uff21sh", "🏕ville", "L" * 31)
+CITIES = (None, *"| |Elm|elm|Elm  | ELM|Elm\t|Zoë|Zoe\u0308|Ash|\uff21sh|🏕ville".split("|"), "L" * 31)
 CARD_TYPES = ("Corvane", " Corvane", "corvane", "Quill\u00a0", "None", "", None, "A purchasing card with a long name")
 
 BEST_SELLER = 1

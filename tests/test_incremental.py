@@ -80,7 +80,8 @@ def test_watermark_runs_pick_up_late_lines_and_late_headers(make_sources, wareho
 
 
 def test_issued_geography_keys_never_move(shop, warehouse):
-    first = rows_of(issue_geography_keys(shop.modified_before("2024-01-01", "postal_address"), warehouse).drop("is_new"))
+    older = shop.modified_before("2024-01-01", "postal_address")
+    first = rows_of(issue_geography_keys(older, warehouse).drop("is_new"))
     second = rows_of(issue_geography_keys(shop, warehouse))
     assert [row[:-1] for row in second if not row[-1]] == first
     assert [row[0] for row in second] == list(range(1, len(second) + 1)) and len(second) > len(first)
@@ -96,8 +97,8 @@ def test_taking_in_the_same_product_files_again_changes_nothing(spark, shop, war
     assert rows_of(again) == rows_of(first.withColumn("merge_action", F.lit("unchanged")))
     history = products.dim_product_history(spark, shop.folder, warehouse.location)
     assert_matches_sql(history, definition("dim_product_history"), shop.folder)
-    current = ["product_key", *products.VERSIONED_COLUMNS]
-    assert rows_of(history.where("valid_to is null").select(*current)) == rows_of(warehouse.table(DIM_PRODUCT, *current))
+    current = history.where("valid_to is null").select("product_key", *products.VERSIONED_COLUMNS)
+    assert rows_of(current) == rows_of(warehouse.table(DIM_PRODUCT, *current.columns))
     quarantined = rows_of(warehouse.read(products.QUARANTINE).select("file_name", "csv_line", "reject_reason"))
     assert len(quarantined) == 4 and ("products.csv", "1,P", "shape") in quarantined
 

@@ -161,10 +161,15 @@ def test_segments_explain_most_of_the_variance(measure):
 
 def test_recommendations_hit_more_often_than_best_sellers(measure):
     sql = f"""
-        WITH purchases AS ({PURCHASES}), known AS (FROM purchases WHERE is_known), later AS (FROM purchases WHERE NOT is_known),
-        chart AS (SELECT list(product_id ORDER BY n DESC, product_id) FROM (SELECT product_id, count(*) AS n FROM known GROUP BY 1)),
+        WITH purchases AS ({PURCHASES}),
+        known AS (FROM purchases WHERE is_known),
+        later AS (FROM purchases WHERE NOT is_known),
+        buyers AS (SELECT product_id, count(*) AS n FROM known GROUP BY 1),
+        chart AS (SELECT list(product_id ORDER BY n DESC, product_id) FROM buyers),
         owners AS (SELECT customer_id, list(product_id) AS owned, (FROM chart) AS ranking FROM known GROUP BY 1),
-        best_sellers AS (SELECT customer_id, unnest([p FOR p IN ranking IF p NOT IN owned][:10]) AS product_id FROM owners)
+        best_sellers AS (
+            SELECT customer_id, unnest([p FOR p IN ranking IF p NOT IN owned][:10]) AS product_id FROM owners
+        )
         SELECT (SELECT count(DISTINCT customer_id) FROM result JOIN later USING (customer_id, product_id)),
                (SELECT count(DISTINCT customer_id) FROM best_sellers JOIN later USING (customer_id, product_id))
     """

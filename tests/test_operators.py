@@ -29,7 +29,8 @@ def test_sliced_scans_equal_a_sequential_pass(spark, as_if_huge):
     rows = [(key, place, value) for key, values in groups.items() for place, value in enumerate(values)]
     value = F.col("value")
     results = {"a": sum_before(value), "b": max_before(value), "c": previous(value), "d": following(value)}
-    scanned = scan_slices(literal_rows(spark, rows[::-1], "key int, place int, value int"), ["key"], ["place"], **results)
+    reversed_rows = literal_rows(spark, rows[::-1], "key int, place int, value int")
+    scanned = scan_slices(reversed_rows, ["key"], ["place"], **results)
 
     def sequential(key, place):
         before, after = groups[key][:place], groups[key][place + 1 :]

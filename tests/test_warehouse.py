@@ -57,6 +57,9 @@ def test_staged_tables_appear_together_and_readers_keep_their_version(spark, war
     reopened = Warehouse(spark, warehouse.location)
     assert (reader.count(), reopened.read("a").count(), reopened.read("b").count()) == (1, 2, 3)
     assert reopened.marks() == {"step": 2}
+    assert [spark.read.parquet(folder).count() for folder in reopened.unused_folders()] == [1]
+    reopened.commit(marks={"step": 3})
+    assert warehouse.marks() == {"step": 3}
 
 
 def test_merges_write_patches_and_fold_them_in_time(spark, warehouse):
@@ -165,9 +168,12 @@ def test_conforming_fills_omitted_columns_and_lists_every_broken_rule(spark):
         " catalog_price decimal(18,2), transaction_price decimal(18,2), discount_pctg smallint"
     )
     offered = [("SO1", 1, 1, 20240101, 1, 99999.99, 1, 5), ("SO123456789", 1, 7, 20240101, 1, 100000, 1, None)]
-    accepted, rejected = conform(literal_rows(spark, offered, schema), FACT_ONLINE_SALES, {"product_key": spark.range(2)})
-    assert rows_of(accepted.select("order_key", "channel_key", "discount_amount", "customer_key")) == [("SO1", 1, 0, None)]
-    assert rejected.first().broken_rules == "type:order_key,type:catalog_price,required:discount_pctg,parent:product_key"
+    rows = literal_rows(spark, offered, schema)
+    accepted, rejected = conform(rows, FACT_ONLINE_SALES, {"product_key": spark.range(2)})
+    filled = accepted.select("order_key", "channel_key", "discount_amount", "customer_key")
+    assert rows_of(filled) == [("SO1", 1, 0, None)]
+    broken = ["type:order_key", "type:catalog_price", "required:discount_pctg", "parent:product_key"]
+    assert rows_of(rejected.select("broken_rules")) == [(",".join(broken),)]
 
 
 def test_sql_binds_parameters_as_values(shop, loaded):
