@@ -145,7 +145,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export the nine tables as sorted CSV."""
-    for table, folder in export_csv(spark, Warehouse(spark, options.warehouse), options.out).items():
+    for table, folder in export_csv(Warehouse(spark, options.warehouse), options.out).items():
         print(f"{table}: {folder}")
 
 

@@ -19,7 +19,7 @@ from starloom.incremental.replicas import (
 from starloom.incremental.totals import add_totals, monthly_sales, negated
 from starloom.operators.compare import diff_by_key
 from starloom.operators.merge import upsert
-from starloom.plans.fact import sales_lines
+from starloom.plans.fact import sales_lines, sales_lines_of
 from starloom.plans.model import FACT_ONLINE_SALES
 from starloom.plans.star import SourceStar
 from starloom.runtime.scratch import materialize
@@ -97,8 +97,8 @@ class OrderSync:
             return [quarantine, *copies]
         before = as_sources(self._sources, *(warehouse.read(replica.name) for replica in REPLICAS))
         after = as_sources(self._sources, *map(warehouse.scan, copies))
-        orders = before.only_orders(touched), after.only_orders(touched), touched
-        return [quarantine, *copies, *in_parallel(warehouse.spark, [partial(update, *orders) for update in derived])]
+        updated = in_parallel(warehouse.spark, [partial(update, before, after, touched) for update in derived])
+        return [quarantine, *copies, *updated]
 
     def _tracked(self) -> set[str]:
         """The stored tables that follow the feed. A fact that some other load replaced no longer does."""
@@ -112,13 +112,13 @@ class OrderSync:
         return self._warehouse.stage_merge(replica.name, changed, replica.key)
 
     def _stage_fact(self, _before: Sources, after: Sources, touched: DataFrame) -> Snapshot:
-        rows = sales_lines(after, self._lookups, TRACKED_FACT_COLUMNS)
+        rows = sales_lines_of(touched, after, self._lookups, TRACKED_FACT_COLUMNS)
         return self._warehouse.stage_merge(FACT, rows, "sales_order_id", replaced=touched)
 
-    def _stage_summary(self, before: Sources, after: Sources, _touched: DataFrame) -> Snapshot:
+    def _stage_summary(self, before: Sources, after: Sources, touched: DataFrame) -> Snapshot:
         """Take the touched orders out of the summary as they were, and put them back in as they are."""
-        withdrawn = negated(monthly_sales(before))
-        summary = add_totals(self._warehouse.read(MONTHLY_SALES), withdrawn, monthly_sales(after))
+        old, new = (monthly_sales(state.only_orders(touched)) for state in (before, after))
+        summary = add_totals(self._warehouse.read(MONTHLY_SALES), negated(old), new)
         return self._warehouse.stage(MONTHLY_SALES, summary)
 
 
@@ -165,8 +165,8 @@ def fact_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
 
     preparations = [touched, partial(merged, HEADERS), partial(merged, LINES), lookups.costs, lookups.payment_methods]
     orders, headers, lines, *_ = in_parallel(spark, preparations)
-    states = sources.only_orders(orders), as_sources(sources, headers, lines).only_orders(orders)
-    old, new = in_parallel(spark, [partial(sales_lines, state, lookups, TRACKED_FACT_COLUMNS) for state in states])
+    fact_of = partial(sales_lines_of, orders, lookups=lookups, columns=TRACKED_FACT_COLUMNS)
+    old, new = in_parallel(spark, [partial(fact_of, sources), partial(fact_of, as_sources(sources, headers, lines))])
 
     revenue = "coalesce({0}.transaction_price * {0}.quantity, 0)"
     change = f"cast({revenue.format('new')} - {revenue.format('old')} as {MONEY_TOTAL}) as revenue_change"

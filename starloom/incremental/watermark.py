@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import moment
 from starloom.operators.compare import union_all
-from starloom.plans.fact import sales_lines
+from starloom.plans.fact import sales_lines, sales_lines_of
 from starloom.plans.model import FACT_ONLINE_SALES
 from starloom.runtime.scratch import materialize
 from starloom.sources.tables import Sources
@@ -20,6 +20,7 @@ HIGH_WATER_MARK = "watermark_load.modified_through"
 
 _LAST_RUN = "watermark_load.last_run"
 _FACT = FACT_ONLINE_SALES.name
+_COLUMNS = ("sales_order_id", *FACT_ONLINE_SALES.columns)
 
 
 class WatermarkLoad:
@@ -42,12 +43,13 @@ class WatermarkLoad:
         mark = marks.get(HIGH_WATER_MARK) if self._fact_is_mine() else None
 
         writes = union_all(visible[table].select("sales_order_id", "modified_date") for table in ORDER_TABLES)
+        written_by = {"written_by_run": F.lit(run)}
         if mark is None:
-            staged = self._warehouse.stage(_FACT, self._fact_rows(visible, run))
+            staged = self._warehouse.stage(_FACT, sales_lines(visible, self._lookups, _COLUMNS).withColumns(written_by))
         else:
             writes = writes.where(F.col("modified_date") > moment(mark))
             touched = materialize(writes.select("sales_order_id").distinct())
-            rows = self._fact_rows(visible.only_orders(touched), run)
+            rows = sales_lines_of(touched, visible, self._lookups, _COLUMNS).withColumns(written_by)
             staged = self._warehouse.stage_merge(_FACT, rows, "sales_order_id", replaced=touched)
         latest = writes.agg(F.max("modified_date").cast("string")).first()[0]
         self._warehouse.commit(staged, marks={HIGH_WATER_MARK: latest or mark, _LAST_RUN: run})
@@ -59,7 +61,3 @@ class WatermarkLoad:
     def _fact_is_mine(self) -> bool:
         """False if another load replaced the fact, which makes the mark meaningless."""
         return _FACT in self._warehouse and "written_by_run" in self._warehouse.read(_FACT).columns
-
-    def _fact_rows(self, sources: Sources, run: int) -> DataFrame:
-        rows = sales_lines(sources, self._lookups, ["sales_order_id", *FACT_ONLINE_SALES.columns])
-        return rows.withColumn("written_by_run", F.lit(run))

@@ -20,7 +20,7 @@ from starloom.sources.tables import Sources
 LIST_LENGTH = 10
 
 # A customer's taste starts as everyone's, with the weight of this many purchases.
-PRIOR_PURCHASES = 10
+PRIOR_PURCHASES = 30
 
 # The shelf that holds every product. Each product is also on the shelf of its subcategory.
 _WHOLE_CATALOGUE = "*"

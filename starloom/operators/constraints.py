@@ -2,12 +2,15 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.compare import stack
 
+_INTEGER_BITS = {"smallint": 16, "int": 32}
+
 
 def key_profile(rows: DataFrame, key: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
     """One row: `total_rows`, `distinct_keys`, `repeated_keys` and `incomplete_rows`, from a single scan.
@@ -51,4 +54,13 @@ def exceeds_type(column: str, data_type: str) -> Column:
     """Whether a value is too long or too large for a SQL type. Null fits every type."""
     if text_type := re.fullmatch(r"(?:var)?char\((\d+)\)", data_type):
         return F.expr(f"coalesce(length(`{column}`), 0) > {text_type[1]}")
-    return F.expr(f"`{column}` is not null and try_cast(`{column}` as {data_type}) is null")
+    if decimal_type := re.fullmatch(r"decimal\((\d+),(\d+)\)", data_type):
+        digits, scale = map(int, decimal_type.groups())
+        highest = Decimal(10**digits - 1).scaleb(-scale)
+        lowest = -highest
+    elif data_type in _INTEGER_BITS:
+        lowest = -(2 ** (_INTEGER_BITS[data_type] - 1))
+        highest = -lowest - 1
+    else:
+        return F.lit(False)
+    return F.expr(f"(`{column}` < {lowest} or `{column}` > {highest}) is true")

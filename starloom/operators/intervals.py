@@ -61,6 +61,9 @@ class Timeline:
         endless = {"since": F.coalesce("since", F.lit(DAWN)), "until": F.coalesce("until", F.lit(FOREVER))}
         return replace(self, periods=periods.withColumns(endless))
 
+    def only_keys_of(self, rows: DataFrame) -> "Timeline":
+        return replace(self, periods=self.periods.join(rows.select(self.key).distinct(), self.key, "left_semi"))
+
     def materialized(self) -> "Timeline":
         return replace(self, periods=materialize(self.periods))
 

@@ -6,7 +6,7 @@ Cards and payment methods are resolved on the headers, which are several times f
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,6 +101,24 @@ def sales_lines(sources: Sources, lookups: FactLookups, columns: Sequence[str] =
     return lines.select(*columns)
 
 
+def sales_lines_of(orders: DataFrame, sources: Sources, lookups: FactLookups, columns: Sequence[str] = ()) -> DataFrame:
+    """`sales_lines` for just the given `sales_order_id` values, as an increment needs.
+
+    The large tables are scanned for the rows that these orders use, and only those rows are shuffled.
+    """
+    chosen = sources.only_orders(orders)
+    headers, details = in_parallel(
+        sources.spark,
+        [
+            lambda: materialize(chosen.online_orders().select(*HEADER_STATE)),
+            lambda: materialize(chosen["sales_order_detail"].select(*LINE_STATE)),
+        ],
+    )
+    cards = sources["credit_card"].join(headers.select("credit_card_id").distinct(), "credit_card_id", "left_semi")
+    narrowed = sources.replacing(sales_order_header=headers, sales_order_detail=details, credit_card=cards)
+    return sales_lines(narrowed, replace(lookups, costs=lambda: lookups.costs().only_keys_of(details)), columns)
+
+
 def _join_orders(details: DataFrame, orders: DataFrame, wanted: set[str], huge: bool) -> DataFrame:
     """Lines with their order and prices and, if wanted, with their number and their share of the freight."""
     if wanted & _PER_ORDER_COLUMNS and not huge:

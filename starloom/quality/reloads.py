@@ -1,6 +1,7 @@
 """Checks of the loads themselves: that they repeat exactly, and that they follow their source."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from starloom.operators.compare import compare_rows, stack
 from starloom.plans.model import DIM_PRODUCT, TABLES
 from starloom.runtime.scratch import materialize
+from starloom.runtime.session import in_parallel
 from starloom.sources.schemas import SNAPSHOT_TABLES
 from starloom.sources.tables import Sources
 from starloom.warehouse.refresh import refresh
@@ -22,7 +24,8 @@ def check_idempotent_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     sources, warehouse = Sources(spark, source_dir), Warehouse.at(spark, None)
     refresh(sources, warehouse)
     first = {table: warehouse.table(table) for table in TABLES}
-    refresh(sources.replacing(**{name: _reordered(sources[name]) for name in SNAPSHOT_TABLES}), warehouse)
+    reordered = in_parallel(spark, [partial(_reordered, sources[name]) for name in SNAPSHOT_TABLES])
+    refresh(sources.replacing(**dict(zip(SNAPSHOT_TABLES, reordered))), warehouse)
     return stack({table.name: compare_rows(first[table], warehouse.table(table)) for table in TABLES}, "table_name")
 
 

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.incremental.orders import FACT, OrderSync
 from starloom.incremental.products import stage_product_upsert
 from starloom.incremental.totals import add_totals, daily_sales
-from starloom.plans.fact import sales_lines
+from starloom.plans.fact import sales_lines_of
 from starloom.plans.model import DIM_PRODUCT
+from starloom.runtime.scratch import materialize
 from starloom.sources.schemas import LINE_STATE
 from starloom.sources.tables import Sources
 from starloom.streaming.runner import start_job
@@ -36,10 +37,10 @@ def load_fact_from_lines(
 
     def rebuild_orders(batch: DataFrame) -> list[Snapshot]:
         received = warehouse.stage_merge(RECEIVED_LINES, batch.select(*LINE_STATE).distinct(), "sales_order_detail_id")
-        touched = batch.select("sales_order_id").distinct()
-        orders = sources.replacing(sales_order_detail=warehouse.scan(received)).only_orders(touched)
-        order_keys = orders.online_orders().selectExpr("sales_order_number as order_key")
-        return [received, warehouse.stage_merge(FACT, sales_lines(orders, lookups), "order_key", order_keys)]
+        touched = materialize(batch.select("sales_order_id").distinct())
+        rows = sales_lines_of(touched, sources.replacing(sales_order_detail=warehouse.scan(received)), lookups)
+        order_keys = sources.only_orders(touched).online_orders().selectExpr("sales_order_number as order_key")
+        return [received, warehouse.stage_merge(FACT, rows, "order_key", order_keys)]
 
     return start_job("fact_from_lines", lines, warehouse, rebuild_orders, every)
 

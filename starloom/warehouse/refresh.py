@@ -67,8 +67,20 @@ def refresh(sources: Sources, warehouse: Warehouse, tables: Iterable[Table] = TA
     def load(table: Table) -> None:
         warehouse.publish(table, star.table(table), marks={_loaded_by(table): run})
 
-    for wave in WAVES:
-        in_parallel(sources.spark, [partial(load, table) for table in wave if table in pending])
+    def load_waves() -> None:
+        for wave in WAVES:
+            in_parallel(sources.spark, [partial(load, table) for table in wave if table in pending])
+
+    # The fact's cost timeline needs no dimension, so it is prepared while they load.
+    in_parallel(sources.spark, [load_waves, star.lookups.costs] if FACT_ONLINE_SALES in pending else [load_waves])
+
+
+def open_or_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None, *tables: Table) -> Warehouse:
+    """The warehouse at `warehouse_dir` as it is, or else a temporary one into which `tables` are loaded."""
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    if warehouse_dir is None:
+        refresh(Sources(spark, source_dir), warehouse, tables)
+    return warehouse
 
 
 def refresh_progress(warehouse: Warehouse) -> DataFrame:

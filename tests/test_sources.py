@@ -65,8 +65,8 @@ def test_an_empty_table_exports_its_header(spark, tmp_path):
 
 def test_a_new_export_replaces_the_earlier_one(spark, loaded, tmp_path):
     out = str(tmp_path / "not" / "yet" / "there")
-    first = export_csv(spark, loaded, out, [DIM_DATE, DIM_PRODUCT])
-    second = export_csv(spark, loaded, out, [DIM_DATE])
+    first = export_csv(loaded, out, [DIM_DATE, DIM_PRODUCT])
+    second = export_csv(loaded, out, [DIM_DATE])
     assert current_exports(spark, out) == first | second != first
     assert file_texts(second["dim_date"]) == [as_standard_csv([DIM_DATE.columns, *rows_of(loaded.table(DIM_DATE))])]
 
