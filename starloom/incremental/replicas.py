@@ -46,7 +46,7 @@ class Replica:
     def changed_rows(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         """The next state of the rows that `changes` name: per key, whichever has the highest change id."""
         incoming = self.usable(changes)
-        current = stored.join(incoming.select(self.key), self.key, "left_semi")
+        current = stored.join(incoming.select(self.key).distinct(), self.key, "left_semi")
         return last_per_key(incoming.unionByName(current), [self.key], ["last_change_id"])
 
 
@@ -89,6 +89,6 @@ def unusable_changes(changes: DataFrame) -> DataFrame:
 def touched_orders(changes: DataFrame, lines_before: DataFrame) -> DataFrame:
     """The orders that `changes` may alter: those they name, and those that their lines are moved out of."""
     line_changes = LINES.usable(changes)
-    vacated = lines_before.join(line_changes.select(LINES.key), LINES.key, "left_semi")
+    vacated = lines_before.join(line_changes.select(LINES.key).distinct(), LINES.key, "left_semi")
     named = HEADERS.usable(changes).select("sales_order_id").union(line_changes.select("sales_order_id"))
     return named.union(vacated.select("sales_order_id")).distinct()

@@ -19,11 +19,11 @@ def customer_households(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Sources(spark, source_dir)
     holdings = materialize(_holdings(sources))
     things = holdings.groupBy("kind", "thing").agg(F.min("customer_id").alias("b"), F.count("*").alias("holders"))
-    links = lookup(holdings, things.where("holders > 1"), ["kind", "thing"], "inner")
+    links = lookup(holdings, things.where("holders > 1"), ["kind", "thing"], "inner", skewed_like=holdings)
     members = materialize(connected_components(links.selectExpr("customer_id as a", "b")))
 
     households = members.groupBy("component").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
-    linked = lookup(members, households, "component").withColumnRenamed("node", "customer_id")
+    linked = lookup(members, households, "component", skewed_like=members).withColumnRenamed("node", "customer_id")
     customers = sources["sales_customer"].join(linked, "customer_id", "left")
     return customers.selectExpr(
         "customer_id", "coalesce(lowest, customer_id) as household_id", "coalesce(size, 1) as household_size"

@@ -12,6 +12,7 @@ from starloom.functions.dates import moment
 from starloom.operators.lookups import lookup
 from starloom.operators.skew import spread
 from starloom.plans.dimensions import products
+from starloom.runtime.scratch import materialize
 from starloom.sources.tables import Sources
 
 # The standard deviation of log prices within a subcategory, and the weight that a far-off price still gets.
@@ -37,7 +38,8 @@ def subcategory_prediction(spark: SparkSession, source_dir: str, cutoff: str = "
 
     distance = f"coalesce(price - usual_price, cost - usual_cost, 0) / {PRICE_SPREAD}"
     evidence = F.expr(f"sum(vote * (exp(-pow({distance}, 2) / 2) + {OUTLIER_WEIGHT})) as evidence")
-    candidates = lookup(worded, _votes(training), "word").groupBy("product_id", "actual_key", "candidate").agg(evidence)
+    votes = lookup(worded, materialize(_votes(training)), "word", skewed_like=worded, salt_by=["product_id"])
+    candidates = votes.groupBy("product_id", "actual_key", "candidate").agg(evidence)
     return candidates.groupBy("product_id", "actual_key").agg(
         # The last digits of a sum depend on its order, so they are kept out of the choice.
         F.expr("max_by(candidate, struct(float(evidence), candidate)) as predicted_key"),

@@ -31,7 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         offers = ranked.mapInArrow(_chunk_leaders(_EDGES_PER_CHUNK), "node bigint, leader bigint")
         merge = materialize(offers.groupBy("node").agg(F.min_by("leader", F.xxhash64(salt, "leader")).alias("leader")))
         merges.append(merge)
-        moved = lookup(lookup(edges, merge.toDF("a", "new_a"), "a"), merge.toDF("b", "new_b"), "b")
+        moved = edges
+        for end in ("a", "b"):
+            moved = lookup(moved, merge.toDF(end, f"new_{end}"), end, skewed_like=edges)
         ends = moved.where("new_a != new_b").selectExpr("least(new_a, new_b) as a", "greatest(new_a, new_b) as b")
         edges = materialize(ends.distinct())
 

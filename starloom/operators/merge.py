@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from starloom.operators.lookups import lookup
+
 
 def upsert(target: DataFrame, updates: DataFrame, replaced: DataFrame) -> DataFrame:
     """`target` without the rows whose key is in `replaced`, plus `updates`.
@@ -9,4 +11,5 @@ def upsert(target: DataFrame, updates: DataFrame, replaced: DataFrame) -> DataFr
     `replaced` has just the key columns. A key that it lists without an update is thereby deleted, and a key
     may stand for several rows, such as all lines of an order.
     """
-    return target.join(replaced, replaced.columns, "left_anti").select(*target.columns).unionByName(updates)
+    kept = lookup(target, replaced, replaced.columns, "left_anti")
+    return kept.select(*target.columns).unionByName(updates)

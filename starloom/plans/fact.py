@@ -122,8 +122,8 @@ def sales_lines_of(orders: DataFrame, sources: Sources, lookups: FactLookups, co
 def _join_orders(details: DataFrame, orders: DataFrame, wanted: set[str], huge: bool) -> DataFrame:
     """Lines with their order and prices and, if wanted, with their number and their share of the freight."""
     if wanted & _PER_ORDER_COLUMNS and not huge:
-        # No order here is hot. After a plain join, the window finds the lines already partitioned by order.
-        lines = details.join(orders, "sales_order_id")
+        # No order here is hot. The window needs the lines shuffled by order anyway, so the join shares that shuffle.
+        lines = details.join(orders.hint("merge"), "sales_order_id")
     else:
         lines = lookup(details, orders, "sales_order_id", "inner", skewed_like=details, salt_by=_LINE_ID)
     # Prices come before the window and costs after it. In one stage their generated code would outgrow the

@@ -1,3 +1,4 @@
+-- This holds for tables that have rows. The job reports an empty table too, with zeros.
 WITH keys(table_name, key_columns, key) AS (
     SELECT 'dim_product', 'product_key', json_array(product_key) FROM ${dim_product}
     UNION ALL SELECT 'dim_product', 'product_code', json_array(product_code) FROM ${dim_product}

@@ -1,3 +1,4 @@
+-- This holds for tables that have rows. The job reports an empty table too, with zeros.
 WITH cells AS (
     SELECT 'sales_order_header' AS table_name, unnest([UNPACK(alias(COLUMNS(*)))]) AS column_name,
            unnest([UNPACK(COLUMNS(*)::VARCHAR)]) AS value

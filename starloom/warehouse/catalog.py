@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql.types import StructType
 
-from starloom.warehouse.store import REMOVED, Snapshot, TableStore
+from starloom.warehouse.store import HIDES, SHOWS, Snapshot, TableStore
 
 
 def create_schema(store: TableStore, schema: str) -> None:
@@ -19,8 +19,8 @@ def point_name_at(store: TableStore, schema: str, snapshot: Snapshot) -> None:
     query = f"SELECT {columns} FROM {_files(store, snapshot.base)}"
     if snapshot.patch is not None:
         patch = _files(store, snapshot.patch)
-        query += f" LEFT ANTI JOIN {patch} USING ({snapshot.patch_key})"
-        query += f" UNION ALL SELECT {columns} FROM {patch} WHERE NOT {REMOVED}"
+        query += f" LEFT ANTI JOIN (SELECT * FROM {patch} WHERE {HIDES}) USING ({snapshot.patch_key})"
+        query += f" UNION ALL SELECT {columns} FROM {patch} WHERE {SHOWS}"
     store.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{snapshot.table} AS {query}")
 
 

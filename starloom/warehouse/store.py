@@ -10,15 +10,15 @@ from dataclasses import asdict, dataclass, replace
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.operators.merge import upsert
 from starloom.runtime.files import OwnFolder, SharedPath
 from starloom.runtime.manifest import Manifest
 from starloom.runtime.scratch import scratch_folder
 
-# Every key in a patch hides the base's rows with that key. A patch row with this flag does nothing else.
-REMOVED = "_removed"
+# A patch row may hide the base's rows with its key, show itself in their place, or both. One row hides each key.
+HIDES = "_hides"
+SHOWS = "_shows"
 
 # Inspects staged rows, and returns their number or raises.
 Check = Callable[[DataFrame], int]
@@ -84,7 +84,7 @@ class TableStore:
         if snapshot.patch is None:
             return base
         patch = self._patch(snapshot)
-        return upsert(base, patch.where(f"not {REMOVED}").drop(REMOVED), patch.select(snapshot.patch_key))
+        return upsert(base, patch.where(SHOWS).drop(HIDES, SHOWS), patch.where(HIDES).select(snapshot.patch_key))
 
     def path(self, folder: str) -> str:
         return f"{self.location}/{folder}"
@@ -107,8 +107,9 @@ class TableStore:
     def stage_merge(self, name: str, rows: DataFrame, key: str, replaced: DataFrame | None = None) -> Snapshot:
         """Stage an upsert: stored rows whose `key` is in `replaced` go, and `rows` come.
 
-        Without `replaced`, the keys of `rows` are replaced. Keys are never null. Only the changes since the
-        base are written. Once rewriting those has cost as much as the base, they are folded into a new one.
+        `replaced` lists each key once, including those of `rows`. It can be left out if every row has a key of its
+        own. Keys are never null. Only the changes since the base are written, and once rewriting those has cost
+        as much as the base, they are folded into a new one.
         """
         current = self.snapshots().get(name)
         if current is None:
@@ -116,9 +117,10 @@ class TableStore:
         keys = (rows if replaced is None else replaced).select(key)
         if current.patch_key not in (None, key) or current.patched_bytes >= self._size(current.base):
             return self.stage(name, upsert(self.scan(current), rows, keys))
-        patch = rows.withColumn(REMOVED, F.lit(False))
+        patch = rows.selectExpr("*", f"{replaced is None} as {HIDES}", f"true as {SHOWS}")
         if replaced is not None:
-            patch = patch.unionByName(keys.withColumn(REMOVED, F.lit(True)), allowMissingColumns=True)
+            hiding = keys.selectExpr(key, f"true as {HIDES}", f"false as {SHOWS}")
+            patch = patch.unionByName(hiding, allowMissingColumns=True)
         if current.patch is not None:
             patch = upsert(self._patch(current), patch, keys)
         folder = self.stage(name, patch).base
@@ -138,7 +140,8 @@ class TableStore:
         return [folder for folder in SharedPath(self.spark, self.path("*/rows-*")).matches() if folder not in used]
 
     def _patch(self, snapshot: Snapshot) -> DataFrame:
-        return self.spark.read.schema(f"{snapshot.schema}, {REMOVED} boolean").parquet(self.path(snapshot.patch))
+        schema = f"{snapshot.schema}, {HIDES} boolean, {SHOWS} boolean"
+        return self.spark.read.schema(schema).parquet(self.path(snapshot.patch))
 
     def _size(self, folder: str) -> int:
         return SharedPath(self.spark, self.path(folder)).size()

@@ -2,12 +2,14 @@
 
 import math
 import os
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.skew import MAX_GROUP_ROWS_SETTING
@@ -57,6 +59,16 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+def run_together(request: pytest.FixtureRequest, job: Callable[..., DataFrame]) -> dict[str, Future]:
+    """For a fixture: the result of `job` on the parameters of every selected test that uses it, by test name.
+
+    A job on small tables keeps about one core busy, so running a few at once saves minutes.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {test.name: pool.submit(lambda case: job(**case).toArrow(), test.callspec.params) for test in tests}
+
+
 def write_sources(folder: Path, tables: Mapping[str, Sequence[Mapping[str, object]]]) -> str:
     """Write all source tables with their declared types. Omitted tables are empty and omitted columns null."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -83,14 +95,13 @@ def run_sql(sql: str, source_dir: str, **others: pa.Table) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, sorted with nulls first."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    rows = zip(*(column.to_pylist() for column in table.columns))
+    rows = zip(*(column.to_pylist() for column in _as_arrow(result).columns))
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_matches_sql(result: DataFrame, sql: str, source_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, source_dir: str) -> None:
     """Names, types and rows must be equal. Only doubles may differ, in their last digits."""
-    actual, expected = result.toArrow(), run_sql(sql, source_dir)
+    actual, expected = _as_arrow(result), run_sql(sql, source_dir)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual_rows, expected_rows):
@@ -98,6 +109,10 @@ def assert_matches_sql(result: DataFrame, sql: str, source_dir: str) -> None:
     assert len(actual_rows) == len(expected_rows)
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-12)

@@ -11,7 +11,10 @@ from starloom.jobs import JOBS
 from starloom.models import recommendations
 from starloom.models.shipping import score_ship_lag, ship_lag_prediction
 from tests.shop import awkward_shop, line, lookup_members, order
-from tests.support import rows_of, run_sql, sample_dir
+from tests.support import rows_of, run_sql, run_together, sample_dir, write_sources
+
+# One day before all cutoffs, and one after.
+ONLY_ORDER_DAYS = ("2023-12-30", "2024-08-01")
 
 PURCHASES = """
     SELECT DISTINCT customer_id, product_id, product_subcategory_id, order_date < '2024-07-01' AS is_known
@@ -227,14 +230,22 @@ def test_the_stored_ship_lag_model_scores_unseen_and_unshipped_orders(spark, sho
     assert all(math.isfinite(days) for (days,) in rows_of(unseen.select("predicted_days")))
 
 
-@pytest.mark.parametrize("placed", [None, "2023-12-30", "2024-08-01"], ids=["no orders", "one early", "one late"])
+@pytest.fixture(scope="module")
+def on_next_to_nothing(request, spark, tmp_path_factory):
+    folders = {None: write_sources(tmp_path_factory.mktemp("empty"), {})}
+    for placed in ONLY_ORDER_DAYS:
+        tables = {
+            "sales_order_header": [order(1, customer_id=1, order_date=placed, ship_date=placed)],
+            "sales_order_detail": [line(1, 1), line(2, 1, product_id=2)],
+            "product": [{"product_id": 1, "modified_date": placed}],
+        }
+        folders[placed] = write_sources(tmp_path_factory.mktemp("one-order"), tables)
+    return run_together(request, lambda job, placed: JOBS[job](spark, folders[placed]))
+
+
+@pytest.mark.parametrize("placed", [None, *ONLY_ORDER_DAYS])
 @pytest.mark.parametrize("job", [name for name in JOBS if name not in definition_files()])
-def test_next_to_no_data_is_no_error(spark, make_sources, job, placed):
-    tables = {
-        "sales_order_header": [order(1, customer_id=1, order_date=placed, ship_date=placed)],
-        "sales_order_detail": [line(1, 1), line(2, 1, product_id=2)],
-        "product": [{"product_id": 1, "modified_date": placed}],
-    }
-    result = rows_of(JOBS[job](spark, make_sources(**(tables if placed else {})).folder))
+def test_next_to_no_data_is_no_error(request, on_next_to_nothing, job, placed):
+    result = rows_of(on_next_to_nothing[request.node.name].result())
     assert placed or not result
     assert all(math.isfinite(value) for row in result for value in row if isinstance(value, float))
