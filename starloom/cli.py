@@ -55,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
     try:
-        result = options.command(build_session(), options)
+        result = options.command(build_session(settings=dict(options.conf)), options)
     except (ValueError, LookupError) as error:
         raise SystemExit(f"starloom: {error}") from error
     if result is None:
@@ -177,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
         name = command.__name__.strip("_").replace("_", "-")
         sub = commands.add_parser(name, help=command.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
         sub.set_defaults(command=command)
+        sub.add_argument("--conf", type=_assignment, action="append", default=[], help="a Spark setting, NAME=VALUE")
         for folder in folders:
             sub.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         if inspect.signature(command).return_annotation is DataFrame:

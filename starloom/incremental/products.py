@@ -52,7 +52,8 @@ def stage_product_upsert(sources: Sources, warehouse: Warehouse, lines: DataFram
     """
     parsed = materialize(parse_product_lines(lines))
     updates, quarantine = _stage_parsed(warehouse, parsed)
-    received = warehouse.scan(updates).join(parsed.select("product_id").distinct(), "product_id", "left_semi")
+    all_updates, mentioned = warehouse.scan(updates), parsed.select("product_id").distinct()
+    received = lookup(all_updates, mentioned, "product_id", "left_semi", skewed_like=all_updates)
     newest = last_per_key(received, ["product_id"], ["modified_date", "line_id"])
     known = sources["product"].selectExpr("product_id", "modified_date as known_as_of")
     applied = newest.join(known, "product_id", "left").where("known_as_of is null or modified_date > known_as_of")

@@ -137,7 +137,7 @@ def flatten_versions(history: DataFrame, key: str, start: str, end: str, value:
 
 def _winners_within_rows(versions: DataFrame, key: str) -> DataFrame:
     """The winning version at each moment when one starts or ends, for keys with few versions."""
-    packed = versions.groupBy(key).agg(F.collect_list(F.struct("since", "value", "until")).alias("versions"))
+    packed = spread(versions, key).groupBy(key).agg(F.expr("collect_list(struct(since, value, until)) as versions"))
     moments = F.expr(f"array_except(concat(array({DAWN}), versions.since, versions.until), array({FOREVER}))")
     winner = F.expr("array_max(filter(versions, v -> v.since <= since and since < v.until))")
     return packed.withColumn("since", F.explode(moments)).select(key, "since", winner.alias("winner"))

@@ -52,7 +52,7 @@ def routed(
     if any(row_types[key] != table_types[key] for key in keys):
         raise TypeError(f"both sides of a lookup need the same types for {', '.join(keys)}")
     key_hash = f"xxhash64({', '.join(keys)})"
-    salts = {} if skewed_like is None or _fits_broadcast(table) else _salts_needed(skewed_like, key_hash)
+    salts = {} if skewed_like is None or fits_broadcast(table) else _salts_needed(skewed_like, key_hash)
     if not salts:
         return rows.withColumn(ROUTE, F.expr(key_hash)), table.withColumn(ROUTE, F.expr(key_hash))
 
@@ -66,7 +66,7 @@ def routed(
     )
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner's estimate of the table's size is within the session's broadcast threshold."""
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

@@ -1,19 +1,22 @@
 """The star schema as something to query, whether it is stored or derived from the sources on demand."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.lookups import lookup
+from starloom.operators.lookups import fits_broadcast, lookup
 from starloom.plans import dimensions, fact, geography, model
 from starloom.plans.model import Table
-from starloom.runtime.session import once
+from starloom.runtime.scratch import materialize
+from starloom.runtime.session import in_parallel, once
 from starloom.sources.tables import Sources
 
 
 class Star(Protocol):
+    spark: SparkSession
+
     def table(self, table: Table, *columns: str) -> DataFrame:
         """The given columns of a warehouse table, by default all of them."""
 
@@ -31,6 +34,9 @@ _STANDALONE_PLANS = {
     model.DIM_PRODUCT: dimensions.products,
 }
 
+# The tables that hold another table's surrogate keys. All other keys are source ids or dates, and never shift.
+LOOKS_KEYS_UP_IN = {model.DIM_CUSTOMER: model.DIM_GEOGRAPHY, model.FACT_ONLINE_SALES: model.DIM_PAYMENT_METHOD}
+
 # Where the keys of the two dimensions that outgrow a broadcast come from.
 _SOURCE_OF_KEY = {
     "product_key": ("sales_order_detail", "product_id"),
@@ -60,16 +66,17 @@ SOURCES_OF = {
 class SourceStar:
     """Warehouse tables derived from the sources, doing only the work that the wanted columns need.
 
-    Customers and the fact look surrogate keys up in `stored` if it is given, and in freshly derived
-    dimensions otherwise.
+    Customers and the fact look surrogate keys up in the dimensions that `stored` reads, or else in freshly
+    derived ones.
     """
 
-    def __init__(self, sources: Sources, stored: Star | None = None) -> None:
+    def __init__(self, sources: Sources, stored: Callable[[Table], DataFrame] | None = None) -> None:
+        self.spark = sources.spark
         self.sources = sources
-        self._upstream = stored or self
+        self._upstream = stored or self.table
         self._standalone = {table: once(partial(plan, sources)) for table, plan in _STANDALONE_PLANS.items()}
         self.lookups = fact.FactLookups(
-            payment_methods=lambda: self._upstream.table(model.DIM_PAYMENT_METHOD),
+            payment_methods=lambda: self._upstream(model.DIM_PAYMENT_METHOD),
             costs=once(lambda: fact.product_costs(sources).materialized()),
         )
 
@@ -100,7 +107,7 @@ class SourceStar:
         if "first_name" in columns or "last_name" in columns:
             customers = geography.with_names(customers, self.sources)
         if "geography_key" in columns:
-            customers = geography.with_home(customers, self.sources, self._upstream.table(model.DIM_GEOGRAPHY))
+            customers = geography.with_home(customers, self.sources, self._upstream(model.DIM_GEOGRAPHY))
         return customers
 
 
@@ -111,9 +118,16 @@ def parent_keys(star: Star, table: Table) -> dict[str, DataFrame]:
 
 def fact_with(star: Star, *columns: str, **attributes: Sequence[str]) -> DataFrame:
     """Fact `columns` together with dimension attributes, which are given by the fact's key for their dimension."""
-    rows = star.table(model.FACT_ONLINE_SALES, *dict.fromkeys([*columns, *attributes]))
-    for key, names in attributes.items():
-        rows = lookup(rows, _dimension_by_key(star, key, names), key, skewed_like=star.key_mix(key))
+
+    def measured_dimension(key: str) -> DataFrame:
+        # The planner grossly overestimates the result of a join. Written out, a dimension shows its real size.
+        dimension = _dimension_by_key(star, key, attributes[key])
+        return dimension if fits_broadcast(dimension) else materialize(dimension)
+
+    sales = partial(star.table, model.FACT_ONLINE_SALES, *dict.fromkeys([*columns, *attributes]))
+    rows, *sides = in_parallel(star.spark, [sales, *(partial(measured_dimension, key) for key in attributes)])
+    for key, dimension in zip(attributes, sides):
+        rows = lookup(rows, dimension, key, skewed_like=star.key_mix(key))
     return rows
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_key, year_of_key
 from starloom.functions.money import MONEY_TOTAL, extended, money_total, ratio, total_revenue
+from starloom.operators.skew import spread
 from starloom.plans.fact import order_totals
 from starloom.plans.model import FACT_ONLINE_SALES
 from starloom.plans.star import fact_with
@@ -22,7 +23,9 @@ STAR_ATTRIBUTES = {
     "payment_method_key": ("payment_method_name",),
     "delivery_method_key": ("delivery_method_name",),
 }
-CUBE_AXES = ("calendar_year", "sales_territory_key", "payment_method_key", "delivery_method_key")
+
+# Each axis of the cube with its bit in `rolled_up`.
+CUBE_AXES = {"calendar_year": 8, "sales_territory_key": 4, "payment_method_key": 2, "delivery_method_key": 1}
 
 
 def sales_star(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -66,21 +69,24 @@ def sales_summary(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
 def sales_cube(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Totals and exact distinct counts for all 16 groupings of year, territory, payment and delivery method.
 
-    The bits of `rolled_up` tell which axes a row sums over. All axes belong to the order, so order counts add
-    up, and lines are reduced to one row per cell and customer before the cube multiplies them by 16.
+    The bits of `rolled_up` tell which axes a row sums over. All axes belong to the order, so order counts add up
+    and lines are first reduced to one row per cell and customer. Those rows are copied into the 16 groupings
+    within their customer's partition, where the distinct count needs no shuffle; `cube` would shuffle all copies.
     """
-    order = ("order_key", "customer_key", "order_date_key", *CUBE_AXES[1:])
+    order = ("order_key", "customer_key", "order_date_key", *(axis for axis in CUBE_AXES if axis.endswith("_key")))
     fact = open_star(spark, source_dir, warehouse_dir).table(FACT_ONLINE_SALES, *order, "quantity", "transaction_price")
     cells = fact.withColumn("calendar_year", year_of_key("order_date_key")).groupBy(*CUBE_AXES, "customer_key")
-    buyers = cells.agg(F.count("*").alias("lines"), F.count_distinct("order_key").alias("orders"), total_revenue())
-    cube = buyers.cube(*CUBE_AXES).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("lines").alias("line_count"),
-        F.sum("orders").alias("order_count"),
-        F.count_distinct("customer_key").alias("customer_count"),
-        money_total("revenue").alias("revenue"),
+    buyers = cells.agg(
+        F.count("*").alias("line_count"), F.count_distinct("order_key").alias("order_count"), total_revenue()
     )
-    return cube.select("rolled_up", *CUBE_AXES, "line_count", "order_count", "customer_count", "revenue")
+
+    copies = spread(buyers, "customer_key").withColumn("rolled_up", F.expr("explode(sequence(0, 15))"))
+    kept_axes = [F.expr(f"if(rolled_up & {bit} = 0, {axis}, null) as {axis}") for axis, bit in CUBE_AXES.items()]
+    sums = F.sum("line_count").alias("line_count"), F.sum("order_count").alias("order_count")
+    revenue = money_total("revenue").alias("revenue")
+    per_customer = copies.groupBy("customer_key", "rolled_up", *kept_axes).agg(*sums, revenue)
+    customers = F.count("customer_key").alias("customer_count")
+    return per_customer.groupBy("rolled_up", *CUBE_AXES).agg(*sums, customers, revenue)
 
 
 def channel_comparison(spark: SparkSession, source_dir: str) -> DataFrame:

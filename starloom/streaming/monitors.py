@@ -69,7 +69,7 @@ def match_lines_to_headers(
     def rematch_orders(batch: DataFrame) -> list[Snapshot]:
         received = store.stage_merge(ORDER_INSERTS, batch.distinct(), "change_id")
         touched = batch.select("sales_order_id").distinct()
-        matches = _pair_inserts(store.scan(received).join(touched, "sales_order_id", "left_semi"))
+        matches = _pair_inserts(_of_orders(store.scan(received), touched))
         return [received, store.stage_merge(LINE_MATCHES, matches, "sales_order_id", touched)]
 
     return start_job("order_line_match", inserts, store, rematch_orders, every)
@@ -132,12 +132,16 @@ def alert_on_late_shipping(changes: DataFrame, store: TableStore, every: str | N
             just_due = known.where("opens").where(F.expr(f"changed_at + {SHIP_WITHIN}").between(earlier_clock, clock))
             orders = orders.union(just_due.select("sales_order_id"))
         orders = materialize(orders.distinct())
-        alerts = _missed_deadlines(known.join(orders, "sales_order_id", "left_semi")).where(F.col("due_at") < clock)
+        alerts = _missed_deadlines(_of_orders(known, orders)).where(F.col("due_at") < clock)
         return [received, store.stage_merge(SHIPPING_ALERTS, alerts, "sales_order_id", orders)]
 
     return start_job("shipping_alerts", events, store, judge_orders, every)
 
 
+def _of_orders(events: DataFrame, orders: DataFrame) -> DataFrame:
+    return lookup(events, orders, "sales_order_id", "left_semi", skewed_like=events)
+
+
 def _clock(events: DataFrame) -> Column:
     return F.lit(events.agg(F.max("changed_at").cast("string")).first()[0]).cast("timestamp_ntz")
 

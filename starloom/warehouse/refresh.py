@@ -17,7 +17,7 @@ from starloom.plans.model import (
     Table,
     table_named,
 )
-from starloom.plans.star import SOURCES_OF, SourceStar
+from starloom.plans.star import LOOKS_KEYS_UP_IN, SOURCES_OF, SourceStar
 from starloom.runtime.session import in_parallel, literal_rows, once
 from starloom.sources.structure import require_sources
 from starloom.sources.tables import Sources
@@ -59,10 +59,11 @@ def refresh(sources: Sources, warehouse: Warehouse, tables: Iterable[Table] = TA
     marks = warehouse.marks()
     run = marks.get(_LATEST_RUN, 0) + 1
     started_by = marks.get(_STARTED_BY_RUN, run) if resume else run
-    pending = [table for table in tables if marks.get(_loaded_by(table), 0) < started_by]
+    finished = [table for table in TABLES if marks.get(_loaded_by(table), 0) >= started_by]
+    pending = [table for table in tables if table not in finished or not warehouse.is_loaded(table)]
     _require_sources_of(sources, pending)
     warehouse.commit(marks={_LATEST_RUN: run, _STARTED_BY_RUN: started_by})
-    star = SourceStar(sources, stored=warehouse)
+    star = SourceStar(sources, stored=warehouse.loaded_table)
 
     def load(table: Table) -> None:
         warehouse.publish(table, star.table(table), marks={_loaded_by(table): run})
@@ -96,58 +97,46 @@ def refresh_table(
 ) -> DataFrame:
     """Replace one table, looking keys up in the stored dimensions, and return its stored rows.
 
-    Surrogate keys are positions, so a new member shifts the later ones. `REBUILD` therefore rebuilds the
-    stored tables that hold this table's keys, and publishes all of them in one step. `CASCADE` empties the
-    fact instead if it refers to the table, until the fact is loaded again. `KEEP` touches nothing else.
+    Surrogate keys are positions, so a new member shifts the later ones. `REBUILD` therefore rebuilds the loaded
+    tables that looked keys up in this one, and publishes all of them in one step. `CASCADE` instead empties
+    the fact if it refers to the table, until the fact is loaded again. `KEEP` touches nothing else.
     """
     table = table_named(name)
-    affected = [child for child in dependents_of(table) if child.name in warehouse]
-    rebuilt = [table, *affected] if dependents == Dependents.REBUILD else [table]
+    rebuilt = [table]
+    if dependents == Dependents.REBUILD:
+        rebuilt += [child for child, used in LOOKS_KEYS_UP_IN.items() if used == table and warehouse.is_loaded(child)]
     _require_sources_of(sources, rebuilt)
 
-    draft = _Draft(warehouse)
-    for each in rebuilt:
-        draft.staged[each] = warehouse.stage_checked(each, SourceStar(sources, stored=draft).table(each))
-    if dependents == Dependents.CASCADE and FACT_ONLINE_SALES in affected:
-        draft.staged[FACT_ONLINE_SALES] = warehouse.stage_empty(FACT_ONLINE_SALES)
-    warehouse.commit(*draft.staged.values())
-    return warehouse.table(table)
+    staged: dict[Table, Snapshot] = {}
 
+    def as_staged(dimension: Table) -> DataFrame:
+        return warehouse.scan(staged[dimension]) if dimension in staged else warehouse.loaded_table(dimension)
 
-def dependents_of(table: Table) -> list[Table]:
-    """The tables that go stale when `table` is reloaded. Customer keys are source ids, so it stops there."""
-    if table == DIM_GEOGRAPHY:
-        return [DIM_CUSTOMER]
-    return [FACT_ONLINE_SALES] if table in FACT_ONLINE_SALES.foreign_keys.values() else []
+    for each in rebuilt:
+        staged[each] = warehouse.stage_checked(each, SourceStar(sources, stored=as_staged).table(each))
+    if dependents == Dependents.CASCADE and table in FACT_ONLINE_SALES.foreign_keys.values():
+        staged[FACT_ONLINE_SALES] = warehouse.stage_empty(FACT_ONLINE_SALES)
+    warehouse.commit(*staged.values())
+    return warehouse.table(table)
 
 
 def stored_or_loaded(sources: Sources, warehouse: Warehouse, table: Table) -> DataFrame:
     """The stored rows of a table, which is loaded first if it is absent or empty."""
-    if table.name not in warehouse or warehouse.table(table).isEmpty():
+    if not warehouse.is_loaded(table):
         _require_sources_of(sources, [table])
-        warehouse.publish(table, SourceStar(sources, stored=warehouse).table(table))
+        warehouse.publish(table, SourceStar(sources, stored=warehouse.loaded_table).table(table))
     return warehouse.table(table)
 
 
 def fact_lookups(sources: Sources, warehouse: Warehouse) -> FactLookups:
-    """Payment keys and costs for a job that builds fact rows many times. Each is prepared once, when needed."""
+    """Payment keys and costs for a job that builds fact rows many times. Each is prepared once, when needed.
+
+    Stored payment methods are used as they are, so a new card type has no key until they are reloaded.
+    """
     payment_methods = once(partial(stored_or_loaded, sources, warehouse, DIM_PAYMENT_METHOD))
     return FactLookups(payment_methods, SourceStar(sources).lookups.costs)
 
 
-class _Draft:
-    """The warehouse as it will be once the staged tables are committed."""
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        self.warehouse = warehouse
-        self.staged: dict[Table, Snapshot] = {}
-
-    def table(self, table: Table, *columns: str) -> DataFrame:
-        if table in self.staged:
-            return table.typed(self.warehouse.scan(self.staged[table]), *columns)
-        return self.warehouse.table(table, *columns)
-
-
 def _loaded_by(table: Table) -> str:
     return f"refresh.loaded_by_run.{table.name}"
 

@@ -27,6 +27,9 @@ Check = Callable[[DataFrame], int]
 class MissingTable(LookupError):
     """A job needs a stored table that has not been loaded."""
 
+    def __init__(self, name: str, location: str) -> None:
+        super().__init__(f"{name} is not stored in {location}; load it first")
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -75,7 +78,7 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         snapshot = self.snapshots().get(name)
         if snapshot is None:
-            raise MissingTable(f"{name} is not stored in {self.location}; load it first")
+            raise MissingTable(name, self.location)
         return self.scan(snapshot)
 
     def scan(self, snapshot: Snapshot) -> DataFrame:

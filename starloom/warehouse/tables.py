@@ -15,7 +15,7 @@ from starloom.runtime.session import in_parallel, literal_rows
 from starloom.sources.tables import Sources
 from starloom.warehouse import catalog
 from starloom.warehouse.guard import check_load
-from starloom.warehouse.store import Snapshot, TableStore
+from starloom.warehouse.store import MissingTable, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +29,17 @@ class Warehouse(TableStore):
         """The given columns of a stored table, by default all of them."""
         return table.typed(self.read(table.name), *columns)
 
+    def is_loaded(self, table: Table) -> bool:
+        """Whether a table has rows. One that was only created, or was emptied, counts as not loaded."""
+        snapshot = self.snapshots().get(table.name)
+        return snapshot is not None and (bool(snapshot.checked_rows) or not self.scan(snapshot).isEmpty())
+
+    def loaded_table(self, table: Table) -> DataFrame:
+        """A dimension to look keys up in. An empty one would silently resolve nothing, so it is an error."""
+        if not self.is_loaded(table):
+            raise MissingTable(table.name, self.location)
+        return self.table(table)
+
     def key_mix(self, key: str) -> DataFrame:
         return self.table(FACT_ONLINE_SALES, key)
 

@@ -125,6 +125,15 @@ def test_one_table_is_refused_by_name_or_for_a_missing_dimension(shop, warehouse
     assert warehouse.snapshots() == {}
 
 
+def test_tables_that_were_only_created_count_as_not_loaded(shop, warehouse):
+    warehouse.reset()
+    with pytest.raises(MissingTable, match="dim_geography"):
+        refresh_table(shop, warehouse, "dim_customer")
+    before = warehouse.snapshots()
+    refresh_table(shop, warehouse, "dim_delivery_method")
+    assert changed_tables(warehouse, before) == {"dim_delivery_method"}
+
+
 def test_a_reload_reports_its_rows_and_adds_none(shop, loaded_copy, caplog):
     before, rows = loaded_copy.snapshots(), rows_of(loaded_copy.table(DIM_PRODUCT))
     with caplog.at_level(logging.INFO, "starloom"):
