@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.lookups import last_per_key
+from starloom.operators.lookups import last_per_key, lookup
 from starloom.operators.ordered import following, previous, scan_groups, sum_before
 from starloom.operators.skew import hot_keys
 from starloom.plans.dimensions import products

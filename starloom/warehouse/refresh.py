@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.plans.fact import FactLookups
 from starloom.plans.model import (
     DIM_CUSTOMER,
-    DIM_GEOGRAPHY,
     DIM_PAYMENT_METHOD,
     DIMENSIONS,
     FACT_ONLINE_SALES,

@@ -70,8 +70,12 @@ class Warehouse(TableStore):
         """
         stored = self.snapshots()
         absent = [table for table in TABLES if table.name not in stored]
-        self._name_in_catalog(schema_prefix, stored.values())
         self.commit(*self._stage_all_empty(absent), marks={_SCHEMA_PREFIX: schema_prefix})
+        self._name_in_catalog(stored.values())
+
+    def attach(self) -> None:
+        """Restore the names that `create` gave, for a session whose catalog doesn't persist."""
+        self._name_in_catalog(self.snapshots().values())
 
     def reset(self) -> None:
         """Make the nine tables empty. Other tables in the store stay as they are."""
@@ -80,6 +84,8 @@ class Warehouse(TableStore):
     def status(self) -> DataFrame:
         """The `schema_name`, `table_name` and `row_count` of all nine tables. An absent table shows 0."""
         stored = self.snapshots()
+        if not stored:
+            raise LookupError(f"there is no warehouse at {self.location}")
 
         def count(table: Table) -> DataFrame:
             rows = self.scan(stored[table.name]) if table.name in stored else self.spark.range(0)
@@ -93,11 +99,12 @@ class Warehouse(TableStore):
         for snapshot in staged:
             if snapshot.checked_rows is not None and snapshot.patch is None:
                 log.info("loaded %d rows into %s", snapshot.checked_rows, snapshot.table)
-        prefix = self.marks().get(_SCHEMA_PREFIX)
-        if prefix is not None:
-            self._name_in_catalog(prefix, staged)
+        self._name_in_catalog(staged)
 
-    def _name_in_catalog(self, prefix: str, snapshots: Iterable[Snapshot]) -> None:
+    def _name_in_catalog(self, snapshots: Iterable[Snapshot]) -> None:
+        prefix = self.marks().get(_SCHEMA_PREFIX)
+        if prefix is None:
+            return
         schemas = {table.name: prefix + table.schema for table in TABLES}
         for schema in set(schemas.values()):
             catalog.create_schema(self, schema)

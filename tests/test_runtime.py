@@ -52,5 +52,7 @@ def test_the_command_line_explains_mistakes(shop, tmp_path):
     folders = ["--source", shop.folder, "--warehouse", str(tmp_path)]
     with pytest.raises(SystemExit, match="fact_online_sales is not stored"):
         main(["run", "sales_summary", *folders])
+    with pytest.raises(SystemExit, match="there is no warehouse at"):
+        main(["status", "--warehouse", str(tmp_path)])
     with pytest.raises(SystemExit, match="cost_timeline takes no warehouse_dir"):
         main(["run", "cost_timeline", *folders])

@@ -86,6 +86,9 @@ def test_catalog_names_follow_every_commit(spark, warehouse):
     warehouse.publish(table, literal_rows(spark, [(1, "a"), (2, "b")], table.ddl))
     warehouse.commit(warehouse.stage_merge(table.name, literal_rows(spark, [(2, "c")], table.ddl), table.key[0]))
     assert rows_of(spark.table(name)) == [(1, "a"), (2, "c")]
+    spark.sql("DROP SCHEMA named_dim CASCADE")
+    Warehouse(spark, warehouse.location).attach()
+    assert rows_of(spark.table(name)) == [(1, "a"), (2, "c")]
     warehouse.reset()
     assert spark.table(name).isEmpty() and warehouse.read("bystander").count() == 1
 
