@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.skew import frequent_values
-from starloom.runtime.session import shuffle_partitions
+from starloom.runtime.session import fits_broadcast, shuffle_partitions
 
 ROUTE = "_route"
 
@@ -66,12 +66,6 @@ def routed(
     )
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the planner's estimate of the table's size is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def _salts_needed(rows: DataFrame, key_hash: str) -> dict[int, int]:
     """The number of routes for each key that would fill half a shuffle partition or more. There are at most 250."""
     partitions = shuffle_partitions(rows.sparkSession)

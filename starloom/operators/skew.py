@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.runtime.scratch import materialize
-from starloom.runtime.session import shuffle_partitions
+from starloom.runtime.session import estimated_bytes, shuffle_partitions
 
 MAX_GROUP_ROWS_SETTING = "spark.starloom.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 50_000
@@ -21,6 +21,8 @@ _MOST_REPORTED = 250
 _SKETCH_SIZE = 10_000
 _SKETCH_MERGERS = 64
 
+_SPREAD_BYTES = 2**20
+
 
 def group_limit(spark: SparkSession, at_most: int | None = None) -> int:
     """How many rows of one group a task may hold. Operators with quadratic work lower it with `at_most`."""
@@ -43,11 +45,13 @@ def split_hot(rows: DataFrame, key: str, hot: DataFrame) -> tuple[DataFrame, Dat
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Deal rows out over all shuffle partitions, before a step that multiplies them.
+    """Deal rows out over at least all cores, before a step that multiplies them.
 
     Spark sizes tasks by their input, so it would otherwise give that step to a few tasks.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _SPREAD_BYTES)
+    return rows.repartition(min(tasks, shuffle_partitions(spark)), *columns)
 
 
 def frequent_values(rows: DataFrame, column: str) -> DataFrame:

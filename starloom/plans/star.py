@@ -6,11 +6,11 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.lookups import fits_broadcast, lookup
+from starloom.operators.lookups import lookup
 from starloom.plans import dimensions, fact, geography, model
 from starloom.plans.model import Table
 from starloom.runtime.scratch import materialize
-from starloom.runtime.session import in_parallel, once
+from starloom.runtime.session import fits_broadcast, in_parallel, once
 from starloom.sources.tables import Sources
 
 

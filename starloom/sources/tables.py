@@ -19,15 +19,20 @@ class Sources:
 
     Any table can be replaced by a DataFrame, which is how a job is pointed at a catalog table, a database
     query or just the orders that an increment touches. None stands for a table that is absent.
+
+    A table's files are listed once, so all steps of a job see the same ones.
     """
 
     spark: SparkSession
     folder: str
     replaced: Mapping[str, DataFrame | None] = field(default_factory=dict)
+    _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self.replaced:
-            return self.spark.read.schema(ddl(SOURCE_TABLES[table])).parquet(self.path(table))
+            if table not in self._opened:
+                self._opened[table] = self.spark.read.schema(ddl(SOURCE_TABLES[table])).parquet(self.path(table))
+            return self._opened[table]
         rows = self.replaced[table]
         if rows is None:
             raise LookupError(f"source table {table} is absent")

@@ -5,6 +5,7 @@ current in one step, together with the job's progress marks. Published files are
 DataFrame that was read before a commit keeps showing the old rows.
 """
 
+import functools
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, replace
 from typing import Any, Self
@@ -53,6 +54,8 @@ class TableStore:
         self.spark = spark
         self.location = str(SharedPath(spark, location))
         self._manifest = Manifest(spark, self.location)
+        # Written folders never change, so their files need to be listed only once.
+        self._open = functools.lru_cache(lambda folder, schema: spark.read.schema(schema).parquet(self.path(folder)))
 
     @classmethod
     def at(cls, spark: SparkSession, location: str | None) -> Self:
@@ -83,7 +86,7 @@ class TableStore:
 
     def scan(self, snapshot: Snapshot) -> DataFrame:
         """The rows of a snapshot, published or only staged."""
-        base = self.spark.read.schema(snapshot.schema).parquet(self.path(snapshot.base))
+        base = self._open(snapshot.base, snapshot.schema)
         if snapshot.patch is None:
             return base
         patch = self._patch(snapshot)
@@ -143,8 +146,7 @@ class TableStore:
         return [folder for folder in SharedPath(self.spark, self.path("*/rows-*")).matches() if folder not in used]
 
     def _patch(self, snapshot: Snapshot) -> DataFrame:
-        schema = f"{snapshot.schema}, {HIDES} boolean, {SHOWS} boolean"
-        return self.spark.read.schema(schema).parquet(self.path(snapshot.patch))
+        return self._open(snapshot.patch, f"{snapshot.schema}, {HIDES} boolean, {SHOWS} boolean")
 
     def _size(self, folder: str) -> int:
         return SharedPath(self.spark, self.path(folder)).size()

@@ -15,7 +15,7 @@ from starloom.runtime.session import in_parallel, literal_rows
 from starloom.sources.tables import Sources
 from starloom.warehouse import catalog
 from starloom.warehouse.guard import check_load
-from starloom.warehouse.store import MissingTable, Snapshot, TableStore
+from starloom.warehouse.store import Check, MissingTable, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +43,11 @@ class Warehouse(TableStore):
     def key_mix(self, key: str) -> DataFrame:
         return self.table(FACT_ONLINE_SALES, key)
 
+    def stage(self, name: str, rows: DataFrame, check: Check | None = None) -> Snapshot:
+        """Each of the fact's files is sorted by order date, so that a scan for a period skips the other pages."""
+        is_fact = name == FACT_ONLINE_SALES.name
+        return super().stage(name, rows.sortWithinPartitions("order_date_key") if is_fact else rows, check)
+
     def stage_checked(self, table: Table, rows: DataFrame, parents: Mapping[str, DataFrame] | None = None) -> Snapshot:
         """Stage a full load, or raise `LoadRefused`. The written files are checked, so the plan runs once."""
         check = partial(check_load, table.name, key=table.key, required=table.required, parents=parents)
