@@ -18,12 +18,13 @@ from starloom.incremental.replicas import (
 )
 from starloom.incremental.totals import add_totals, monthly_sales, negated
 from starloom.operators.compare import diff_by_key
+from starloom.operators.lookups import rows_among
 from starloom.operators.merge import upsert
-from starloom.plans.fact import sales_lines, sales_lines_of
+from starloom.plans.fact import few_sales_lines, sales_lines
 from starloom.plans.model import FACT_ONLINE_SALES
 from starloom.plans.star import SourceStar
 from starloom.runtime.scratch import materialize
-from starloom.runtime.session import in_parallel
+from starloom.runtime.session import in_parallel, once
 from starloom.sources.tables import Sources
 from starloom.warehouse.refresh import fact_lookups
 from starloom.warehouse.store import Snapshot
@@ -82,23 +83,29 @@ class OrderSync:
     def stage(self, changes: DataFrame) -> list[Snapshot]:
         """The tables as they are after `changes`, ready to be committed."""
         warehouse, tracked = self._warehouse, self._tracked()
-        replicas = [replica for replica in REPLICAS if replica.name in tracked]
+        current = {
+            replica: warehouse.read(replica.name, among=replica.changed_keys(changes))
+            for replica in REPLICAS
+            if replica.name in tracked
+        }
         updates = {FACT: self._stage_fact, MONTHLY_SALES: self._stage_summary}
         derived = [update for name, update in updates.items() if name in tracked]
+
+        def stage_copy(replica: Replica) -> Snapshot:
+            return warehouse.stage_merge(replica.name, replica.changed_rows(current[replica], changes), replica.key)
+
         touched, quarantine, *copies = in_parallel(
             warehouse.spark,
             [
-                lambda: materialize(touched_orders(changes, warehouse.read(LINES.name))) if derived else None,
+                lambda: materialize(touched_orders(changes, current[LINES])) if derived else None,
                 lambda: warehouse.stage_merge(QUARANTINE, unusable_changes(changes), "change_id"),
-                *(partial(self._stage_copy, replica, changes) for replica in replicas),
+                *(partial(stage_copy, replica) for replica in current),
             ],
         )
         if not derived:
             return [quarantine, *copies]
-        before = as_sources(self._sources, *(warehouse.read(replica.name) for replica in REPLICAS))
-        after = as_sources(self._sources, *map(warehouse.scan, copies))
-        updated = in_parallel(warehouse.spark, [partial(update, before, after, touched) for update in derived])
-        return [quarantine, *copies, *updated]
+        after = as_sources(self._sources, *(warehouse.scan(copy, among=touched) for copy in copies))
+        return [quarantine, *copies, *in_parallel(warehouse.spark, [partial(each, after, touched) for each in derived])]
 
     def _tracked(self) -> set[str]:
         """The stored tables that follow the feed. A fact that some other load replaced no longer does."""
@@ -107,18 +114,14 @@ class OrderSync:
             tracked.add(FACT)
         return tracked
 
-    def _stage_copy(self, replica: Replica, changes: DataFrame) -> Snapshot:
-        changed = replica.changed_rows(self._warehouse.read(replica.name), changes)
-        return self._warehouse.stage_merge(replica.name, changed, replica.key)
-
-    def _stage_fact(self, _before: Sources, after: Sources, touched: DataFrame) -> Snapshot:
-        rows = sales_lines_of(touched, after, self._lookups, TRACKED_FACT_COLUMNS)
+    def _stage_fact(self, after: Sources, touched: DataFrame) -> Snapshot:
+        rows = few_sales_lines(after, self._lookups, TRACKED_FACT_COLUMNS)
         return self._warehouse.stage_merge(FACT, rows, "sales_order_id", replaced=touched)
 
-    def _stage_summary(self, before: Sources, after: Sources, touched: DataFrame) -> Snapshot:
+    def _stage_summary(self, after: Sources, touched: DataFrame) -> Snapshot:
         """Take the touched orders out of the summary as they were, and put them back in as they are."""
-        old, new = (monthly_sales(state.only_orders(touched)) for state in (before, after))
-        summary = add_totals(self._warehouse.read(MONTHLY_SALES), negated(old), new)
+        before = as_sources(self._sources, *(self._warehouse.read(each.name, among=touched) for each in REPLICAS))
+        summary = add_totals(self._warehouse.read(MONTHLY_SALES), negated(monthly_sales(before)), monthly_sales(after))
         return self._warehouse.stage(MONTHLY_SALES, summary)
 
 
@@ -155,18 +158,16 @@ def fact_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     sources = Sources(spark, source_dir)
     changes, lookups = sources["order_changes"], SourceStar(sources).lookups
+    current = {replica: rows_among(replica.seed(sources), replica.changed_keys(changes)) for replica in REPLICAS}
+    touched = once(lambda: materialize(touched_orders(changes, current[LINES])))
 
     def merged(replica: Replica) -> DataFrame:
-        changed = materialize(replica.changed_rows(replica.seed(sources), changes))
-        return upsert(replica.seed(sources), changed, changed.select(replica.key))
-
-    def touched() -> DataFrame:
-        return materialize(touched_orders(changes, sources[LINES.source]))
+        changed = materialize(replica.changed_rows(current[replica], changes))
+        return upsert(rows_among(replica.seed(sources), touched()), changed, changed.select(replica.key))
 
-    preparations = [touched, partial(merged, HEADERS), partial(merged, LINES), lookups.costs, lookups.payment_methods]
-    orders, headers, lines, *_ = in_parallel(spark, preparations)
-    fact_of = partial(sales_lines_of, orders, lookups=lookups, columns=TRACKED_FACT_COLUMNS)
-    old, new = in_parallel(spark, [partial(fact_of, sources), partial(fact_of, as_sources(sources, headers, lines))])
+    headers, lines, _ = in_parallel(spark, [partial(merged, HEADERS), partial(merged, LINES), lookups.costs])
+    states = sources.only_orders(touched()), as_sources(sources, headers, lines)
+    old, new = in_parallel(spark, [partial(few_sales_lines, state, lookups, TRACKED_FACT_COLUMNS) for state in states])
 
     revenue = "coalesce({0}.transaction_price * {0}.quantity, 0)"
     change = f"cast({revenue.format('new')} - {revenue.format('old')} as {MONEY_TOTAL}) as revenue_change"

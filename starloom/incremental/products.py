@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.lookups import last_per_key, lookup
+from starloom.operators.lookups import last_per_key
 from starloom.operators.ordered import following, previous, scan_groups, sum_before
 from starloom.operators.skew import hot_keys
 from starloom.plans.dimensions import products
@@ -52,8 +52,7 @@ def stage_product_upsert(sources: Sources, warehouse: Warehouse, lines: DataFram
     """
     parsed = materialize(parse_product_lines(lines))
     updates, quarantine = _stage_parsed(warehouse, parsed)
-    all_updates, mentioned = warehouse.scan(updates), parsed.select("product_id").distinct()
-    received = lookup(all_updates, mentioned, "product_id", "left_semi", skewed_like=all_updates)
+    received = warehouse.scan(updates, among=parsed.select("product_id").distinct())
     newest = last_per_key(received, ["product_id"], ["modified_date", "line_id"])
     known = sources["product"].selectExpr("product_id", "modified_date as known_as_of")
     applied = newest.join(known, "product_id", "left").where("known_as_of is null or modified_date > known_as_of")

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.compare import union_all
 from starloom.operators.lookups import last_per_key
 from starloom.sources.schemas import HEADER_STATE, LINE_STATE
 from starloom.sources.tables import Sources
@@ -43,11 +44,12 @@ class Replica:
         own = changes.where((F.col("source_table") == self.feed_name) & self.problem().isNull())
         return own.selectExpr(*self.columns, "change_id as last_change_id", "change_type = 'delete' as is_deleted")
 
-    def changed_rows(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """The next state of the rows that `changes` name: per key, whichever has the highest change id."""
-        incoming = self.usable(changes)
-        current = stored.join(incoming.select(self.key).distinct(), self.key, "left_semi")
-        return last_per_key(incoming.unionByName(current), [self.key], ["last_change_id"])
+    def changed_keys(self, changes: DataFrame) -> DataFrame:
+        return self.usable(changes).select(self.key).distinct()
+
+    def changed_rows(self, current: DataFrame, changes: DataFrame) -> DataFrame:
+        """The next state of the changed keys, given their `current` rows: whichever has the highest change id."""
+        return last_per_key(self.usable(changes).unionByName(current), [self.key], ["last_change_id"])
 
 
 HEADERS = Replica(
@@ -86,9 +88,7 @@ def unusable_changes(changes: DataFrame) -> DataFrame:
     return changes.withColumn("reject_reason", reason).where("reject_reason is not null").distinct()
 
 
-def touched_orders(changes: DataFrame, lines_before: DataFrame) -> DataFrame:
-    """The orders that `changes` may alter: those they name, and those that their lines are moved out of."""
-    line_changes = LINES.usable(changes)
-    vacated = lines_before.join(line_changes.select(LINES.key).distinct(), LINES.key, "left_semi")
-    named = HEADERS.usable(changes).select("sales_order_id").union(line_changes.select("sales_order_id"))
-    return named.union(vacated.select("sales_order_id")).distinct()
+def touched_orders(changes: DataFrame, current_lines: DataFrame) -> DataFrame:
+    """The orders that `changes` may alter: those they name, and those that the changed lines belong to now."""
+    mentions = (HEADERS.usable(changes), LINES.usable(changes), current_lines)
+    return union_all(rows.select("sales_order_id") for rows in mentions).distinct()

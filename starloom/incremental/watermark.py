@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import moment
 from starloom.operators.compare import union_all
-from starloom.plans.fact import sales_lines, sales_lines_of
+from starloom.plans.fact import few_sales_lines, sales_lines
 from starloom.plans.model import FACT_ONLINE_SALES
 from starloom.runtime.scratch import materialize
-from starloom.sources.tables import Sources
+from starloom.sources.tables import ORDER_TABLES, Sources
 from starloom.warehouse.refresh import fact_lookups
 from starloom.warehouse.tables import Warehouse
 
-ORDER_TABLES = ("sales_order_header", "sales_order_detail")
 HIGH_WATER_MARK = "watermark_load.modified_through"
 
 _LAST_RUN = "watermark_load.last_run"
@@ -49,7 +48,7 @@ class WatermarkLoad:
         else:
             writes = writes.where(F.col("modified_date") > moment(mark))
             touched = materialize(writes.select("sales_order_id").distinct())
-            rows = sales_lines_of(touched, visible, self._lookups, _COLUMNS).withColumns(written_by)
+            rows = few_sales_lines(visible.only_orders(touched), self._lookups, _COLUMNS).withColumns(written_by)
             staged = self._warehouse.stage_merge(_FACT, rows, "sales_order_id", replaced=touched)
         latest = writes.agg(F.max("modified_date").cast("string")).first()[0]
         self._warehouse.commit(staged, marks={HIGH_WATER_MARK: latest or mark, _LAST_RUN: run})

@@ -74,6 +74,11 @@ def _salts_needed(rows: DataFrame, key_hash: str) -> dict[int, int]:
     return {key: math.ceil(share * _PIECES_PER_PARTITION) for key, share in filled.items() if share >= 0.5}
 
 
+def rows_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows, cheap to scan, whose key is listed. `keys` has just the key columns, and no repeats."""
+    return lookup(rows, keys, keys.columns, "left_semi", skewed_like=rows).select(*rows.columns)
+
+
 def highest_key_lookup(
     rows: DataFrame, dimension: DataFrame, names: Sequence[str], key: str, skewed_like: DataFrame | None = None
 ) -> DataFrame:

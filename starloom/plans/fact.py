@@ -101,17 +101,16 @@ def sales_lines(sources: Sources, lookups: FactLookups, columns: Sequence[str] =
     return lines.select(*columns)
 
 
-def sales_lines_of(orders: DataFrame, sources: Sources, lookups: FactLookups, columns: Sequence[str] = ()) -> DataFrame:
-    """`sales_lines` for just the given `sales_order_id` values, as an increment needs.
+def few_sales_lines(sources: Sources, lookups: FactLookups, columns: Sequence[str] = ()) -> DataFrame:
+    """`sales_lines` for sources that were narrowed to a few whole orders, as those of an increment are.
 
-    The large tables are scanned for the rows that these orders use, and only those rows are shuffled.
+    Cards and costs are scanned for the rows that these orders use, and only those rows are shuffled.
     """
-    chosen = sources.only_orders(orders)
     headers, details = in_parallel(
         sources.spark,
         [
-            lambda: materialize(chosen.online_orders().select(*HEADER_STATE)),
-            lambda: materialize(chosen["sales_order_detail"].select(*LINE_STATE)),
+            lambda: materialize(sources.online_orders().select(*HEADER_STATE)),
+            lambda: materialize(sources["sales_order_detail"].select(*LINE_STATE)),
         ],
     )
     cards = sources["credit_card"].join(headers.select("credit_card_id").distinct(), "credit_card_id", "left_semi")

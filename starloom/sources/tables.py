@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import moment
-from starloom.operators.lookups import lookup
+from starloom.operators.lookups import rows_among
 from starloom.runtime.files import SharedPath
 from starloom.sources.schemas import SOURCE_TABLES, ddl
 
+ORDER_TABLES = ("sales_order_header", "sales_order_detail")
+
 
 @dataclass(frozen=True)
 class Sources:
@@ -56,11 +58,7 @@ class Sources:
 
     def only_orders(self, orders: DataFrame) -> "Sources":
         """These sources with just the headers and lines of the given `sales_order_id` values."""
-        headers, lines = self["sales_order_header"], self["sales_order_detail"]
-        return self.replacing(
-            sales_order_header=headers.join(orders, "sales_order_id", "left_semi"),
-            sales_order_detail=lookup(lines, orders, "sales_order_id", "left_semi", skewed_like=lines),
-        )
+        return self.replacing(**{table: rows_among(self[table], orders) for table in ORDER_TABLES})
 
     def members(self, list_name: str) -> DataFrame:
         """One of the small code lists (categories, ship methods, states and so on) in `lookup_member`."""

@@ -67,9 +67,9 @@ def match_lines_to_headers(
     )
 
     def rematch_orders(batch: DataFrame) -> list[Snapshot]:
-        received = store.stage_merge(ORDER_INSERTS, batch.distinct(), "change_id")
+        received = store.stage_append(ORDER_INSERTS, batch)
         touched = batch.select("sales_order_id").distinct()
-        matches = _pair_inserts(_of_orders(store.scan(received), touched))
+        matches = _pair_inserts(store.scan(received, among=touched).distinct())
         return [received, store.stage_merge(LINE_MATCHES, matches, "sales_order_id", touched)]
 
     return start_job("order_line_match", inserts, store, rematch_orders, every)
@@ -124,24 +124,21 @@ def alert_on_late_shipping(changes: DataFrame, store: TableStore, every: str | N
 
     def judge_orders(batch: DataFrame) -> list[Snapshot]:
         earlier_clock = _clock(store.read(HEADER_EVENTS)) if HEADER_EVENTS in store else None
-        received = store.stage_merge(HEADER_EVENTS, batch.distinct(), "change_id")
+        received = store.stage_append(HEADER_EVENTS, batch)
         known = store.scan(received)
-        clock = _clock(known)
+        clock = _clock(batch)
         orders = batch.select("sales_order_id")
         if earlier_clock is not None:
+            clock = F.greatest(earlier_clock, clock)
             just_due = known.where("opens").where(F.expr(f"changed_at + {SHIP_WITHIN}").between(earlier_clock, clock))
             orders = orders.union(just_due.select("sales_order_id"))
         orders = materialize(orders.distinct())
-        alerts = _missed_deadlines(_of_orders(known, orders)).where(F.col("due_at") < clock)
+        alerts = _missed_deadlines(store.scan(received, among=orders)).where(F.col("due_at") < clock)
         return [received, store.stage_merge(SHIPPING_ALERTS, alerts, "sales_order_id", orders)]
 
     return start_job("shipping_alerts", events, store, judge_orders, every)
 
 
-def _of_orders(events: DataFrame, orders: DataFrame) -> DataFrame:
-    return lookup(events, orders, "sales_order_id", "left_semi", skewed_like=events)
-
-
 def _clock(events: DataFrame) -> Column:
     return F.lit(events.agg(F.max("changed_at").cast("string")).first()[0]).cast("timestamp_ntz")
 

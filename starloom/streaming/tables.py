@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.incremental.orders import FACT, OrderSync
 from starloom.incremental.products import stage_product_upsert
 from starloom.incremental.totals import add_totals, daily_sales
-from starloom.plans.fact import sales_lines_of
+from starloom.operators.lookups import rows_among
+from starloom.plans.fact import few_sales_lines
 from starloom.plans.model import DIM_PRODUCT
 from starloom.runtime.scratch import materialize
 from starloom.sources.schemas import LINE_STATE
@@ -28,7 +29,7 @@ DAILY_SALES = "daily_sales"
 def load_fact_from_lines(
     lines: DataFrame, sources: Sources, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Fill the fact from a stream of order lines.
+    """Fill the fact from a stream of order lines, each of which lands once.
 
     An order's lines can arrive any time apart, so all received lines are kept, and each batch rebuilds the
     orders that it touches whole: their line numbers and their shares of the freight.
@@ -36,11 +37,12 @@ def load_fact_from_lines(
     lookups = fact_lookups(sources, warehouse)
 
     def rebuild_orders(batch: DataFrame) -> list[Snapshot]:
-        received = warehouse.stage_merge(RECEIVED_LINES, batch.select(*LINE_STATE).distinct(), "sales_order_detail_id")
+        received = warehouse.stage_append(RECEIVED_LINES, batch.select(*LINE_STATE))
         touched = materialize(batch.select("sales_order_id").distinct())
-        rows = sales_lines_of(touched, sources.replacing(sales_order_detail=warehouse.scan(received)), lookups)
-        order_keys = sources.only_orders(touched).online_orders().selectExpr("sales_order_number as order_key")
-        return [received, warehouse.stage_merge(FACT, rows, "order_key", order_keys)]
+        headers = rows_among(sources.online_orders(), touched)
+        orders = sources.replacing(sales_order_header=headers, sales_order_detail=warehouse.scan(received, touched))
+        order_keys = headers.selectExpr("sales_order_number as order_key")
+        return [received, warehouse.stage_merge(FACT, few_sales_lines(orders, lookups), "order_key", order_keys)]
 
     return start_job("fact_from_lines", lines, warehouse, rebuild_orders, every)
 

@@ -7,11 +7,12 @@ DataFrame that was read before a commit keeps showing the old rows.
 
 import functools
 from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.operators.lookups import rows_among
 from starloom.operators.merge import upsert
 from starloom.runtime.files import OwnFolder, SharedPath
 from starloom.runtime.manifest import Manifest
@@ -21,6 +22,8 @@ from starloom.runtime.scratch import scratch_folder
 HIDES = "_hides"
 SHOWS = "_shows"
 
+MAX_APPENDED_FOLDERS = 32
+
 # Inspects staged rows, and returns their number or raises.
 Check = Callable[[DataFrame], int]
 
@@ -34,7 +37,7 @@ class MissingTable(LookupError):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table: a `base` folder, less the keys that a `patch` folder replaces, plus their new rows.
+    """One state of a table: its `base` folder, with either `appended` folders or a `patch` of changes by key.
 
     Folders are relative to the store. `checked_rows` is the size of the base, if a check counted it, and
     `patched_bytes` adds up all patches written since.
@@ -44,6 +47,7 @@ class Snapshot:
     schema: str
     base: str
     checked_rows: int | None = None
+    appended: list[str] = field(default_factory=list)
     patch: str | None = None
     patch_key: str | None = None
     patched_bytes: int = 0
@@ -55,7 +59,7 @@ class TableStore:
         self.location = str(SharedPath(spark, location))
         self._manifest = Manifest(spark, self.location)
         # Written folders never change, so their files need to be listed only once.
-        self._open = functools.lru_cache(lambda folder, schema: spark.read.schema(schema).parquet(self.path(folder)))
+        self._open = functools.lru_cache(self._read_folders)
 
     @classmethod
     def at(cls, spark: SparkSession, location: str | None) -> Self:
@@ -78,19 +82,29 @@ class TableStore:
         snapshot = self.snapshots().get(name)
         return self.spark.read.parquet(self.path(snapshot.base)).columns if snapshot else None
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
+        """The current rows of a table. See `scan` for `among`."""
         snapshot = self.snapshots().get(name)
         if snapshot is None:
             raise MissingTable(name, self.location)
-        return self.scan(snapshot)
+        return self.scan(snapshot, among)
+
+    def scan(self, snapshot: Snapshot, among: DataFrame | None = None) -> DataFrame:
+        """The rows of a snapshot, published or only staged.
+
+        `among` keeps only the rows that match one of its own. That happens before the patch is applied, so
+        a small selection never shuffles a large table.
+        """
+
+        def selected(rows: DataFrame) -> DataFrame:
+            return rows if among is None else rows_among(rows, among)
 
-    def scan(self, snapshot: Snapshot) -> DataFrame:
-        """The rows of a snapshot, published or only staged."""
-        base = self._open(snapshot.base, snapshot.schema)
+        base = selected(self._open(snapshot.schema, snapshot.base, *snapshot.appended))
         if snapshot.patch is None:
             return base
         patch = self._patch(snapshot)
-        return upsert(base, patch.where(SHOWS).drop(HIDES, SHOWS), patch.where(HIDES).select(snapshot.patch_key))
+        shown = selected(patch.where(SHOWS).drop(HIDES, SHOWS))
+        return upsert(base, shown, patch.where(HIDES).select(snapshot.patch_key))
 
     def path(self, folder: str) -> str:
         return f"{self.location}/{folder}"
@@ -110,6 +124,17 @@ class TableStore:
             folder.remove()
             raise
 
+    def stage_append(self, name: str, rows: DataFrame) -> Snapshot:
+        """Stage more rows for a table that only grows. When its folders get many, the smaller half become one."""
+        current = self.snapshots().get(name)
+        if current is None:
+            return self.stage(name, rows)
+        kept = current.appended
+        if len(kept) >= MAX_APPENDED_FOLDERS:
+            by_size, half = sorted(kept, key=self._size), len(kept) // 2
+            rows, kept = rows.unionByName(self._open(current.schema, *by_size[:half])), by_size[half:]
+        return replace(current, appended=[*kept, self.stage(name, rows).base])
+
     def stage_merge(self, name: str, rows: DataFrame, key: str, replaced: DataFrame | None = None) -> Snapshot:
         """Stage an upsert: stored rows whose `key` is in `replaced` go, and `rows` come.
 
@@ -142,11 +167,14 @@ class TableStore:
         The store never removes these, since it can't know who still reads them. That is left to its operators.
         """
         current = self.snapshots().values()
-        used = {self.path(folder) for snapshot in current for folder in (snapshot.base, snapshot.patch) if folder}
+        used = {self.path(folder) for each in current for folder in (each.base, *each.appended, each.patch) if folder}
         return [folder for folder in SharedPath(self.spark, self.path("*/rows-*")).matches() if folder not in used]
 
+    def _read_folders(self, schema: str, *folders: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(self.path, folders))
+
     def _patch(self, snapshot: Snapshot) -> DataFrame:
-        return self._open(snapshot.patch, f"{snapshot.schema}, {HIDES} boolean, {SHOWS} boolean")
+        return self._open(f"{snapshot.schema}, {HIDES} boolean, {SHOWS} boolean", snapshot.patch)
 
     def _size(self, folder: str) -> int:
         return SharedPath(self.spark, self.path(folder)).size()

@@ -8,6 +8,7 @@ from starloom.incremental import orders, products
 from starloom.incremental.geography import issue_geography_keys
 from starloom.incremental.replicas import HEADERS, LINES, live_rows, touched_orders, unusable_changes
 from starloom.incremental.watermark import HIGH_WATER_MARK, WatermarkLoad
+from starloom.operators.lookups import rows_among
 from starloom.plans.model import DIM_PRODUCT
 from starloom.quality.reloads import check_product_sync
 from tests.shop import change, line, order
@@ -46,7 +47,8 @@ def test_a_moved_line_touches_both_orders_and_an_unusable_change_none(make_sourc
         order_changes=[change(1, "detail", "update", line(1, 2)), *unusable, *unusable],
     )
     changes = sources["order_changes"]
-    assert rows_of(touched_orders(changes, sources["sales_order_detail"])) == [(1,), (2,)]
+    current_lines = rows_among(LINES.seed(sources), LINES.changed_keys(changes))
+    assert rows_of(touched_orders(changes, current_lines)) == [(1,), (2,)]
     reasons = rows_of(unusable_changes(changes).select("change_id", "reject_reason"))
     assert reasons == [(2, "missing_key"), (3, "missing_value"), (4, "unknown_change_type"), (5, "unknown_table")]
 

@@ -94,6 +94,18 @@ def test_the_clock_raises_an_alert_and_a_late_shipment_withdraws_it(make_sources
         assert rows_of(warehouse.read(monitors.SHIPPING_ALERTS).select("sales_order_id")) == alerted
 
 
+def test_a_timed_job_keeps_running_for_later_files(shop, warehouse, deliver):
+    cards = deliver(shop["credit_card"], "credit_card")
+    job = start_job("cards", cards, warehouse, lambda batch: [warehouse.stage_append("cards", batch)], every="1 second")
+    try:
+        job.processAllAvailable()
+        deliver(shop["credit_card"], "credit_card")
+        job.processAllAvailable()
+    finally:
+        job.stop()
+    assert warehouse.read("cards").count() == 2 * shop["credit_card"].count()
+
+
 def test_a_batch_that_fails_before_its_commit_is_run_again(shop, warehouse, deliver):
     def fail(batch):
         warehouse.stage("cards", batch)

@@ -12,7 +12,7 @@ from starloom.plans.model import DIM_CUSTOMER, DIM_DELIVERY_METHOD, DIM_PRODUCT,
 from starloom.runtime.session import literal_rows
 from starloom.sources.json_stage import UnfinishedStage, read_stage_text, write_stage
 from starloom.sources.structure import Expected, SourceMismatch, check_structure
-from starloom.warehouse import staged
+from starloom.warehouse import staged, store
 from starloom.warehouse.conformed import conform
 from starloom.warehouse.drills import offer_loads
 from starloom.warehouse.refresh import Dependents, refresh, refresh_progress, refresh_table
@@ -78,6 +78,21 @@ def test_merges_write_patches_and_fold_them_in_time(spark, warehouse):
     assert bases[0] == bases[1] == bases[2] != bases[-1]
 
 
+def test_a_selection_sees_rows_that_a_patch_moved_into_it_and_not_those_moved_out(spark, warehouse):
+    warehouse.commit(warehouse.stage("t", spark.range(4).selectExpr("id", "id % 2 as side")))
+    warehouse.commit(warehouse.stage_merge("t", spark.range(2).selectExpr("id", "1 - id as side"), "id"))
+    assert rows_of(warehouse.read("t", among=spark.range(1).toDF("side"))) == [(1, 0), (2, 0)]
+
+
+def test_appends_keep_every_row_in_a_bounded_number_of_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(store, "MAX_APPENDED_FOLDERS", 4)
+    for step in range(8):
+        warehouse.commit(warehouse.stage_append("t", literal_rows(spark, [(step,)], "id int")))
+        assert len(warehouse.snapshots()["t"].appended) <= 4
+    assert rows_of(warehouse.read("t")) == [(step,) for step in range(8)]
+    assert len(warehouse.unused_folders()) == 4
+
+
 def test_catalog_names_follow_every_commit(spark, warehouse):
     warehouse.create("named_")
     warehouse.commit(warehouse.stage("bystander", spark.range(1)))
