@@ -41,8 +41,8 @@ def routed(
 ) -> tuple[DataFrame, DataFrame]:
     """Give both sides of a join on `keys` a `ROUTE` column to join on as well, which keeps hot keys divisible.
 
-    If `table` is too large to broadcast, each frequent key of `skewed_like` gets several routes. Its rows are
-    dealt out over them by `salt_by`, by default all columns, and its table rows are copied to each.
+    A table that Spark will broadcast needs no routes. Otherwise each frequent key of `skewed_like` gets several.
+    Its rows are dealt out over them by `salt_by`, by default all columns, and its table rows are copied to each.
 
     Any other key has one route, and is left to adaptive execution. That splits a key only if both sides come
     straight from a shuffle and the next operator doesn't rely on the join's partitioning, which an aggregate or
@@ -51,8 +51,10 @@ def routed(
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if any(row_types[key] != table_types[key] for key in keys):
         raise TypeError(f"both sides of a lookup need the same types for {', '.join(keys)}")
+    if fits_broadcast(table):
+        return rows.withColumn(ROUTE, F.lit(0)), table.withColumn(ROUTE, F.lit(0))
     key_hash = f"xxhash64({', '.join(keys)})"
-    salts = {} if skewed_like is None or fits_broadcast(table) else _salts_needed(skewed_like, key_hash)
+    salts = {} if skewed_like is None else _salts_needed(skewed_like, key_hash)
     if not salts:
         return rows.withColumn(ROUTE, F.expr(key_hash)), table.withColumn(ROUTE, F.expr(key_hash))
 

@@ -54,6 +54,8 @@ class Snapshot:
 
 
 class TableStore:
+    """The tables below one folder."""
+
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = str(SharedPath(spark, location))
@@ -145,6 +147,8 @@ class TableStore:
         current = self.snapshots().get(name)
         if current is None:
             return self.stage(name, rows)
+        if rows.schema.toNullable().toDDL() != current.schema:
+            raise ValueError(f"{name} is stored with other columns than the rows to merge: {current.schema}")
         keys = (rows if replaced is None else replaced).select(key)
         if current.patch_key not in (None, key) or current.patched_bytes >= self._size(current.base):
             return self.stage(name, upsert(self.scan(current), rows, keys))

@@ -76,6 +76,8 @@ def test_merges_write_patches_and_fold_them_in_time(spark, warehouse):
         assert rows_of(warehouse.read("t")) == sorted(expected.items())
         bases.append(warehouse.snapshots()["t"].base)
     assert bases[0] == bases[1] == bases[2] != bases[-1]
+    with pytest.raises(ValueError, match="other columns"):
+        warehouse.stage_merge("t", spark.range(1), "id")
 
 
 def test_a_selection_sees_rows_that_a_patch_moved_into_it_and_not_those_moved_out(spark, warehouse):
