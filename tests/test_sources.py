@@ -155,6 +155,25 @@ def test_sources_landed_from_a_database_are_exact(spark, shop, tmp_path):
     assert rows_of(online) == rows_of(shop.online_orders().select(*online.columns))
 
 
+@pytest.fixture
+def jvm_in_new_york(spark):
+    zones = spark._jvm.java.util.TimeZone
+    original = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    yield
+    zones.setDefault(original)
+
+
+def test_times_cross_a_database_unshifted_in_any_time_zone(spark, jvm_in_new_york):
+    times = [None, "2022-03-13 02:30:00", "2022-11-06 01:22:30", "2022-11-06 05:22:30.000001"]
+    rows = literal_rows(spark, enumerate(times), "id int, t string").selectExpr("id", "cast(t as timestamp_ntz)")
+    database = Database.embedded(spark)
+    database.create_table("clock", dict(rows.dtypes))
+    database.append("clock", rows)
+    assert rows_of(database.query("SELECT HOUR(t) AS h FROM clock")) == [(None,), (1,), (2,), (5,)]
+    assert rows_of(database.query("SELECT * FROM clock", split_by="id")) == rows_of(rows)
+
+
 def test_a_database_reload_survives_a_retried_task_and_refuses_bad_rows(spark, monkeypatch):
     database, table = Database.embedded(spark), DIM_DELIVERY_METHOD
     rows = literal_rows(spark, [(1, ""), (2**40, None)], table.ddl)
