@@ -2,18 +2,49 @@
 
 import functools
 import tempfile
-import uuid
+import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.runtime.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_FOLDERS: weakref.WeakKeyDictionary[DataFrame, OwnFolder] = weakref.WeakKeyDictionary()
+_SCOPE: ContextVar["ScratchScope | None"] = ContextVar("scratch_scope", default=None)
+
+
+class ScratchScope:
+    """A `with` block whose scratch folders are removed when it ends, except for the results that it keeps."""
+
+    def __init__(self) -> None:
+        self._folders: list[OwnFolder] = []
+        self._outer = _SCOPE.get()
+
+    def __enter__(self) -> "ScratchScope":
+        _SCOPE.set(self)
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        _SCOPE.set(self._outer)
+        for folder in self._folders:
+            folder.remove()
+
+    def adopt(self, folder: OwnFolder) -> None:
+        self._folders.append(folder)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Materialize `rows` for use after the block."""
+        return _written(rows, _new_folder(rows.sparkSession, "rows", self._outer))
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path that all executors can reach. It lasts until the application exits."""
-    return f"{_application_folder(spark, _checkpoint_root(spark))}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path that all executors can reach. It lasts as long as the current scope, or the application."""
+    return str(_new_folder(spark, purpose, _SCOPE.get()))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -22,9 +53,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and it tells the planner the real size of the result, which is what decides
     between a broadcast and a shuffle in later joins.
     """
-    folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _written(rows, _new_folder(rows.sparkSession, "rows", _SCOPE.get()))
+
+
+def release(*results: DataFrame) -> None:
+    """Free results of `materialize` that nothing will read again."""
+    for rows in results:
+        _FOLDERS.pop(rows).remove()
+
+
+def _written(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    with _shuffles_freed(rows.sparkSession):
+        rows.write.parquet(str(folder))
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+    _FOLDERS[stored] = folder
+    return stored
+
+
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends. By default they pile up until a garbage collection."""
+    already_on = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true"
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if not already_on:
+            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
+def _new_folder(spark: SparkSession, purpose: str, scope: ScratchScope | None) -> OwnFolder:
+    folder = OwnFolder(spark, _application_folder(spark, _checkpoint_root(spark)), purpose)
+    if scope:
+        scope.adopt(folder)
+    return folder
 
 
 def _checkpoint_root(spark: SparkSession) -> str:

@@ -1,5 +1,6 @@
 """Session settings, and two small conveniences for running work on a session."""
 
+import contextvars
 import functools
 import json
 import threading
@@ -58,7 +59,8 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> li
     Results keep the order of `actions`. All actions finish before the first failure is raised.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(contextvars.copy_context().run, target) for target in targets]
     return [action.result() for action in running]
 
 
