@@ -16,6 +16,7 @@ from starloom.llm.mixing import DomainClassifier, Mixture, plan_mixture, train_d
 from starloom.llm.repeats import remove_repeats
 from starloom.llm.scoring import score_texts, train_language_model
 from starloom.llm.sharding import ShardTable, write_shards
+from starloom.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity_model
 from starloom.runtime.scratch import scratch_folder
 
 SHARDS = 64
@@ -65,6 +66,14 @@ def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, corpus_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The toxicity of every document, by a lexicon learned from the labels of two thirds of them."""
+    docs, held_out = read_table(spark, corpus_dir, "documents"), in_fold(3, 1)
+    model = train_toxicity_model(docs, read_table(spark, corpus_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "evidence")
+
+
 def mixing_rates(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's likeliest domain, and the rate and copies that bring the corpus to the target weights."""
     docs = read_table(spark, corpus_dir, "documents")
