@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_of_key
@@ -12,7 +12,9 @@ from starloom.runtime.scratch import materialize
 from starloom.warehouse.tables import open_star
 
 WEEKS_PER_YEAR = 52
-YEARS_LEARNED = 4
+
+# In the trend, a week counts half as much as one that is this much later.
+HALF_LIFE_WEEKS = 3 * WEEKS_PER_YEAR
 
 # A week's season is pooled with this many weeks on each side, and pulled toward 1 by this many units.
 SEASON_REACH = 2
@@ -27,10 +29,7 @@ def demand_forecast(
     sold = materialize(_weekly_units(open_star(spark, source_dir, warehouse_dir), start))
     earlier = sold.where(F.col("week_start") < start)
     first_sale, _ = date_bounds(earlier, "week_start")
-    weeks_known = (start - (first_sale or start)).days // 7
-    # Whole years, if there is one, so that the season doesn't tilt the trend.
-    weeks_learned = min(weeks_known // WEEKS_PER_YEAR, YEARS_LEARNED) * WEEKS_PER_YEAR or weeks_known
-    span = start - timedelta(weeks=weeks_learned), start + timedelta(weeks=WEEKS_PER_YEAR - 1)
+    span = first_sale or start, start + timedelta(weeks=WEEKS_PER_YEAR - 1)
 
     series = fill_gaps(sold.join(earlier, "category", "left_semi"), ["category"], "week_start", span, WEEK)
     series = series.withColumn("week", (F.datediff("week_start", F.lit(start)) / 7).cast("int"))
@@ -51,13 +50,26 @@ def _weekly_units(star: Star, start: date) -> DataFrame:
 
 
 def _with_trend(series: DataFrame) -> DataFrame:
-    """Add the line through each category's past yearly means. With a single year it is flat."""
-    years = series.where("week < 0").groupBy("category", F.floor(F.col("week") / WEEKS_PER_YEAR))
-    means = years.agg(F.avg("week").alias("middle"), F.avg("units").alias("mean"))
-    lines = means.groupBy("category").agg(
-        F.expr("coalesce(regr_slope(mean, middle), 0) as slope"),
-        F.avg("middle").alias("middle"),
-        F.avg("mean").alias("level"),
+    """Add the line through the means of all of a category's past years, one ending at every week.
+
+    Whole years keep the season from tilting it. With less than a year it is flat, and its slope counts in full
+    only from two years on.
+    """
+    year = Window.partitionBy("category").orderBy("week").rowsBetween(1 - WEEKS_PER_YEAR, 0)
+    moving = {"mean": F.avg("units"), "middle": F.avg("week"), "weeks": F.count("*")}
+    years = series.where("week < 0").withColumns({name: value.over(year) for name, value in moving.items()})
+    years = years.where(f"weeks = {WEEKS_PER_YEAR} or week = -1")
+
+    def weighted(value: str) -> str:
+        return f"(sum({value} * power(2, week / {HALF_LIFE_WEEKS})) / sum(power(2, week / {HALF_LIFE_WEEKS})))"
+
+    covariance = f"{weighted('mean * middle')} - {weighted('mean')} * {weighted('middle')}"
+    variance = f"{weighted('middle * middle')} - power({weighted('middle')}, 2)"
+    trust = f"least((count(*) - 1) / {WEEKS_PER_YEAR}, 1)"
+    lines = years.groupBy("category").agg(
+        F.expr(f"if(count(*) > 1, {trust} * try_divide({covariance}, {variance}), 0) as slope"),
+        F.expr(f"{weighted('middle')} as middle"),
+        F.expr(f"{weighted('mean')} as level"),
     )
     return series.join(lines, "category").withColumn("trend", F.expr("greatest(level + slope * (week - middle), 0)"))
 

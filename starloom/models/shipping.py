@@ -13,8 +13,8 @@ from starloom.sources.tables import Sources
 # What is known about an order when it is placed. Each value adds its own number of days.
 TRAITS = {"method": "ship_method_id", "territory": "territory_id", "weekday": "weekday(order_date)"}
 
-# The most trait values that get an effect of their own, which keeps the exact one-pass solver usable.
-MAX_EFFECTS = 4000
+# Lifts the encoder's default limit, so that every trait value gets its effect.
+_ALL_VALUES = 2**31 - 1
 
 
 def ship_lag_prediction(
@@ -38,16 +38,17 @@ def ship_lag_prediction(
 def train_ship_lag(shipped: DataFrame) -> PipelineModel | None:
     """Fit additive effects to orders with `actual_days`, or return None if there are no orders.
 
-    The fit is to the median of each combination of traits, so a few stuck parcels don't move it.
+    The fit is to the median of each combination of traits, so a few stuck parcels don't move it. It is solved
+    exactly while the effects are few, and by L-BFGS beyond that.
     """
     traits = [F.expr(value).alias(name) for name, value in TRAITS.items()]
     typical = F.percentile_approx("actual_days", 0.5).alias("typical_days")
     cells = materialize(shipped.groupBy(*traits).agg(typical, F.count("*").alias("orders")))
     if cells.isEmpty():
         return None
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_EFFECTS)
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_ALL_VALUES)
     effects = LinearRegression(
-        labelCol="typical_days", weightCol="orders", predictionCol="predicted_days", solver="normal", regParam=0.01
+        labelCol="typical_days", weightCol="orders", predictionCol="predicted_days", solver="auto", regParam=0.01
     )
     return Pipeline(stages=[encoder, effects]).fit(_with_trait_tokens(cells))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.definitions import definition, definition_files
 from starloom.jobs import JOBS
 from starloom.models import recommendations
-from starloom.models.shipping import score_ship_lag, ship_lag_prediction
+from starloom.models.shipping import score_ship_lag, ship_lag_prediction, train_ship_lag
 from tests.shop import awkward_shop, line, lookup_members, order
 from tests.support import rows_of, run_sql, run_together, sample_dir, write_sources
 
@@ -26,8 +26,11 @@ PURCHASES = """
 @pytest.fixture(scope="module")
 def measure(spark):
     """Run a job on the sample tables, and return the single row of a statement about its `result`."""
-    sample = sample_dir("sf0.01")
-    return lambda job, sql: rows_of(run_sql(sql, sample, result=JOBS[job](spark, sample).toArrow()))[0]
+
+    def measured(job, sql, scale="sf0.01"):
+        return rows_of(run_sql(sql, sample_dir(scale), result=JOBS[job](spark, sample_dir(scale)).toArrow()))[0]
+
+    return measured
 
 
 def test_distinct_buyers_are_within_five_percent(measure):
@@ -116,7 +119,26 @@ def test_ship_lag_beats_the_median(measure):
     assert measure("ship_lag_prediction", sql)[0] <= 0.5
 
 
-def test_demand_forecast_beats_last_years_mean(measure):
+def test_thousands_of_trait_values_all_get_their_effect(spark, tmp_path):
+    traits = ("1L as ship_method_id", "id as territory_id", "timestamp_ntz '2023-05-01' as order_date")
+    shipped = spark.range(5000).selectExpr(*traits, "int(id % 2 * 10) as actual_days")
+    train_ship_lag(shipped).save(str(tmp_path / "model"))
+    assert score_ship_lag(shipped, str(tmp_path / "model")).where("abs(predicted_days - actual_days) > 1").isEmpty()
+
+
+@pytest.mark.parametrize("oldest", ["2022-01-10", "2017-01-02"])
+def test_the_oldest_training_week_moves_the_forecast(spark, make_sources, oldest):
+    def forecast(units):
+        headers = [order(1, order_date=oldest), order(2, order_date="2023-12-25")]
+        sources = make_sources(sales_order_header=headers, sales_order_detail=[line(1, 1, order_qty=units), recent])
+        return sum(row[-1] for row in rows_of(JOBS["demand_forecast"](spark, sources.folder)))
+
+    recent = line(2, 2, order_qty=500)
+    assert forecast(1) != pytest.approx(forecast(100))
+
+
+@pytest.mark.parametrize(("scale", "most_error"), [("sf0.01", 0.9), ("sf0.1", 0.75)])
+def test_demand_forecast_beats_last_years_mean(measure, scale, most_error):
     sql = f"""
         WITH weeks AS (
             SELECT actual_units, forecast_units,
@@ -129,8 +151,8 @@ def test_demand_forecast_beats_last_years_mean(measure):
         SELECT count(*) % 52, bool_and(sold = actual_units), sum(abs(sold - forecast_units)) / sum(abs(sold - baseline))
         FROM weeks
     """
-    odd_weeks, actuals_agree, relative_error = measure("demand_forecast", sql)
-    assert odd_weeks == 0 and actuals_agree and relative_error <= 0.9
+    odd_weeks, actuals_agree, relative_error = measure("demand_forecast", sql, scale)
+    assert odd_weeks == 0 and actuals_agree and relative_error <= most_error
 
 
 def test_repeat_buyers_are_ranked_above_the_others(measure):
