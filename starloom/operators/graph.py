@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.operators.lookups import lookup
-from starloom.runtime.scratch import materialize
+from starloom.runtime.scratch import materialize, release
+from starloom.runtime.session import estimated_bytes
 
 # How many edges a task holds in memory at a time.
 _EDGES_PER_CHUNK = 1_000_000
 
+# Small files are read together up to this size, since a task can only merge along the edges that it sees.
+_MIN_TASK_BYTES = 2**22
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The `component` of each `node` that has an edge (`a`, `b`; bigint) to another. It is one of its nodes.
@@ -28,6 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # This hash permutes the 64-bit integers, so no two nodes get the same priority.
         salt = F.lit(len(merges))
         ranked = edges.withColumns({"priority_a": F.xxhash64(salt, "a"), "priority_b": F.xxhash64(salt, "b")})
+        ranked = ranked.coalesce(estimated_bytes(edges) // _MIN_TASK_BYTES + 1)
         offers = ranked.mapInArrow(_chunk_leaders(_EDGES_PER_CHUNK), "node bigint, leader bigint")
         merge = materialize(offers.groupBy("node").agg(F.min_by("leader", F.xxhash64(salt, "leader")).alias("leader")))
         merges.append(merge)
@@ -35,7 +40,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             moved = lookup(moved, merge.toDF(end, f"new_{end}"), end, skewed_like=edges)
         ends = moved.where("new_a != new_b").selectExpr("least(new_a, new_b) as a", "greatest(new_a, new_b) as b")
-        edges = materialize(ends.distinct())
+        earlier, edges = edges, materialize(ends.distinct())
+        release(earlier)
 
     components = (merges.pop() if merges else edges).toDF("node", "component")
     for merge in reversed(merges):
@@ -98,7 +104,7 @@ def basket_pagerank(items: DataFrame, damping: float = 0.85, tolerance: float =
     state = nodes.withColumn("score", F.col("weight") / total_weight).selectExpr(
         "*", f"{restart}D - {1 - damping}D * score as residual", "0D as direction", "0D as effect"
     )
-    earlier_energy, step = math.inf, 1.0
+    earlier_energy, step, written = math.inf, 1.0, []
     while True:
         # If no residual exceeds a share of the restart term, no score is further than that share from the
         # solution. The same holds for a share of (1 - damping) * weight * the least score per weight.
@@ -112,7 +118,8 @@ def basket_pagerank(items: DataFrame, damping: float = 0.85, tolerance: float =
                 F.expr(f"max(abs(residual) / weight) <= {tolerance * (1 - damping)}D * min(score / weight) as close"),
             )
         )
-        measured = progress.get
+        release(*written)
+        measured, written = progress.get, [state]
         if measured["close"] or measured["close_by_restart"]:
             return state.select("item", "weight", F.expr("score + residual as score"))
         momentum = measured["energy"] / earlier_energy
