@@ -1,8 +1,9 @@
 """Exact counts of items that share baskets. Input is one row per distinct `basket` and `item`.
 
-A basket of n items holds n^2 / 2 pairs, so wide baskets get special care. The very widest are not expanded:
-each item carries a bit mask of those it is in, and the masks answer for them. Any other wide basket is cut
-into tiles, so that no task ever expands more than a fixed number of pairs from one row.
+A basket of n items holds n^2 / 2 pairs, so wide baskets get special care. For the very widest, each item carries
+a bit mask of those it is in, and the masks answer for them: the work grows with the square of the distinct masks,
+which are many only if those baskets overlap in many ways. Any other wide basket is cut into tiles, so that no task
+ever expands more than a fixed number of pairs from one row.
 """
 
 from dataclasses import dataclass
@@ -64,11 +65,11 @@ def _each_end(pairs: DataFrame) -> DataFrame:
 
 
 def _partners_in_giants(giants: _Giants) -> DataFrame:
-    """Items with equal masks have the same partners there, so only the distinct masks are paired."""
+    """Items with equal masks have the same partners there, so only distinct masks are paired, and each two once."""
     classes = giants.masks.groupBy("mask").count()
-    overlapping = _tiled_pairs(giants.members.selectExpr("bit as basket", "mask as item").distinct()).distinct()
-    neighbours = overlapping.selectExpr("stack(2, a, b, b, a) as (own_mask, mask)")
-    others = lookup(neighbours, classes, "mask", "inner").selectExpr("own_mask as mask", "count")
+    pairs = _tiled_pairs(classes.selectExpr("0 as basket", "struct(mask, count) as item"))
+    overlapping = pairs.where("a.mask & b.mask != 0")
+    others = overlapping.selectExpr("stack(2, a.mask, b.count, b.mask, a.count) as (mask, count)")
     reach = others.unionByName(classes).groupBy("mask").agg((F.sum("count") - 1).alias("partners"))
     return lookup(giants.masks, reach, "mask", "inner").select("item", "partners")
 
