@@ -2,8 +2,11 @@
 
 import argparse
 import inspect
+import json
 import logging
+import os
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,19 +21,21 @@ from starloom.sources.database import Database
 from starloom.sources.landing import land_csv_package, land_database
 from starloom.sources.schemas import SNAPSHOT_TABLES
 from starloom.sources.structure import Expected, check_structure
+from starloom.sources.system import Extract, land_system
 from starloom.sources.tables import Sources
 from starloom.streaming import monitors, tables
 from starloom.streaming.runner import landing_stream
 from starloom.warehouse.conformed import publish_conformed
 from starloom.warehouse.export import export_csv
 from starloom.warehouse.refresh import Dependents, refresh, refresh_progress, refresh_table
-from starloom.warehouse.sql_access import run_sql
+from starloom.warehouse.sql_access import run_database_sql, run_sql
 from starloom.warehouse.staged import STAGES, run_stages
 from starloom.warehouse.tables import Warehouse
 
 # The prefixes of the environment variables that describe the two databases.
 SOURCE_DATABASE = "STARLOOM_SOURCE"
 TARGET_DATABASE = "STARLOOM_TARGET"
+CONNECTIONS = {"source": SOURCE_DATABASE, "warehouse": TARGET_DATABASE}
 
 # Each stream with the source table whose rows land for it.
 TABLE_STREAMS = {
@@ -56,7 +61,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("starloom").setLevel(logging.INFO)
     try:
         result = options.command(build_session(settings=dict(options.conf)), options)
-    except (ValueError, LookupError) as error:
+    except (ValueError, LookupError, FileExistsError) as error:
         raise SystemExit(f"starloom: {error}") from error
     if result is None:
         return
@@ -89,10 +94,14 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Copy the source tables into a new source folder, from CSV or from the source database."""
+    """Copy the source tables into a new source folder, from CSV, from Parquet or from the source database."""
     if options.csv:
         folders = {table: f"{options.csv}/{table}" for table in SNAPSHOT_TABLES}
         land_csv_package(spark, folders, options.source, CRLF if options.crlf else "\n")
+    elif options.extracts or options.parquet:
+        described = json.loads(Path(options.extracts).read_text(encoding="utf-8")) if options.extracts else {}
+        system = options.parquet or Database.from_environment(spark, SOURCE_DATABASE)
+        land_system(spark, system, options.source, {name: Extract(**entry) for name, entry in described.items()})
     else:
         land_database(Database.from_environment(spark, SOURCE_DATABASE), options.source)
 
@@ -160,6 +169,13 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_sql(sources, warehouse, options.statement, dict(options.set))
 
 
+def _database_sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a query on the live source or warehouse database, in its own SQL."""
+    configured = {name: prefix for name, prefix in CONNECTIONS.items() if f"{prefix}_URL" in os.environ}
+    connections = {name: Database.from_environment(spark, prefix) for name, prefix in configured.items()}
+    return run_database_sql(connections, options.connection, options.statement)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a load, check, report or model by name."""
     job = JOBS[options.job]
@@ -193,6 +209,8 @@ def _parser() -> argparse.ArgumentParser:
     land = add(_land, "source")
     land.add_argument("--csv", metavar="FOLDER", help="a folder with one folder of CSV files per table")
     land.add_argument("--crlf", action="store_true", help="records end in CRLF, not LF")
+    land.add_argument("--parquet", metavar="FOLDER", help="a folder with the system's fifteen tables")
+    land.add_argument("--extracts", metavar="FILE", help="JSON with each table's own table name, columns or query")
     add(_check_schema, "source", "warehouse")
     reload = add(_refresh, "source", "warehouse")
     scope = reload.add_mutually_exclusive_group()
@@ -210,6 +228,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_publish, "warehouse")
     sql = add(_sql, "source", "warehouse")
     sql.add_argument("statement")
+    live = add(_database_sql)
+    live.add_argument("connection", choices=CONNECTIONS)
+    live.add_argument("statement")
     run = add(_run, "source")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--warehouse", metavar="FOLDER")

@@ -18,13 +18,14 @@ def number_or_zero(column: str) -> Column:
     return F.expr(f"coalesce(double(`{column}`), 0D)")
 
 
-def round_money(column: str) -> Column:
+def try_round_money(column: str) -> Column:
     """Round the exact binary value of a double column to cents, ties to even.
 
     Spark's `round` and `bround` look at the printed digits, so they take 2.675 for a tie although the
     double lies just below it. Here an apparent tie in `x * 100` is settled by that product's rounding
     error. As 100 = 128 - 32 + 4, that error follows from products with powers of two and differences of
-    nearby numbers, all of which are exact. An amount too large for the money type gives null.
+    nearby numbers, all of which are exact. An amount too large for the money type gives null,
+    which the caller must refuse or report.
     """
     x = f"`{column}`"
     scaled = f"({x} * 100D)"
@@ -35,8 +36,8 @@ def round_money(column: str) -> Column:
 
 
 def with_money(rows: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
-    """Add or replace columns with the given double expressions, each rounded by `round_money`."""
-    return rows.withColumns(dict(amounts)).withColumns({name: round_money(name) for name in amounts})
+    """Add or replace columns with the given double expressions, each rounded by `try_round_money`."""
+    return rows.withColumns(dict(amounts)).withColumns({name: try_round_money(name) for name in amounts})
 
 
 def extended(unit_amount: str) -> Column:

@@ -25,16 +25,19 @@ def csv_record(schema: StructType, quote_empty: bool = False) -> Column:
     return F.concat_ws(",", *(_csv_field(field, quote_empty) for field in schema))
 
 
-def _csv_field(field: StructField, quote_empty: bool) -> Column:
+def csv_value(field: StructField) -> Column:
+    """A column's text in a CSV record, before any quoting."""
     value = F.col(field.name)
+    is_boolean = isinstance(field.dataType, BooleanType)
+    return (F.when(value, "True").when(~value, "False") if is_boolean else value.cast("string")).alias(field.name)
+
+
+def _csv_field(field: StructField, quote_empty: bool) -> Column:
+    text = value = csv_value(field)
     if isinstance(field.dataType, StringType):
         needs_quotes = value.rlike(r'[",\r\n]|\A\z' if quote_empty else r'[",\r\n]')
         quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
         text = F.when(needs_quotes, quoted).otherwise(value)
-    elif isinstance(field.dataType, BooleanType):
-        text = F.when(value, "True").when(~value, "False")
-    else:
-        text = value.cast("string")
     return F.coalesce(text, F.lit(""))
 
 

@@ -27,16 +27,25 @@ from starloom.runtime.scratch import materialize
 from starloom.runtime.session import in_parallel, once
 from starloom.sources.tables import Sources
 from starloom.warehouse.refresh import fact_lookups
-from starloom.warehouse.store import Snapshot
+from starloom.warehouse.store import Snapshot, TableMoved
 from starloom.warehouse.tables import Warehouse
 
 FACT = FACT_ONLINE_SALES.name
 MONTHLY_SALES = "monthly_sales"
 QUARANTINE = "order_changes_quarantine"
 
+# All tracked tables lie in ranges of the order id. This one lies in ranges of the line id, and finds a line's order.
+LINE_ORDERS = "order_of_line"
+
+# The current costs that the fact uses in place of the source's, after product updates were applied to it.
+COST_OVERRIDES = "fact_cost_overrides"
+
 # A change can rewrite an order's number, so a maintained fact is keyed by the order's id.
 TRACKED_FACT_COLUMNS = ["sales_order_id", *FACT_ONLINE_SALES.columns]
 
+_TRACKED = "order_sync.tracked"
+_FACT_ORIGIN = "order_sync.fact_origin"
+
 
 class OrderSync:
     """Keeps stored tables in step with the order change feed.
@@ -48,81 +57,97 @@ class OrderSync:
     def __init__(self, sources: Sources, warehouse: Warehouse) -> None:
         self._sources = sources
         self._warehouse = warehouse
-        self._lookups = fact_lookups(sources, warehouse)
+        self.lookups = fact_lookups(sources, warehouse)
 
     def track(self, *tables: str) -> "OrderSync":
         """Store the starting state of those `tables` that aren't tracked yet. The last two need both copies.
 
-        The choices are `HEADERS.name`, `LINES.name`, `FACT` and `MONTHLY_SALES`.
+        The choices are `HEADERS.name`, `LINES.name`, `FACT` and `MONTHLY_SALES`. If another load has replaced the
+        fact, the stored copies may be older than it, so all tracked tables start again from the sources.
         """
+        sources, warehouse = self._sources, self._warehouse
+        wanted = {*tables, *warehouse.marks().get(_TRACKED, ())}
+        wanted |= {HEADERS.name, LINES.name} if {FACT, MONTHLY_SALES} & wanted else set()
+        wanted |= {helper for name, helper in ((LINES.name, LINE_ORDERS), (FACT, COST_OVERRIDES)) if name in wanted}
         tracked = self._tracked()
-        copies = {
-            replica.name: self._warehouse.read(replica.name) if replica.name in tracked else replica.seed(self._sources)
-            for replica in REPLICAS
-        }
-        current = as_sources(self._sources, *copies.values())
-        seeds = {
-            HEADERS.name: lambda: copies[HEADERS.name],
-            LINES.name: lambda: copies[LINES.name],
-            FACT: lambda: sales_lines(current, self._lookups, TRACKED_FACT_COLUMNS),
-            MONTHLY_SALES: lambda: monthly_sales(current),
-        }
-        wanted = {*tables, *copies} if {FACT, MONTHLY_SALES} & set(tables) else set(tables)
-
-        def stage(name: str) -> Snapshot:
-            return self._warehouse.stage(name, seeds[name]())
-
-        if missing := wanted - tracked:
-            self._warehouse.commit(*in_parallel(self._sources.spark, [partial(stage, name) for name in missing]))
+        self.use_costs(warehouse.read(COST_OVERRIDES) if COST_OVERRIDES in tracked else None)
+
+        def copy(replica: Replica) -> DataFrame:
+            return warehouse.read(replica.name) if replica.name in tracked else replica.seed(sources)
+
+        def seed(name: str) -> Snapshot:
+            if name == COST_OVERRIDES:
+                return warehouse.stage(name, sources["product"].select("product_id", "standard_cost").limit(0))
+            if name == LINE_ORDERS:
+                return warehouse.stage_ranged(name, copy(LINES).select(LINES.key, "sales_order_id"), LINES.key)
+            if name in (HEADERS.name, LINES.name):
+                return warehouse.stage_ranged(name, copy(HEADERS if name == HEADERS.name else LINES), "sales_order_id")
+            current = as_sources(sources, copy(HEADERS), copy(LINES))
+            if name == MONTHLY_SALES:
+                return warehouse.stage(name, monthly_sales(current))
+            rows = sales_lines(current, self.lookups, TRACKED_FACT_COLUMNS)
+            return warehouse.stage_ranged(name, rows, "sales_order_id", ids=copy(LINES))
+
+        if missing := sorted(wanted - tracked):
+            staged = dict(zip(missing, in_parallel(sources.spark, [partial(seed, name) for name in missing])))
+            origin = staged[FACT].origin if FACT in staged else warehouse.origin(FACT)
+            warehouse.commit(*staged.values(), marks={_TRACKED: sorted(wanted), _FACT_ORIGIN: origin})
         return self
 
+    def use_costs(self, overrides: DataFrame | None) -> None:
+        """From now on, build fact rows with these values of `standard_cost` per `product_id` over the source's."""
+        sources = self._sources
+        if overrides is not None:
+            costs = sources["product"].select(*overrides.columns)
+            sources = sources.replacing(product=upsert(costs, overrides, overrides.select("product_id")))
+        self.lookups = fact_lookups(sources, self._warehouse)
+
     def apply(self, changes: DataFrame) -> None:
         """Merge changes into all tracked tables and quarantine the unusable ones, publishing all or nothing."""
         self._warehouse.commit(*self.stage(changes))
 
-    def stage(self, changes: DataFrame) -> list[Snapshot]:
-        """The tables as they are after `changes`, ready to be committed."""
+    def stage(self, changes: DataFrame, also_orders: DataFrame | None = None) -> list[Snapshot]:
+        """The tables as they are after `changes`, ready to be committed. `also_orders` are recomputed as well."""
         warehouse, tracked = self._warehouse, self._tracked()
-        current = {
-            replica: warehouse.read(replica.name, among=replica.changed_keys(changes))
-            for replica in REPLICAS
-            if replica.name in tracked
-        }
-        updates = {FACT: self._stage_fact, MONTHLY_SALES: self._stage_summary}
-        derived = [update for name, update in updates.items() if name in tracked]
-
-        def stage_copy(replica: Replica) -> Snapshot:
-            return warehouse.stage_merge(replica.name, replica.changed_rows(current[replica], changes), replica.key)
-
-        touched, quarantine, *copies = in_parallel(
-            warehouse.spark,
-            [
-                lambda: materialize(touched_orders(changes, current[LINES])) if derived else None,
-                lambda: warehouse.stage_merge(QUARANTINE, unusable_changes(changes), "change_id"),
-                *(partial(stage_copy, replica) for replica in current),
-            ],
-        )
-        if not derived:
-            return [quarantine, *copies]
-        after = as_sources(self._sources, *(warehouse.scan(copy, among=touched) for copy in copies))
-        return [quarantine, *copies, *in_parallel(warehouse.spark, [partial(each, after, touched) for each in derived])]
-
-    def _tracked(self) -> set[str]:
-        """The stored tables that follow the feed. A fact that some other load replaced no longer does."""
-        tracked = self._warehouse.snapshots().keys() & {HEADERS.name, LINES.name, MONTHLY_SALES}
-        if FACT in self._warehouse and self._warehouse.read(FACT).columns == TRACKED_FACT_COLUMNS:
-            tracked.add(FACT)
-        return tracked
+        if not tracked:
+            raise TableMoved(FACT)
+        replicas = [replica for replica in REPLICAS if replica.name in tracked]
+        others = [] if also_orders is None else [also_orders]
+        if LINES in replicas:
+            others.append(warehouse.read(LINE_ORDERS, among=LINES.changed_keys(changes)))
+        touched = materialize(touched_orders(changes, *others))
+
+        def states(replica: Replica) -> tuple[DataFrame, DataFrame]:
+            """The touched orders' rows of a copy, before and after the changes."""
+            stored = warehouse.read(replica.name, among=touched)
+            return stored, materialize(replica.changed_rows(stored, changes))
+
+        both = in_parallel(warehouse.spark, [partial(states, replica) for replica in replicas])
+        before, after = ({replica.name: rows for replica, rows in zip(replicas, state)} for state in zip(*both))
 
-    def _stage_fact(self, after: Sources, touched: DataFrame) -> Snapshot:
-        rows = few_sales_lines(after, self._lookups, TRACKED_FACT_COLUMNS)
-        return self._warehouse.stage_merge(FACT, rows, "sales_order_id", replaced=touched)
+        def stage(name: str) -> Snapshot:
+            if name == QUARANTINE:
+                return warehouse.stage_merge(name, unusable_changes(changes), "change_id")
+            if name == LINE_ORDERS:
+                changed = after[LINES.name].join(LINES.changed_keys(changes), LINES.key, "left_semi")
+                return warehouse.stage_merge(name, changed.select(LINES.key, "sales_order_id"), LINES.key)
+            if name == MONTHLY_SALES:
+                # The touched orders leave the summary as they were, and come back as they are.
+                old, new = (monthly_sales(as_sources(self._sources, *state.values())) for state in (before, after))
+                return warehouse.stage(name, add_totals(warehouse.read(name), negated(old), new))
+            if name == FACT:
+                rows = few_sales_lines(as_sources(self._sources, *after.values()), self.lookups, TRACKED_FACT_COLUMNS)
+            else:
+                rows = after[name]
+            return warehouse.stage_merge(name, rows, "sales_order_id", replaced=touched)
+
+        names = sorted({QUARANTINE, *tracked} - {COST_OVERRIDES})
+        return in_parallel(warehouse.spark, [partial(stage, name) for name in names])
 
-    def _stage_summary(self, after: Sources, touched: DataFrame) -> Snapshot:
-        """Take the touched orders out of the summary as they were, and put them back in as they are."""
-        before = as_sources(self._sources, *(self._warehouse.read(each.name, among=touched) for each in REPLICAS))
-        summary = add_totals(self._warehouse.read(MONTHLY_SALES), negated(monthly_sales(before)), monthly_sales(after))
-        return self._warehouse.stage(MONTHLY_SALES, summary)
+    def _tracked(self) -> set[str]:
+        """The stored tables that follow the feed. None do once some other load has replaced the fact."""
+        marks = self._warehouse.marks()
+        return set(marks.get(_TRACKED, ())) if marks.get(_FACT_ORIGIN) == self._warehouse.origin(FACT) else set()
 
 
 def order_headers_merge(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -163,7 +188,7 @@ def fact_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def merged(replica: Replica) -> DataFrame:
         changed = materialize(replica.changed_rows(current[replica], changes))
-        return upsert(rows_among(replica.seed(sources), touched()), changed, changed.select(replica.key))
+        return materialize(upsert(rows_among(replica.seed(sources), touched()), changed, changed.select(replica.key)))
 
     headers, lines, _ = in_parallel(spark, [partial(merged, HEADERS), partial(merged, LINES), lookups.costs])
     states = sources.only_orders(touched()), as_sources(sources, headers, lines)

@@ -1,5 +1,6 @@
 """Taking in the daily product update files: as typed rows, as upserts to the dimension, and as history."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from starloom.warehouse.tables import Warehouse
 
 UPDATES = "product_updates"
 QUARANTINE = "product_updates_quarantine"
+NEWEST_UPDATES = "newest_product_updates"
 HISTORY = "dim_product_history"
 
 # A change in one of these starts a new version of a product.
@@ -44,20 +46,34 @@ def dim_product_upsert(spark: SparkSession, source_dir: str, warehouse_dir: str
     return compared.select(*DIM_PRODUCT.columns, action.alias("merge_action"))
 
 
-def stage_product_upsert(sources: Sources, warehouse: Warehouse, lines: DataFrame) -> list[Snapshot]:
-    """Stage a batch of raw lines: the accepted updates, the quarantine and the dimension.
+def stage_product_upsert(
+    sources: Sources, warehouse: Warehouse, lines: DataFrame, find_products: Callable[..., DataFrame] | None = None
+) -> list[Snapshot]:
+    """Stage a batch of raw lines: the accepted updates, the quarantine, the newest updates and the dimension.
 
-    Each product in the batch takes its newest update ever received, by modification time and then by line,
+    Each product in the batch takes its newest update ever merged, by modification time and then by line,
     unless the source's own row is at least as new. A stale or repeated line therefore changes nothing.
+    `find_products` gives the source's rows for some ids, which spares a stream a scan of them all in every batch.
     """
     parsed = materialize(parse_product_lines(lines))
-    updates, quarantine = _stage_parsed(warehouse, parsed)
-    received = warehouse.scan(updates, among=parsed.select("product_id").distinct())
-    newest = last_per_key(received, ["product_id"], ["modified_date", "line_id"])
-    known = sources["product"].selectExpr("product_id", "modified_date as known_as_of")
-    applied = newest.join(known, "product_id", "left").where("known_as_of is null or modified_date > known_as_of")
-    rows = DIM_PRODUCT.typed(products(sources.replacing(product=applied)))
-    return [updates, quarantine, warehouse.stage_merge(DIM_PRODUCT.name, rows, "product_key")]
+    received = _accepted(parsed)
+    ids = received.select("product_id").distinct()
+    if NEWEST_UPDATES in warehouse:
+        received = received.unionByName(warehouse.read(NEWEST_UPDATES, among=ids))
+    newest = materialize(last_per_key(received, ["product_id"], ["modified_date", "line_id"]))
+    applied = applicable_updates(find_products(ids) if find_products else sources["product"], newest)
+    rows = materialize(DIM_PRODUCT.typed(products(sources.replacing(product=applied))))
+    merges = [
+        partial(warehouse.stage_merge, NEWEST_UPDATES, newest, "product_id"),
+        partial(warehouse.stage_merge, DIM_PRODUCT.name, rows, "product_key"),
+    ]
+    return [*_stage_parsed(warehouse, parsed), *in_parallel(warehouse.spark, merges)]
+
+
+def applicable_updates(source_products: DataFrame, newest: DataFrame) -> DataFrame:
+    """Those of the products' newest updates that are newer than the source's own row, if there is one."""
+    known = source_products.selectExpr("product_id", "modified_date as known_as_of")
+    return newest.join(known, "product_id", "left").where("known_as_of is null or modified_date > known_as_of")
 
 
 def dim_product_history(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -97,8 +113,12 @@ def _ingest(sources: Sources, warehouse: Warehouse) -> Warehouse:
 def _stage_parsed(warehouse: Warehouse, parsed: DataFrame) -> list[Snapshot]:
     """Both tables are keyed by line, so taking a file in again adds nothing."""
     parts = {
-        UPDATES: parsed.where("reject_reason is null").select("line_id", *FEED_COLUMNS),
+        UPDATES: _accepted(parsed),
         QUARANTINE: parsed.where("reject_reason is not null").drop(*FEED_COLUMNS),
     }
     merges = [partial(warehouse.stage_merge, name, rows, "line_id") for name, rows in parts.items()]
     return in_parallel(warehouse.spark, merges)
+
+
+def _accepted(parsed: DataFrame) -> DataFrame:
+    return parsed.where("reject_reason is null").select("line_id", *FEED_COLUMNS)

@@ -48,7 +48,7 @@ class Replica:
         return self.usable(changes).select(self.key).distinct()
 
     def changed_rows(self, current: DataFrame, changes: DataFrame) -> DataFrame:
-        """The next state of the changed keys, given their `current` rows: whichever has the highest change id."""
+        """The next state of `current` rows, which include the changed keys': the highest change id wins."""
         return last_per_key(self.usable(changes).unionByName(current), [self.key], ["last_change_id"])
 
 
@@ -88,7 +88,7 @@ def unusable_changes(changes: DataFrame) -> DataFrame:
     return changes.withColumn("reject_reason", reason).where("reject_reason is not null").distinct()
 
 
-def touched_orders(changes: DataFrame, current_lines: DataFrame) -> DataFrame:
-    """The orders that `changes` may alter: those they name, and those that the changed lines belong to now."""
-    mentions = (HEADERS.usable(changes), LINES.usable(changes), current_lines)
+def touched_orders(changes: DataFrame, *others: DataFrame) -> DataFrame:
+    """The orders that `changes` name, and those of `others`, such as the changed lines as they are now."""
+    mentions = (HEADERS.usable(changes), LINES.usable(changes), *others)
     return union_all(rows.select("sales_order_id") for rows in mentions).distinct()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_of_key, month_of_key
 from starloom.functions.money import total_revenue
 from starloom.operators.compare import union_all
+from starloom.operators.lookups import lookup
 from starloom.plans.star import SourceStar, fact_with
 from starloom.sources.tables import Sources
 
@@ -20,9 +21,11 @@ def monthly_sales(sources: Sources) -> DataFrame:
     return _totals(lines.groupBy(month_of_key("order_date_key").alias("order_month"), "sales_territory_key"))
 
 
-def daily_sales(sources: Sources) -> DataFrame:
-    """The totals of the online order lines per order day and product category."""
-    lines = fact_with(SourceStar(sources), *_SALE, product_key=["category_key"])
+def daily_sales(sources: Sources, categories: DataFrame) -> DataFrame:
+    """The totals of the online order lines per order day and the `category_key` of their `product_key`."""
+    star = SourceStar(sources)
+    sales = star.sales_lines(*_SALE, "product_key")
+    lines = lookup(sales, categories, "product_key", skewed_like=star.key_mix("product_key"))
     return _totals(lines.groupBy(date_of_key("order_date_key").alias("order_day"), "category_key"))
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import moment
-from starloom.operators.compare import union_all
 from starloom.plans.fact import few_sales_lines, sales_lines
 from starloom.plans.model import FACT_ONLINE_SALES
 from starloom.runtime.scratch import materialize
@@ -17,13 +16,17 @@ from starloom.warehouse.tables import Warehouse
 
 HIGH_WATER_MARK = "watermark_load.modified_through"
 
+# The headers and lines that were loaded with exactly the mark's time. More can be committed with that time later.
+SEEN_AT_MARK = "watermark_load_seen"
+
+_FACT_ORIGIN = "watermark_load.fact_origin"
 _LAST_RUN = "watermark_load.last_run"
 _FACT = FACT_ONLINE_SALES.name
 _COLUMNS = ("sales_order_id", *FACT_ONLINE_SALES.columns)
 
 
 class WatermarkLoad:
-    """Rewrites the orders whose header or any line was modified after the stored high-water mark.
+    """Rewrites the orders whose header or any line no run has seen, looking only from the high-water mark on.
 
     A whole order is always rewritten, so a late line renumbers its siblings and takes its share of the
     freight. The mark is committed together with the rows, so a stopped run just happens again.
@@ -39,24 +42,32 @@ class WatermarkLoad:
         visible = self._sources.modified_before(limit, *ORDER_TABLES) if limit else self._sources
         marks = self._warehouse.marks()
         run = marks.get(_LAST_RUN, 0) + 1
-        mark = marks.get(HIGH_WATER_MARK) if self._fact_is_mine() else None
+        # If another load has replaced the fact, the mark says nothing about it.
+        mark = marks.get(HIGH_WATER_MARK) if marks.get(_FACT_ORIGIN) == self._warehouse.origin(_FACT) else None
 
-        writes = union_all(visible[table].select("sales_order_id", "modified_date") for table in ORDER_TABLES)
+        writes = _writes(visible)
         written_by = {"written_by_run": F.lit(run)}
         if mark is None:
-            staged = self._warehouse.stage(_FACT, sales_lines(visible, self._lookups, _COLUMNS).withColumns(written_by))
+            rows = sales_lines(visible, self._lookups, _COLUMNS).withColumns(written_by)
+            staged = self._warehouse.stage_ranged(_FACT, rows, "sales_order_id", ids=visible["sales_order_detail"])
         else:
-            writes = writes.where(F.col("modified_date") > moment(mark))
-            touched = materialize(writes.select("sales_order_id").distinct())
+            writes, seen = writes.where(F.col("modified_date") >= moment(mark)), self._warehouse.read(SEEN_AT_MARK)
+            touched = materialize(writes.subtract(seen).select("sales_order_id").distinct())
             rows = few_sales_lines(visible.only_orders(touched), self._lookups, _COLUMNS).withColumns(written_by)
             staged = self._warehouse.stage_merge(_FACT, rows, "sales_order_id", replaced=touched)
+            writes = writes.union(seen)
         latest = writes.agg(F.max("modified_date").cast("string")).first()[0]
-        self._warehouse.commit(staged, marks={HIGH_WATER_MARK: latest or mark, _LAST_RUN: run})
+        at_mark = writes.where(F.col("modified_date") == moment(latest)).distinct() if latest else writes
+        progress = {HIGH_WATER_MARK: latest, _LAST_RUN: run, _FACT_ORIGIN: staged.origin}
+        self._warehouse.commit(staged, self._warehouse.stage(SEEN_AT_MARK, at_mark), marks=progress)
 
     def stored_rows(self) -> DataFrame:
         """The fact, and for each row the run that last wrote its order, as `written_by_run`."""
         return self._warehouse.read(_FACT).drop("sales_order_id")
 
-    def _fact_is_mine(self) -> bool:
-        """False if another load replaced the fact, which makes the mark meaningless."""
-        return _FACT in self._warehouse and "written_by_run" in self._warehouse.read(_FACT).columns
+
+def _writes(sources: Sources) -> DataFrame:
+    """The latest write of every header and line. A header has a null `sales_order_detail_id`."""
+    lines = sources["sales_order_detail"].select("sales_order_id", "sales_order_detail_id", "modified_date")
+    headers = sources["sales_order_header"].select("sales_order_id", "modified_date")
+    return lines.unionByName(headers, allowMissingColumns=True)

@@ -1,6 +1,6 @@
 """The batch jobs by name. Each takes a session and the source folder, and returns a DataFrame."""
 
-from starloom.incremental import orders, products
+from starloom.incremental import orders, products, star
 from starloom.mining import baskets, households
 from starloom.models import customers as customer_models
 from starloom.models import demand, recommendations, shipping, subcategories
@@ -36,6 +36,7 @@ JOB_GROUPS = {
         orders.fact_incremental_merge,
         orders.fact_snapshot_diff,
         orders.monthly_summary_maintenance,
+        star.warehouse_incremental_refresh,
     ),
     "Exports": (export.dim_product_csv_export, export.warehouse_csv_export, export.json_records),
     "Checks": (
@@ -97,6 +98,7 @@ JOB_GROUPS = {
         drills.dimension_reload_cascade,
         drills.fact_staged_load,
         drills.database_publish,
+        drills.warehouse_database_publish,
         reloads.check_idempotent_refresh,
     ),
 }

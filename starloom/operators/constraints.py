@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from starloom.operators.compare import stack
 
+# An optional column that names a row's values that were too large even for their stored type, and are null.
+OVERFLOWS = "overflows"
+
 _INTEGER_BITS = {"smallint": 16, "int": 32}
 
 
@@ -50,6 +53,12 @@ def count_violations(rows: DataFrame, labels: Sequence[str], rules: Mapping[tupl
     return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
+def breaks_type(rows: DataFrame, column: str, data_type: str) -> Column:
+    """`exceeds_type`, which also holds for a value that `rows` list in `OVERFLOWS`."""
+    exceeds = exceeds_type(column, data_type)
+    return exceeds | F.array_contains(OVERFLOWS, column) if OVERFLOWS in rows.columns else exceeds
+
+
 def exceeds_type(column: str, data_type: str) -> Column:
     """Whether a value is too long or too large for a SQL type. Null fits every type."""
     if text_type := re.fullmatch(r"(?:var)?char\((\d+)\)", data_type):

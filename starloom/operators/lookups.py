@@ -4,14 +4,17 @@ No join here is hinted. Spark broadcasts a side whose size is under the session'
 join is shuffled, and its frequent keys are salted.
 """
 
+import functools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import frequent_values
-from starloom.runtime.session import fits_broadcast, shuffle_partitions
+from starloom.operators.skew import frequent_values, most_frequent
+from starloom.runtime.session import fits_broadcast, plan_fingerprint, shuffle_partitions
 
 ROUTE = "_route"
 
@@ -71,11 +74,37 @@ def routed(
 def _salts_needed(rows: DataFrame, key_hash: str) -> dict[int, int]:
     """The number of routes for each key that would fill half a shuffle partition or more. There are at most 250."""
     partitions = shuffle_partitions(rows.sparkSession)
-    frequent = frequent_values(rows.selectExpr(f"{key_hash} as key"), "key").collect()
-    filled = {key: partitions * key_rows / total_rows for key, key_rows, total_rows in frequent}
+    hashes = rows.selectExpr(f"{key_hash} as key")
+    profile = _profile(plan_fingerprint(hashes))
+    if profile.shares is None:
+        profile.shares = {key: count / total for key, count, total in frequent_values(hashes, "key").collect()}
+    filled = {key: partitions * share for key, share in profile.shares.items()}
     return {key: math.ceil(share * _PIECES_PER_PARTITION) for key, share in filled.items() if share >= 0.5}
 
 
+@contextmanager
+def profiling(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """`rows` for a job that aggregates them all. That scan also finds the frequent values of `key` for lookups."""
+    if fits_broadcast(rows) or rows.isEmpty():
+        yield rows
+        return
+    seen, key_hash = Observation(), f"xxhash64({key})"
+    yield rows.observe(seen, most_frequent(key_hash).alias("top"), F.count("*").alias("total"))
+    shares = {value: count / seen.get["total"] for value, count in seen.get["top"]}
+    _profile(plan_fingerprint(rows.selectExpr(f"{key_hash} as key"))).shares = shares
+
+
+@dataclass
+class _Profile:
+    shares: dict[int, float] | None = None
+
+
+@functools.lru_cache(maxsize=256)
+def _profile(_plan: int) -> _Profile:
+    """The frequent key hashes of a scan, shared by all joins on it. An outdated one costs balance, never rows."""
+    return _Profile()
+
+
 def rows_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows, cheap to scan, whose key is listed. `keys` has just the key columns, and no repeats."""
     return lookup(rows, keys, keys.columns, "left_semi", skewed_like=rows).select(*rows.columns)

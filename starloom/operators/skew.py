@@ -5,7 +5,7 @@ key each go to one task. Operators that need those ask here first, and send the
 spreads each one over many tasks. Both routes give the same rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.runtime.scratch import materialize
@@ -21,6 +21,9 @@ _MOST_REPORTED = 250
 _SKETCH_SIZE = 10_000
 _SKETCH_MERGERS = 64
 
+# Up to this many hot keys are kept as a list, so that one pass finds them. More are written as a table.
+_MOST_LISTED = 1_000
+
 _SPREAD_BYTES = 2**20
 
 
@@ -34,7 +37,10 @@ def hot_keys(rows: DataFrame, key: str, at_most: int | None = None) -> DataFrame
     """The values of `key` with more rows than `group_limit` allows, or None if there are none."""
     limit = group_limit(rows.sparkSession, at_most)
     hot = rows.groupBy(key).count().where(f"count > {limit}").select(key)
-    return None if hot.isEmpty() else materialize(hot)
+    found = hot.limit(_MOST_LISTED + 1).toArrow()
+    if found.num_rows > _MOST_LISTED:
+        return materialize(hot)
+    return rows.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
 def split_hot(rows: DataFrame, key: str, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -54,6 +60,11 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(min(tasks, shuffle_partitions(spark)), *columns)
 
 
+def most_frequent(value: str) -> Column:
+    """An aggregate of the most frequent values with their counts, from a sketch that is small enough to observe."""
+    return F.expr(f"approx_top_k({value}, {_MOST_REPORTED}, {_SKETCH_SIZE // 10})")
+
+
 def frequent_values(rows: DataFrame, column: str) -> DataFrame:
     """Each `key_value` that has half a percent of a column's non-null `total_rows`, with its `estimated_rows`.
 

@@ -15,8 +15,9 @@ from starloom.functions.dates import date_key
 from starloom.functions.money import number_or_zero, with_money
 from starloom.operators.allocation import allocate
 from starloom.operators.compare import union_all
+from starloom.operators.constraints import OVERFLOWS
 from starloom.operators.intervals import Timeline, flatten_versions
-from starloom.operators.lookups import highest_key_lookup, lookup
+from starloom.operators.lookups import highest_key_lookup, lookup, profiling
 from starloom.operators.skew import hot_keys, split_hot
 from starloom.plans.dimensions import NO_CARD_NAME, channel_key
 from starloom.plans.model import FACT_ONLINE_SALES
@@ -30,6 +31,9 @@ _CARD_COLUMNS = {"card_type", "payment_method_key"}
 _PER_ORDER_COLUMNS = {"order_line_number", "delivery_cost"}
 _COST_COLUMNS = {"product_cost", "effective_cost", "cost_source", "has_history"}
 
+# Every line has all of these, so a null can only come from an amount that its type can't hold.
+_AMOUNTS = ("catalog_price", "discount_amount", "transaction_price", "delivery_cost", "product_cost")
+
 _LINE_ID = ("sales_order_detail_id",)
 
 
@@ -40,6 +44,12 @@ class FactLookups:
     payment_methods: Callable[[], DataFrame]
     costs: Callable[[], Timeline]
 
+    def prepared(self) -> "FactLookups":
+        """Do the work now that would otherwise wait until the first rows are built."""
+        self.payment_methods()
+        self.costs()
+        return self
+
 
 def cost_versions(sources: Sources) -> Timeline:
     """Each product's dated costs as disjoint periods."""
@@ -68,6 +78,9 @@ def sales_lines(sources: Sources, lookups: FactLookups, columns: Sequence[str] =
 
     Besides the fact's columns, callers can ask for any column of the line or its header, for `card_type`,
     and for the unrounded `effective_cost` with its `cost_source` and `has_history`.
+
+    An amount beyond its type fails the job, as when line totals nearly cancel. A caller that asks for `OVERFLOWS`
+    gets the names of such amounts there instead, and nulls for their values.
     """
     columns = columns or FACT_ONLINE_SALES.columns
     wanted = set(columns)
@@ -78,7 +91,7 @@ def sales_lines(sources: Sources, lookups: FactLookups, columns: Sequence[str] =
         [
             lambda: lookups.payment_methods() if "payment_method_key" in wanted else None,
             lambda: lookups.costs() if wanted & _COST_COLUMNS else None,
-            lambda: hot_keys(details, "sales_order_id") if wanted & _PER_ORDER_COLUMNS else None,
+            lambda: _huge_orders(details) if wanted & _PER_ORDER_COLUMNS else None,
         ],
     )
     orders = headers
@@ -98,26 +111,37 @@ def sales_lines(sources: Sources, lookups: FactLookups, columns: Sequence[str] =
         lines = union_all(parts)
     if costs is not None:
         lines = _with_cost(costs.join_to(lines, "order_date", skewed_like=details, salt_by=_LINE_ID))
-    return lines.select(*columns)
+    if OVERFLOWS not in wanted:
+        return refusing_overflows(lines).select(*columns)
+    beyond_type = [F.when(F.isnull(name), name) for name in _AMOUNTS if name in wanted]
+    return lines.withColumn(OVERFLOWS, F.array_compact(F.array(*beyond_type).cast("array<string>"))).select(*columns)
+
+
+def refusing_overflows(lines: DataFrame) -> DataFrame:
+    """Make reading an amount fail, naming its order, where it is beyond its type."""
+    amounts = [name for name in _AMOUNTS if name in lines.columns]
+    complaint = "raise_error(concat_ws(' ', '{} is beyond its type in order', order_key))"
+    return lines.withColumns({name: F.expr(f"coalesce({name}, {complaint.format(name)})") for name in amounts})
 
 
 def few_sales_lines(sources: Sources, lookups: FactLookups, columns: Sequence[str] = ()) -> DataFrame:
     """`sales_lines` for sources that were narrowed to a few whole orders, as those of an increment are.
 
-    Cards and costs are scanned for the rows that these orders use, and only those rows are shuffled.
+    Headers and lines are read several times, so they should be materialized. Cards and costs are scanned for the
+    rows that these orders use, and only those rows are shuffled.
     """
-    headers, details = in_parallel(
-        sources.spark,
-        [
-            lambda: materialize(sources.online_orders().select(*HEADER_STATE)),
-            lambda: materialize(sources["sales_order_detail"].select(*LINE_STATE)),
-        ],
-    )
+    headers, details = sources.online_orders(), sources["sales_order_detail"]
     cards = sources["credit_card"].join(headers.select("credit_card_id").distinct(), "credit_card_id", "left_semi")
-    narrowed = sources.replacing(sales_order_header=headers, sales_order_detail=details, credit_card=cards)
+    narrowed = sources.replacing(credit_card=cards)
     return sales_lines(narrowed, replace(lookups, costs=lambda: lookups.costs().only_keys_of(details)), columns)
 
 
+def _huge_orders(details: DataFrame) -> DataFrame | None:
+    """The same scan finds the frequent products, so that the joins on them need none of their own."""
+    with profiling(details, "product_id") as scanned:
+        return hot_keys(scanned, "sales_order_id")
+
+
 def _join_orders(details: DataFrame, orders: DataFrame, wanted: set[str], huge: bool) -> DataFrame:
     """Lines with their order and prices and, if wanted, with their number and their share of the freight."""
     if wanted & _PER_ORDER_COLUMNS and not huge:

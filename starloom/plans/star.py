@@ -5,7 +5,9 @@ from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starloom.operators.constraints import OVERFLOWS
 from starloom.operators.lookups import lookup
 from starloom.plans import dimensions, fact, geography, model
 from starloom.plans.model import Table
@@ -20,6 +22,9 @@ class Star(Protocol):
     def table(self, table: Table, *columns: str) -> DataFrame:
         """The given columns of a warehouse table, by default all of them."""
 
+    def offered(self, table: Table, *columns: str) -> DataFrame:
+        """Like `table`, for checks: values beyond their stored type don't fail, but are listed in `OVERFLOWS`."""
+
     def key_mix(self, key: str) -> DataFrame | None:
         """A column named `key` that is skewed like the fact's and is cheap to scan, if there is one."""
 
@@ -92,6 +97,13 @@ class SourceStar:
             rows = self._standalone[table]()
         return table.typed(rows, *columns)
 
+    def offered(self, table: Table, *columns: str) -> DataFrame:
+        if table != model.FACT_ONLINE_SALES:
+            return self.table(table, *columns)
+        columns = columns or tuple(table.columns)
+        rows = self.sales_lines(*columns, OVERFLOWS)
+        return rows.withColumns({name: F.col(name).cast(table[name].stored_type) for name in columns})
+
     def key_mix(self, key: str) -> DataFrame | None:
         if key not in _SOURCE_OF_KEY:
             return None
@@ -118,24 +130,27 @@ def parent_keys(star: Star, table: Table) -> dict[str, DataFrame]:
 
 def fact_with(star: Star, *columns: str, **attributes: Sequence[str]) -> DataFrame:
     """Fact `columns` together with dimension attributes, which are given by the fact's key for their dimension."""
-
-    def measured_dimension(key: str) -> DataFrame:
-        # The planner grossly overestimates the result of a join. Written out, a dimension shows its real size.
-        dimension = _dimension_by_key(star, key, attributes[key])
-        return dimension if fits_broadcast(dimension) else materialize(dimension)
-
     sales = partial(star.table, model.FACT_ONLINE_SALES, *dict.fromkeys([*columns, *attributes]))
-    rows, *sides = in_parallel(star.spark, [sales, *(partial(measured_dimension, key) for key in attributes)])
+    dimensions_by_key = [partial(_dimension_by_key, star, key, names) for key, names in attributes.items()]
+    rows, *sides = in_parallel(star.spark, [sales, *dimensions_by_key])
     for key, dimension in zip(attributes, sides):
         rows = lookup(rows, dimension, key, skewed_like=star.key_mix(key))
     return rows
 
 
 def with_attributes(rows: DataFrame, star: Star, key: str, *attributes: str) -> DataFrame:
-    """Add attributes of the dimension that the foreign key column `key` points at. No row is lost or repeated."""
-    return lookup(rows, _dimension_by_key(star, key, attributes), key)
+    """Add attributes of the dimension that the foreign key column `key` points at. No row is lost or repeated.
+
+    If the dimension is too large to broadcast, frequent keys, such as null or a big city, are found and salted.
+    """
+    dimension = _dimension_by_key(star, key, attributes)
+    if not fits_broadcast(dimension):
+        rows = materialize(rows)
+    return lookup(rows, dimension, key, skewed_like=rows)
 
 
 def _dimension_by_key(star: Star, key: str, attributes: Sequence[str]) -> DataFrame:
-    dimension = next(table.foreign_keys[key] for table in model.TABLES if key in table.foreign_keys)
-    return star.table(dimension, *dimension.key, *attributes).toDF(key, *attributes)
+    table = next(table.foreign_keys[key] for table in model.TABLES if key in table.foreign_keys)
+    dimension = star.table(table, *table.key, *attributes).toDF(key, *attributes)
+    # The planner grossly overestimates the result of a join. Written out, a dimension shows its real size.
+    return dimension if fits_broadcast(dimension) else materialize(dimension)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import is_blank
 from starloom.operators.compare import stack, union_all
-from starloom.operators.constraints import count_violations, exceeds_type, foreign_key_usage, key_profile
+from starloom.operators.constraints import breaks_type, count_violations, foreign_key_usage, key_profile
 from starloom.plans.model import (
     DIM_CUSTOMER,
     DIM_DELIVERY_METHOD,
@@ -136,8 +136,9 @@ def check_type_bounds(spark: SparkSession, source_dir: str, warehouse_dir: str |
 
     def check(table: Table) -> DataFrame:
         columns = BOUNDED_COLUMNS[table]
-        rules = {(column,): F.count_if(exceeds_type(column, table[column].declared_type)) for column in columns}
-        return count_violations(star.table(table, *columns), ["column_name"], rules)
+        rows = star.offered(table, *columns)
+        rules = {(column,): F.count_if(breaks_type(rows, column, table[column].declared_type)) for column in columns}
+        return count_violations(rows, ["column_name"], rules)
 
     return _per_table(spark, check, list(BOUNDED_COLUMNS))
 

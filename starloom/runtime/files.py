@@ -37,6 +37,14 @@ class SharedPath:
         matches = self._system.globStatus(self._path)
         return SharedPath(self._spark, matches[len(matches) - 1].getPath().toString()) if matches else None
 
+    def move_to(self, target: "SharedPath") -> None:
+        """Rename this file or folder. An existing target is never replaced."""
+        if target.exists():
+            raise FileExistsError(str(target))
+        self._system.mkdirs(target._path.getParent())
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -64,13 +72,6 @@ class OwnFolder(SharedPath):
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         super().__init__(spark, f"{parent}/{prefix}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}")
 
-    def change_suffix(self, old: str, new: str) -> None:
-        """Give the folder's files another extension, for writers that can't be told which to use."""
-        for status in self._system.globStatus(self._path.suffix(f"/*{old}")):
-            file = status.getPath()
-            if not self._system.rename(file, self._path.suffix(f"/{file.getName().removesuffix(old)}{new}")):
-                raise OSError(f"could not rename {file.toString()}")
-
     def remove(self) -> None:
         self._system.delete(self._path, True)
 

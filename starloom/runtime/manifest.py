@@ -6,7 +6,7 @@ write to a new folder instead and then name it in the manifest.
 
 import json
 import threading
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -33,10 +33,13 @@ class Manifest:
             document = json.loads(text)
         return document
 
-    def update(self, tables: Mapping[str, Any], marks: Mapping[str, Any]) -> None:
-        """Change the given entries together, and keep all others."""
+    def update(
+        self, tables: Mapping[str, Any], marks: Mapping[str, Any], check: Callable[[Mapping[str, Any]], None]
+    ) -> None:
+        """Change the given entries together, and keep all others. `check` sees the tables first, and may raise."""
         with _UPDATING:
             document = self.read()
+            check(document["tables"])
             document["version"] += 1
             document["tables"].update(tables)
             document["marks"].update(marks)

@@ -48,6 +48,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def plan_fingerprint(rows: DataFrame) -> int:
+    """A hash that is equal for DataFrames that Spark would compute in the same way."""
+    return rows._jdf.queryExecution().optimizedPlan().semanticHash()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner will take these rows for small enough to broadcast."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -1,19 +1,20 @@
 """Writing CSV files byte for byte as specified, and reading back what was written.
 
-Spark's CSV writer rewrites line breaks inside values when records end in CRLF. Records are therefore
-formatted by column expressions and written as text.
+Spark's CSV writer rewrites line breaks inside values when records end in CRLF, and quotes a few values needlessly.
+The records of a table that has such values are therefore formatted by column expressions and written as text.
 """
 
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.records import csv_record
+from starloom.functions.records import csv_record, csv_value
 from starloom.operators.ordered import number_rows
-from starloom.runtime.files import OwnFolder
-from starloom.runtime.session import literal_rows
+from starloom.runtime.files import OwnFolder, SharedPath
+from starloom.runtime.session import in_parallel, literal_rows
 
 CRLF = "\r\n"
 
@@ -36,20 +37,43 @@ def write_csv(
 
     With an `order`, the files in name order hold the rows in that order.
     """
-    spark = rows.sparkSession
-    header = ",".join(rows.columns)
-    if rows.isEmpty():
-        lines = literal_rows(spark, [(header,)], "value string")
-    else:
-        opening = F.when(F.expr(f"{_ROW_IN_TASK} % {records_per_file} = 0"), header + line_end).otherwise("")
-        ordered = rows.orderBy(*order) if order else rows
-        lines = ordered.select(F.concat(opening, csv_record(rows.schema, quote_empty)))
-    folder = OwnFolder(spark, parent, "csv")
-    lines.write.option("maxRecordsPerFile", records_per_file).text(str(folder), compression="none", lineSep=line_end)
-    folder.change_suffix(".txt", ".csv")
+    folder = OwnFolder(rows.sparkSession, parent, "csv")
+    ordered = rows.orderBy(*order) if order else rows
+    if _needs_own_formatting(rows, line_end):
+        _write_as_text(ordered, str(folder), line_end, quote_empty, records_per_file)
+        return folder
+    ordered.select(*map(csv_value, rows.schema)).write.option("maxRecordsPerFile", records_per_file).csv(
+        str(folder),
+        header=True,
+        compression="none",
+        lineSep=line_end,
+        escape='"',
+        emptyValue='""' if quote_empty else "",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
     return folder
 
 
+def _needs_own_formatting(rows: DataFrame, line_end: str) -> bool:
+    awkward = r"\A#|[\x00\r\n]" if line_end == CRLF else r"\A#|\x00"
+    tests = [F.col(name).rlike(awkward) for name, data_type in rows.dtypes if data_type == "string"]
+    return bool(tests) and not rows.where(F.array_contains(F.array(*tests), True)).isEmpty()
+
+
+def _write_as_text(rows: DataFrame, folder: str, line_end: str, quote_empty: bool, records_per_file: int) -> None:
+    """The text writer can't be told its extension, so its files are renamed afterwards, many at a time."""
+    spark, header = rows.sparkSession, ",".join(rows.columns)
+    opening = F.when(F.expr(f"{_ROW_IN_TASK} % {records_per_file} = 0"), header + line_end).otherwise("")
+    lines = rows.select(F.concat(opening, csv_record(rows.schema, quote_empty)))
+    lines.write.option("maxRecordsPerFile", records_per_file).text(folder, compression="none", lineSep=line_end)
+
+    def rename(file: str) -> None:
+        SharedPath(spark, file).move_to(SharedPath(spark, file.removesuffix(".txt") + ".csv"))
+
+    in_parallel(spark, [partial(rename, file) for file in SharedPath(spark, f"{folder}/*.txt").matches()])
+
+
 def read_csv(spark: SparkSession, folder: str, schema: str, line_end: str = CRLF) -> DataFrame:
     """Read RFC 4180 files strictly: a wrong header, a bad value or a malformed record fails the job.
 

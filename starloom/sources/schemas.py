@@ -81,6 +81,9 @@ FEED_TABLES = {
 
 SOURCE_TABLES = {**SNAPSHOT_TABLES, **FEED_TABLES}
 
+# Source columns that no full load reads.
+OPTIONAL_COLUMNS = {"order_note", "modified_date", "list_price", "address_line"}
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Column names and types as the schema string that Spark's readers take."""

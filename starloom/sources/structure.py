@@ -11,15 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.runtime.session import in_parallel, literal_rows
-from starloom.sources.schemas import SOURCE_TABLES
-from starloom.sources.tables import Sources
+from starloom.sources.schemas import OPTIONAL_COLUMNS, SOURCE_TABLES
+from starloom.sources.tables import SourceMismatch, Sources
 
 # Gives the columns of a table that exists, and None for one that doesn't.
 ColumnsFound = Callable[[str], Sequence[str] | None]
 
-# Source columns that no full load reads.
-_OPTIONAL_COLUMNS = {"order_note", "modified_date", "list_price", "address_line"}
-
 
 @dataclass(frozen=True)
 class Expected:
@@ -36,10 +33,6 @@ class Finding(NamedTuple):
     finding: str
 
 
-class SourceMismatch(ValueError):
-    """The sources lack tables or columns that a load needs."""
-
-
 def check_structure(spark: SparkSession, columns_found: ColumnsFound, expected: Sequence[Expected]) -> DataFrame:
     """One row per column: 'ok', 'missing_column', 'missing_table' or 'unexpected_column'.
 
@@ -52,7 +45,7 @@ def check_structure(spark: SparkSession, columns_found: ColumnsFound, expected:
 def require_sources(sources: Sources, tables: Iterable[str]) -> None:
     """Raise `SourceMismatch`, naming every problem, unless the tables have all columns that loads read."""
     expected = [
-        Expected(table, [name for name in SOURCE_TABLES[table] if name not in _OPTIONAL_COLUMNS])
+        Expected(table, [name for name in SOURCE_TABLES[table] if name not in OPTIONAL_COLUMNS])
         for table in dict.fromkeys(tables)
     ]
     findings = _findings(sources.spark, sources.columns_found, expected)

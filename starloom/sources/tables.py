@@ -1,6 +1,6 @@
 """Access to one snapshot of the order-entry system."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 
@@ -10,11 +10,28 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import moment
 from starloom.operators.lookups import rows_among
 from starloom.runtime.files import SharedPath
-from starloom.sources.schemas import SOURCE_TABLES, ddl
+from starloom.runtime.scratch import materialize
+from starloom.sources.schemas import OPTIONAL_COLUMNS, SOURCE_TABLES, ddl
 
 ORDER_TABLES = ("sales_order_header", "sales_order_detail")
 
 
+class SourceMismatch(ValueError):
+    """The sources lack tables or columns that a job needs."""
+
+
+def readable_schema(table: str, found: Sequence[str], where: str) -> str:
+    """The declared columns of a table that its files have. Raises `SourceMismatch` if a required one is missing.
+
+    Spark fills a declared column that the files lack with nulls, which a load would publish as zeros. So an optional
+    one is left out, and only the jobs that use it fail.
+    """
+    present = {name.lower() for name in found}
+    if missing := [name for name in SOURCE_TABLES[table] if name not in present | OPTIONAL_COLUMNS]:
+        raise SourceMismatch(f"{table} in {where} lacks {', '.join(missing)}")
+    return ddl({name: data_type for name, data_type in SOURCE_TABLES[table].items() if name in present})
+
+
 @dataclass(frozen=True)
 class Sources:
     """A folder that holds each source table as `<name>.parquet`, a file or a folder of files.
@@ -22,18 +39,19 @@ class Sources:
     Any table can be replaced by a DataFrame, which is how a job is pointed at a catalog table, a database
     query or just the orders that an increment touches. None stands for a table that is absent.
 
-    A table's files are listed once, so all steps of a job see the same ones.
+    A table's files are listed, and its columns checked, once. So all steps of a job see the same files.
     """
 
     spark: SparkSession
     folder: str
     replaced: Mapping[str, DataFrame | None] = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    _columns: dict[str, list[str]] = field(default_factory=dict, repr=False)
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self.replaced:
             if table not in self._opened:
-                self._opened[table] = self.spark.read.schema(ddl(SOURCE_TABLES[table])).parquet(self.path(table))
+                self._opened[table] = self._open(table)
             return self._opened[table]
         rows = self.replaced[table]
         if rows is None:
@@ -58,7 +76,7 @@ class Sources:
 
     def only_orders(self, orders: DataFrame) -> "Sources":
         """These sources with just the headers and lines of the given `sales_order_id` values."""
-        return self.replacing(**{table: rows_among(self[table], orders) for table in ORDER_TABLES})
+        return self.replacing(**{table: materialize(rows_among(self[table], orders)) for table in ORDER_TABLES})
 
     def members(self, list_name: str) -> DataFrame:
         """One of the small code lists (categories, ship methods, states and so on) in `lookup_member`."""
@@ -71,4 +89,14 @@ class Sources:
         """The columns that a table really has, whatever is declared, or None if it is absent."""
         if table not in self:
             return None
-        return (self[table] if table in self.replaced else self.spark.read.parquet(self.path(table))).columns
+        if table in self.replaced:
+            return self[table].columns
+        if table not in self._columns:
+            self._columns[table] = self.spark.read.parquet(self.path(table)).columns
+        return self._columns[table]
+
+    def _open(self, table: str) -> DataFrame:
+        found = self.columns_found(table)
+        if found is None:
+            raise SourceMismatch(f"the sources in {self.folder} lack {table}")
+        return self.spark.read.schema(readable_schema(table, found, self.folder)).parquet(self.path(table))

@@ -1,12 +1,13 @@
 """Streams that watch the order change feed itself: its health, lines without a header, and late shipments."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.dates import to_micros
 from starloom.operators.lookups import lookup
 from starloom.runtime.scratch import materialize
+from starloom.runtime.session import literal_rows
 from starloom.streaming.runner import start_job
 from starloom.warehouse.store import Snapshot, TableStore
 
@@ -14,11 +15,13 @@ CHANGE_WINDOWS = "change_windows"
 ORDER_INSERTS = "order_inserts"
 LINE_MATCHES = "order_line_matches"
 HEADER_EVENTS = "header_events"
+OPENINGS = "order_openings"
+SHIPPING_CLOCK = "shipping_clock"
 SHIPPING_ALERTS = "shipping_alerts"
 
 WINDOW = "5 minutes"
 LATE_AFTER = "interval 5 minutes"
-SHIP_WITHIN = "interval 168 hours"
+SHIP_WITHIN_MICROS = 168 * 3600 * 10**6
 MATCH_WITHIN_MICROS = 3600 * 10**6
 
 
@@ -41,14 +44,15 @@ def monitor_changes(changes: DataFrame, store: TableStore, every: str | None = N
 
     def merge_windows(batch: DataFrame) -> list[Snapshot]:
         key = "struct(window.start as window_start, source_table) as window_key"
-        keyed = batch.selectExpr(key, "* except (window, source_table)")
-        return [store.stage_merge(CHANGE_WINDOWS, keyed, "window_key")]
+        keyed = batch.selectExpr(key, "window.start as micros", "* except (window, source_table)")
+        keyed = keyed.withColumn("micros", to_micros("micros"))
+        return [store.stage_merge(CHANGE_WINDOWS, keyed, "micros", "window_key")]
 
     return start_job("change_monitor", windows, store, merge_windows, every, mode="update")
 
 
 def change_windows(store: TableStore) -> DataFrame:
-    return store.read(CHANGE_WINDOWS).selectExpr("window_key.*", "* except (window_key)")
+    return store.read(CHANGE_WINDOWS).selectExpr("window_key.*", "* except (window_key, micros)")
 
 
 def match_lines_to_headers(
@@ -62,15 +66,14 @@ def match_lines_to_headers(
     inserts = header_changes.withColumn("is_header", F.lit(True)).unionByName(
         line_changes.withColumn("is_header", F.lit(False))
     )
-    inserts = inserts.where("change_type = 'insert'").select(
-        "change_id", "is_header", "sales_order_id", "changed_at", "product_id", "customer_id"
-    )
+    inserts = inserts.where("change_type = 'insert'")
 
     def rematch_orders(batch: DataFrame) -> list[Snapshot]:
-        received = store.stage_append(ORDER_INSERTS, batch)
+        arrived = batch.select("change_id", "is_header", "sales_order_id", "changed_at", "product_id", "customer_id")
+        received = store.stage_merge(ORDER_INSERTS, arrived.distinct(), "sales_order_id", "change_id", "is_header")
         touched = batch.select("sales_order_id").distinct()
-        matches = _pair_inserts(store.scan(received, among=touched).distinct())
-        return [received, store.stage_merge(LINE_MATCHES, matches, "sales_order_id", touched)]
+        matches = _pair_inserts(store.scan(received, among=touched))
+        return [received, store.stage_merge(LINE_MATCHES, matches, "sales_order_id", replaced=touched)]
 
     return start_job("order_line_match", inserts, store, rematch_orders, every)
 
@@ -112,9 +115,10 @@ def alert_on_late_shipping(changes: DataFrame, store: TableStore, every: str | N
     """Keep the list of new online orders that were neither shipped nor deleted within seven days.
 
     The clock is the latest commit time seen. Each batch judges the orders that it mentions and those whose
-    deadline the clock has just passed, so a timely shipment that lands late withdraws its alert.
+    deadline the clock has just passed, so a timely shipment that lands late withdraws its alert. Events are
+    kept in ranges of the order and openings in ranges of time, so a batch finds both without reading the history.
     """
-    events = changes.where("source_table = 'header'").selectExpr(
+    event_columns = (
         "change_id",
         "sales_order_id",
         "changed_at",
@@ -123,31 +127,35 @@ def alert_on_late_shipping(changes: DataFrame, store: TableStore, every: str | N
     )
 
     def judge_orders(batch: DataFrame) -> list[Snapshot]:
-        earlier_clock = _clock(store.read(HEADER_EVENTS)) if HEADER_EVENTS in store else None
-        received = store.stage_append(HEADER_EVENTS, batch)
-        known = store.scan(received)
-        clock = _clock(batch)
+        arrived = batch.selectExpr(*event_columns).distinct()
+        received = store.stage_merge(HEADER_EVENTS, arrived, "sales_order_id", "change_id")
+        opened = arrived.where("opens").select(to_micros("changed_at").alias("at"), "change_id", "sales_order_id")
+        openings = store.stage_merge(OPENINGS, opened, "at", "change_id")
+
+        clocks = [batch.agg(F.max(to_micros("changed_at"))).first()[0]]
+        clocks += store.read(SHIPPING_CLOCK).first() if SHIPPING_CLOCK in store else [None]
+        earlier, now = clocks[1], max((clock for clock in clocks if clock is not None), default=None)
         orders = batch.select("sales_order_id")
-        if earlier_clock is not None:
-            clock = F.greatest(earlier_clock, clock)
-            just_due = known.where("opens").where(F.expr(f"changed_at + {SHIP_WITHIN}").between(earlier_clock, clock))
+        if earlier is not None:
+            just_due = store.scan_between(openings, earlier - SHIP_WITHIN_MICROS, now - SHIP_WITHIN_MICROS)
             orders = orders.union(just_due.select("sales_order_id"))
         orders = materialize(orders.distinct())
-        alerts = _missed_deadlines(store.scan(received, among=orders)).where(F.col("due_at") < clock)
-        return [received, store.stage_merge(SHIPPING_ALERTS, alerts, "sales_order_id", orders)]
-
-    return start_job("shipping_alerts", events, store, judge_orders, every)
-
+        alerts = _missed_deadlines(store.scan(received, among=orders)).where(to_micros("due_at") < F.lit(now))
+        return [
+            received,
+            openings,
+            store.stage(SHIPPING_CLOCK, literal_rows(store.spark, [[now]], "micros bigint")),
+            store.stage_merge(SHIPPING_ALERTS, alerts, "sales_order_id", replaced=orders),
+        ]
 
-def _clock(events: DataFrame) -> Column:
-    return F.lit(events.agg(F.max("changed_at").cast("string")).first()[0]).cast("timestamp_ntz")
+    return start_job("shipping_alerts", changes.where("source_table = 'header'"), store, judge_orders, every)
 
 
 def _missed_deadlines(events: DataFrame) -> DataFrame:
     opened = events.where("opens").groupBy("sales_order_id").agg(F.min("changed_at").alias("opened_at"))
     followed = lookup(events, opened, "sales_order_id", "inner").groupBy("sales_order_id", "opened_at")
     orders = followed.agg(
-        F.expr(f"opened_at + {SHIP_WITHIN} as due_at"),
+        F.expr(f"opened_at + interval {SHIP_WITHIN_MICROS} microseconds as due_at"),
         F.expr("min(changed_at) filter (where settles and changed_at >= opened_at) as settled_at"),
     )
     return orders.where("settled_at is null or settled_at > due_at")

@@ -1,23 +1,34 @@
 """Reading a landing folder as a stream, and applying each of its batches to the warehouse exactly once."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.runtime.files import OwnFolder
-from starloom.runtime.scratch import scratch_folder
+from starloom.runtime.scratch import ScratchScope, scratch_folder
+from starloom.runtime.session import in_parallel
 from starloom.sources.schemas import SOURCE_TABLES, ddl
+from starloom.sources.tables import readable_schema
 from starloom.warehouse.store import Snapshot, TableStore
 
+# The table and the file that each row of a landing stream came from. `start_job` checks the files and drops it.
+LANDED_FROM = "landed_from"
+
 # Stages the tables that one batch changes.
 BatchHandler = Callable[[DataFrame], Sequence[Snapshot]]
 
 
 def landing_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in `folder`, as a stream with the declared schema of a source table."""
+    """The Parquet files that land in `folder`, as a stream with the declared schema of a source table.
+
+    A file that lacks a required column fails its batch, since Spark would read that column as nulls.
+    """
     reader = spark.readStream.schema(ddl(SOURCE_TABLES[table]))
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    rows = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    return rows.withColumn(LANDED_FROM, F.struct(F.lit(table).alias("table"), "_metadata.file_path"))
 
 
 def start_job(
@@ -32,19 +43,31 @@ def start_job(
 
     It runs a batch `every` interval, such as '5 minutes'. Without one it works off what has landed and ends.
     A batch's tables are committed together with its id, so a batch that Spark replays after a stop is skipped.
+    Its scratch results are freed when it ends, so anything that all batches share must be prepared beforehand.
     """
     last_batch = f"stream.{name}.last_batch"
-    batches_dir = scratch_folder(store.spark, "batches")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        # Handlers read a batch several times, and a stateful stream must run through even a skipped one.
-        folder = OwnFolder(store.spark, batches_dir, name)
-        batch.write.parquet(str(folder))
-        if batch_id > store.marks().get(last_batch, -1):
-            rows = store.spark.read.schema(batch.schema).parquet(str(folder))
-            store.commit(*handle(rows), marks={last_batch: batch_id})
-        folder.remove()
+        with ScratchScope():
+            # Handlers read a batch several times, and a stateful stream must run through even a skipped one.
+            folder = scratch_folder(store.spark, name)
+            batch.write.parquet(folder)
+            if batch_id > store.marks().get(last_batch, -1):
+                rows = store.spark.read.schema(batch.schema).parquet(folder)
+                store.commit(*handle(_from_complete_files(rows)), marks={last_batch: batch_id})
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", store.path(f"_streams/{name}"))
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return timed.foreachBatch(apply_once).start()
+
+
+def _from_complete_files(batch: DataFrame) -> DataFrame:
+    if LANDED_FROM not in batch.columns:
+        return batch
+    spark = batch.sparkSession
+
+    def check(table: str, file: str) -> None:
+        readable_schema(table, spark.read.parquet(unquote(file)).columns, file)
+
+    in_parallel(spark, [partial(check, *origin) for origin in batch.select(f"{LANDED_FROM}.*").distinct().collect()])
+    return batch.drop(LANDED_FROM)

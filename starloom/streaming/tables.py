@@ -8,18 +8,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.incremental.orders import FACT, OrderSync
+from starloom.incremental.orders import FACT, TRACKED_FACT_COLUMNS, OrderSync
 from starloom.incremental.products import stage_product_upsert
 from starloom.incremental.totals import add_totals, daily_sales
-from starloom.operators.lookups import rows_among
 from starloom.plans.fact import few_sales_lines
 from starloom.plans.model import DIM_PRODUCT
+from starloom.plans.star import SourceStar
 from starloom.runtime.scratch import materialize
-from starloom.sources.schemas import LINE_STATE
+from starloom.sources.schemas import HEADER_STATE, LINE_STATE
 from starloom.sources.tables import Sources
 from starloom.streaming.runner import start_job
 from starloom.warehouse.refresh import fact_lookups, stored_or_loaded
-from starloom.warehouse.store import Snapshot
+from starloom.warehouse.store import Snapshot, indexed
 from starloom.warehouse.tables import Warehouse
 
 RECEIVED_LINES = "received_order_lines"
@@ -34,15 +34,17 @@ def load_fact_from_lines(
     An order's lines can arrive any time apart, so all received lines are kept, and each batch rebuilds the
     orders that it touches whole: their line numbers and their shares of the freight.
     """
-    lookups = fact_lookups(sources, warehouse)
+    lookups = fact_lookups(sources, warehouse).prepared()
+    find_headers = indexed(sources.online_orders().select(*HEADER_STATE), "sales_order_id")
 
     def rebuild_orders(batch: DataFrame) -> list[Snapshot]:
-        received = warehouse.stage_append(RECEIVED_LINES, batch.select(*LINE_STATE))
+        arrived = batch.select(*LINE_STATE)
+        received = warehouse.stage_merge(RECEIVED_LINES, arrived, "sales_order_id", "sales_order_detail_id")
         touched = materialize(batch.select("sales_order_id").distinct())
-        headers = rows_among(sources.online_orders(), touched)
-        orders = sources.replacing(sales_order_header=headers, sales_order_detail=warehouse.scan(received, touched))
-        order_keys = headers.selectExpr("sales_order_number as order_key")
-        return [received, warehouse.stage_merge(FACT, few_sales_lines(orders, lookups), "order_key", order_keys)]
+        headers, details = materialize(find_headers(touched)), materialize(warehouse.scan(received, touched))
+        orders = sources.replacing(sales_order_header=headers, sales_order_detail=details)
+        rows = few_sales_lines(orders, lookups, TRACKED_FACT_COLUMNS)
+        return [received, warehouse.stage_merge(FACT, rows, "sales_order_id", replaced=touched)]
 
     return start_job("fact_from_lines", lines, warehouse, rebuild_orders, every)
 
@@ -52,6 +54,7 @@ def follow_order_changes(
 ) -> StreamingQuery:
     """Keep the fact, and any other tracked table, current from a stream of captured order changes."""
     sync = OrderSync(sources, warehouse).track(FACT)
+    sync.lookups.prepared()
     return start_job("order_changes", changes, warehouse, sync.stage, every)
 
 
@@ -60,7 +63,9 @@ def upsert_products(
 ) -> StreamingQuery:
     """Validate a stream of raw product update lines and merge them into the stored product dimension."""
     stored_or_loaded(sources, warehouse, DIM_PRODUCT)
-    return start_job("product_upsert", lines, warehouse, partial(stage_product_upsert, sources, warehouse), every)
+    find_products = indexed(sources["product"].select("product_id", "modified_date"), "product_id")
+    merge_lines = partial(stage_product_upsert, sources, warehouse, find_products=find_products)
+    return start_job("product_upsert", lines, warehouse, merge_lines, every)
 
 
 def sum_daily_sales(
@@ -71,9 +76,14 @@ def sum_daily_sales(
     The totals are additive, so each batch is added to the stored ones. Unlike a stateful aggregation, that
     leaves adaptive execution on for the joins, in which one product can hold much of a batch.
     """
+    find_headers = indexed(sources.online_orders().select(*HEADER_STATE), "sales_order_id")
+    categories = materialize(SourceStar(sources).table(DIM_PRODUCT, "product_key", "category_key"))
+    find_categories = indexed(categories, "product_key")
 
     def add_batch(batch: DataFrame) -> list[Snapshot]:
-        totals = daily_sales(sources.replacing(sales_order_detail=batch))
+        headers = find_headers(batch.select("sales_order_id").distinct())
+        sold = find_categories(batch.selectExpr("product_id as product_key").distinct())
+        totals = daily_sales(sources.replacing(sales_order_header=headers, sales_order_detail=batch), sold)
         if DAILY_SALES in warehouse:
             totals = add_totals(warehouse.read(DAILY_SALES), totals)
         return [warehouse.stage(DAILY_SALES, totals)]

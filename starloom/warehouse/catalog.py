@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql.types import StructType
 
-from starloom.warehouse.store import HIDES, SHOWS, Snapshot, TableStore
+from starloom.warehouse.store import Snapshot, TableStore
 
 
 def create_schema(store: TableStore, schema: str) -> None:
@@ -16,11 +16,7 @@ def create_schema(store: TableStore, schema: str) -> None:
 def point_name_at(store: TableStore, schema: str, snapshot: Snapshot) -> None:
     """Make `schema.table` show a snapshot. The name is a view, because replacing a view is a single step."""
     columns = ", ".join(StructType.fromDDL(snapshot.schema).names)
-    query = f"SELECT {columns} FROM {_files(store, snapshot.base)}"
-    if snapshot.patch is not None:
-        patch = _files(store, snapshot.patch)
-        query += f" LEFT ANTI JOIN (SELECT * FROM {patch} WHERE {HIDES}) USING ({snapshot.patch_key})"
-        query += f" UNION ALL SELECT {columns} FROM {patch} WHERE {SHOWS}"
+    query = f"SELECT {columns} FROM {_files(store, snapshot.folders)}"
     store.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{snapshot.table} AS {query}")
 
 
@@ -28,5 +24,5 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _files(store: TableStore, folder: str) -> str:
-    return "parquet.`" + store.path(folder).replace("`", "``") + "`"
+def _files(store: TableStore, folders: list[str]) -> str:
+    return "parquet.`" + store.path("{" + ",".join(folders) + "}").replace("`", "``") + "`"

@@ -1,11 +1,12 @@
 """Full reloads: of the whole warehouse, or of one table and whatever depends on it."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from enum import StrEnum
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.operators.compare import stack
 from starloom.plans.fact import FactLookups
 from starloom.plans.model import (
     DIM_CUSTOMER,
@@ -18,7 +19,10 @@ from starloom.plans.model import (
 )
 from starloom.plans.star import LOOKS_KEYS_UP_IN, SOURCES_OF, SourceStar
 from starloom.runtime.session import in_parallel, literal_rows, once
+from starloom.sources.database import Database
+from starloom.sources.landing import measure_contents
 from starloom.sources.structure import require_sources
+from starloom.sources.system import Extract, land_system
 from starloom.sources.tables import Sources
 from starloom.warehouse.store import Snapshot
 from starloom.warehouse.tables import Warehouse
@@ -49,6 +53,14 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str |
     return warehouse.status().drop("schema_name")
 
 
+def refresh_from_system(
+    system: Database | str, extracts: Mapping[str, Extract], landing_dir: str, warehouse: Warehouse
+) -> DataFrame:
+    """Land a source system under its own names, rebuild all nine tables from that, and measure their contents."""
+    refresh(land_system(warehouse.spark, system, landing_dir, extracts), warehouse)
+    return stack({table.name: measure_contents(warehouse.table(table)) for table in TABLES}, "table_name")
+
+
 def refresh(sources: Sources, warehouse: Warehouse, tables: Iterable[Table] = TABLES, resume: bool = False) -> None:
     """Replace each of `tables` whole, in load order. A failure stops the run and leaves published tables.
 

@@ -10,7 +10,13 @@ from starloom.functions.money import with_money
 from starloom.functions.records import parse_amount, parse_day
 from starloom.operators.compare import union_all
 from starloom.operators.skew import hot_keys, split_hot
-from starloom.plans.fact import with_delivery_cost, with_order_keys, with_payment_method, with_prices
+from starloom.plans.fact import (
+    refusing_overflows,
+    with_delivery_cost,
+    with_order_keys,
+    with_payment_method,
+    with_prices,
+)
 from starloom.plans.model import DIM_PAYMENT_METHOD, FACT_ONLINE_SALES
 from starloom.plans.star import SOURCES_OF, SourceStar
 from starloom.runtime.scratch import materialize, scratch_folder
@@ -52,7 +58,7 @@ def extract(sources: Sources, staging_dir: str) -> str:
 
 def transform(extract_folder: str, warehouse: Warehouse, staging_dir: str) -> str:
     """Turn a staged extract into staged fact rows, and return their folder. Malformed values fail the stage."""
-    methods = warehouse.table(DIM_PAYMENT_METHOD)
+    methods = warehouse.loaded_table(DIM_PAYMENT_METHOD)
     amounts = ("unit_price", "unit_price_discount", "line_total", "freight", "sub_total", "product_cost")
     parsed = {name: parse_amount(name) for name in amounts}
     parsed |= {name: parse_day(name) for name in ("order_date", "ship_date")}
@@ -66,7 +72,7 @@ def transform(extract_folder: str, warehouse: Warehouse, staging_dir: str) -> st
         with_delivery_cost(part, "order_key", "order_line_number", huge) for part, huge in zip(parts, (False, True))
     )
     costed = with_money(shipped, {"product_cost": F.col("product_cost")})
-    return write_stage(FACT_ONLINE_SALES.typed(costed), staging_dir, "transform")
+    return write_stage(FACT_ONLINE_SALES.typed(refusing_overflows(costed)), staging_dir, "transform")
 
 
 def load(transform_folder: str, warehouse: Warehouse) -> int:

@@ -3,26 +3,33 @@
 A job first stages new rows in a folder of their own. `commit` then makes any number of staged tables
 current in one step, together with the job's progress marks. Published files are never changed, so a
 DataFrame that was read before a commit keeps showing the old rows.
+
+A table that takes increments has one folder for each range of its id. A lookup or a merge reads only the ranges
+that hold its ids, and a merge rewrites only those. Reading a table is always a plain scan.
 """
 
+import bisect
 import functools
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.operators.lookups import rows_among
 from starloom.operators.merge import upsert
+from starloom.operators.ranges import even_cuts, range_number
 from starloom.runtime.files import OwnFolder, SharedPath
 from starloom.runtime.manifest import Manifest
 from starloom.runtime.scratch import scratch_folder
+from starloom.runtime.session import estimated_bytes
 
-# A patch row may hide the base's rows with its key, show itself in their place, or both. One row hides each key.
-HIDES = "_hides"
-SHOWS = "_shows"
+RANGE_ROWS_SETTING = "spark.starloom.rangeRows"
+DEFAULT_RANGE_ROWS = 4_000_000
 
-MAX_APPENDED_FOLDERS = 32
+_RANGE = "id_range"
 
 # Inspects staged rows, and returns their number or raises.
 Check = Callable[[DataFrame], int]
@@ -35,22 +42,30 @@ class MissingTable(LookupError):
         super().__init__(f"{name} is not stored in {location}; load it first")
 
 
+class TableMoved(ValueError):
+    """Another job has published a table since this job read it."""
+
+    def __init__(self, name: str) -> None:
+        super().__init__(f"another job has changed {name} in the meantime; run this one again")
+
+
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table: its `base` folder, with either `appended` folders or a `patch` of changes by key.
+    """One state of a table: its `folders`, relative to the store, and the ids of `ranged_by` that are `cuts` between.
 
-    Folders are relative to the store. `checked_rows` is the size of the base, if a check counted it, and
-    `patched_bytes` adds up all patches written since.
+    `version` names this state, `follows` the one that it was staged from, and `origin` the full load that it goes
+    back to through merges. `checked_rows` is its size, if a check counted it.
     """
 
     table: str
     schema: str
-    base: str
+    folders: list[str]
+    version: str
+    origin: str
+    follows: str | None
+    ranged_by: str | None = None
+    cuts: list[int] = field(default_factory=list)
     checked_rows: int | None = None
-    appended: list[str] = field(default_factory=list)
-    patch: str | None = None
-    patch_key: str | None = None
-    patched_bytes: int = 0
 
 
 class TableStore:
@@ -76,13 +91,18 @@ class TableStore:
         """What jobs recorded about their progress, such as a high-water mark or the last stream batch."""
         return self._manifest.read()["marks"]
 
+    def origin(self, name: str) -> str | None:
+        """Identifies the latest full load of a table, so that a job can tell if the table was replaced under it."""
+        snapshot = self.snapshots().get(name)
+        return snapshot and snapshot.origin
+
     def __contains__(self, name: str) -> bool:
         return name in self.snapshots()
 
     def columns_found(self, name: str) -> list[str] | None:
         """The columns in a stored table's files, or None if the table is absent."""
         snapshot = self.snapshots().get(name)
-        return self.spark.read.parquet(self.path(snapshot.base)).columns if snapshot else None
+        return self.spark.read.parquet(self.path(snapshot.folders[0])).columns if snapshot else None
 
     def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
         """The current rows of a table. See `scan` for `among`."""
@@ -92,33 +112,34 @@ class TableStore:
         return self.scan(snapshot, among)
 
     def scan(self, snapshot: Snapshot, among: DataFrame | None = None) -> DataFrame:
-        """The rows of a snapshot, published or only staged.
-
-        `among` keeps only the rows that match one of its own. That happens before the patch is applied, so
-        a small selection never shuffles a large table.
-        """
+        """The rows of a snapshot, published or only staged. `among` keeps those that match one of its own."""
+        if among is None:
+            return self._rows_in(snapshot, snapshot.folders)
+        return rows_among(self._rows_in(snapshot, self._folders_of(snapshot, among)), among)
 
-        def selected(rows: DataFrame) -> DataFrame:
-            return rows if among is None else rows_among(rows, among)
+    def scan_between(self, snapshot: Snapshot, lowest: int, highest: int) -> DataFrame:
+        """The rows of a ranged snapshot whose id is from `lowest` through `highest`."""
+        first, last = (bisect.bisect_right(snapshot.cuts, bound) for bound in (lowest, highest))
+        rows = self._rows_in(snapshot, snapshot.folders[first : last + 1])
+        return rows.where(F.col(snapshot.ranged_by).between(lowest, highest))
 
-        base = selected(self._open(snapshot.schema, snapshot.base, *snapshot.appended))
-        if snapshot.patch is None:
-            return base
-        patch = self._patch(snapshot)
-        shown = selected(patch.where(SHOWS).drop(HIDES, SHOWS))
-        return upsert(base, shown, patch.where(HIDES).select(snapshot.patch_key))
+    def scan_unshared(self, snapshot: Snapshot, other: Snapshot) -> DataFrame:
+        """The rows of a snapshot outside the folders that it shares with another, and so all that can differ."""
+        return self._rows_in(snapshot, sorted({*snapshot.folders} - {*other.folders}))
 
     def path(self, folder: str) -> str:
         return f"{self.location}/{folder}"
 
     def stage(self, name: str, rows: DataFrame, check: Check | None = None) -> Snapshot:
         """Write the whole next state of a table. If the write or `check` fails, the files are removed again."""
-        return self.stage_with(name, rows.schema.toNullable().toDDL(), rows.write.parquet, check)
+        ordered = rows.sortWithinPartitions(*order) if (order := self.file_order(name)) else rows
+        return self.stage_with(name, _ddl(rows), ordered.write.parquet, check)
 
     def stage_with(self, name: str, schema: str, write: Callable[[str], Any], check: Check | None = None) -> Snapshot:
         """Like `stage`, for a caller that writes the Parquet files itself, given their folder."""
-        folder = OwnFolder(self.spark, self.path(name), "rows")
-        snapshot = Snapshot(name, schema, f"{name}/{folder.name}")
+        folder, current = OwnFolder(self.spark, self.path(name), "rows"), self.snapshots().get(name)
+        follows = current and current.version
+        snapshot = Snapshot(name, schema, [f"{name}/{folder.name}"], folder.name, folder.name, follows)
         try:
             write(str(folder))
             return replace(snapshot, checked_rows=check(self.scan(snapshot))) if check else snapshot
@@ -126,59 +147,110 @@ class TableStore:
             folder.remove()
             raise
 
-    def stage_append(self, name: str, rows: DataFrame) -> Snapshot:
-        """Stage more rows for a table that only grows. When its folders get many, the smaller half become one."""
-        current = self.snapshots().get(name)
-        if current is None:
-            return self.stage(name, rows)
-        kept = current.appended
-        if len(kept) >= MAX_APPENDED_FOLDERS:
-            by_size, half = sorted(kept, key=self._size), len(kept) // 2
-            rows, kept = rows.unionByName(self._open(current.schema, *by_size[:half])), by_size[half:]
-        return replace(current, appended=[*kept, self.stage(name, rows).base])
-
-    def stage_merge(self, name: str, rows: DataFrame, key: str, replaced: DataFrame | None = None) -> Snapshot:
+    def stage_ranged(self, name: str, rows: DataFrame, column: str, ids: DataFrame | None = None) -> Snapshot:
+        """Write the whole next state of a table in ranges of a bigint column.
+
+        If `rows` are costly to compute, pass `ids`, which has about the same values in that column.
+        """
+        return self._stage_ranges(name, rows, column, self._further_cuts(rows if ids is None else ids, column, []))
+
+    def stage_merge(self, name: str, rows: DataFrame, *key: str, replaced: DataFrame | None = None) -> Snapshot:
         """Stage an upsert: stored rows whose `key` is in `replaced` go, and `rows` come.
 
         `replaced` lists each key once, including those of `rows`. It can be left out if every row has a key of its
-        own. Keys are never null. Only the changes since the base are written, and once rewriting those has cost
-        as much as the base, they are folded into a new one.
+        own. Keys are never null, and their first column is the bigint by which the table is ranged.
         """
-        current = self.snapshots().get(name)
+        current, column = self.snapshots().get(name), key[0]
+        keys = (rows if replaced is None else replaced).select(*key)
         if current is None:
-            return self.stage(name, rows)
-        if rows.schema.toNullable().toDDL() != current.schema:
+            return self.stage_ranged(name, rows, column, keys)
+        if _ddl(rows) != current.schema:
             raise ValueError(f"{name} is stored with other columns than the rows to merge: {current.schema}")
-        keys = (rows if replaced is None else replaced).select(key)
-        if current.patch_key not in (None, key) or current.patched_bytes >= self._size(current.base):
-            return self.stage(name, upsert(self.scan(current), rows, keys))
-        patch = rows.selectExpr("*", f"{replaced is None} as {HIDES}", f"true as {SHOWS}")
-        if replaced is not None:
-            hiding = keys.selectExpr(key, f"true as {HIDES}", f"false as {SHOWS}")
-            patch = patch.unionByName(hiding, allowMissingColumns=True)
-        if current.patch is not None:
-            patch = upsert(self._patch(current), patch, keys)
-        folder = self.stage(name, patch).base
-        return replace(current, patch=folder, patch_key=key, patched_bytes=current.patched_bytes + self._size(folder))
+
+        touched = self._folders_of(current, keys.select(column))
+        earlier, cuts = self._rows_in(current, touched), current.cuts if current.ranged_by == column else []
+        cuts = sorted({*cuts, *self._further_cuts(earlier.select(*key).union(keys), column, cuts)})
+        untouched = {*current.folders} - {*touched}
+        kept = {start: folder for start, folder in zip([None, *current.cuts], current.folders) if folder in untouched}
+        merged = self._stage_ranges(name, upsert(earlier, rows, keys), column, cuts, kept)
+        return replace(merged, origin=current.origin, follows=current.version)
 
     def commit(self, *staged: Snapshot, marks: Mapping[str, Any] | None = None) -> None:
-        """Make the staged tables current and record `marks`, all in one step."""
-        self._manifest.update({snapshot.table: asdict(snapshot) for snapshot in staged}, marks or {})
+        """Make the staged tables current and record `marks`, all in one step.
+
+        Raises `TableMoved`, and changes nothing, if one of the tables is no longer what it was staged from.
+        """
+
+        def require_unmoved(tables: Mapping[str, Any]) -> None:
+            for snapshot in staged:
+                if tables.get(snapshot.table, {}).get("version") != snapshot.follows:
+                    raise TableMoved(snapshot.table)
+
+        self._manifest.update({snapshot.table: asdict(snapshot) for snapshot in staged}, marks or {}, require_unmoved)
+
+    def file_order(self, name: str) -> Sequence[str]:
+        """The columns by which each of a table's files is sorted."""
+        return ()
 
     def unused_folders(self) -> list[str]:
         """The folders of earlier table states, and any that a job has staged but not committed.
 
         The store never removes these, since it can't know who still reads them. That is left to its operators.
         """
-        current = self.snapshots().values()
-        used = {self.path(folder) for each in current for folder in (each.base, *each.appended, each.patch) if folder}
-        return [folder for folder in SharedPath(self.spark, self.path("*/rows-*")).matches() if folder not in used]
+        used = {self.path(folder) for snapshot in self.snapshots().values() for folder in snapshot.folders}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        wholes, ranges = (SharedPath(self.spark, self.path(f"*/rows-*{end}")).matches() for end in ("", f"/{_RANGE}=*"))
+        found = {*wholes, *(folder for folder in ranges if folder.rpartition("/")[0] in partly_used)}
+        return sorted(found - used - partly_used)
+
+    def _stage_ranges(
+        self, name: str, rows: DataFrame, column: str, cuts: list[int], kept: Mapping[int | None, str] | None = None
+    ) -> Snapshot:
+        """Write rows into their ranges. `kept` has the folders of the other ranges, by their first id."""
+        if not cuts:
+            return replace(self.stage(name, rows.hint("rebalance")), ranged_by=column)
+        placed = rows.withColumn(_RANGE, range_number(column, cuts)).hint("rebalance", F.col(_RANGE))
+        writer = placed.sortWithinPartitions(_RANGE, *self.file_order(name)).write.partitionBy(_RANGE)
+        staged = self.stage_with(name, _ddl(rows), writer.parquet)
+
+        starts, folders = [None, *cuts], dict(kept or {})
+        for path in SharedPath(self.spark, self.path(f"{staged.folders[0]}/{_RANGE}=*")).matches():
+            folders[starts[int(path.rpartition("=")[2])]] = path.removeprefix(self.path(""))
+        # A range without rows has no folder, and becomes part of the one before it.
+        starts = [start for start in starts if start in folders]
+        if not starts:
+            return self._stage_ranges(name, rows.limit(0), column, [])
+        return replace(staged, folders=[folders[start] for start in starts], ranged_by=column, cuts=starts[1:])
+
+    def _further_cuts(self, ids: DataFrame, column: str, cuts: list[int]) -> list[int]:
+        """Where to split those ranges between `cuts` in which `ids` has too many rows."""
+        limit = int(self.spark.conf.get(RANGE_ROWS_SETTING, str(DEFAULT_RANGE_ROWS)))
+        if estimated_bytes(ids) < limit:
+            return []
+        proposed = even_cuts(ids, column, ids.count() // limit)
+        crowding = Counter(bisect.bisect_right(cuts, cut) for cut in proposed)
+        return [cut for cut in proposed if crowding[bisect.bisect_right(cuts, cut)] > 1]
+
+    def _folders_of(self, snapshot: Snapshot, keys: DataFrame) -> list[str]:
+        """The folders that can hold any of the given keys."""
+        if not snapshot.cuts or snapshot.ranged_by not in keys.columns:
+            return snapshot.folders
+        numbers = keys.select(range_number(snapshot.ranged_by, snapshot.cuts)).distinct().collect()
+        return [snapshot.folders[number] for (number,) in sorted(numbers)]
+
+    def _rows_in(self, snapshot: Snapshot, folders: Sequence[str]) -> DataFrame:
+        rows = self._open(snapshot.schema, *(folders or snapshot.folders[:1]))
+        return rows if folders else rows.limit(0)
 
     def _read_folders(self, schema: str, *folders: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(self.path, folders))
 
-    def _patch(self, snapshot: Snapshot) -> DataFrame:
-        return self._open(f"{snapshot.schema}, {HIDES} boolean, {SHOWS} boolean", snapshot.patch)
 
-    def _size(self, folder: str) -> int:
-        return SharedPath(self.spark, self.path(folder)).size()
+def indexed(rows: DataFrame, column: str, ids: DataFrame | None = None) -> Callable[[DataFrame], DataFrame]:
+    """A temporary copy in ranges of `column`, for a job that looks a few distinct values up again and again."""
+    store = TableStore.at(rows.sparkSession, None)
+    return functools.partial(store.scan, store.stage_ranged("index", rows, column, ids))
+
+
+def _ddl(rows: DataFrame) -> str:
+    return rows.schema.toNullable().toDDL()

@@ -1,7 +1,7 @@
 """The stored star schema."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import Any
 
@@ -15,7 +15,7 @@ from starloom.runtime.session import in_parallel, literal_rows
 from starloom.sources.tables import Sources
 from starloom.warehouse import catalog
 from starloom.warehouse.guard import check_load
-from starloom.warehouse.store import Check, MissingTable, Snapshot, TableStore
+from starloom.warehouse.store import MissingTable, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -43,10 +43,12 @@ class Warehouse(TableStore):
     def key_mix(self, key: str) -> DataFrame:
         return self.table(FACT_ONLINE_SALES, key)
 
-    def stage(self, name: str, rows: DataFrame, check: Check | None = None) -> Snapshot:
+    def offered(self, table: Table, *columns: str) -> DataFrame:
+        return self.table(table, *columns)
+
+    def file_order(self, name: str) -> Sequence[str]:
         """Each of the fact's files is sorted by order date, so that a scan for a period skips the other pages."""
-        is_fact = name == FACT_ONLINE_SALES.name
-        return super().stage(name, rows.sortWithinPartitions("order_date_key") if is_fact else rows, check)
+        return ["order_date_key"] if name == FACT_ONLINE_SALES.name else []
 
     def stage_checked(self, table: Table, rows: DataFrame, parents: Mapping[str, DataFrame] | None = None) -> Snapshot:
         """Stage a full load, or raise `LoadRefused`. The written files are checked, so the plan runs once."""
@@ -102,7 +104,7 @@ class Warehouse(TableStore):
     def commit(self, *staged: Snapshot, marks: Mapping[str, Any] | None = None) -> None:
         super().commit(*staged, marks=marks)
         for snapshot in staged:
-            if snapshot.checked_rows is not None and snapshot.patch is None:
+            if snapshot.checked_rows is not None:
                 log.info("loaded %d rows into %s", snapshot.checked_rows, snapshot.table)
         self._name_in_catalog(staged)
 

@@ -3,8 +3,10 @@ from urllib.parse import urlparse
 
 import pytest
 
+from starloom.runtime.scratch import CHECKPOINT_SETTING
 from starloom.sources.tables import Sources
 from starloom.warehouse.refresh import refresh
+from starloom.warehouse.store import RANGE_ROWS_SETTING
 from starloom.warehouse.tables import Warehouse
 from tests.shop import awkward_shop
 from tests.support import AS_IF_HUGE, settings, start_spark, write_sources
@@ -50,3 +52,18 @@ def make_sources(spark, tmp_path_factory):
 def as_if_huge(spark):
     with settings(spark, AS_IF_HUGE):
         yield
+
+
+@pytest.fixture
+def small_ranges(spark):
+    with settings(spark, {RANGE_ROWS_SETTING: 25}):
+        yield
+
+
+@pytest.fixture
+def scratch_root(spark, tmp_path, monkeypatch):
+    """A checkpoint folder of the test's own."""
+    root, get = tmp_path / "scratch", spark.conf.get
+    named = {CHECKPOINT_SETTING: str(root)}
+    monkeypatch.setattr(spark.conf, "get", lambda name, *default: named.get(name) or get(name, *default))
+    return root

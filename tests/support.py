@@ -1,10 +1,12 @@
 """Comparing Spark results with SQL definitions, and writing small source folders."""
 
+import io
 import math
 import os
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.operators.skew import MAX_GROUP_ROWS_SETTING
 from starloom.runtime.session import build_session
 from starloom.sources.schemas import SOURCE_TABLES
+from starloom.warehouse.store import RANGE_ROWS_SETTING
 
 # Test inputs are small, so the JVM's optimizing compiler would only compete with the tests for cores.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -XX:+UseTransparentHugePages"
@@ -22,6 +25,7 @@ QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UsePara
 # Sends small inputs along the routes meant for huge ones: nothing is broadcast, and small groups count as hot.
 AS_IF_HUGE = {
     MAX_GROUP_ROWS_SETTING: 4,
+    RANGE_ROWS_SETTING: 25,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.shuffle.partitions": 4,
@@ -41,6 +45,8 @@ def start_spark() -> SparkSession:
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -59,6 +65,23 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that tells how many Spark jobs the block has started."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        yield lambda: len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def run_together(request: pytest.FixtureRequest, job: Callable[..., DataFrame]) -> dict[str, Future]:
     """For a fixture: the result of `job` on the parameters of every selected test that uses it, by test name.
 

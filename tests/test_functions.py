@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import calendar_attributes, date_key, date_of_key, from_micros, to_micros
-from starloom.functions.money import round_money
+from starloom.functions.money import try_round_money
 from starloom.functions.records import json_record, parse_amount, parse_day
 from starloom.functions.text import WHITE_SPACE, clean_text, is_blank, match_key
 from tests.shop import ODD_TEXTS, SKIPPED_HOUR
@@ -31,11 +31,11 @@ def test_money_is_rounded_by_its_exact_binary_value(spark):
         *(rng.randrange(10**6) / 100 * (1 - rng.randrange(100) / 200) for _ in range(20_000)),
         *(rng.uniform(-1, 1) * 10.0 ** rng.randrange(-9, 16) for _ in range(20_000)),
     ]
-    assert evaluate(spark, round_money("x"), amounts) == [Decimal(f"{amount:.2f}") for amount in amounts]
+    assert evaluate(spark, try_round_money("x"), amounts) == [Decimal(f"{amount:.2f}") for amount in amounts]
 
 
 def test_money_that_no_decimal_can_hold_is_null(spark):
-    assert evaluate(spark, round_money("x"), [1e16, -3e22, None]) == [None, None, None]
+    assert evaluate(spark, try_round_money("x"), [1e16, -3e22, None]) == [None, None, None]
 
 
 def test_text_is_cleaned_like_python_strips_it(spark):

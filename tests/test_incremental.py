@@ -7,20 +7,23 @@ from starloom.definitions import definition
 from starloom.incremental import orders, products
 from starloom.incremental.geography import issue_geography_keys
 from starloom.incremental.replicas import HEADERS, LINES, live_rows, touched_orders, unusable_changes
+from starloom.incremental.star import warehouse_incremental_refresh
 from starloom.incremental.watermark import HIGH_WATER_MARK, WatermarkLoad
 from starloom.operators.lookups import rows_among
-from starloom.plans.model import DIM_PRODUCT
+from starloom.plans.model import DIM_PAYMENT_METHOD, DIM_PRODUCT, FACT_ONLINE_SALES
 from starloom.quality.reloads import check_product_sync
-from tests.shop import change, line, order
-from tests.support import assert_matches_sql, rows_of
+from starloom.warehouse.refresh import refresh
+from starloom.warehouse.store import TableMoved
+from tests.shop import awkward_shop, change, csv_lines, line, order
+from tests.support import assert_matches_sql, plan_of, rows_of
 
 
-def test_newer_changes_first_then_all_again_after_a_stop(shop, warehouse):
+def test_newer_changes_first_then_all_again_after_a_stop(shop, warehouse, small_ranges):
     changes = shop["order_changes"]
     sync = orders.OrderSync(shop, warehouse).track(orders.FACT, orders.MONTHLY_SALES)
-    seeded = warehouse.snapshots()[orders.FACT].base
+    seeded = warehouse.snapshots()[orders.FACT].origin
     sync.apply(changes.where("change_id > 130"))
-    assert warehouse.snapshots()[orders.FACT].base == seeded
+    assert warehouse.snapshots()[orders.FACT].origin == seeded
 
     before_the_stop = warehouse.snapshots()
     sync.stage(changes)
@@ -35,6 +38,55 @@ def test_newer_changes_first_then_all_again_after_a_stop(shop, warehouse):
     assert rows_of(warehouse.read(orders.QUARANTINE)) == rows_of(unusable_changes(changes))
 
 
+def test_a_change_of_one_order_reads_and_rewrites_one_range_per_table(make_sources, warehouse, small_ranges):
+    sources = make_sources(
+        sales_order_header=[order(number) for number in range(150)],
+        sales_order_detail=[line(1000 - number, number) for number in range(150)],
+        order_changes=[change(1, "detail", "update", line(940, 60, order_qty=5))],
+    )
+    sync = orders.OrderSync(sources, warehouse).track(orders.FACT)
+    before, opened, read_folders = warehouse.snapshots(), set(), warehouse._open
+    warehouse._open = lambda schema, *folders: opened.update(folders) or read_folders(schema, *folders)
+    sync.apply(sources["order_changes"])
+    for name in (orders.FACT, HEADERS.name, LINES.name, orders.LINE_ORDERS):
+        old, new = {*before[name].folders}, {*warehouse.snapshots()[name].folders}
+        assert len(old) == 6 and len(new - old) == 1 and old - new == old & opened
+    assert rows_of(warehouse.read(orders.FACT).where("quantity = 5").select("order_key")) == [("SO60",)]
+    assert "Exchange" not in plan_of(warehouse.read(orders.FACT))
+
+
+def test_a_merge_after_a_reload_keeps_the_newer_orders(spark, make_sources, warehouse):
+    older = make_sources(sales_order_header=[order(1)], sales_order_detail=[line(1, 1)])
+    newer = make_sources(sales_order_header=[order(1), order(2)], sales_order_detail=[line(1, 1), line(2, 2)])
+    running = orders.OrderSync(older, warehouse).track(orders.FACT, orders.MONTHLY_SALES)
+    refresh(newer, warehouse, [DIM_PAYMENT_METHOD, FACT_ONLINE_SALES])
+    with pytest.raises(TableMoved):
+        running.apply(older["order_changes"])
+    merged = orders.fact_incremental_merge(spark, newer.folder, warehouse.location)
+    assert rows_of(merged.select("order_key")) == [("SO1",), ("SO2",)]
+    assert rows_of(warehouse.read(orders.MONTHLY_SALES).select("line_count")) == [(2,)]
+
+
+def test_a_new_product_cost_reaches_unchanged_orders_once(spark, make_sources, warehouse):
+    own = {
+        "sales_order_header": [order(1), order(2, order_date="2024-01-10")],
+        "sales_order_detail": [line(1, 1, product_id=1), line(2, 2, product_id=1)],
+        "product": [{"product_id": 1, "standard_cost": 3, "modified_date": "2024-01-01"}],
+        "product_cost_history": [{"product_id": 1, "start_date": "2024-05-01", "standard_cost": 4}],
+        "product_csv": csv_lines("1,,,,9,2025-01-02 00:00:00"),
+        "order_changes": [change(1, "header", "insert", order(3, order_date="2025-01-02"))],
+    }
+    folder = make_sources(**awkward_shop() | own).folder
+
+    def changes():
+        counts = rows_of(warehouse_incremental_refresh(spark, folder, warehouse.location).drop("row_count"))
+        return [row for row in counts if any(row[1:])]
+
+    assert changes() == [("dim_date", 365, 0, 0), ("fact_online_sales", 0, 0, 1)]
+    assert changes() == []
+    assert rows_of(warehouse.table(FACT_ONLINE_SALES, "order_key", "product_cost")) == [("SO1", 4), ("SO2", 9)]
+
+
 def test_a_moved_line_touches_both_orders_and_an_unusable_change_none(make_sources):
     unusable = [
         change(2, "detail", "update", line(None, 3)),
@@ -81,6 +133,14 @@ def test_watermark_runs_pick_up_late_lines_and_late_headers(make_sources, wareho
         assert stored() == [("SO1", 9, 1), ("SO2", 4.5, 2), ("SO2", 4.5, 2), ("SO3", 9, 2)]
 
 
+def test_a_line_that_ties_with_the_mark_is_loaded_and_nothing_else_again(make_sources, warehouse):
+    headers, lines = [order(1), order(2)], [line(1, 1), line(2, 2), line(3, 2)]
+    for visible in (2, 3, 3):
+        load = WatermarkLoad(make_sources(sales_order_header=headers, sales_order_detail=lines[:visible]), warehouse)
+        load.run()
+    assert rows_of(load.stored_rows().select("order_key", "written_by_run")) == [("SO1", 1), ("SO2", 2), ("SO2", 2)]
+
+
 def test_issued_geography_keys_never_move(shop, warehouse):
     older = shop.modified_before("2024-01-01", "postal_address")
     first = rows_of(issue_geography_keys(older, warehouse).drop("is_new"))

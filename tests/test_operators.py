@@ -16,11 +16,12 @@ from starloom.operators.calendars import MONTH, fill_gaps
 from starloom.operators.compare import compare_rows, diff_by_key
 from starloom.operators.constraints import exceeds_type, foreign_key_usage, key_profile
 from starloom.operators.itemsets import frequent_itemsets
-from starloom.operators.lookups import lookup
+from starloom.operators.lookups import lookup, profiling
 from starloom.operators.ordered import following, max_before, number_rows, previous, scan_slices, sum_before
 from starloom.operators.skew import frequent_values, hot_keys, split_hot
+from starloom.runtime.scratch import materialize
 from starloom.runtime.session import literal_rows
-from tests.support import rows_of, settings
+from tests.support import counting_jobs, plan_of, rows_of, settings
 
 
 def test_sliced_scans_equal_a_sequential_pass(spark, as_if_huge):
@@ -152,6 +153,29 @@ def test_pairs_and_partners_are_exact_with_masks_and_tiles(spark, as_if_huge, ba
     assert dict(rows_of(cooccurrence.count_partners(items))) == Counter(item for pair in pairs for item in pair)
 
 
+def test_overlapping_giants_form_each_pair_of_masks_once(spark, monkeypatch):
+    rng = random.Random(3)
+    baskets = [set(rng.sample(range(900), 300)) for _ in range(20)]
+    items = literal_rows(spark, [(n, item) for n, own in enumerate(baskets) for item in own], "basket long, item long")
+    formed, tiled_pairs = [], cooccurrence._tiled_pairs
+    monkeypatch.setattr(cooccurrence, "_tiled_pairs", lambda rows: formed.append(tiled_pairs(rows)) or formed[-1])
+    holders = {item: [own for own in baskets if item in own] for item in set().union(*baskets)}
+    expected = {item: len(set().union(*own)) - 1 for item, own in holders.items()}
+    assert dict(rows_of(cooccurrence.count_partners(items))) == expected
+    masks = len({tuple(map(id, own)) for own in holders.values()})
+    assert sum(pairs.count() for pairs in formed) == masks * (masks - 1) // 2
+
+
+def test_one_scan_finds_hot_groups_and_serves_later_lookups(spark, as_if_huge):
+    lines = materialize(spark.range(4000).selectExpr("id div 2 as basket", "if(id % 2 = 0, 7L, id) as item"))
+    with profiling(lines, "item") as scanned:
+        assert hot_keys(scanned, "basket") is None
+    renamed = lines.selectExpr("item as id")
+    with counting_jobs(spark) as started:
+        joined = lookup(renamed, spark.range(10), "id", skewed_like=renamed)
+    assert started() == 0 and "explode(sequence(0" in plan_of(joined)
+
+
 def test_a_giant_basket_is_never_expanded(spark):
     giant = spark.range(200_000).selectExpr("-1L as basket", "id as item")
     items = giant.union(as_items(spark, [{1, 2}, {1, 2, -7}]))

@@ -4,13 +4,21 @@ import pytest
 
 from starloom.cli import main
 from starloom.runtime.files import SharedPath
-from starloom.runtime.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from starloom.runtime.scratch import CHECKPOINT_SETTING, ScratchScope, materialize, release, scratch_folder
 from starloom.runtime.session import in_parallel, once
 
 
-def test_scratch_results_lie_in_the_sessions_checkpoint_folder(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(spark.conf, "get", lambda name, default=None: {CHECKPOINT_SETTING: str(tmp_path)}[name])
-    assert all(str(tmp_path) in file for file in materialize(spark.range(3)).inputFiles())
+def test_scratch_results_lie_in_the_sessions_checkpoint_folder(spark, scratch_root):
+    assert all(str(scratch_root) in file for file in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_scope_frees_all_but_what_it_keeps(spark, scratch_root):
+    with ScratchScope() as scope:
+        first, second = in_parallel(spark, [lambda: materialize(spark.range(2))] * 2)
+        kept = scope.keep(first.union(second))
+    assert kept.count() == 4 and len([*scratch_root.glob("*/*")]) == 1
+    release(kept)
+    assert not [*scratch_root.glob("*/*")]
 
 
 def test_a_cluster_must_name_its_checkpoint_folder(spark, monkeypatch):

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -12,16 +13,22 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from starloom.incremental.watermark import WatermarkLoad
+from starloom.jobs import JOBS
 from starloom.plans.model import DIM_DATE, DIM_DELIVERY_METHOD, DIM_PRODUCT, FACT_ONLINE_SALES, TABLES
+from starloom.runtime.files import SharedPath
 from starloom.runtime.session import literal_rows
 from starloom.sources import landing
 from starloom.sources.csv_files import measure_csv, read_csv, read_records, write_csv
 from starloom.sources.database import Database
 from starloom.sources.product_feed import FEED_COLUMNS, HEADER_LINE, parse_product_lines
 from starloom.sources.schemas import SNAPSHOT_TABLES
+from starloom.sources.system import CODE_LISTS, SYSTEM_TABLES, Extract, land_system
+from starloom.sources.tables import SourceMismatch, Sources
 from starloom.warehouse.conformed import conformed_name, publish_conformed, warehouse_conformed_load
-from starloom.warehouse.export import current_exports, export_csv, publish_to_database
+from starloom.warehouse.export import export_csv, publish_to_database
 from starloom.warehouse.guard import LoadRefused
+from starloom.warehouse.sql_access import StatementError, run_database_sql
 from tests.support import rows_of
 
 TEXT_SCHEMA = "id int, a string, b string"
@@ -63,12 +70,24 @@ def test_an_empty_table_exports_its_header(spark, tmp_path):
     assert file_texts(write_csv(literal_rows(spark, [], TEXT_SCHEMA), str(tmp_path), ["id"])) == ["id,a,b\r\n"]
 
 
-def test_a_new_export_replaces_the_earlier_one(spark, loaded, tmp_path):
-    out = str(tmp_path / "not" / "yet" / "there")
-    first = export_csv(loaded, out, [DIM_DATE, DIM_PRODUCT])
-    second = export_csv(loaded, out, [DIM_DATE])
-    assert current_exports(spark, out) == first | second != first
-    assert file_texts(second["dim_date"]) == [as_standard_csv([DIM_DATE.columns, *rows_of(loaded.table(DIM_DATE))])]
+def test_tables_without_line_breaks_are_written_under_their_final_names(spark, hostile_texts, tmp_path, monkeypatch):
+    monkeypatch.delattr(SharedPath, "move_to")
+    plain = [row for row in hostile_texts if not any(re.search(r"\A#|[\0\r\n]", text or "") for text in row[1:])]
+    files = file_texts(write_csv(literal_rows(spark, plain, TEXT_SCHEMA), str(tmp_path), ["id"], records_per_file=400))
+    assert len(files) > 1 and "".join(text.removeprefix("id,a,b\r\n") for text in files) == as_standard_csv(plain)
+
+
+def test_a_new_export_replaces_the_earlier_one_in_place(loaded, tmp_path):
+    out = tmp_path / "not" / "yet" / "there"
+    export_csv(loaded, str(out), [DIM_DATE, DIM_PRODUCT])
+    (out / "notes.txt").write_text("mine")
+    assert export_csv(loaded, str(out), [DIM_DATE]) == {"dim_date": str(out / "dim_date")}
+    texts = [path.read_bytes().decode() for path in (out / "dim_date").rglob("*.csv")]
+    assert texts == [as_standard_csv([DIM_DATE.columns, *rows_of(loaded.table(DIM_DATE))])]
+    assert file_texts(out / "dim_product") and (out / "notes.txt").read_text() == "mine"
+    (out / "dim_date" / "budget.csv").write_text("mine too")
+    with pytest.raises(FileExistsError, match="no export wrote"):
+        export_csv(loaded, str(out), [DIM_DATE])
 
 
 def test_the_package_dialect_loses_nothing(spark, hostile_texts, tmp_path):
@@ -197,3 +216,60 @@ def test_the_conformed_star_satisfies_a_real_database(spark, shop, warehouse):
     for table in TABLES:
         published = database.query(f"SELECT * FROM {table.qualified_name}")
         assert rows_of(published) == rows_of(warehouse.read(conformed_name(table)))
+
+
+@pytest.fixture(scope="module")
+def without_prices(spark, shop, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("renamed")
+    for table in Path(shop.folder).iterdir():
+        if table.stem != "sales_order_detail":
+            (folder / table.name).symlink_to(table)
+    damaged = Sources(spark, str(folder))
+    lines = shop["sales_order_detail"].withColumnRenamed("unit_price", "price")
+    lines.write.parquet(damaged.path("sales_order_detail"))
+    return damaged
+
+
+@pytest.mark.parametrize("job", ["fact_conformed_load", "fact_incremental_merge", "sales_summary"])
+def test_a_renamed_source_column_fails_every_kind_of_job(spark, without_prices, job):
+    with pytest.raises(SourceMismatch, match="sales_order_detail in .* lacks unit_price"):
+        JOBS[job](spark, without_prices.folder)
+
+
+def test_a_renamed_source_column_fails_the_watermark_load(without_prices, warehouse):
+    with pytest.raises(SourceMismatch, match="lacks unit_price"):
+        WatermarkLoad(without_prices, warehouse).run()
+
+
+def test_a_system_is_landed_from_a_database_under_its_own_names(spark, shop, tmp_path):
+    database = Database.embedded(spark, connections=1)
+    database.execute("CREATE TABLE cards (cardid BIGINT, brand VARCHAR(9))", "INSERT INTO cards VALUES (1, ' Vista')")
+    extracts = {
+        "credit_card": Extract("cards", {"credit_card_id": "CardID", "card_type": "Brand"}),
+        "ship_method": Extract(query="SELECT cardid + 6 AS member_id, brand AS member_name FROM cards"),
+    }
+    with pytest.raises(SourceMismatch, match="sales_order_header, .*cards.first_name, cards.last_name, .*country_reg"):
+        land_system(spark, database, str(tmp_path / "landed"), extracts | {"person": Extract("cards")})
+    assert not (tmp_path / "landed").exists()
+
+    for table in SYSTEM_TABLES.keys() - extracts.keys():
+        database.create_table(table, SYSTEM_TABLES[table])
+    database.execute(f"INSERT INTO country_region ({', '.join(CODE_LISTS['country_region'])}) VALUES ('PE', 'Peru')")
+    landed = land_system(spark, database, str(tmp_path / "landed"), extracts)
+    assert all(landed[table].dtypes == shop[table].dtypes for table in SNAPSHOT_TABLES)
+    assert rows_of(landed["credit_card"]) == [(1, " Vista")]
+    members = landed["lookup_member"].select("list_name", "member_code", "member_name")
+    assert rows_of(members) == [("country_region", "PE", "Peru"), ("ship_method", "7", " Vista")]
+
+
+def test_a_live_database_answers_by_name_and_is_never_changed(spark):
+    connections = {"source": Database.embedded(spark), "warehouse": Database.embedded(spark)}
+    connections["source"].execute("CREATE TABLE t (id BIGINT)", f"INSERT INTO t VALUES (1), ({2**62 + 1})")
+    with pytest.raises(LookupError, match="choose from source, warehouse"):
+        run_database_sql(connections, "archive", "VALUES 1")
+    with pytest.raises(StatementError, match="^Table/View 'T' does not exist"):
+        run_database_sql(connections, "warehouse", "SELECT * FROM t")
+    with pytest.raises(StatementError, match="Syntax error"):
+        run_database_sql(connections, "source", "DELETE FROM t")
+    answer = run_database_sql(connections, "source", "SELECT id AS top FROM t ORDER BY id DESC FETCH FIRST ROW ONLY;")
+    assert answer.columns == ["top"] and rows_of(answer) == [(2**62 + 1,)]

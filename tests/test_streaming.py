@@ -6,7 +6,8 @@ from pyspark.errors import StreamingQueryException
 from starloom.definitions import definition
 from starloom.incremental.orders import FACT
 from starloom.incremental.products import QUARANTINE
-from starloom.plans.model import DIM_PRODUCT
+from starloom.plans.model import DIM_PRODUCT, FACT_ONLINE_SALES
+from starloom.runtime.scratch import materialize
 from starloom.streaming import monitors, tables
 from starloom.streaming.runner import landing_stream, start_job
 from tests.shop import change, order
@@ -25,7 +26,7 @@ def deliver(spark, tmp_path):
 
 
 @pytest.fixture
-def run_with_a_crash(shop, warehouse, deliver, monkeypatch):
+def run_with_a_crash(shop, warehouse, deliver, monkeypatch, small_ranges):
     """Run a job on half of a table, crash just after that batch is committed, and restart with the rest."""
     commit = warehouse.commit
 
@@ -46,7 +47,7 @@ def run_with_a_crash(shop, warehouse, deliver, monkeypatch):
 
 def test_fact_from_lines(shop, warehouse, run_with_a_crash):
     run_with_a_crash(lambda lines: tables.load_fact_from_lines(lines, shop, warehouse), "sales_order_detail")
-    assert_matches_sql(warehouse.read(FACT), definition("fact_online_sales"), shop.folder)
+    assert_matches_sql(warehouse.table(FACT_ONLINE_SALES), definition("fact_online_sales"), shop.folder)
 
 
 def test_fact_from_changes(shop, warehouse, run_with_a_crash):
@@ -94,16 +95,29 @@ def test_the_clock_raises_an_alert_and_a_late_shipment_withdraws_it(make_sources
         assert rows_of(warehouse.read(monitors.SHIPPING_ALERTS).select("sales_order_id")) == alerted
 
 
-def test_a_timed_job_keeps_running_for_later_files(shop, warehouse, deliver):
-    cards = deliver(shop["credit_card"], "credit_card")
-    job = start_job("cards", cards, warehouse, lambda batch: [warehouse.stage_append("cards", batch)], every="1 second")
+def test_a_timed_job_keeps_running_for_later_files_and_its_scratch_stays_flat(shop, warehouse, deliver, scratch_root):
+    seen = []
+
+    def count(batch):
+        seen.append((materialize(batch).count(), len([*scratch_root.glob("*/*")])))
+        return []
+
+    job = start_job("cards", deliver(shop["credit_card"], "credit_card"), warehouse, count, every="0 seconds")
     try:
         job.processAllAvailable()
-        deliver(shop["credit_card"], "credit_card")
+        for _ in range(9):
+            deliver(shop["credit_card"], "credit_card")
         job.processAllAvailable()
     finally:
         job.stop()
-    assert warehouse.read("cards").count() == 2 * shop["credit_card"].count()
+    assert seen == [(shop["credit_card"].count(), 2)] * 10 and not [*scratch_root.glob("*/*")]
+
+
+def test_a_landed_file_that_lacks_a_column_fails_its_batch(shop, warehouse, deliver):
+    lines = deliver(shop["sales_order_detail"].withColumnRenamed("unit_price", "price"), "sales_order_detail")
+    with pytest.raises(StreamingQueryException, match="lacks unit_price"):
+        tables.sum_daily_sales(lines, shop, warehouse).awaitTermination()
+    assert tables.DAILY_SALES not in warehouse
 
 
 def test_a_batch_that_fails_before_its_commit_is_run_again(shop, warehouse, deliver):

@@ -8,18 +8,24 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starloom.plans.model import DIM_CUSTOMER, DIM_DELIVERY_METHOD, DIM_PRODUCT, FACT_ONLINE_SALES
+from starloom.operators.lookups import ROUTE
+from starloom.plans.model import DIM_CUSTOMER, DIM_DELIVERY_METHOD, DIM_GEOGRAPHY, DIM_PRODUCT, FACT_ONLINE_SALES
+from starloom.plans.star import SourceStar, with_attributes
+from starloom.quality.constraints import check_type_bounds
+from starloom.runtime.scratch import materialize
 from starloom.runtime.session import literal_rows
 from starloom.sources.json_stage import UnfinishedStage, read_stage_text, write_stage
 from starloom.sources.structure import Expected, SourceMismatch, check_structure
-from starloom.warehouse import staged, store
-from starloom.warehouse.conformed import conform
+from starloom.sources.tables import Sources
+from starloom.warehouse import staged
+from starloom.warehouse.conformed import conform, fact_conformed_load, quarantine_name
 from starloom.warehouse.drills import offer_loads
 from starloom.warehouse.refresh import Dependents, refresh, refresh_progress, refresh_table
 from starloom.warehouse.sql_access import StatementError, run_sql
-from starloom.warehouse.store import MissingTable
+from starloom.warehouse.store import MissingTable, TableMoved
 from starloom.warehouse.tables import Warehouse
-from tests.support import rows_of
+from tests.shop import line, order
+from tests.support import counting_jobs, plan_of, rows_of
 
 
 def changed_tables(warehouse, before):
@@ -62,40 +68,51 @@ def test_staged_tables_appear_together_and_readers_keep_their_version(spark, war
     assert warehouse.marks() == {"step": 3}
 
 
-def test_merges_write_patches_and_fold_them_in_time(spark, warehouse):
-    schema = "id bigint, value bigint"
-    expected = {key: key for key in range(300)}
-    warehouse.commit(warehouse.stage_merge("t", literal_rows(spark, expected.items(), schema), "id"))
-    bases = [warehouse.snapshots()["t"].base]
-    for step in range(1, 8):
-        updates = {step: -step, step - 2: 7, 1000 + step: None}
-        expected.update(updates)
-        del expected[step - 1]
-        replaced = literal_rows(spark, [(key,) for key in (*updates, step - 1)], "id bigint")
-        warehouse.commit(warehouse.stage_merge("t", literal_rows(spark, updates.items(), schema), "id", replaced))
+def test_merges_split_growing_ranges_and_drop_emptied_ones(spark, warehouse, small_ranges):
+    schema, expected = "id bigint, value bigint", {}
+    steps = [(range(10), ()), (range(100), ()), (range(90, 200), range(60)), ([-(2**63), 2**63 - 1], ()), ((), None)]
+    folders = []
+    for step, (written, deleted) in enumerate(steps):
+        updates, deleted = dict.fromkeys(written, step), set(expected if deleted is None else deleted)
+        expected = {key: value for key, value in expected.items() if key not in deleted} | updates
+        replaced = literal_rows(spark, [(key,) for key in (*updates, *deleted)], "id bigint")
+        rows = literal_rows(spark, updates.items(), schema)
+        warehouse.commit(warehouse.stage_merge("t", rows, "id", replaced=materialize(replaced)))
         assert rows_of(warehouse.read("t")) == sorted(expected.items())
-        bases.append(warehouse.snapshots()["t"].base)
-    assert bases[0] == bases[1] == bases[2] != bases[-1]
+        folders.append(len(warehouse.snapshots()["t"].folders))
+    assert folders[0] == 1 < folders[1] < folders[2] and folders[-1] == 1
     with pytest.raises(ValueError, match="other columns"):
         warehouse.stage_merge("t", spark.range(1), "id")
 
 
-def test_a_selection_sees_rows_that_a_patch_moved_into_it_and_not_those_moved_out(spark, warehouse):
+def test_a_merge_reads_and_rewrites_only_its_own_range(spark, warehouse, small_ranges):
+    before = warehouse.stage_ranged("t", spark.range(200).selectExpr("id", "id as value"), "id")
+    warehouse.commit(before)
+    one = spark.range(110, 111)
+    assert len(warehouse.read("t", among=one).inputFiles()) == 1
+    warehouse.commit(after := warehouse.stage_merge("t", one.selectExpr("id", "-id as value"), "id"))
+    (rewritten,) = {*before.folders} - {*after.folders}
+    assert len(before.folders) == len(after.folders) == 8 and warehouse.unused_folders() == [warehouse.path(rewritten)]
+    assert rows_of(warehouse.scan_between(after, 109, 110)) == [(109, 109), (110, -110)]
+    assert "Exchange" not in plan_of(warehouse.read("t"))
+
+
+def test_a_commit_is_refused_if_its_table_has_moved(spark, warehouse):
+    warehouse.commit(warehouse.stage("t", spark.range(1)))
+    first, second = (warehouse.stage_merge("t", spark.range(key, key + 1), "id") for key in (1, 2))
+    Warehouse(spark, warehouse.location).commit(first)
+    with pytest.raises(TableMoved, match="changed t"):
+        warehouse.commit(second, marks={"done": True})
+    assert rows_of(warehouse.read("t")) == [(0,), (1,)] and warehouse.marks() == {}
+
+
+def test_a_selection_sees_rows_that_a_merge_moved_into_it_and_not_those_moved_out(spark, warehouse):
     warehouse.commit(warehouse.stage("t", spark.range(4).selectExpr("id", "id % 2 as side")))
     warehouse.commit(warehouse.stage_merge("t", spark.range(2).selectExpr("id", "1 - id as side"), "id"))
     assert rows_of(warehouse.read("t", among=spark.range(1).toDF("side"))) == [(1, 0), (2, 0)]
 
 
-def test_appends_keep_every_row_in_a_bounded_number_of_folders(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(store, "MAX_APPENDED_FOLDERS", 4)
-    for step in range(8):
-        warehouse.commit(warehouse.stage_append("t", literal_rows(spark, [(step,)], "id int")))
-        assert len(warehouse.snapshots()["t"].appended) <= 4
-    assert rows_of(warehouse.read("t")) == [(step,) for step in range(8)]
-    assert len(warehouse.unused_folders()) == 4
-
-
-def test_catalog_names_follow_every_commit(spark, warehouse):
+def test_catalog_names_follow_every_commit(spark, warehouse, small_ranges):
     warehouse.create("named_")
     warehouse.commit(warehouse.stage("bystander", spark.range(1)))
     assert spark.table("named_fact.fact_online_sales").columns == FACT_ONLINE_SALES.columns
@@ -106,6 +123,9 @@ def test_catalog_names_follow_every_commit(spark, warehouse):
     spark.sql("DROP SCHEMA named_dim CASCADE")
     Warehouse(spark, warehouse.location).attach()
     assert rows_of(spark.table(name)) == [(1, "a"), (2, "c")]
+    many = spark.range(100).selectExpr("id", "'x'").toDF(*table.columns)
+    warehouse.commit(warehouse.stage_merge(table.name, many, *table.key))
+    assert spark.table(name).count() == 100 and len(warehouse.snapshots()[table.name].folders) > 1
     warehouse.reset()
     assert spark.table(name).isEmpty() and warehouse.read("bystander").count() == 1
 
@@ -205,6 +225,57 @@ def test_conforming_fills_omitted_columns_and_lists_every_broken_rule(spark):
     assert rows_of(rejected.select("broken_rules")) == [(",".join(broken),)]
 
 
+def test_an_amount_beyond_its_type_fails_loads_and_is_counted_and_quarantined(spark, make_sources, loaded_copy):
+    totals = {1: (1, "0.1"), 2: (1, "0.2"), 3: (1, "-0.3"), 4: (2, "5")}
+    sources = make_sources(
+        sales_order_header=[order(1, freight=100), order(2, freight=7)],
+        sales_order_detail=[line(n, owner, product_id=1, line_total=total) for n, (owner, total) in totals.items()],
+        product=[{"product_id": 1}],
+    )
+    before = loaded_copy.snapshots()
+    with pytest.raises(PySparkException, match="delivery_cost is beyond its type in order SO1"):
+        refresh_table(sources, loaded_copy, FACT_ONLINE_SALES.name)
+    with pytest.raises(PySparkException, match="delivery_cost is beyond its type in order SO1"):
+        staged.run_stages(sources, loaded_copy)
+    assert changed_tables(loaded_copy, before) == set()
+
+    found = check_type_bounds(spark, sources.folder).where("violations > 0")
+    assert rows_of(found) == [("fact_online_sales", "delivery_cost", 3)]
+    accepted = fact_conformed_load(spark, sources.folder, loaded_copy.location)
+    assert rows_of(accepted.select("order_key", "delivery_cost")) == [("SO2", 7)]
+    rejected = loaded_copy.read(quarantine_name(FACT_ONLINE_SALES))
+    assert rows_of(rejected.select("order_key", "broken_rules")) == [("SO1", "type:delivery_cost")] * 3
+
+
+def test_the_staged_transform_refuses_empty_payment_methods(shop, warehouse):
+    warehouse.reset()
+    with pytest.raises(MissingTable, match="dim_payment_method"):
+        staged.run_stages(shop, warehouse)
+
+
+def test_a_big_city_is_spread_over_tasks(spark, warehouse, as_if_huge):
+    cities = spark.range(50).selectExpr("id as geography_key", "string(id) as city_name")
+    warehouse.commit(warehouse.stage(DIM_GEOGRAPHY.name, cities))
+    customers = spark.range(4000).selectExpr("id", "if(id % 10 = 0, id % 50, 7) as geography_key")
+    located = with_attributes(customers, warehouse, "geography_key", "city_name")
+    tasks = [task for key, _, city, task in rows_of(located.select("*", F.spark_partition_id())) if city == str(key)]
+    assert len(tasks) == 4000 and max(map(tasks.count, {*tasks})) < 2000
+
+
+def test_a_frequent_orphan_key_is_salted(spark, as_if_huge):
+    lines = spark.range(4000).selectExpr("string(id) as order_key", "if(id % 10 = 0, 1L, 7L) as product_key")
+    _, rejected = conform(lines, FACT_ONLINE_SALES, {"product_key": spark.range(2)})
+    assert rejected.where("broken_rules like '%parent:product_key'").count() == 3600
+    assert ROUTE in plan_of(rejected) and "explode(sequence(0" in plan_of(rejected)
+
+
+def test_sql_prepares_only_the_tables_that_it_names(spark, shop):
+    sources = Sources(spark, shop.folder)
+    with counting_jobs(spark) as started:
+        answer = run_sql(sources, SourceStar(sources), "SELECT 1")
+    assert started() == 0 and rows_of(answer) == [(1,)]
+
+
 def test_sql_binds_parameters_as_values(shop, loaded):
     statement = "SELECT count(*) FROM product JOIN dim_product ON product_key = product_id WHERE product_code != :code"
     assert rows_of(run_sql(shop, loaded, statement, {"code": "' AND '1' = '2"})) == [(shop["product"].count(),)]
