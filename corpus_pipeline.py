@@ -4,6 +4,8 @@ Each stage takes all documents that the one before it kept, and the corpus folde
 last return rows unchanged, with whatever columns they came with. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm.corpus import read_table
@@ -14,6 +16,7 @@ from starloom.llm.queries import SHARDS, TARGET_WEIGHTS, language_and_quality_cl
 from starloom.llm.sharding import ShardTable, arrange_shards
 from starloom.llm.toxicity import drop_toxic, train_toxicity_model
 from starloom.runtime.scratch import ScratchScope, release
+from starloom.runtime.session import build_session
 
 # Repeating documents would undo the deduplication, so the weights are reached by leaving some out.
 MIXTURE = Mixture(TARGET_WEIGHTS, budget=0.7, max_rate=1.0)
@@ -63,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*written)
         written = [docs]
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("corpus", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new folder for the shards")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.partitionBy("shard").parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
