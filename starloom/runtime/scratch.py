@@ -1,6 +1,5 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
-import functools
 import tempfile
 import weakref
 from collections.abc import Iterator
@@ -14,6 +13,7 @@ from starloom.runtime.files import OwnFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_APPLICATION_FOLDERS: dict[tuple[str, str], OwnFolder] = {}
 _FOLDERS: weakref.WeakKeyDictionary[DataFrame, OwnFolder] = weakref.WeakKeyDictionary()
 _SCOPE: ContextVar["ScratchScope | None"] = ContextVar("scratch_scope", default=None)
 
@@ -83,7 +83,7 @@ def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
 
 
 def _new_folder(spark: SparkSession, purpose: str, scope: ScratchScope | None) -> OwnFolder:
-    folder = OwnFolder(spark, _application_folder(spark, _checkpoint_root(spark)), purpose)
+    folder = OwnFolder(spark, _application_folder(spark), purpose)
     if scope:
         scope.adopt(folder)
     return folder
@@ -98,8 +98,10 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-@functools.cache
-def _application_folder(spark: SparkSession, root: str) -> str:
-    folder = OwnFolder(spark, root, "starloom")
-    folder.remove_on_exit()
-    return str(folder)
+def _application_folder(spark: SparkSession) -> str:
+    """One folder for all sessions of an application. Every batch of a stream comes with a session of its own."""
+    root = _checkpoint_root(spark)
+    key = spark.sparkContext.applicationId, root
+    if key not in _APPLICATION_FOLDERS:
+        _APPLICATION_FOLDERS.setdefault(key, OwnFolder(spark, root, "starloom")).remove_on_exit()
+    return str(_APPLICATION_FOLDERS[key])

@@ -110,7 +110,7 @@ def test_a_timed_job_keeps_running_for_later_files_and_its_scratch_stays_flat(sh
         job.processAllAvailable()
     finally:
         job.stop()
-    assert seen == [(shop["credit_card"].count(), 2)] * 10 and not [*scratch_root.glob("*/*")]
+    assert seen == [(shop["credit_card"].count(), 2)] * 10 and len([*scratch_root.rglob("*")]) == 1
 
 
 def test_a_landed_file_that_lacks_a_column_fails_its_batch(shop, warehouse, deliver):
