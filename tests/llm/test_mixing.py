@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.llm.mixing import Mixture, apply_mixture, plan_mixture, train_domain_classifier, with_rates
 from tests.llm.support import ODD_TEXTS, ascii_words, table, with_clashes
@@ -49,10 +50,18 @@ def test_expected_tokens_meet_the_targets_and_the_sample_follows(docs, classifie
     mixed = apply_mixture(docs, plan)
     assert mixed.columns == docs.columns and "Python" not in plan_of(mixed)
     drawn = rows_of(mixed)
-    assert fitted(mixed, plan)[0].sum(axis=0) == pytest.approx(rates @ tokens, rel=0.08)
+    copies = rows_of(with_rates(docs, plan)["doc_id", "text", "copies"])
+    assert [row[:2] for row in drawn] == [(doc_id, text) for doc_id, text, count in copies for _ in range(count)]
     assert drawn == rows_of(apply_mixture(docs.repartition(5), plan)) and {*drawn} <= {*rows_of(docs)}
 
 
+def test_copies_are_unbiased_roundings_of_the_rates(spark, classifier):
+    docs = spark.range(40_000).selectExpr("id as doc_id", "if(id % 4 = 0, 'code1 code2', 'news1 news2') as text")
+    plan = plan_mixture(docs, classifier, Mixture({"code": 7, "news": 3}))
+    drawn = rows_of(plan.rates.groupBy("rate").agg(F.avg("copies"), F.max("copies") - F.min("copies")))
+    assert len(drawn) == 2 and all(abs(mean - rate) < 0.015 and spread == 1 for rate, mean, spread in drawn)
+
+
 def test_targets_out_of_reach_get_the_least_squares_optimum(docs, classifier):
     plan = plan_mixture(docs, classifier, Mixture({"talk": 1, "news": 0}, max_rate=2), tolerance=1e-2)
     tokens, rates = fitted(docs, plan)
