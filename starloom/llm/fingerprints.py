@@ -16,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from starloom.llm.arrays import as_lists, changes, expand, mix, runs
 from starloom.llm.blocks import annotate
@@ -36,7 +37,7 @@ def fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint",
 
     Equal texts have equal fingerprints. Null and empty texts have that of no paragraphs.
     """
-    return annotate(docs, functools.partial(_encoded_sketches, width), f"{name} string", text)
+    return annotate(docs, functools.partial(_fingerprints, width), f"{name} string", text)
 
 
 def paragraph_digests(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -54,12 +55,15 @@ def compare_fingerprints(pairs: DataFrame, old: str, new: str) -> DataFrame:
     return annotate(pairs, _compare_stored, _DIFFERENCE, old, new)
 
 
-def compare_versions(pairs: DataFrame, old: str, new: str, width: int = SKETCH_WIDTH) -> DataFrame:
-    """Compare two columns of texts as `compare_fingerprints` does, doubling the width until the sketches peel.
+def compare_versions(rows: DataFrame, original: str, *versions: str, width: int = SKETCH_WIDTH) -> DataFrame:
+    """Compare a column of texts with others as `compare_fingerprints` does, doubling the width until they peel.
 
-    So the results are never null. Also adds the `sketch_width` that sufficed.
+    Adds the original's `fingerprint`, and a struct `<version>_change` for each version. That has the version's own
+    `fingerprint`, the results of the comparison, which are never null, and the `sketch_width` that sufficed.
     """
-    return annotate(pairs, functools.partial(_compare_retrying, width), f"{_DIFFERENCE}, sketch_width int", old, new)
+    change = StructType.fromDDL(f"fingerprint string, {_DIFFERENCE}, sketch_width int")
+    fields = ", ".join(["fingerprint string", *(f"`{name}_change` {change.simpleString()}" for name in versions)])
+    return annotate(rows, functools.partial(_compare_texts, width, change.names), fields, original, *versions)
 
 
 class _Entries(NamedTuple):
@@ -154,8 +158,12 @@ def _digest_lists(texts: pa.Array) -> list[pa.Array]:
     return [as_lists(entries.digest.view(np.int64), entries.sketch, len(texts))]
 
 
-def _encoded_sketches(width: int, texts: pa.Array) -> list[list[str]]:
-    return [[base64.b64encode(sketch.tobytes()).decode() for sketch in _sketches(_digests(texts), len(texts), width)]]
+def _fingerprints(width: int, texts: pa.Array) -> list[pa.Array]:
+    return [_encoded(_sketches(_digests(texts), len(texts), width))]
+
+
+def _encoded(sketches: np.ndarray) -> pa.Array:
+    return pa.array([base64.b64encode(sketch.tobytes()) for sketch in sketches], pa.string())
 
 
 def _compare_stored(old: pa.Array, new: pa.Array) -> list[pa.Array]:
@@ -170,12 +178,19 @@ def _compare_stored(old: pa.Array, new: pa.Array) -> list[pa.Array]:
     return [column.take(rows) for column in _difference(entries, before)]
 
 
-def _compare_retrying(width: int, old: pa.Array, new: pa.Array) -> list:
-    versions = _digests(old), _digests(new)
-    widths, pending, peeled = np.zeros(len(old), np.int32), np.arange(len(old)), []
-    while len(pending):
-        complete, entries = _peel(*(_sketches(each.of_sketches(pending), len(pending), width) for each in versions))
-        peeled.append(entries._replace(sketch=pending[entries.sketch]))
-        widths[pending] = width
-        pending, width = pending[~complete], 2 * width
-    return [*_difference(_joined(peeled), _sketches(versions[0], len(old), 1)), widths]
+def _compare_texts(width: int, names: list[str], original: pa.Array, *versions: pa.Array) -> list[pa.Array]:
+    old_digests, count = _digests(original), len(original)
+    old, results = _sketches(old_digests, count, width), []
+    for digests in map(_digests, versions):
+        new = _sketches(digests, count, width)
+        complete, entries = _peel(old, new)
+        widths, pending, peeled = np.full(count, width), np.flatnonzero(~complete), [entries]
+        while len(pending):
+            widths[pending] *= 2
+            wider = int(widths[pending[0]])
+            both = (_sketches(each.of_sketches(pending), len(pending), wider) for each in (old_digests, digests))
+            complete, entries = _peel(*both)
+            peeled.append(entries._replace(sketch=pending[entries.sketch]))
+            pending = pending[~complete]
+        results.append(pa.StructArray.from_arrays([_encoded(new), *_difference(_joined(peeled), old), widths], names))
+    return [_encoded(old), *results]

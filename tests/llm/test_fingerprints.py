@@ -33,7 +33,8 @@ def pairs():
 
 
 def test_peeling_recovers_exactly_the_differing_paragraphs(spark, pairs):
-    rows = compare_versions(with_clashes(table(spark, pairs, PAIRS), "likeness", "added"), "old", "new")
+    rows = compare_versions(with_clashes(table(spark, pairs, PAIRS), "fingerprint", "new_change"), "old", "new")
+    rows = rows.select("id", "old", "new", "new_change.*")
     for side in ("old", "new"):
         rows = paragraph_digests(rows, side).withColumnRenamed("digests", f"{side}_digests")
     found = rows_of(rows["id", "removed", "added", "old_digests", "new_digests", "likeness", "sketch_width"])
@@ -50,9 +51,9 @@ def test_stored_fingerprints_suffice_unless_too_much_differs(spark, pairs):
     rows = table(spark, pairs, PAIRS)
     stored = fingerprint(fingerprint(rows, "old", "old"), "new", "new")
     compared = rows_of(compare_fingerprints(stored, "old", "new"))
-    for (_, old, new, *difference), (*_, removed, added, likeness, width) in zip(
-        compared, rows_of(compare_versions(rows, "old", "new")), strict=True
-    ):
+    from_texts = rows_of(compare_versions(rows, "old", "new").select("id", "fingerprint", "new_change.*"))
+    for (_, old, new, *difference), (_, *fingerprints, removed, added, likeness, width) in zip(compared, from_texts):
+        assert [old, new] == fingerprints
         assert difference == ([removed, added, likeness] if width == SKETCH_WIDTH else [None] * 3)
         assert (old == new) == (likeness == 1) and len(old) == len(compared[0][1])
 
