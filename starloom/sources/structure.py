@@ -1,6 +1,6 @@
 """Checking that tables exist and have the expected columns, before any row is read.
 
-A reader with a declared schema fills a missing column with nulls, so a load must look first.
+Opening a table checks its own columns. A load checks all its tables first, so that it can name every problem at once.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence

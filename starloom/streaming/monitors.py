@@ -132,9 +132,8 @@ def alert_on_late_shipping(changes: DataFrame, store: TableStore, every: str | N
         opened = arrived.where("opens").select(to_micros("changed_at").alias("at"), "change_id", "sales_order_id")
         openings = store.stage_merge(OPENINGS, opened, "at", "change_id")
 
-        clocks = [batch.agg(F.max(to_micros("changed_at"))).first()[0]]
-        clocks += store.read(SHIPPING_CLOCK).first() if SHIPPING_CLOCK in store else [None]
-        earlier, now = clocks[1], max((clock for clock in clocks if clock is not None), default=None)
+        earlier = store.read(SHIPPING_CLOCK).first()[0] if SHIPPING_CLOCK in store else None
+        now = batch.agg(F.greatest(F.max(to_micros("changed_at")), F.lit(earlier))).first()[0]
         orders = batch.select("sales_order_id")
         if earlier is not None:
             just_due = store.scan_between(openings, earlier - SHIP_WITHIN_MICROS, now - SHIP_WITHIN_MICROS)

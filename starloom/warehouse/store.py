@@ -208,7 +208,7 @@ class TableStore:
     ) -> Snapshot:
         """Write rows into their ranges. `kept` has the folders of the other ranges, by their first id."""
         if not cuts:
-            return replace(self.stage(name, rows.hint("rebalance")), ranged_by=column)
+            return replace(self.stage(name, rows), ranged_by=column)
         placed = rows.withColumn(_RANGE, range_number(column, cuts)).hint("rebalance", F.col(_RANGE))
         writer = placed.sortWithinPartitions(_RANGE, *self.file_order(name)).write.partitionBy(_RANGE)
         staged = self.stage_with(name, _ddl(rows), writer.parquet)
