@@ -11,13 +11,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def text_hash() -> Column:
-    return F.xxhash64("text").alias("text_hash")
-
-
 def row_key() -> Column:
     """Identifies a document by its id and text. Unlike `doc_id` it is never null, and tells namesakes apart."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash())
+    # With the type that it has when read back from Parquet, a join needs no cast and can reuse a shuffle by it.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>")
 
 
 def in_fold(folds: int, fold: int) -> Column:

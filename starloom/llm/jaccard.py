@@ -23,7 +23,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import as_lists, changes, expand, mix, offsets_of, span_hashes
@@ -31,7 +31,7 @@ from starloom.llm.blocks import annotate, emit, unused_name
 from starloom.llm.corpus import row_key
 from starloom.llm.words import lowered_words
 from starloom.operators.graph import connected_components
-from starloom.operators.lookups import lookup
+from starloom.operators.lookups import lookup, top_per_key
 from starloom.runtime.scratch import ScratchScope, materialize, release
 
 # The prefixes of step 2 are extended by one token, and one more for so many tokens of the set.
@@ -88,11 +88,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICAT
     Ties are settled by hashes of the row's values. Texts without words are each their own group, but of rows with
     the same id and text only one ever stays.
     """
-    key, rank = unused_name(docs, "key"), unused_name(docs, "rank")
-    dropped = _grouped(docs, similarity).where("key != leader").select(F.col("key").alias(key))
-    same_document = Window.partitionBy(key).orderBy(F.xxhash64(F.struct("*").cast("string")))
-    once = docs.withColumn(key, row_key()).withColumn(rank, F.row_number().over(same_document)).where(F.col(rank) == 1)
-    return once.join(dropped, key, "left_anti").drop(key, rank)
+    key, is_dropped = unused_name(docs, "key"), unused_name(docs, "dropped")
+    dropped = _grouped(docs, similarity).where("key != leader").selectExpr(f"key as {key}", f"true as {is_dropped}")
+    # Spark would move an anti join ahead of the step that keeps repeated rows from making a hot key.
+    marked = _once_per_key(docs.withColumn(key, row_key()), key).join(dropped, key, "left")
+    return marked.where(F.isnull(is_dropped)).drop(key, is_dropped)
 
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE) -> tuple[DataFrame, DataFrame]:
@@ -127,8 +127,8 @@ def _index(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFram
     texts = docs.select(row_key().alias("key"), "text")
     members, uncleared = _screen(texts, similarity)
     kernel = functools.partial(_whole_sets, similarity)
-    whole = emit(texts.join(uncleared, "key", "left_semi").select("text"), kernel, "set_id long, tokens array<long>")
-    whole = materialize(whole.dropDuplicates(["set_id"]))
+    representatives = _once_per_key(texts, "key").join(uncleared, "key").select("text")
+    whole = materialize(emit(representatives, kernel, "set_id long, tokens array<long>"))
 
     # A set has a token once, so copies make no token hot. Adaptive execution splits those of common passages.
     tokens = whole.select("set_id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
@@ -142,6 +142,12 @@ def _index(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFram
     return members, sets, materialize(emit(sets, functools.partial(_postings, similarity), fields))
 
 
+def _once_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """One of the rows that share an id and a text. Repeats are dropped before the shuffle, which a join can reuse."""
+    rank, others = unused_name(rows, "rank"), F.struct("*").dropFields("text").cast("string")
+    return top_per_key(rows, [key], [F.xxhash64(others)], 1, rank).drop(rank)
+
+
 def _screen(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Each row's `key`, `set_id` and `size`, and one row's key for each set that its prefix doesn't clear."""
     fields = "set_id long, size long, prefix array<long>, most_private long"

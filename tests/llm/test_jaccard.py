@@ -8,7 +8,7 @@ import pytest
 from starloom.llm import jaccard
 from starloom.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join, near_duplicate_groups
 from tests.llm.support import ODD_TEXTS, ascii_words, edited, prose, table, with_clashes
-from tests.support import rows_of
+from tests.support import AS_IF_HUGE, plan_of, rows_of, settings
 
 # With these limits even a small corpus has tokens of every class.
 LOW_LIMITS = (3, 8)
@@ -97,13 +97,15 @@ def test_a_large_group_of_near_copies_costs_linear_verification(spark, monkeypat
     assert {component for *_, component in rows_of(groups)} == {0} and sum(verified) < 5 * len(copies)
 
 
-def test_one_unchanged_row_of_each_group_stays(spark):
+def test_one_unchanged_row_of_each_group_stays_after_one_shuffle(spark):
     text = " ".join(prose(random.Random(1), 60))
     stay = [(None, "alone"), (2, text), (5, "other"), (7, None), (8, None), (9, "")]
     go = [(None, text), (2, text), (5, f"{text} more"), (7, None)]
     kept = drop_near_duplicates(with_clashes(table(spark, go + stay), "key", "leader"))
     expected = with_clashes(table(spark, stay), "key", "leader")
     assert kept.columns == expected.columns and rows_of(kept) == rows_of(expected)
+    with settings(spark, AS_IF_HUGE):
+        assert plan_of(kept.select("*")).count("Exchange") == len(["documents", "dropped keys"])
 
 
 def test_an_empty_table(spark):
