@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from starloom.functions.records import csv_record, csv_value
 from starloom.operators.ordered import number_rows
 from starloom.runtime.files import OwnFolder, SharedPath
-from starloom.runtime.session import in_parallel, literal_rows
+from starloom.runtime.session import estimated_bytes, in_parallel, literal_rows
+from starloom.sources.csv_lines import join_records, read_lines
 
 CRLF = "\r\n"
 
@@ -79,21 +80,33 @@ def read_csv(spark: SparkSession, folder: str, schema: str, line_end: str = CRLF
 
     An empty field is null and `""` is the empty string. With LF record ends, line breaks inside values
     survive exactly; with CRLF, Spark reads an inner CRLF as LF.
+
+    Files beyond `spark.sql.files.maxPartitionBytes` are read by many tasks, with the same result. That costs one
+    more scan, and a shuffle if any value holds a line break. Only irregular quoting leaves each file to one task.
     """
-    return spark.read.csv(
-        folder,
-        schema=schema,
-        header=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        unescapedQuoteHandling="RAISE_ERROR",
-        multiLine=True,
-        lineSep=line_end,
-        escape='"',
-        charToEscapeQuoteEscaping='"',
+    dialect = {
+        "mode": "FAILFAST",
+        "unescapedQuoteHandling": "RAISE_ERROR",
+        "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         # Spark reads `""` as null too, unless null is given a spelling that no value has.
-        nullValue=uuid.uuid4().hex,
-    )
+        "nullValue": uuid.uuid4().hex,
+    }
+    reader = spark.read.schema(schema).options(header=True, enforceSchema=False, lineSep=line_end, **dialect)
+    by_file = reader.csv(folder, multiLine=True)
+    if not _has_large_file(spark, folder):
+        return by_file
+    lines = read_lines(spark, folder, line_end)
+    if lines.where("odd = 1 or contains(value, '\\n')").isEmpty():
+        return reader.csv(folder, multiLine=False)
+    if (records := join_records(lines, by_file.columns)) is None:
+        return by_file
+    return records.select(F.inline(F.array(F.from_csv("value", schema, dialect))))
+
+
+def _has_large_file(spark: SparkSession, folder: str) -> bool:
+    files, limit = spark.read.format("binaryFile").load(folder), spark._jconf.filesMaxPartitionBytes()
+    return estimated_bytes(files) > limit and not files.select("length").where(F.col("length") > limit).isEmpty()
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
