@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.dates import to_micros
-from starloom.operators.lookups import lookup
+from starloom.operators.lookups import ROUTE, lookup, routed
 from starloom.runtime.scratch import materialize
 from starloom.runtime.session import literal_rows
 from starloom.streaming.runner import start_job
@@ -29,9 +29,12 @@ def monitor_changes(changes: DataFrame, store: TableStore, every: str | None = N
     """Keep volume, redeliveries and delays per five minutes of commit time. Read them with `change_windows`.
 
     The state store remembers every change id, so a redelivery is recognized however late it comes. Only the
-    windows that a batch altered are written.
+    windows that a batch altered are written. Every change has the five values that are read here, so a null, as
+    from a file without that column, fails its batch.
     """
-    deliveries = changes.select("change_id", "source_table", "change_type", "changed_at", "landed_at")
+    required = "coalesce({0}, raise_error('a landed change lacks {0}')) as {0}"
+    columns = ("change_id", "source_table", "change_type", "changed_at", "landed_at")
+    deliveries = changes.selectExpr(*map(required.format, columns))
     firsts = deliveries.dropDuplicates(["change_id"]).withColumn("is_first", F.lit(True))
     entries = firsts.unionByName(deliveries.withColumn("is_first", F.lit(False)))
     windows = entries.groupBy(F.window("changed_at", WINDOW), "source_table").agg(
@@ -92,15 +95,18 @@ def _pair_inserts(inserts: DataFrame) -> DataFrame:
         "sales_order_id", "hour", "at", "change_id as line_change_id", "product_id", "changed_at as line_changed_at"
     )
     headers = timed.where("is_header").selectExpr(
-        "sales_order_id as header_order_id",
-        "explode(sequence(hour - 1, hour + 1)) as header_hour",
+        "sales_order_id",
+        "explode(sequence(hour - 1, hour + 1)) as hour",
         "at as header_at",
         "change_id as header_change_id",
         "customer_id",
         "changed_at as header_changed_at",
     )
-    close = f"sales_order_id = header_order_id and hour = header_hour and abs(at - header_at) <= {MATCH_WITHIN_MICROS}"
-    return lines.join(headers, F.expr(close), "left").select(
+    lines, headers = routed(lines, headers, ["sales_order_id", "hour"], skewed_like=lines)
+    keys = {name: f"header_{name}" for name in ("sales_order_id", "hour", ROUTE)}
+    same_keys = [F.col(own) == F.col(other) for own, other in keys.items()]
+    close = F.expr(f"abs(at - header_at) <= {MATCH_WITHIN_MICROS}")
+    return lines.join(headers.withColumnsRenamed(keys), [*same_keys, close], "left").select(
         "line_change_id",
         "header_change_id",
         "sales_order_id",
@@ -152,8 +158,8 @@ def alert_on_late_shipping(changes: DataFrame, store: TableStore, every: str | N
 
 def _missed_deadlines(events: DataFrame) -> DataFrame:
     opened = events.where("opens").groupBy("sales_order_id").agg(F.min("changed_at").alias("opened_at"))
-    followed = lookup(events, opened, "sales_order_id", "inner").groupBy("sales_order_id", "opened_at")
-    orders = followed.agg(
+    followed = lookup(events, opened, "sales_order_id", "inner", skewed_like=events)
+    orders = followed.groupBy("sales_order_id", "opened_at").agg(
         F.expr(f"opened_at + interval {SHIP_WITHIN_MICROS} microseconds as due_at"),
         F.expr("min(changed_at) filter (where settles and changed_at >= opened_at) as settled_at"),
     )

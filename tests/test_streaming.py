@@ -120,6 +120,13 @@ def test_a_landed_file_that_lacks_a_column_fails_its_batch(shop, warehouse, deli
     assert tables.DAILY_SALES not in warehouse
 
 
+def test_the_change_monitor_refuses_a_file_that_lacks_a_column(shop, warehouse, deliver):
+    changes = deliver(shop["order_changes"].drop("landed_at"), "order_changes")
+    with pytest.raises(StreamingQueryException, match="lacks landed_at"):
+        monitors.monitor_changes(changes, warehouse).awaitTermination()
+    assert monitors.CHANGE_WINDOWS not in warehouse
+
+
 def test_a_batch_that_fails_before_its_commit_is_run_again(shop, warehouse, deliver):
     def fail(batch):
         warehouse.stage("cards", batch)
