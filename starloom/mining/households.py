@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.compare import stack
 from starloom.operators.graph import connected_components
-from starloom.operators.lookups import lookup
+from starloom.operators.lookups import lookup, rows_among
 from starloom.runtime.scratch import materialize
 from starloom.sources.tables import Sources
 
@@ -38,10 +38,13 @@ def _holdings(sources: Sources) -> DataFrame:
     residents = people.groupBy(F.col("person_id").alias("business_entity_id")).agg(
         F.min("customer_id").alias("customer_id")
     )
-    addresses = lookup(sources["business_entity_address"], residents, "business_entity_id", "inner")
-    addresses = addresses.join(sources["postal_address"], "address_id", "left_semi")
-    cards = sources["sales_order_header"].select("customer_id", "credit_card_id").dropna().distinct()
-    cards = cards.join(customers, "customer_id").join(sources["credit_card"], "credit_card_id")
+    residences = sources["business_entity_address"].select("business_entity_id", "address_id")
+    addresses = rows_among(residences, sources["postal_address"].select("address_id"))
+    addresses = lookup(addresses, residents, "business_entity_id", "inner", skewed_like=residences)
+    payments = sources["sales_order_header"].select("customer_id", "credit_card_id").dropna()
+    cards = payments.distinct()
+    for key, known in (("customer_id", customers), ("credit_card_id", sources["credit_card"])):
+        cards = lookup(cards, known.select(key), key, "inner", skewed_like=payments)
     held = {
         "person": people.selectExpr("customer_id", "person_id as thing"),
         "address": addresses.selectExpr("customer_id", "address_id as thing"),

@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = (merges.pop() if merges else edges).toDF("node", "component")
     for merge in reversed(merges):
-        followed = lookup(merge, components.toDF("leader", "component"), "leader")
+        followed = lookup(merge, components.toDF("leader", "component"), "leader", skewed_like=merge)
         components = followed.selectExpr("node", "coalesce(component, leader) as component")
     return components
 
@@ -93,7 +93,7 @@ def basket_pagerank(items: DataFrame, damping: float = 0.85, tolerance: float =
     iteration. They go on until every score is provably within `tolerance`, relatively, of the solution.
     """
     sizes = items.groupBy("basket").count().where("count > 1")
-    links = materialize(lookup(items, sizes, "basket", "inner"))
+    links = materialize(lookup(items, sizes, "basket", "inner", skewed_like=items))
     nodes = materialize(links.groupBy("item").agg(F.expr("sum(count - 1) as weight"), F.count("*").alias("baskets")))
     node_count, total_weight = nodes.agg(F.count("*"), F.sum("weight")).first()
     if node_count == 0:
@@ -135,6 +135,6 @@ def _with_response(state: DataFrame, links: DataFrame, damping: float) -> DataFr
     """Add `response`: by how much the residuals would fall if they were added to the scores."""
     sent = lookup(links, state.selectExpr("item", "residual / weight as flow"), "item", "inner", skewed_like=links)
     pooled = sent.groupBy("basket").agg(F.sum("flow").alias("pool"))
-    received = lookup(links, pooled, "basket").groupBy("item").agg(F.sum("pool").alias("pools"))
+    received = lookup(links, pooled, "basket", skewed_like=links).groupBy("item").agg(F.sum("pool").alias("pools"))
     response = F.expr(f"residual - {damping}D * (pools - baskets * residual / weight)")
     return state.join(received, "item").withColumn("response", response).drop("pools")

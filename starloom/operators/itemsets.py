@@ -50,6 +50,6 @@ def _candidates(frequent: DataFrame, successors: DataFrame) -> DataFrame:
 
 def _extend(occurrences: DataFrame, candidates: DataFrame, items: DataFrame) -> DataFrame:
     """The baskets in which a set occurs together with a candidate item, as occurrences of the larger set."""
-    tried = lookup(occurrences, candidates, "itemset", "inner")
+    tried = lookup(occurrences, candidates, "itemset", "inner", skewed_like=occurrences)
     found = tried.join(items, ["basket", "item"], "left_semi")
     return found.selectExpr("basket", "array_append(itemset, item) as itemset")

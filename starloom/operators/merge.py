@@ -11,5 +11,5 @@ def upsert(target: DataFrame, updates: DataFrame, replaced: DataFrame) -> DataFr
     `replaced` has just the key columns. A key that it lists without an update is thereby deleted, and a key
     may stand for several rows, such as all lines of an order.
     """
-    kept = lookup(target, replaced, replaced.columns, "left_anti")
+    kept = lookup(target, replaced, replaced.columns, "left_anti", skewed_like=target)
     return kept.select(*target.columns).unionByName(updates)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import month_of_key
 from starloom.functions.money import money_total, total_revenue
 from starloom.operators.compare import count_rows, stack
-from starloom.operators.lookups import top_per_key
+from starloom.operators.lookups import lookup, top_per_key
 from starloom.plans import model
 from starloom.plans.fact import exact_lines_total, order_totals
 from starloom.plans.star import SourceStar
@@ -30,14 +30,15 @@ MISSING_IDS_SHOWN = 10
 def reconcile_counts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Compare source and warehouse row counts, which shows the rows that joins lost or multiplied."""
     sources, star = Sources(spark, source_dir), open_star(spark, source_dir, warehouse_dir)
-    in_store = sources["sales_order_header"].where("online_order_flag = false")
+    lines = sources["sales_order_detail"].select("sales_order_id", "sales_order_detail_id")
+    in_store = sources["sales_order_header"].where("online_order_flag = false").select("sales_order_id")
     expected = {
         model.DIM_PRODUCT: sources["product"],
         model.DIM_CUSTOMER: sources["sales_customer"],
         model.DIM_SALES_TERRITORY: sources.members("sales_territory"),
         model.DIM_DELIVERY_METHOD: sources.members("ship_method"),
         model.DIM_GEOGRAPHY: sources["postal_address"].select("city", "state_province_id").distinct(),
-        model.FACT_ONLINE_SALES: sources["sales_order_detail"].join(in_store, "sales_order_id", "left_anti"),
+        model.FACT_ONLINE_SALES: lookup(lines, in_store, "sales_order_id", "left_anti", skewed_like=lines),
     }
     # All columns are asked for, so that a table derived from the sources goes through every one of its joins.
     built = in_parallel(spark, [partial(star.table, table) for table in expected])

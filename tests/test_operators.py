@@ -17,6 +17,7 @@ from starloom.operators.compare import compare_rows, diff_by_key
 from starloom.operators.constraints import exceeds_type, foreign_key_usage, key_profile
 from starloom.operators.itemsets import frequent_itemsets
 from starloom.operators.lookups import lookup, profiling
+from starloom.operators.merge import upsert
 from starloom.operators.ordered import following, max_before, number_rows, previous, scan_slices, sum_before
 from starloom.operators.skew import frequent_values, hot_keys, split_hot
 from starloom.runtime.scratch import materialize
@@ -176,6 +177,14 @@ def test_one_scan_finds_hot_groups_and_serves_later_lookups(spark, as_if_huge):
     assert started() == 0 and "explode(sequence(0" in plan_of(joined)
 
 
+def test_an_upsert_salts_a_key_that_holds_a_third_of_the_rows(spark, as_if_huge):
+    target = materialize(spark.range(3000).selectExpr("if(id % 3 = 0, -1L, id) as key", "id as line"))
+    updates = literal_rows(spark, [(-1, 0)], "key bigint, line bigint")
+    merged = upsert(target, updates, updates.select("key"))
+    assert "explode(sequence(0" in plan_of(merged)
+    assert rows_of(merged) == [(-1, 0), *((line, line) for line in range(3000) if line % 3)]
+
+
 def test_a_giant_basket_is_never_expanded(spark):
     giant = spark.range(200_000).selectExpr("-1L as basket", "id as item")
     items = giant.union(as_items(spark, [{1, 2}, {1, 2, -7}]))
