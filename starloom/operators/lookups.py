@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.skew import frequent_values, most_frequent
-from starloom.runtime.session import fits_broadcast, plan_fingerprint, shuffle_partitions
+from starloom.runtime.session import fits_broadcast, observed, plan_fingerprint, shuffle_partitions
 
 ROUTE = "_route"
 
@@ -85,12 +85,13 @@ def _salts_needed(rows: DataFrame, key_hash: str) -> dict[int, int]:
 @contextmanager
 def profiling(rows: DataFrame, key: str) -> Iterator[DataFrame]:
     """`rows` for a job that aggregates them all. That scan also finds the frequent values of `key` for lookups."""
-    if fits_broadcast(rows) or rows.isEmpty():
+    if fits_broadcast(rows):
         yield rows
         return
     seen, key_hash = Observation(), f"xxhash64({key})"
     yield rows.observe(seen, most_frequent(key_hash).alias("top"), F.count("*").alias("total"))
-    shares = {value: count / seen.get["total"] for value, count in seen.get["top"]}
+    found = observed(seen)
+    shares = {value: count / found["total"] for value, count in found.get("top", ())}
     _profile(plan_fingerprint(rows.selectExpr(f"{key_hash} as key"))).shares = shares
 
 

@@ -177,6 +177,13 @@ def test_one_scan_finds_hot_groups_and_serves_later_lookups(spark, as_if_huge):
     assert started() == 0 and "explode(sequence(0" in plan_of(joined)
 
 
+def test_an_empty_table_can_be_profiled(spark, as_if_huge):
+    nothing = spark.range(10).selectExpr("id as basket", "id as item").limit(0)
+    for lines in (nothing, materialize(nothing)):
+        with profiling(lines, "item") as scanned:
+            assert hot_keys(scanned, "basket") is None
+
+
 def test_an_upsert_salts_a_key_that_holds_a_third_of_the_rows(spark, as_if_huge):
     target = materialize(spark.range(3000).selectExpr("if(id % 3 = 0, -1L, id) as key", "id as line"))
     updates = literal_rows(spark, [(-1, 0)], "key bigint, line bigint")
