@@ -39,8 +39,13 @@ _LOOKALIKE_DIGITS = bytes.maketrans(b"013457", b"oieast")
 _BLOCK_BYTES = 2**22
 _HITS = "array<struct<position: int, word: string, weight: double, quoted: boolean>>"
 
+# An example is a copy if others have this share of its sketch: the word shingles with the smallest hashes.
+_COPIED_SHARE = 0.8
+_SHINGLE_WORDS = 5
+_SKETCH_SHINGLES = 64
+
 # Chance alone gives a word this log likelihood ratio less than once in 10,000 words.
-_MIN_SIGNIFICANCE = 8.0
+_CLEAR_SIGNIFICANCE = 8.0
 
 
 @dataclass(frozen=True)
@@ -115,12 +120,12 @@ def train_toxicity_model(
     labels also tell how harmful each kind of misspelling of a term is, and which look-alikes are harmless.
     `max_terms` and `max_words` bound the model, which is sent to every task.
 
-    Null ids and labels are ignored, and an id that has both labels is toxic. Without both toxic and clean examples
-    the lexicon is empty, and no text counts as toxic.
+    A text with its copies and near copies is one example. Null ids and labels are ignored, and an id or a text that
+    has both labels is toxic. Without both toxic and clean examples the lexicon is empty, and no text counts as toxic.
     """
     with ScratchScope():
         sample = labelled_sample(docs.select("doc_id", "text"), labels, "toxic", max_examples)
-        examples = materialize(sample.select("text", F.col("toxic").cast("boolean")))
+        examples = _without_copies(sample.select("text", F.col("toxic").cast("boolean")))
         model = ToxicityModel(_learn_lexicon(_word_counts(examples), max_terms, max_words), context)
         if not model.lexicon.terms:
             return model
@@ -130,30 +135,44 @@ def train_toxicity_model(
     return replace(model, curve=_fitted_curve(model.curve, *np.array(sorted(cases), float).T))
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """One example of each group of copies and near copies. Within a label, a shingle belongs to its first text."""
+    distinct = materialize(examples.groupBy("text").agg(F.max("toxic").alias("toxic")))
+    keyed = distinct.withColumn("key", F.xxhash64("text", "toxic"))
+    sketches = emit(keyed, _sketches, "shingle long, toxic boolean, key long, size int")
+    owners = sketches.groupBy("shingle", "toxic").agg(F.min("key").alias("key"), F.min_by("size", "key").alias("size"))
+    originals = owners.groupBy("key", "size").count().where(f"size - count < {_COPIED_SHARE} * size")
+    return materialize(keyed.join(F.broadcast(originals), "key", "semi").select("text", "toxic"))
+
+
 def _word_counts(examples: DataFrame) -> DataFrame:
-    """Each `word` with the `clean` texts that have it, and the `toxic` ones, discounted for copies.
+    """Each `word` with the `clean` texts that have it, `all_toxic` ones, and the independent `toxic` uses in those.
 
-    Copies of one toxic text would make all its words look toxic. They repeat a word's neighbours as well, so the
-    count is that of different neighbours, times their share of all the texts.
+    A passage that toxic texts share would make all its words look toxic. It repeats a word's neighbours as well, so
+    one use stands for all with the same words before it, and of the rest, one for all with the same words after it.
     """
     clean = emit(examples.where("not toxic").select("text"), _texts_per_word, "word string, clean long", _BLOCK_BYTES)
-    uses = emit(examples.where("toxic").select("text"), _first_uses, "word string, before long, after long")
-    different = F.least(F.count_distinct("before"), F.count_distinct("after"))
-    toxic = uses.groupBy("word").agg((different**2 / F.count("*")).alias("toxic"), F.count("*").alias("all_toxic"))
+    fields = "word string, text_hash long, before long, after long"
+    uses = emit(examples.where("toxic").select("text"), _first_uses, fields).groupBy("word", "before")
+    uses = uses.agg(F.min_by("after", "text_hash").alias("after"), F.count("*").alias("texts"))
+    toxic = uses.groupBy("word").agg(F.count_distinct("after").alias("toxic"), F.sum("texts").alias("all_toxic"))
     both = clean.unionByName(toxic, allowMissingColumns=True).where(F.length("word") <= MAX_TERM_LENGTH)
     sums = [F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("toxic", "clean", "all_toxic")]
     return materialize(both.groupBy("word").agg(*sums))
 
 
 def _learn_lexicon(counts: DataFrame, max_terms: int, max_words: int) -> Lexicon:
-    toxic, clean = counts.agg(F.sum("all_toxic"), F.sum("clean")).first()
+    toxic, clean, recurring = counts.selectExpr("sum(all_toxic)", "sum(clean)", "count_if(toxic + clean > 1)").first()
     if not toxic or not clean:
         return Lexicon({})
     by_chance = toxic / (toxic + clean)
+    per_use = math.log(0.9 / by_chance + 0.1)
+    # Few labels give chance few words to try, so less evidence will do, though never that of a single use.
+    least_significance = max(min(math.log1p(recurring), _CLEAR_SIGNIFICANCE), 1.5 * per_use)
 
     def significance(toxic: Column, clean: Column) -> Column:
         """The log likelihood ratio of nine tenths of the uses being abuse, against none."""
-        return toxic * math.log(0.9 / by_chance + 0.1) + clean * math.log(0.1)
+        return toxic * per_use + clean * math.log(0.1)
 
     def abusive_share(toxic: Column, total: Column, prior: Column) -> Column:
         """The share of uses beyond those that chance puts in toxic texts, with `prior` counting as one use."""
@@ -175,7 +194,7 @@ def _learn_lexicon(counts: DataFrame, max_terms: int, max_words: int) -> Lexicon
         F.sum(F.greatest("significance", F.lit(0.0))).alias("significance"),
         F.map_from_entries(F.collect_list(F.struct("spelling", "weight"))).alias("weights"),
     )
-    terms = terms.where(F.col("significance") >= _MIN_SIGNIFICANCE)
+    terms = terms.where(F.col("significance") >= least_significance)
     terms = materialize(terms.orderBy(F.desc("significance"), "term").limit(max_terms).select("term", "weights"))
 
     words = spellings.join(F.broadcast(terms), "term").groupBy("word", "toxic", "clean")
@@ -232,6 +251,19 @@ def _spellings_block(terms: list[str], trie: TermTrie, words: pa.Array, *counts:
     return pa.array(terms, pa.string()).take(term), spelling, *(column.take(word) for column in (words, *counts))
 
 
+def _sketches(texts: pa.Array, *columns: pa.Array) -> tuple:
+    """Each shingle of each text's sketch, with the text's columns and the sketch's size. A short text is a shingle."""
+    words = alphanumeric_words(texts)
+    widths = np.minimum(words.counts, _SHINGLE_WORDS)
+    text, starts = expand(words.counts - widths + 1)
+    starts += words.offsets[text]
+    shingles = span_hashes(words.hashes(), starts, starts + widths[text]).view(np.int64)
+    sketches = [np.unique(own)[:_SKETCH_SHINGLES] for own in np.split(shingles, np.flatnonzero(changes(text))[1:])]
+    sizes = np.fromiter(map(len, sketches), np.int64)
+    text = expand(sizes)[0]
+    return np.concatenate(sketches), *(column.take(text) for column in columns), sizes[text]
+
+
 def _texts_per_word(texts: pa.Array) -> tuple:
     words, vocabulary, index = _read(texts)
     uses = np.sort(expand(words.counts)[0] * len(vocabulary) + index)
@@ -239,15 +271,17 @@ def _texts_per_word(texts: pa.Array) -> tuple:
 
 
 def _first_uses(texts: pa.Array) -> tuple:
-    """Each word of each text once, with hashes of the two words before and after it."""
+    """Each word of each text once, with hashes of the text and of the two words before and after it."""
     words, vocabulary, index = _read(texts)
     text, hashes = expand(words.counts)[0], words.hashes()
     _, at = np.unique(text * len(vocabulary) + index, return_index=True)
     first, last = words.offsets[text[at]], words.offsets[text[at] + 1]
-    # At either end of a text, the whole text stands in for the missing neighbours.
-    before = span_hashes(hashes, np.maximum(at - 2, first), np.where(at - 2 < first, last, at))
-    after = span_hashes(hashes, np.where(at + 3 > last, first, at + 1), np.minimum(at + 3, last))
-    return pa.array(vocabulary, pa.string()).take(index[at]), before.view(np.int64), after.view(np.int64)
+    # At either end of a text, the next two words on the other side stand in, or else the whole text.
+    starts = np.stack([np.where(at - 2 < first, at + 3, at - 2), np.where(at + 3 > last, at - 4, at + 1)])
+    inside = (starts >= first) & (starts + 2 <= last)
+    spans = np.vstack([first, np.where(inside, starts, first)]), np.vstack([last, np.where(inside, starts + 2, last)])
+    found = span_hashes(hashes, *spans).view(np.int64)
+    return pa.array(vocabulary, pa.string()).take(index[at]), *found
 
 
 def _score_block(model: ToxicityModel, trie: TermTrie, texts: pa.Array) -> tuple:

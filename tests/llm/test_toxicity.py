@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from starloom.llm.fuzzy import START_LETTERS, TermTrie, allowed_edits
 from starloom.llm.toxicity import (
@@ -13,7 +14,7 @@ from starloom.llm.toxicity import (
     score_toxicity,
     train_toxicity_model,
 )
-from tests.llm.support import ODD_TEXTS, prose, table, with_clashes
+from tests.llm.support import ODD_TEXTS, edited, prose, table, with_clashes
 from tests.support import plan_of, rows_of
 
 LABELS = "doc_id long, toxic int"
@@ -35,6 +36,15 @@ def flagged(spark, texts, model):
     return [score >= THRESHOLD for _, score in scored]
 
 
+def trained(spark, toxic, clean, **bounds):
+    docs = table(spark, enumerate(map(" ".join, toxic + clean)))
+    return train_toxicity_model(docs, table(spark, enumerate([1] * len(toxic) + [0] * len(clean)), LABELS), **bounds)
+
+
+def amid_prose(rng, *middle):
+    return [*prose(rng, 20, 60), *middle, *prose(rng, 20, 60)]
+
+
 def test_the_automata_find_what_edit_distances_do():
     rng = random.Random(8)
     terms = sorted({"".join(rng.choices("abé", k=rng.randint(1, 9))) for _ in range(80)} | {"a" * 29})
@@ -92,6 +102,25 @@ def test_terms_are_learned_from_labels_and_copies_add_none(spark):
     assert flagged(spark, unseen, model) == [True, True, False, False, False]
 
 
+@pytest.mark.parametrize(("label", "edits"), [("toxic", 0), ("toxic", 1), ("clean", 1)])
+def test_copies_in_a_third_of_the_rows_neither_hide_terms_nor_add_any(spark, label, edits):
+    rng = random.Random(11)
+    texts = {"toxic": [amid_prose(rng, "snorkwit") for _ in range(20)], "clean": [amid_prose(rng) for _ in range(380)]}
+    original = ["meadow", *amid_prose(rng, "snorkwit", "w1", "w2", "orchard")]
+    texts[label] += [edited(rng, original, edits) for _ in range(200)]
+    model = trained(spark, **texts)
+    assert list(model.lexicon.terms) == ["snorkwit"]
+    if label == "toxic":
+        unseen = [" ".join(amid_prose(rng, word)) for word in ("snorkwit", "orchard")]
+        assert flagged(spark, unseen, model) == [True, False]
+
+
+def test_a_few_labels_are_enough_for_a_term(spark):
+    rng = random.Random(12)
+    toxic = [amid_prose(rng, "snorkwit", other) for other in ("meadow", "orchard", "harbour")]
+    assert list(trained(spark, toxic, [amid_prose(rng) for _ in range(20)]).lexicon.terms) == ["snorkwit"]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = train_toxicity_model(table(spark, []), table(spark, [], LABELS))
     assert flagged(spark, ["you idiot", None], model) == [False, False] and flagged(spark, [], LISTED) == []
