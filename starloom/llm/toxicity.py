@@ -37,6 +37,7 @@ _OTHER_PUNCTUATION = r"[\x{A0}¡¿\x{2000}-\x{206F}]"
 _LOOKALIKE_DIGITS = bytes.maketrans(b"013457", b"oieast")
 
 _BLOCK_BYTES = 2**22
+_CANDIDATES_PER_PASS = 2**18
 _HITS = "array<struct<position: int, word: string, weight: double, quoted: boolean>>"
 
 # An example is a copy if others have this share of its sketch: the word shingles with the smallest hashes.
@@ -118,7 +119,8 @@ def train_toxicity_model(
 
     Terms are the words that, with their misspellings, are in toxic texts far more often than chance explains. The
     labels also tell how harmful each kind of misspelling of a term is, and which look-alikes are harmless.
-    `max_terms` and `max_words` bound the model, which is sent to every task.
+    `max_terms` and `max_words` bound the model, which is sent to every task. Nothing is left out to fit them: a
+    lexicon that needs more raises a `ValueError`.
 
     A text with its copies and near copies is one example. Null ids and labels are ignored, and an id or a text that
     has both labels is toxic. Without both toxic and clean examples the lexicon is empty, and no text counts as toxic.
@@ -178,31 +180,43 @@ def _learn_lexicon(counts: DataFrame, max_terms: int, max_words: int) -> Lexicon
         """The share of uses beyond those that chance puts in toxic texts, with `prior` counting as one use."""
         return F.greatest(((toxic - by_chance * total) / (1 - by_chance) + prior) / (total + 1), F.lit(0.0))
 
-    own = significance(F.col("toxic"), F.col("clean"))
-    candidates = counts.where(own > 0).orderBy(own.desc(), F.length("word"), "word").limit(2 * max_terms)
-    candidates = [word for (word,) in candidates.select("word").collect()]
-    kernel = functools.partial(_spellings_block, candidates, TermTrie(candidates))
-    fields = "term string, spelling int, word string, toxic double, clean double"
-    spellings = materialize(emit(counts.select("word", "toxic", "clean"), kernel, fields))
-
-    kinds = spellings.groupBy("term", "spelling").agg(
-        F.sum(own).alias("significance"), F.expr("sum(toxic / (toxic + clean)) as toxic"), F.count("*").alias("words")
-    )
+    own, total = significance(F.col("toxic"), F.col("clean")), F.expr("toxic + clean")
     prior = F.get(F.lit(list(SPELLINGS.values())), "spelling")
-    kinds = kinds.withColumn("weight", abusive_share(F.col("toxic"), F.col("words"), prior))
-    terms = kinds.groupBy("term").agg(
-        F.sum(F.greatest("significance", F.lit(0.0))).alias("significance"),
-        F.map_from_entries(F.collect_list(F.struct("spelling", "weight"))).alias("weights"),
-    )
-    terms = terms.where(F.col("significance") >= least_significance)
-    terms = materialize(terms.orderBy(F.desc("significance"), "term").limit(max_terms).select("term", "weights"))
-
-    words = spellings.join(F.broadcast(terms), "term").groupBy("word", "toxic", "clean")
-    words = words.agg(F.expr("max(weights[spelling]) as prior")).withColumn("total", F.expr("toxic + clean"))
-    words = words.orderBy(F.desc("total"), "word").limit(max_words)
-    words = words.select("word", abusive_share(F.col("toxic"), F.col("total"), F.col("prior")))
+    candidates, terms = counts.where(own > 0).select("word"), {}
+    passes = math.ceil(candidates.count() / _CANDIDATES_PER_PASS)
+    for number in range(passes):
+        some = candidates.where(F.pmod(F.xxhash64("word"), F.lit(passes)) == number)
+        kinds = _spellings_of(some.toArrow()["word"].to_pylist(), counts).groupBy("term", "spelling").agg(
+            F.sum(own).alias("significance"),
+            abusive_share(F.expr("sum(toxic / (toxic + clean))"), F.count("*"), prior).alias("weight"),
+        )
+        pooled = kinds.groupBy("term").agg(
+            F.sum(F.greatest("significance", F.lit(0.0))).alias("significance"),
+            F.map_from_entries(F.collect_list(F.struct("spelling", "weight"))).alias("weights"),
+        )
+        terms.update(pooled.where(F.col("significance") >= least_significance).select("term", "weights").collect())
+        if len(terms) > max_terms:
+            raise ValueError(f"the labels give at least {len(terms)} terms, but max_terms is {max_terms}")
+    if not terms:
+        return Lexicon({})
     defaults = dict(enumerate(SPELLINGS.values()))
-    return Lexicon({term: [*(defaults | found).values()] for term, found in terms.collect()}, dict(words.collect()))
+    terms = {term: [*(defaults | terms[term]).values()] for term in sorted(terms)}
+
+    weights = counts.sparkSession.createDataFrame(pa.table({"term": [*terms], "weights": [*terms.values()]}))
+    words = _spellings_of(list(terms), counts).join(F.broadcast(weights), "term").groupBy("word", "toxic", "clean")
+    words = words.agg(F.expr("max(weights[spelling]) as prior"))
+    words = materialize(words.select("word", abusive_share(F.col("toxic"), total, F.col("prior")).alias("weight")))
+    if (needed := words.count()) > max_words:
+        raise ValueError(f"the terms have {needed} spellings, but max_words is {max_words}")
+    return Lexicon(terms, dict(words.collect()))
+
+
+def _spellings_of(terms: list[str], counts: DataFrame) -> DataFrame:
+    """The rows of `counts`, once for each `term` that their word is a `spelling` of."""
+    kernel = functools.partial(_spellings_block, terms, TermTrie(terms))
+    # Matching costs far more than reading, so the words are spread over more tasks than their bytes call for.
+    words = counts.select("word", "toxic", "clean").repartition(counts.sparkSession.sparkContext.defaultParallelism)
+    return emit(words, kernel, "term string, spelling int, word string, toxic double, clean double")
 
 
 def _fitted_curve(

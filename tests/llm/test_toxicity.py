@@ -121,6 +121,23 @@ def test_a_few_labels_are_enough_for_a_term(spark):
     assert list(trained(spark, toxic, [amid_prose(rng) for _ in range(20)]).lexicon.terms) == ["snorkwit"]
 
 
+def test_an_insult_seen_only_in_one_off_spellings_is_found_among_all_candidates(spark, monkeypatch):
+    monkeypatch.setattr("starloom.llm.toxicity._CANDIDATES_PER_PASS", 16, raising=False)
+    rng = random.Random(13)
+    spellings = [f"grumblefop{letter}" for letter in "abcdef"]
+    toxic = [amid_prose(rng, word) for word in (*spellings, *"abcdefghijklmnopqrst")]
+    model = trained(spark, toxic, [amid_prose(rng) for _ in range(300)], max_terms=6)
+    assert list(model.lexicon.terms) == spellings
+
+
+@pytest.mark.parametrize("bound", ["max_terms", "max_words"])
+def test_a_lexicon_beyond_its_bounds_is_refused_rather_than_cut(spark, bound):
+    rng = random.Random(14)
+    toxic = [amid_prose(rng, word) for word in ("snorkwit", "grumblefop") * 10]
+    with pytest.raises(ValueError, match=bound):
+        trained(spark, toxic, [amid_prose(rng) for _ in range(200)], **{bound: 1})
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = train_toxicity_model(table(spark, []), table(spark, [], LABELS))
     assert flagged(spark, ["you idiot", None], model) == [False, False] and flagged(spark, [], LISTED) == []
