@@ -18,8 +18,8 @@ from starloom.llm.toxicity import drop_toxic, train_toxicity_model
 from starloom.runtime.scratch import ScratchScope, release
 from starloom.runtime.session import build_session
 
-# Repeating documents would undo the deduplication, so the weights are reached by leaving some out.
-MIXTURE = Mixture(TARGET_WEIGHTS, budget=0.7, max_rate=1.0)
+# Repeating documents would undo the deduplication, so the weights are reached by leaving out as few as they need.
+MIXTURE = Mixture(TARGET_WEIGHTS, budget=None, max_rate=1.0)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

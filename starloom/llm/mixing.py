@@ -41,23 +41,36 @@ class Mixture:
 
     Domains without a weight keep their present share, and the others divide the rest by weight. Weights of domains
     that have no tokens are ignored. No document's rate exceeds `max_rate`, so 1 forbids repeats.
+
+    A budget of `None` is the largest for which every domain has enough tokens within that limit. The scarcest domain
+    then sets the size of the result, and an input that already has the mix loses nothing.
     """
 
     weights: Mapping[str, float]
-    budget: float = 1.0
+    budget: float | None = 1.0
     max_rate: float = 4.0
 
     def __post_init__(self) -> None:
-        if not all(0 <= value < math.inf for value in (*self.weights.values(), self.budget, self.max_rate)):
+        if not all(0 <= value < math.inf for value in (*self.weights.values(), self.budget or 0, self.max_rate)):
             raise ValueError("weights, budget and rate limit must be finite and not negative")
 
     def targets(self, present: Mapping[str, float]) -> dict[str, float]:
         """The tokens wanted of each domain, given those that are there."""
+        budget = self.budget_for(present)
+        return {domain: budget * tokens for domain, tokens in self._reweighted(present).items()}
+
+    def budget_for(self, present: Mapping[str, float]) -> float:
+        """The budget that was given, or else the largest that the present tokens can fill."""
+        if self.budget is not None:
+            return self.budget
+        supplies = [present[domain] / tokens for domain, tokens in self._reweighted(present).items() if tokens > 0]
+        return self.max_rate * min(supplies, default=1.0)
+
+    def _reweighted(self, present: Mapping[str, float]) -> dict[str, float]:
         weighted = [domain for domain, tokens in present.items() if tokens > 0 and domain in self.weights]
         total_weight = sum(self.weights[domain] for domain in weighted) or 1.0
         per_weight = sum(present[domain] for domain in weighted) / total_weight
-        wanted = {**present, **{domain: self.weights[domain] * per_weight for domain in weighted}}
-        return {domain: self.budget * tokens for domain, tokens in wanted.items()}
+        return {**present, **{domain: self.weights[domain] * per_weight for domain in weighted}}
 
 
 @dataclass(frozen=True)
@@ -150,7 +163,7 @@ def plan_mixture(
         return {domain: found.get(index, 0.0) for index, domain in enumerate(domains)}
 
     present = totals(F.lit(1.0))
-    wanted, start = mixture.targets(present), float(min(mixture.budget, mixture.max_rate))
+    wanted, start = mixture.targets(present), float(min(mixture.budget_for(present), mixture.max_rate))
     expected = {domain: start * tokens for domain, tokens in present.items()}
     while len(moves) < max_steps:
         moves.append([(wanted[domain] - expected[domain]) / (present[domain] or 1.0) for domain in domains])

@@ -51,11 +51,20 @@ def test_each_stage_removes_its_planted_rows_and_no_others(spark, tmp_path, inpu
     for before, after, planted in zip(inputs, inputs[1:], (TOXIC, COPIES, LEAKS)):
         assert {*after} == {row for row in before if row[0] not in planted}
     mixed = inputs[4]
-    assert len({*mixed}) == len(mixed) == pytest.approx(0.7 * len(inputs[3]), rel=0.15) and {*mixed} < {*inputs[3]}
+    assert len({*mixed}) == len(mixed) == pytest.approx(len(inputs[3]), rel=0.02) and {*mixed} <= {*inputs[3]}
     assert rows_of(sharded.drop("slot", "shard")) == mixed
     assert sharded.agg(F.count_distinct("shard")).first()[0] > 50
 
 
+@pytest.mark.parametrize(("english", "labelled", "kept"), [(500, True, 500), (1000, True, 500), (1000, False, 1000)])
+def test_mixing_leaves_out_only_what_the_weights_require(spark, tmp_path, english, labelled, kept):
+    docs = [(doc_id, f"{lang} " * 50, lang, None) for doc_id, lang in enumerate(["de"] * 170 + ["en"] * english)]
+    folder = write_corpus(spark, tmp_path, [], [(doc_id, 1, 0) for doc_id, *_ in docs if labelled], [])
+    mixed = corpus_pipeline.mix_domains(spark, table(spark, docs, DOCUMENTS), folder)
+    expected = {"de": 170, "en": kept if kept == english else pytest.approx(kept, rel=0.08)}
+    assert dict(rows_of(mixed.groupBy("lang").count())) == expected
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     sharded = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], []))
     assert sharded.columns[-2:] == ["slot", "shard"] and rows_of(sharded) == []
