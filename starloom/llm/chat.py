@@ -21,12 +21,13 @@ from starloom.operators.ordered import scan_groups, sum_before
 from starloom.operators.skew import hot_keys
 
 MAX_TURNS = 128
+CONTEXT_TURNS = 16
 
 # Blocks are sized by the number of turns here: some 4,000, or 100 short conversations.
 _BLOCK_BYTES = 2**15
 _PROBES = ("A", "B")
 _FORMATTED = """
-    text string, rewrites_history boolean,
+    text string, rewrites_history boolean, breaks_at_cut boolean,
     turns array<struct<role: string, start: int, stop: int, text_start: int, text_stop: int, in_loss: boolean>>
 """
 
@@ -92,10 +93,14 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `text`, one output row for each `conv_id` and `part`.
 
-    A conversation is cut into parts of `max_turns` turns, numbered from 0, which are formatted separately. No turn
-    is dropped, and not even a huge conversation is held by one task. Each part has
+    A conversation is cut into parts of `max_turns` turns, numbered from 0. No turn is dropped, and not even a huge
+    conversation is held by one task. Each part is rendered after the last `CONTEXT_TURNS` turns of the one before it,
+    so that a template's header isn't repeated. It has
 
-    - `text`, the template's output, and whether the template `rewrites_history` in it;
+    - `text`, what it adds to the template's output, and whether the template `rewrites_history` in it or its context;
+    - `breaks_at_cut` if the output doesn't simply continue from the part before: history is rewritten, and the part
+      is then rendered alone, or its text changes with the length of the context, as when turns are numbered. Such a
+      conversation needs a larger `max_turns`. A dependence only on turns before the context can't be seen;
     - `turns`: each turn's `role`, its span `start`, `stop` (null if history is rewritten), the span `text_start`,
       `text_stop` of its own text (null if the template leaves that out), and whether the latter is `in_loss`.
       Spans are half-open, in code points from 0.
@@ -107,34 +112,50 @@ def format_conversations(
     rows = messages.select("conv_id", "turn", *content)
     hot = hot_keys(rows, "conv_id")
     numbered = scan_groups(rows, "conv_id", ["turn", "role", "text"], hot, position=sum_before(F.lit(1)))
-    parts = numbered.groupBy("conv_id", F.expr(f"position div {max_turns}").alias("part"))
-    parts = parts.agg(F.sort_array(F.collect_list(F.struct("position", "role", "text"))).alias("turns"))
+    part = F.expr(f"position div {max_turns}")
+    leads_on = F.col("position") % max_turns >= max_turns - CONTEXT_TURNS
+    placed = numbered.withColumn("part", F.explode(F.sequence(part, part + leads_on.cast("long"))))
+    turn = F.struct("position", "role", "text", (F.col("part") > part).alias("is_context"))
+    parts = placed.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    parts = parts.where("not element_at(turns, -1).is_context")
     kernel = functools.partial(_format_parts, template, frozenset(loss_roles))
     return annotate(parts, kernel, _FORMATTED, "turns", block_bytes=_BLOCK_BYTES)
 
 
 def _format_parts(template: Template, loss_roles: frozenset[str], parts: pa.Array) -> list[list]:
-    conversations = ([Turn(turn["role"], turn["text"]) for turn in part] for part in parts.to_pylist())
-    return [*map(list, zip(*(_format(template, loss_roles, turns) for turns in conversations)))]
-
-
-def _format(template: Template, loss_roles: frozenset[str], turns: list[Turn]) -> tuple[str, bool, list[tuple]]:
-    formatted, spans = "", []
-    for index in range(len(turns)):
+    results = []
+    for part in parts.to_pylist():
+        turns = [Turn(turn["role"], turn["text"]) for turn in part]
+        results.append(_format(template, loss_roles, turns, sum(turn["is_context"] for turn in part)))
+    return [*map(list, zip(*results))]
+
+
+def _format(
+    template: Template, loss_roles: frozenset[str], turns: list[Turn], n_context: int
+) -> tuple[str, bool, bool, list[tuple]]:
+    """Format the turns after the first `n_context`, as the continuation of those."""
+    own, spans = turns[n_context:], []
+    formatted = template(turns[:n_context]) if n_context else ""
+    cut = len(formatted)
+    for index in range(n_context, len(turns)):
         longer = template(turns[: index + 1])
         if not longer.startswith(formatted):
             break
-        spans.append((len(formatted), len(longer), *_text_span(template, turns[: index + 1], index, longer)))
+        span = len(formatted), len(longer), *_text_span(template, turns[: index + 1], index, longer)
+        spans.append([None if place is None else max(place - cut, 0) for place in span])
         formatted = longer
+    formatted = formatted[cut:]
 
-    rewrites_history = len(spans) < len(turns)
+    rewrites_history = len(spans) < len(own)
     if rewrites_history:
-        formatted = template(turns)
-        spans = [(None, None, *_text_span(template, turns, index, formatted)) for index in range(len(turns))]
-    described = [
-        (turn.role, *span, turn.role in loss_roles and span[-1] is not None) for turn, span in zip(turns, spans)
-    ]
-    return formatted, rewrites_history, described
+        formatted = template(own)
+        spans = [(None, None, *_text_span(template, own, index, formatted)) for index in range(len(own))]
+    # The context is shortened by pairs of turns, since a template may insist on alternating roles.
+    continues = not rewrites_history and all(
+        template(turns[start:]) == template(turns[start:n_context]) + formatted for start in range(2, n_context, 2)
+    )
+    described = [(turn.role, *span, turn.role in loss_roles and span[-1] is not None) for turn, span in zip(own, spans)]
+    return formatted, rewrites_history, n_context > 0 and not continues, described
 
 
 def _text_span(template: Template, turns: list[Turn], index: int, formatted: str) -> tuple[int | None, int | None]:

@@ -66,5 +66,35 @@ def test_a_huge_conversation_is_cut_into_parts_and_loses_no_turn(spark, as_if_hu
     assert len(parts) == 7 + 4 + 1 and read == [(conv_id, text) for conv_id, _, _, text in sorted(rows)]
 
 
+def in_parts(spark, template):
+    turns = [Turn(("user", "assistant")[turn % 2], f"t{turn}") for turn in range(12)]
+    messages = table(spark, [(1, number, *turn) for number, turn in enumerate(turns)], MESSAGES)
+    return turns, format_conversations(messages, template, max_turns=4).orderBy("part").collect()
+
+
+def test_parts_continue_a_template_that_has_a_header_and_looks_back(spark):
+    def replying(turns):
+        return "BEGIN" + "".join(f"[to {to.role}]{turn.text};" for to, turn in zip([Turn("all", ""), *turns], turns))
+
+    turns, parts = in_parts(spark, replying)
+    assert "".join(part.text for part in parts) == replying(turns)
+    assert [text for part in parts for text in pieces(part, "text_start", "text_stop")] == [text for _, text in turns]
+    assert [part.breaks_at_cut for part in parts] == [False] * 3
+
+
+def test_a_rewrite_across_a_cut_is_detected(spark):
+    def retracting(turns):
+        return "".join(text for _, text in turns if text != "t3" or Turn("user", "t4") not in turns)
+
+    _, parts = in_parts(spark, retracting)
+    assert [part.rewrites_history for part in parts] == [False, True, False]
+    assert [part.breaks_at_cut for part in parts] == [False, True, False]
+
+
+def test_a_template_that_counts_all_earlier_turns_is_flagged_at_each_cut(spark):
+    _, parts = in_parts(spark, lambda turns: "".join(f"{number}.{text} " for number, (_, text) in enumerate(turns)))
+    assert [(part.rewrites_history, part.breaks_at_cut) for part in parts] == [(False, False), *[(False, True)] * 2]
+
+
 def test_an_empty_table(spark):
     assert rows_of(format_conversations(table(spark, [], MESSAGES))) == []
