@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.lookups import lookup
+from starloom.operators.lookups import lookup, rows_among
+from starloom.operators.sieve import sift
+from starloom.runtime.scratch import materialize
+from starloom.runtime.session import fits_broadcast
 
 
 def upsert(target: DataFrame, updates: DataFrame, replaced: DataFrame) -> DataFrame:
@@ -13,3 +16,12 @@ def upsert(target: DataFrame, updates: DataFrame, replaced: DataFrame) -> DataFr
     """
     kept = lookup(target, replaced, replaced.columns, "left_anti", skewed_like=target)
     return kept.select(*target.columns).unionByName(updates)
+
+
+def upsert_in_parts(target: DataFrame, updates: DataFrame, replaced: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of `upsert`: those that stay in their partition of `target`, and all others."""
+    if fits_broadcast(replaced):
+        return target.join(replaced, replaced.columns, "left_anti").select(*target.columns), updates
+    in_doubt, staying = sift(target, replaced)
+    spared = materialize(in_doubt.select(*replaced.columns).distinct().join(replaced, replaced.columns, "left_anti"))
+    return staying, rows_among(in_doubt, spared).unionByName(updates)

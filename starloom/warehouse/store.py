@@ -18,8 +18,9 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.compare import union_all
 from starloom.operators.lookups import rows_among
-from starloom.operators.merge import upsert
+from starloom.operators.merge import upsert_in_parts
 from starloom.operators.ranges import even_cuts, range_number
 from starloom.runtime.files import OwnFolder, SharedPath
 from starloom.runtime.manifest import Manifest
@@ -31,6 +32,9 @@ DEFAULT_RANGE_ROWS = 4_000_000
 
 _RANGE = "id_range"
 
+# A merge reads its ranges with up to this many separate scans.
+_MOST_SCANS = 64
+
 # Inspects staged rows, and returns their number or raises.
 Check = Callable[[DataFrame], int]
 
@@ -172,7 +176,11 @@ class TableStore:
         cuts = sorted({*cuts, *self._further_cuts(earlier.select(*key).union(keys), column, cuts)})
         untouched = {*current.folders} - {*touched}
         kept = {start: folder for start, folder in zip([None, *current.cuts], current.folders) if folder in untouched}
-        merged = self._stage_ranges(name, upsert(earlier, rows, keys), column, cuts, kept)
+        staying, moving = upsert_in_parts(self._rows_by_range(current, touched), rows, keys)
+        if current.ranged_by == column:
+            merged = self._stage_ranges(name, moving, column, cuts, kept, staying)
+        else:
+            merged = self._stage_ranges(name, staying.unionByName(moving), column, cuts, kept)
         return replace(merged, origin=current.origin, follows=current.version)
 
     def commit(self, *staged: Snapshot, marks: Mapping[str, Any] | None = None) -> None:
@@ -204,12 +212,23 @@ class TableStore:
         return sorted(found - used - partly_used)
 
     def _stage_ranges(
-        self, name: str, rows: DataFrame, column: str, cuts: list[int], kept: Mapping[int | None, str] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        column: str,
+        cuts: list[int],
+        kept: Mapping[int | None, str] | None = None,
+        staying: DataFrame | None = None,
     ) -> Snapshot:
-        """Write rows into their ranges. `kept` has the folders of the other ranges, by their first id."""
+        """Write rows into their ranges. `kept` has the folders of the other ranges, by their first id.
+
+        `staying` are further rows that come straight from the files of ranges, and so need no shuffle.
+        """
         if not cuts:
-            return replace(self.stage(name, rows), ranged_by=column)
+            return replace(self.stage(name, rows if staying is None else staying.unionByName(rows)), ranged_by=column)
         placed = rows.withColumn(_RANGE, range_number(column, cuts)).hint("rebalance", F.col(_RANGE))
+        if staying is not None:
+            placed = staying.withColumn(_RANGE, range_number(column, cuts)).unionByName(placed)
         writer = placed.sortWithinPartitions(_RANGE, *self.file_order(name)).write.partitionBy(_RANGE)
         staged = self.stage_with(name, _ddl(rows), writer.parquet)
 
@@ -242,6 +261,12 @@ class TableStore:
         rows = self._open(snapshot.schema, *(folders or snapshot.folders[:1]))
         return rows if folders else rows.limit(0)
 
+    def _rows_by_range(self, snapshot: Snapshot, folders: Sequence[str]) -> DataFrame:
+        """Like `_rows_in`, but a task reads only part of one range or of a few neighbours, so it rewrites few files."""
+        size = len(folders) // _MOST_SCANS + 1
+        starts = range(0, max(len(folders), 1), size)
+        return union_all(self._rows_in(snapshot, folders[start : start + size]) for start in starts)
+
     def _read_folders(self, schema: str, *folders: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(self.path, folders))
 

@@ -76,6 +76,24 @@ def counting_jobs(spark: SparkSession) -> Iterator[Callable[[], int]]:
         context.setLocalProperty("spark.jobGroup.id", None)
 
 
+@contextmanager
+def measuring_stages(spark: SparkSession) -> Iterator[Callable[[str], list[int]]]:
+    """Gives a function that lists a metric, such as `shuffleWriteRecords`, of each stage that the block has run."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+
+    def metric(name: str) -> list[int]:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        return [getattr(store.lastStageAttempt(stage), name)() for stage in stages if tracker.getStageInfo(stage)]
+
+    context.setJobGroup(group, "measured")
+    try:
+        yield metric
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain()
