@@ -106,16 +106,22 @@ class OrderSync:
         """Merge changes into all tracked tables and quarantine the unusable ones, publishing all or nothing."""
         self._warehouse.commit(*self.stage(changes))
 
-    def stage(self, changes: DataFrame, also_orders: DataFrame | None = None) -> list[Snapshot]:
-        """The tables as they are after `changes`, ready to be committed. `also_orders` are recomputed as well."""
+    def touched_by(self, changes: DataFrame, *also_orders: DataFrame) -> DataFrame:
+        """The orders that `changes` name or take a stored line from, together with `also_orders`."""
+        if LINES.name in self._tracked():
+            also_orders += (self._warehouse.read(LINE_ORDERS, among=LINES.changed_keys(changes)),)
+        return materialize(touched_orders(changes, *also_orders))
+
+    def stage(self, changes: DataFrame, *, touched: DataFrame | None = None) -> list[Snapshot]:
+        """The tables as they are after `changes`, ready to be committed.
+
+        To have further orders recomputed as well, pass what `touched_by` gives for the changes and those orders.
+        """
         warehouse, tracked = self._warehouse, self._tracked()
         if not tracked:
             raise TableMoved(FACT)
         replicas = [replica for replica in REPLICAS if replica.name in tracked]
-        others = [] if also_orders is None else [also_orders]
-        if LINES in replicas:
-            others.append(warehouse.read(LINE_ORDERS, among=LINES.changed_keys(changes)))
-        touched = materialize(touched_orders(changes, *others))
+        touched = self.touched_by(changes) if touched is None else touched
 
         def states(replica: Replica) -> tuple[DataFrame, DataFrame]:
             """The touched orders' rows of a copy, before and after the changes."""

@@ -1,5 +1,6 @@
 """Bringing the whole stored star up to date from both feeds, ending where a full refresh would."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from starloom.incremental.replicas import HEADERS, LINES, as_sources, live_rows
 from starloom.operators.compare import compare_rows, diff_by_key, stack
 from starloom.operators.lookups import rows_among
 from starloom.operators.merge import upsert
+from starloom.operators.sieve import sift
 from starloom.plans.fact import FactLookups, sales_lines
 from starloom.plans.model import DIM_DATE, DIM_ORDER_CHANNEL, DIMENSIONS, TABLES, Table
 from starloom.plans.star import SourceStar
@@ -32,13 +34,16 @@ def warehouse_incremental_refresh(spark: SparkSession, source_dir: str, warehous
         refresh(sources, warehouse, missing)
     OrderSync(sources, warehouse).track(FACT)
     before = warehouse.snapshots()
-    apply_feeds(sources, warehouse, sources["order_changes"], sources["product_csv"])
+    touched = apply_feeds(sources, warehouse, sources["order_changes"], sources["product_csv"])
     after = warehouse.snapshots()
 
     def changed_rows(table: Table) -> DataFrame:
         old, new = before[table.name], after[table.name]
-        key = ("sales_order_id", "order_line_number") if table.name == FACT else table.key
-        differences = diff_by_key(warehouse.scan_unshared(old, new), warehouse.scan_unshared(new, old), key)
+        states, key = [warehouse.scan_unshared(old, new), warehouse.scan_unshared(new, old)], table.key
+        if table.name == FACT:
+            # Any other order that passes the sieve does so on both sides, with equal rows.
+            states, key = [sift(rows, touched)[0] for rows in states], ("sales_order_id", "order_line_number")
+        differences = diff_by_key(*states, key)
         kinds = ("added", "removed", "changed")
         return differences.agg(*(F.count_if(F.col("diff_type") == kind).alias(f"rows_{kind}") for kind in kinds))
 
@@ -46,11 +51,15 @@ def warehouse_incremental_refresh(spark: SparkSession, source_dir: str, warehous
     return changed.join(warehouse.status().drop("schema_name"), "table_name")
 
 
-def apply_feeds(sources: Sources, warehouse: Warehouse, order_changes: DataFrame, product_lines: DataFrame) -> None:
+def apply_feeds(
+    sources: Sources, warehouse: Warehouse, order_changes: DataFrame, product_lines: DataFrame
+) -> DataFrame:
     """Update the products, the fact, the calendar and the channels in one commit. Running it again changes no row.
 
     Only the orders that a change touches are recomputed, and those with a line that falls back on the current cost
     of a product whose cost has changed. Unusable changes and rejected lines are quarantined.
+
+    Returns the ids of the recomputed orders. The fact rows of all others stay exactly as they were.
     """
     sync = OrderSync(sources, warehouse).track(FACT)
     staged = {snapshot.table: snapshot for snapshot in stage_product_upsert(sources, warehouse, product_lines)}
@@ -62,20 +71,23 @@ def apply_feeds(sources: Sources, warehouse: Warehouse, order_changes: DataFrame
     staged[COST_OVERRIDES] = warehouse.stage_merge(COST_OVERRIDES, recosted, "product_id")
     sync.use_costs(warehouse.scan(staged[COST_OVERRIDES]))
     also_orders = _orders_at_current_cost(sources, warehouse, sync.lookups, recosted.select("product_id"))
-    staged |= {snapshot.table: snapshot for snapshot in sync.stage(order_changes, also_orders)}
+    touched = sync.touched_by(order_changes, also_orders)
+    staged |= {snapshot.table: snapshot for snapshot in sync.stage(order_changes, touched=touched)}
 
     star = SourceStar(sources.replacing(sales_order_header=live_rows(warehouse.scan(staged[HEADERS.name]))))
     following = [partial(_stage_if_changed, warehouse, star, table) for table in (DIM_DATE, DIM_ORDER_CHANNEL)]
     warehouse.commit(*filter(None, in_parallel(sources.spark, following)), *staged.values())
+    return touched
 
 
 def _orders_at_current_cost(
     sources: Sources, warehouse: Warehouse, lookups: FactLookups, products: DataFrame
 ) -> DataFrame:
     """The stored online orders that have one of the products at a time without a dated cost."""
-    lines = materialize(rows_among(warehouse.read(LINES.name), products))
-    headers = warehouse.read(HEADERS.name, among=lines.select("sales_order_id").distinct())
-    costed = sales_lines(as_sources(sources, headers, lines), lookups, ["sales_order_id", "cost_source"])
+    lines = rows_among(warehouse.read(LINES.name), products)
+    headers = warehouse.read(HEADERS.name, among=materialize(lines.select("sales_order_id").distinct()))
+    own_costs = replace(lookups, costs=lambda: lookups.costs().only_keys_of(products))
+    costed = sales_lines(as_sources(sources, headers, lines), own_costs, ["sales_order_id", "cost_source"])
     return costed.where("cost_source != 'history'").select("sales_order_id")
 
 

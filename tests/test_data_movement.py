@@ -2,7 +2,9 @@
 
 import pytest
 
+from starloom.incremental.star import warehouse_incremental_refresh
 from starloom.warehouse.store import RANGE_ROWS_SETTING
+from tests.shop import awkward_shop, change, line, order
 from tests.support import measuring_stages, rows_of, settings
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -17,3 +19,16 @@ def test_a_merge_into_every_range_shuffles_few_of_the_stored_rows(spark, warehou
             warehouse.commit(warehouse.stage_merge("t", updates, "id"))
     assert 200 <= sum(metric("shuffleWriteRecords")) < 4000
     assert rows_of(warehouse.read("t")) == [(key, key if key % 100 else -key) for key in range(20_000)]
+
+
+def test_counting_the_changed_rows_shuffles_only_the_recomputed_orders(spark, make_sources):
+    own = {
+        "sales_order_header": [order(number) for number in range(5000)],
+        "sales_order_detail": [line(number, number) for number in range(5000)],
+        "order_changes": [change(1, "detail", "update", line(60, 60, order_qty=5))],
+        "product_csv": [],
+    }
+    counts = warehouse_incremental_refresh(spark, make_sources(**awkward_shop() | own).folder)
+    with measuring_stages(spark) as metric:
+        assert ("fact_online_sales", 0, 0, 1, 5000) in rows_of(counts)
+    assert sum(metric("shuffleWriteRecords")) < 2500
