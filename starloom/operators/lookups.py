@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.sieve import sift
 from starloom.operators.skew import frequent_values, most_frequent
 from starloom.runtime.session import fits_broadcast, observed, plan_fingerprint, shuffle_partitions
 
@@ -108,7 +109,8 @@ def _profile(_plan: int) -> _Profile:
 
 def rows_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows, cheap to scan, whose key is listed. `keys` has just the key columns, and no repeats."""
-    return lookup(rows, keys, keys.columns, "left_semi", skewed_like=rows).select(*rows.columns)
+    candidates = rows if fits_broadcast(keys) else sift(rows, keys)[0]
+    return lookup(candidates, keys, keys.columns, "left_semi", skewed_like=rows).select(*rows.columns)
 
 
 def highest_key_lookup(

@@ -3,6 +3,7 @@
 import pytest
 
 from starloom.incremental.star import warehouse_incremental_refresh
+from starloom.operators.lookups import rows_among
 from starloom.warehouse.store import RANGE_ROWS_SETTING
 from tests.shop import awkward_shop, change, line, order
 from tests.support import measuring_stages, rows_of, settings
@@ -32,3 +33,10 @@ def test_counting_the_changed_rows_shuffles_only_the_recomputed_orders(spark, ma
     with measuring_stages(spark) as metric:
         assert ("fact_online_sales", 0, 0, 1, 5000) in rows_of(counts)
     assert sum(metric("shuffleWriteRecords")) < 2500
+
+
+def test_a_selection_by_many_keys_shuffles_few_of_the_other_rows(spark, as_if_huge):
+    rows, keys = (spark.range(0, 20_000, step).selectExpr("nullif(id, 0) as id") for step in (1, 100))
+    with measuring_stages(spark) as metric:
+        assert rows_of(rows_among(rows.union(rows), keys)) == sorted([(key,) for key in range(100, 20_000, 100)] * 2)
+    assert sum(metric("shuffleWriteRecords")) < 4000
