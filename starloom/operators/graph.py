@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.operators.lookups import lookup
+from starloom.operators.skew import group_limit
 from starloom.runtime.scratch import materialize, release
 from starloom.runtime.session import estimated_bytes
 
@@ -94,7 +96,26 @@ def basket_pagerank(items: DataFrame, damping: float = 0.85, tolerance: float =
     """
     sizes = items.groupBy("basket").count().where("count > 1")
     links = materialize(lookup(items, sizes, "basket", "inner", skewed_like=items))
-    nodes = materialize(links.groupBy("item").agg(F.expr("sum(count - 1) as weight"), F.count("*").alias("baskets")))
+    spark = items.sparkSession
+    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(links.count() / _EDGES_PER_CHUNK))
+    block = f"if(count <= {group_limit(spark)}, int(pmod(xxhash64(basket), {blocks})), null)"
+    links = links.withColumn("block", F.expr(block))
+    totals = F.expr("sum(count - 1) as weight"), F.count("*").alias("baskets"), F.collect_set("block").alias("blocks")
+    nodes = materialize(links.groupBy("item").agg(*totals))
+
+    # Whole baskets are dealt into blocks once, and stay there for all steps. A huge basket belongs to no block.
+    huge, ordinary = links.where("block is null"), links.where("block is not null").select("block", "basket", "item")
+    placed = ordinary.repartition(blocks, "block").sortWithinPartitions("block", "basket").persist()
+    try:
+        placed.count()
+        return _solve_scores(nodes, partial(_pools, placed, None if huge.isEmpty() else huge), damping, tolerance)
+    finally:
+        placed.unpersist()
+
+
+def _solve_scores(
+    nodes: DataFrame, pools_of: Callable[[DataFrame], DataFrame], damping: float, tolerance: float
+) -> DataFrame:
     node_count, total_weight = nodes.agg(F.count("*"), F.sum("weight")).first()
     if node_count == 0:
         return nodes.select("item", "weight", F.lit(0.0).alias("score"))
@@ -110,7 +131,7 @@ def basket_pagerank(items: DataFrame, damping: float = 0.85, tolerance: float =
         # solution. The same holds for a share of (1 - damping) * weight * the least score per weight.
         progress = Observation()
         state = materialize(
-            _with_response(state, links, damping).observe(
+            _with_response(state, pools_of(state), damping).observe(
                 progress,
                 F.expr("sum(residual * residual / weight) as energy"),
                 F.expr("sum(residual * response / weight) as curvature"),
@@ -131,10 +152,29 @@ def basket_pagerank(items: DataFrame, damping: float = 0.85, tolerance: float =
             state = state.withColumns({name: F.expr(value) for name, value in update.items()})
 
 
-def _with_response(state: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+def _pools(placed: DataFrame, huge: DataFrame | None, state: DataFrame) -> DataFrame:
+    """For each item, the sum of all that flows into its baskets. A flow is sent once to each block with that item."""
+
+    # Nested, so that it is sent to executors by value.
+    def pool_block(links: pa.Table, flows: pa.Table) -> pa.Table:
+        flows = flows.sort_by("item")
+        items = np.searchsorted(flows["item"].to_numpy(), links["item"].to_numpy())
+        _, baskets = np.unique(links["basket"].to_numpy(), return_inverse=True)
+        pools = np.bincount(baskets, flows["flow"].to_numpy()[items])
+        return pa.table({"item": flows["item"], "pool": np.bincount(items, pools[baskets])})
+
+    flows = state.selectExpr("blocks", "item", "residual / weight as flow")
+    dealt = flows.selectExpr("explode(blocks) as block", "item", "flow").groupBy("block")
+    schema = flows.selectExpr("item", "flow as pool").schema
+    received = placed.groupBy("block").cogroup(dealt).applyInArrow(pool_block, schema)
+    if huge is not None:
+        sent = lookup(huge, flows.drop("blocks"), "item", "inner", skewed_like=huge)
+        pooled = sent.groupBy("basket").agg(F.sum("flow").alias("pool"))
+        received = received.union(lookup(huge, pooled, "basket", skewed_like=huge).select("item", "pool"))
+    return received.groupBy("item").agg(F.sum("pool").alias("pools"))
+
+
+def _with_response(state: DataFrame, received: DataFrame, damping: float) -> DataFrame:
     """Add `response`: by how much the residuals would fall if they were added to the scores."""
-    sent = lookup(links, state.selectExpr("item", "residual / weight as flow"), "item", "inner", skewed_like=links)
-    pooled = sent.groupBy("basket").agg(F.sum("flow").alias("pool"))
-    received = lookup(links, pooled, "basket", skewed_like=links).groupBy("item").agg(F.sum("pool").alias("pools"))
     response = F.expr(f"residual - {damping}D * (pools - baskets * residual / weight)")
     return state.join(received, "item").withColumn("response", response).drop("pools")

@@ -3,7 +3,10 @@
 import pytest
 
 from starloom.incremental.star import warehouse_incremental_refresh
+from starloom.operators.graph import basket_pagerank
 from starloom.operators.lookups import rows_among
+from starloom.operators.skew import MAX_GROUP_ROWS_SETTING
+from starloom.runtime.scratch import materialize
 from starloom.warehouse.store import RANGE_ROWS_SETTING
 from tests.shop import awkward_shop, change, line, order
 from tests.support import measuring_stages, rows_of, settings
@@ -40,3 +43,13 @@ def test_a_selection_by_many_keys_shuffles_few_of_the_other_rows(spark, as_if_hu
     with measuring_stages(spark) as metric:
         assert rows_of(rows_among(rows.union(rows), keys)) == sorted([(key,) for key in range(100, 20_000, 100)] * 2)
     assert sum(metric("shuffleWriteRecords")) < 4000
+
+
+def test_pagerank_does_not_shuffle_the_baskets_at_every_step(spark):
+    bought = spark.range(30_000).selectExpr("id div 3 as basket", "bigint(sqrt(pmod(hash(id), 900))) as item")
+    items = materialize(bought.distinct())
+    with settings(spark, {BROADCAST_LIMIT: -1}), measuring_stages(spark) as metric:
+        scores = [score for *_, score in rows_of(basket_pagerank(items))]
+    assert sum(metric("shuffleWriteRecords")) < 4 * items.count()
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: 2}):
+        assert [score for *_, score in rows_of(basket_pagerank(items))] == pytest.approx(scores)
