@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import from_micros, to_micros
-from starloom.operators.lookups import ROUTE, lookup, routed
+from starloom.operators.lookups import ROUTE, lookup, routed, rows_among
 from starloom.operators.ordered import following, previous, scan_groups, scan_slices, sum_before
 from starloom.operators.skew import hot_keys, split_hot, spread
 from starloom.runtime.scratch import materialize
+from starloom.runtime.session import fits_broadcast
 
 # Times are microseconds since 1970. These two stand for the open ends.
 DAWN = -(2**62)
@@ -62,7 +63,11 @@ class Timeline:
         return replace(self, periods=periods.withColumns(endless))
 
     def only_keys_of(self, rows: DataFrame) -> "Timeline":
-        return replace(self, periods=self.periods.join(rows.select(self.key).distinct(), self.key, "left_semi"))
+        """The periods of the keys in `rows`. Those of a large timeline are written out, which shows their size."""
+        keys = rows.select(self.key).distinct()
+        if fits_broadcast(self.periods):
+            return replace(self, periods=self.periods.join(keys, self.key, "left_semi"))
+        return replace(self, periods=materialize(rows_among(self.periods, materialize(keys))))
 
     def materialized(self) -> "Timeline":
         return replace(self, periods=materialize(self.periods))

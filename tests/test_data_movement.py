@@ -4,6 +4,7 @@ import pytest
 
 from starloom.incremental.star import warehouse_incremental_refresh
 from starloom.operators.graph import basket_pagerank
+from starloom.operators.intervals import flatten_versions
 from starloom.operators.lookups import rows_among
 from starloom.operators.skew import MAX_GROUP_ROWS_SETTING
 from starloom.runtime.scratch import materialize
@@ -53,3 +54,18 @@ def test_pagerank_does_not_shuffle_the_baskets_at_every_step(spark):
     assert sum(metric("shuffleWriteRecords")) < 4 * items.count()
     with settings(spark, {MAX_GROUP_ROWS_SETTING: 2}):
         assert [score for *_, score in rows_of(basket_pagerank(items))] == pytest.approx(scores)
+
+
+def costs_and_sales(spark, product):
+    """One cost for each of 20,000 products, which equals its id, and 50,000 sales of the given product."""
+    start, end = "timestamp_ntz'2024-01-01' as start", "cast(null as timestamp_ntz) as end"
+    history = spark.range(20_000).selectExpr("id as product", start, end, "id as cost")
+    sales = spark.range(50_000).selectExpr("id", f"{product} as product", "timestamp_ntz'2024-06-01' as sold")
+    return flatten_versions(history, "product", "start", "end", "cost").materialized(), materialize(sales)
+
+
+def test_an_increment_shuffles_only_the_costs_of_its_own_products(spark):
+    costs, sales = costs_and_sales(spark, "id % 100")
+    with settings(spark, {BROADCAST_LIMIT: "40k"}), measuring_stages(spark) as metric:
+        assert costs.only_keys_of(sales).join_to(sales, "sold").where("cost <=> product").count() == 50_000
+    assert sum(metric("shuffleWriteRecords")) < 5000
