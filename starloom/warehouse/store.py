@@ -32,6 +32,9 @@ DEFAULT_RANGE_ROWS = 4_000_000
 
 _RANGE = "id_range"
 
+# Ranges are rewritten often. Parquet's second version stores neighbouring ids as their differences.
+_FILE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 # A merge reads its ranges with up to this many separate scans.
 _MOST_SCANS = 64
 
@@ -137,7 +140,7 @@ class TableStore:
     def stage(self, name: str, rows: DataFrame, check: Check | None = None) -> Snapshot:
         """Write the whole next state of a table. If the write or `check` fails, the files are removed again."""
         ordered = rows.sortWithinPartitions(*order) if (order := self.file_order(name)) else rows
-        return self.stage_with(name, _ddl(rows), ordered.write.parquet, check)
+        return self.stage_with(name, _ddl(rows), ordered.write.options(**_FILE_OPTIONS).parquet, check)
 
     def stage_with(self, name: str, schema: str, write: Callable[[str], Any], check: Check | None = None) -> Snapshot:
         """Like `stage`, for a caller that writes the Parquet files itself, given their folder."""
@@ -230,7 +233,7 @@ class TableStore:
         if staying is not None:
             placed = staying.withColumn(_RANGE, range_number(column, cuts)).unionByName(placed)
         writer = placed.sortWithinPartitions(_RANGE, *self.file_order(name)).write.partitionBy(_RANGE)
-        staged = self.stage_with(name, _ddl(rows), writer.parquet)
+        staged = self.stage_with(name, _ddl(rows), writer.options(**_FILE_OPTIONS).parquet)
 
         starts, folders = [None, *cuts], dict(kept or {})
         for path in SharedPath(self.spark, self.path(f"{staged.folders[0]}/{_RANGE}=*")).matches():

@@ -47,8 +47,11 @@ class Warehouse(TableStore):
         return self.table(table, *columns)
 
     def file_order(self, name: str) -> Sequence[str]:
-        """Each of the fact's files is sorted by order date, so that a scan for a period skips the other pages."""
-        return ["order_date_key"] if name == FACT_ONLINE_SALES.name else []
+        """Each of the fact's files is sorted by order date, so that a scan for a period skips the other pages.
+
+        Within a day, the lines of an order lie together, which compresses the columns that they share.
+        """
+        return ["order_date_key", *FACT_ONLINE_SALES.key] if name == FACT_ONLINE_SALES.name else []
 
     def stage_checked(self, table: Table, rows: DataFrame, parents: Mapping[str, DataFrame] | None = None) -> Snapshot:
         """Stage a full load, or raise `LoadRefused`. The written files are checked, so the plan runs once."""

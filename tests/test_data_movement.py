@@ -69,3 +69,10 @@ def test_an_increment_shuffles_only_the_costs_of_its_own_products(spark):
     with settings(spark, {BROADCAST_LIMIT: "40k"}), measuring_stages(spark) as metric:
         assert costs.only_keys_of(sales).join_to(sales, "sold").where("cost <=> product").count() == 50_000
     assert sum(metric("shuffleWriteRecords")) < 5000
+
+
+@pytest.mark.parametrize("range_rows", [50_000, 1_000_000])
+def test_stored_ids_take_less_than_a_byte_each(spark, warehouse, range_rows):
+    with settings(spark, {RANGE_ROWS_SETTING: range_rows}), measuring_stages(spark) as metric:
+        warehouse.stage_ranged("t", spark.range(200_000), "id")
+    assert 0 < sum(metric("outputBytes")) < 200_000
