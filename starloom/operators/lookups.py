@@ -60,16 +60,15 @@ def routed(
     key_hash = f"xxhash64({', '.join(keys)})"
     salts = {} if skewed_like is None else _salts_needed(skewed_like, key_hash)
     if not salts:
-        return rows.withColumn(ROUTE, F.expr(key_hash)), table.withColumn(ROUTE, F.expr(key_hash))
+        # The optimizer would drop a constant. One bit of the key stays, and takes almost no room in a shuffle.
+        only_route = F.expr(f"{key_hash} & 1")
+        return rows.withColumn(ROUTE, only_route), table.withColumn(ROUTE, only_route)
 
     by_hash = ", ".join(f"{value}L, {count}" for value, count in salts.items())
     count = f"if({key_hash} in ({', '.join(f'{value}L' for value in salts)}), map({by_hash})[{key_hash}], 1)"
     salt = f"pmod(hash({', '.join(salt_by or rows.columns)}), {count})"
     copies = table.withColumn(ROUTE, F.expr(f"explode(sequence(0, {count} - 1))"))
-    return (
-        rows.withColumn(ROUTE, F.expr(f"{key_hash} ^ {salt}")),
-        copies.withColumn(ROUTE, F.expr(f"{key_hash} ^ {ROUTE}")),
-    )
+    return rows.withColumn(ROUTE, F.expr(salt)), copies
 
 
 def _salts_needed(rows: DataFrame, key_hash: str) -> dict[int, int]:

@@ -5,7 +5,7 @@ import pytest
 from starloom.incremental.star import warehouse_incremental_refresh
 from starloom.operators.graph import basket_pagerank
 from starloom.operators.intervals import flatten_versions
-from starloom.operators.lookups import rows_among
+from starloom.operators.lookups import lookup, rows_among
 from starloom.operators.skew import MAX_GROUP_ROWS_SETTING
 from starloom.runtime.scratch import materialize
 from starloom.warehouse.store import RANGE_ROWS_SETTING
@@ -76,3 +76,12 @@ def test_stored_ids_take_less_than_a_byte_each(spark, warehouse, range_rows):
     with settings(spark, {RANGE_ROWS_SETTING: range_rows}), measuring_stages(spark) as metric:
         warehouse.stage_ranged("t", spark.range(200_000), "id")
     assert 0 < sum(metric("outputBytes")) < 200_000
+
+
+def test_routes_add_little_to_the_shuffle_of_a_join(spark, as_if_huge):
+    rows, table = spark.range(50_000), spark.range(60_000)
+    with measuring_stages(spark) as plain:
+        expected = rows.join(table, "id").count()
+    with measuring_stages(spark) as routed:
+        assert lookup(rows, table, "id", "inner").count() == expected
+    assert sum(routed("shuffleWriteBytes")) < 1.5 * sum(plain("shuffleWriteBytes"))
