@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import moment
+from starloom.operators.compare import union_all
 from starloom.operators.lookups import lookup, top_per_key
 from starloom.operators.ordered import scan_slices, sum_before
-from starloom.operators.skew import spread
+from starloom.operators.skew import in_bounded_tasks, spread
 from starloom.plans.star import SourceStar
 from starloom.runtime.scratch import materialize
 from starloom.sources.tables import Sources
@@ -26,6 +27,9 @@ PRIOR_PURCHASES = 30
 _WHOLE_CATALOGUE = "*"
 _PLACES_PER_ROW = 1000
 
+# Most customers need only the first places of a shelf, which are few enough to broadcast.
+_FRONT_PLACES = 100
+
 
 def product_recommendations(spark: SparkSession, source_dir: str, cutoff: str = "2024-07-01") -> DataFrame:
     """Ten products for each online customer that others bought before `cutoff` and they didn't."""
@@ -37,11 +41,15 @@ def product_recommendations(spark: SparkSession, source_dir: str, cutoff: str =
     shelves = materialize(placed.drop("descending"))
     tastes = materialize(shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("bought")))
 
-    places = _places_to_try(_with_lift(tastes))
-    offers = lookup(places, shelves, ["shelf", "place"], skewed_like=places)
+    offer_count = tastes.agg(F.sum(F.col("bought") + LIST_LENGTH)).first()[0] or 0
+    places = _places_to_try(_with_lift(tastes), offer_count)
+    in_front = F.col("place") < _FRONT_PLACES
+    parts = [(places.where(part), materialize(shelves.where(part))) for part in (in_front, ~in_front)]
+    offers = union_all(lookup(tried, stock, ["shelf", "place"], skewed_like=tried) for tried, stock in parts)
     entries = offers.selectExpr("customer_id", "product_id", "buyers * lift as score").unionByName(
         purchases.selectExpr("customer_id", "product_id", "null as score")
     )
+    entries = in_bounded_tasks(entries, offer_count + purchases.count(), "customer_id", "product_id")
     # An entry without a score, from a purchase or from a place beyond the end of a shelf, rules its product out.
     score = F.expr("if(count(score) = count(*), max(score), null) as score")
     unowned = entries.groupBy("customer_id", "product_id").agg(score).where("score is not null")
@@ -68,7 +76,7 @@ def _with_lift(tastes: DataFrame) -> DataFrame:
     return lookup(tastes, shares, "shelf").withColumn("lift", lift)
 
 
-def _places_to_try(tastes: DataFrame) -> DataFrame:
+def _places_to_try(tastes: DataFrame, place_count: int) -> DataFrame:
     """The places on a shelf that can hold a customer's top ten: ten more than they have bought from it.
 
     The places of a customer who bought a great deal are spread over tasks before they are listed.
@@ -76,4 +84,5 @@ def _places_to_try(tastes: DataFrame) -> DataFrame:
     last = f"bought + {LIST_LENGTH - 1}"
     runs = tastes.withColumn("first", F.expr(f"explode(sequence(0L, {last}, {_PLACES_PER_ROW}))"))
     places = f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, {last}))) as place"
-    return spread(runs, "customer_id", "first").selectExpr("customer_id", "shelf", "lift", places)
+    dealt = in_bounded_tasks(spread(runs, "customer_id", "first"), place_count, "customer_id", "first")
+    return dealt.selectExpr("customer_id", "shelf", "lift", places)

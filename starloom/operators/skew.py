@@ -14,6 +14,9 @@ from starloom.runtime.session import estimated_bytes, shuffle_partitions
 MAX_GROUP_ROWS_SETTING = "spark.starloom.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 50_000
 
+TASK_ROWS_SETTING = "spark.starloom.taskRows"
+DEFAULT_TASK_ROWS = 750_000
+
 # A value is frequent from half a percent of the rows. The sketch's counts are off by less than 0.03% of the
 # rows, so reporting from 0.45% misses none, and no more than 1 / 0.42% values can get there.
 _REPORTED_SHARE = 0.0045
@@ -60,6 +63,18 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(min(tasks, shuffle_partitions(spark)), *columns)
 
 
+def in_bounded_tasks(rows: DataFrame, row_count: int, *columns: str) -> DataFrame:
+    """Deal about `row_count` rows out by `columns`, before a step that holds a task's rows in memory.
+
+    Spark sizes tasks by compressed bytes, and never makes more of them than there are shuffle partitions. Here their
+    number grows with the rows. An input that is small enough for one task per core is left to Spark.
+    """
+    spark = rows.sparkSession
+    tasks = row_count // int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))) + 1
+    at_hand = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return rows.repartition(tasks, *columns) if tasks > at_hand else rows
+
+
 def most_frequent(value: str) -> Column:
     """An aggregate of the most frequent values with their counts, from a sketch that is small enough to observe."""
     return F.expr(f"approx_top_k({value}, {_MOST_REPORTED}, {_SKETCH_SIZE // 10})")

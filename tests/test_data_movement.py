@@ -1,16 +1,19 @@
 """Jobs shuffle, write and hold no more than their work needs."""
 
+import re
+
 import pytest
 
 from starloom.incremental.star import warehouse_incremental_refresh
+from starloom.models.recommendations import product_recommendations
 from starloom.operators.graph import basket_pagerank
 from starloom.operators.intervals import flatten_versions
 from starloom.operators.lookups import lookup, rows_among
-from starloom.operators.skew import MAX_GROUP_ROWS_SETTING
+from starloom.operators.skew import MAX_GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from starloom.runtime.scratch import materialize
 from starloom.warehouse.store import RANGE_ROWS_SETTING
 from tests.shop import awkward_shop, change, line, order
-from tests.support import measuring_stages, rows_of, settings
+from tests.support import measuring_stages, plan_of, rows_of, settings
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -85,3 +88,20 @@ def test_routes_add_little_to_the_shuffle_of_a_join(spark, as_if_huge):
     with measuring_stages(spark) as routed:
         assert lookup(rows, table, "id", "inner").count() == expected
     assert sum(routed("shuffleWriteBytes")) < 1.5 * sum(plain("shuffleWriteBytes"))
+
+
+def assert_tasks_follow_the_rows(spark, make_sources, job):
+    folder = make_sources(
+        sales_order_header=[order(n, customer_id=n, order_date="2024-01-10", freight=9) for n in range(100)],
+        sales_order_detail=[line(n, n % 100, product_id=n % 130, unit_price=n, line_total=n) for n in range(1000)],
+        product=[{"product_id": n, "product_subcategory_id": n % 2} for n in range(130)],
+    ).folder
+    expected = rows_of(job(spark, folder))
+    with settings(spark, {TASK_ROWS_SETTING: 25}):
+        result = job(spark, folder)
+        assert max(map(int, re.findall(r"hashpartitioning\(.*?, (\d+)\), ", plan_of(result)))) > 1000 / 25
+        assert rows_of(result) == expected != []
+
+
+def test_recommendations_are_scored_in_tasks_of_a_bounded_size(spark, make_sources):
+    assert_tasks_follow_the_rows(spark, make_sources, product_recommendations)
