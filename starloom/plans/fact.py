@@ -39,10 +39,14 @@ _LINE_ID = ("sales_order_detail_id",)
 
 @dataclass(frozen=True)
 class FactLookups:
-    """Where the fact gets its payment keys and costs. Each is called only if a wanted column needs it."""
+    """Where the fact gets its payment keys and costs. Each is called only if a wanted column needs it.
+
+    `customers` has further columns by `customer_key`, which are looked up once per order.
+    """
 
     payment_methods: Callable[[], DataFrame]
     costs: Callable[[], Timeline]
+    customers: DataFrame | None = None
 
     def prepared(self) -> "FactLookups":
         """Do the work now that would otherwise wait until the first rows are built."""
@@ -101,6 +105,11 @@ def sales_lines(sources: Sources, lookups: FactLookups, columns: Sequence[str] =
     if methods is not None:
         orders = with_payment_method(orders, methods)
     orders = with_order_keys(orders.withColumnRenamed("sales_order_number", "order_key"))
+    if lookups.customers is not None:
+        # Packed into one row per key, so that a repeated customer can't disturb line numbers or freight.
+        members = F.collect_list(F.struct(*lookups.customers.drop("customer_key").columns)).alias("_customers")
+        packed = lookups.customers.groupBy("customer_key").agg(members)
+        orders = lookup(orders, packed, "customer_key", skewed_like=with_order_keys(headers))
 
     if huge_orders is None:
         lines = _join_orders(details, orders, wanted, huge=False)
@@ -111,6 +120,8 @@ def sales_lines(sources: Sources, lookups: FactLookups, columns: Sequence[str] =
         lines = union_all(parts)
     if costs is not None:
         lines = _with_cost(costs.join_to(lines, "order_date", skewed_like=details, salt_by=_LINE_ID))
+    if lookups.customers is not None:
+        lines = lines.select("*", F.inline_outer("_customers"))
     if OVERFLOWS not in wanted:
         return refusing_overflows(lines).select(*columns)
     beyond_type = [F.when(F.isnull(name), name) for name in _AMOUNTS if name in wanted]

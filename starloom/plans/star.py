@@ -1,6 +1,7 @@
 """The star schema as something to query, whether it is stored or derived from the sources on demand."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 from typing import Protocol
 
@@ -114,6 +115,19 @@ class SourceStar:
         """Fact rows with any mix of fact columns and the source columns that they were made from."""
         return fact.sales_lines(self.sources, self.lookups, columns)
 
+    def costed_fact_with(self, columns: Sequence[str], sides: Mapping[str, DataFrame]) -> DataFrame:
+        """Fact `columns` with those of the `sides` for `customer_key` and `product_key`, in the fact's own shuffles.
+
+        Customers are joined to the orders before these meet their lines, and products to the cost timeline.
+        """
+        lookups = replace(self.lookups, customers=sides.get("customer_key"))
+        if "product_key" in sides:
+            products = sides["product_key"].withColumnRenamed("product_key", "product_id")
+            lookups = replace(lookups, costs=lambda: self.lookups.costs().with_attributes(products).materialized())
+        attributes = [name for key, side in sides.items() for name in side.columns if name != key]
+        typed = [F.col(name).cast(model.FACT_ONLINE_SALES[name].stored_type) for name in columns]
+        return fact.sales_lines(self.sources, lookups, [*columns, *attributes]).select(*typed, *attributes)
+
     def _customers(self, columns: Sequence[str]) -> DataFrame:
         customers = geography.accounts(self.sources)
         if "first_name" in columns or "last_name" in columns:
@@ -130,11 +144,20 @@ def parent_keys(star: Star, table: Table) -> dict[str, DataFrame]:
 
 def fact_with(star: Star, *columns: str, **attributes: Sequence[str]) -> DataFrame:
     """Fact `columns` together with dimension attributes, which are given by the fact's key for their dimension."""
-    sales = partial(star.table, model.FACT_ONLINE_SALES, *dict.fromkeys([*columns, *attributes]))
+    columns = tuple(dict.fromkeys([*columns, *attributes]))
     dimensions_by_key = [partial(_dimension_by_key, star, key, names) for key, names in attributes.items()]
-    rows, *sides = in_parallel(star.spark, [sales, *dimensions_by_key])
+    joined = {}
+    if isinstance(star, SourceStar) and "product_cost" in columns:
+        _, *sides = in_parallel(star.spark, [star.lookups.costs, *dimensions_by_key])
+        large = {key: side for key, side in zip(attributes, sides) if not fits_broadcast(side)}
+        joined = {key: side for key, side in large.items() if key in _SOURCE_OF_KEY}
+        rows = star.costed_fact_with(columns, joined)
+    else:
+        sales = partial(star.table, model.FACT_ONLINE_SALES, *columns)
+        rows, *sides = in_parallel(star.spark, [sales, *dimensions_by_key])
     for key, dimension in zip(attributes, sides):
-        rows = lookup(rows, dimension, key, skewed_like=star.key_mix(key))
+        if key not in joined:
+            rows = lookup(rows, dimension, key, skewed_like=star.key_mix(key))
     return rows
 
 

@@ -10,8 +10,11 @@ from starloom.operators.graph import basket_pagerank
 from starloom.operators.intervals import flatten_versions
 from starloom.operators.lookups import lookup, rows_among
 from starloom.operators.skew import MAX_GROUP_ROWS_SETTING, TASK_ROWS_SETTING
+from starloom.plans.star import fact_with
+from starloom.reports.sales import sales_star
 from starloom.runtime.scratch import materialize
 from starloom.warehouse.store import RANGE_ROWS_SETTING
+from starloom.warehouse.tables import open_star
 from tests.shop import awkward_shop, change, line, order
 from tests.support import measuring_stages, plan_of, rows_of, settings
 
@@ -105,3 +108,21 @@ def assert_tasks_follow_the_rows(spark, make_sources, job):
 
 def test_recommendations_are_scored_in_tasks_of_a_bounded_size(spark, make_sources):
     assert_tasks_follow_the_rows(spark, make_sources, product_recommendations)
+
+
+def test_the_wide_table_shuffles_its_lines_only_twice_and_keeps_repeated_customers(spark, make_sources):
+    folder = make_sources(
+        sales_order_header=[order(n, customer_id=n or None, freight=9) for n in range(50)],
+        sales_order_detail=[line(n, n % 50, product_id=n % 7, line_total=n) for n in range(5000)],
+        product=[{"product_id": n, "product_name": f"Part {n}", "standard_cost": n} for n in range(6)],
+        sales_customer=[{"customer_id": n, "person_id": n} for n in (*range(40), 1)],
+        person=[{"business_entity_id": n, "last_name": f"Buyer {n}"} for n in range(30)],
+    ).folder
+    expected = rows_of(sales_star(spark, folder))
+    with settings(spark, {BROADCAST_LIMIT: -1}), measuring_stages(spark) as metric:
+        names = {"customer_key": ["last_name"], "product_key": ["product_name"]}
+        lines = fact_with(open_star(spark, folder), "order_line_number", "product_cost", **names)
+        assert len(rows_of(lines)) == 5100
+    assert sum(records >= 5000 for records in metric("shuffleWriteRecords")) == 2
+    with settings(spark, {BROADCAST_LIMIT: -1}):
+        assert rows_of(sales_star(spark, folder)) == expected
