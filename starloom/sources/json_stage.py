@@ -20,7 +20,7 @@ def write_stage(rows: DataFrame, parent: str, stage: str) -> str:
     """Write JSON lines to a new folder below `parent`, decimals and times as strings, and return its path."""
     spark = rows.sparkSession
     folder = str(OwnFolder(spark, parent, stage))
-    rows.select(*json_safe_columns(rows.schema)).write.json(folder, compression="lz4", ignoreNullFields=False)
+    rows.select(*json_safe_columns(rows.schema)).write.json(folder, compression="gzip", ignoreNullFields=False)
     SharedPath(spark, f"{folder}/{COMPLETE_MARKER}").create_text("")
     return folder
 

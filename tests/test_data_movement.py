@@ -12,7 +12,9 @@ from starloom.operators.lookups import lookup, rows_among
 from starloom.operators.skew import MAX_GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from starloom.plans.star import fact_with
 from starloom.reports.sales import sales_star
+from starloom.runtime.files import SharedPath
 from starloom.runtime.scratch import materialize
+from starloom.sources.json_stage import write_stage
 from starloom.warehouse.store import RANGE_ROWS_SETTING
 from starloom.warehouse.tables import open_star
 from tests.shop import awkward_shop, change, line, order
@@ -126,3 +128,10 @@ def test_the_wide_table_shuffles_its_lines_only_twice_and_keeps_repeated_custome
     assert sum(records >= 5000 for records in metric("shuffleWriteRecords")) == 2
     with settings(spark, {BROADCAST_LIMIT: -1}):
         assert rows_of(sales_star(spark, folder)) == expected
+
+
+def test_staged_json_takes_much_less_room_than_with_lz4(spark, tmp_path):
+    rows = spark.range(50_000).selectExpr("concat('SO', id div 4) as order_key", "int(id % 4) as order_line_number")
+    staged, quick = write_stage(rows, str(tmp_path), "extract"), str(tmp_path / "lz4")
+    rows.write.json(quick, compression="lz4")
+    assert SharedPath(spark, staged).size() < 0.75 * SharedPath(spark, quick).size()
