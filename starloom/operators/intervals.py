@@ -16,7 +16,7 @@ from starloom.operators.lookups import ROUTE, lookup, routed, rows_among
 from starloom.operators.ordered import following, previous, scan_groups, scan_slices, sum_before
 from starloom.operators.skew import hot_keys, split_hot, spread
 from starloom.runtime.scratch import materialize
-from starloom.runtime.session import fits_broadcast
+from starloom.runtime.session import broadcast_bytes, estimated_bytes, fits_broadcast
 
 # Times are microseconds since 1970. These two stand for the open ends.
 DAWN = -(2**62)
@@ -29,6 +29,9 @@ SHORT_HISTORY = 128
 _SCALE_STEP = 6
 _COARSEST_SCALE = 62
 
+# Popular keys are chosen to fill this share of a broadcast, since their histories may be longer than the average.
+_BROADCAST_FILL = 0.6
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -81,7 +84,33 @@ class Timeline:
         of a long history is filed in the grid that suits its length, where it touches about two cells and
         shares them with a few dozen others at most. A row probes one cell in each grid that its key uses.
         Keys that are frequent in `skewed_like` are salted, as `routed` describes.
+
+        If the timeline is too large to broadcast but the part that most rows need isn't, only the others are shuffled.
         """
+        popular = None if skewed_like is None else self._popular_part(skewed_like)
+        if popular is None:
+            return self._joined(rows, at, skewed_like, salt_by)
+        keys, part = popular
+        rare, common = split_hot(rows, self.key, keys)
+        return part._joined(common, at, None, salt_by).unionByName(self._joined(rare, at, skewed_like, salt_by))
+
+    def _popular_part(self, rows: DataFrame) -> "tuple[DataFrame, Timeline] | None":
+        """The most frequent keys that have room in a broadcast, and their timeline, if they cover half the rows."""
+        limit = broadcast_bytes(rows.sparkSession)
+        if limit <= 0 or fits_broadcast(self.periods) or fits_broadcast(rows):
+            return None
+        ranked, row_count = rows.groupBy(self.key).count().orderBy(F.desc("count"), self.key), rows.count()
+        part, key_count = self, self.periods.where(F.col("since") == DAWN).count()
+        while True:
+            key_count = int(key_count * _BROADCAST_FILL * limit / estimated_bytes(part.periods))
+            popular = materialize(ranked.limit(key_count))
+            if 2 * (popular.agg(F.sum("count")).first()[0] or 0) <= row_count:
+                return None
+            part = self.only_keys_of(popular)
+            if fits_broadcast(part.periods):
+                return popular.select(self.key), part
+
+    def _joined(self, rows: DataFrame, at: str, skewed_like: DataFrame | None, salt_by: Sequence[str]) -> DataFrame:
         periods, probes = self._with_scales(rows.withColumn("_at", to_micros(at)))
         cells = F.expr("sequence(shiftright(since, _scale), shiftright(until - 1, _scale))")
         filed = periods.withColumn("_cell", F.explode(cells))
@@ -91,6 +120,8 @@ class Timeline:
             f"`{self.key}` = _filed_key and {ROUTE} = _filed_route"
             " and _probed = _scale and shiftright(_at, _probed) = _cell and since <= _at and _at < until"
         )
+        if fits_broadcast(self.periods):
+            filed = F.broadcast(filed)
         found = probes.join(filed, matches, "left").where("since is not null or _only_probe")
         return found.select(*rows.columns, *self.periods.drop(self.key, "since", "until").columns)
 

@@ -1,7 +1,7 @@
 """The online sales fact: one row per line of an online order.
 
 The whole fact shuffles its lines at most twice: by order, for the header join, the line numbers and the
-freight together, and by product for the cost, unless the cost timeline is small enough to broadcast.
+freight together, and by product for the cost, unless their product's costs are among those broadcast.
 Cards and payment methods are resolved on the headers, which are several times fewer than the lines.
 """
 

@@ -53,9 +53,14 @@ def plan_fingerprint(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().semanticHash()
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The largest estimated size that the planner broadcasts. It is negative if broadcasts are off."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner will take these rows for small enough to broadcast."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= broadcast_bytes(rows.sparkSession)
 
 
 def observed(observation: Observation) -> dict[str, Any]:

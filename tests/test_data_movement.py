@@ -14,6 +14,7 @@ from starloom.plans.star import fact_with
 from starloom.reports.sales import sales_star
 from starloom.runtime.files import SharedPath
 from starloom.runtime.scratch import materialize
+from starloom.runtime.session import estimated_bytes
 from starloom.sources.json_stage import write_stage
 from starloom.warehouse.store import RANGE_ROWS_SETTING
 from starloom.warehouse.tables import open_star
@@ -135,3 +136,12 @@ def test_staged_json_takes_much_less_room_than_with_lz4(spark, tmp_path):
     staged, quick = write_stage(rows, str(tmp_path), "extract"), str(tmp_path / "lz4")
     rows.write.json(quick, compression="lz4")
     assert SharedPath(spark, staged).size() < 0.75 * SharedPath(spark, quick).size()
+
+
+def test_sales_of_popular_products_get_their_cost_without_a_shuffle(spark):
+    costs, sales = costs_and_sales(spark, "if(id % 10 = 0, nullif(id, 0), id % 500)")
+    limit = estimated_bytes(costs.periods) // 3
+    with settings(spark, {BROADCAST_LIMIT: limit}), measuring_stages(spark) as metric:
+        found = rows_of(costs.join_to(sales, "sold", skewed_like=sales))
+    assert sum(metric("shuffleWriteRecords")) < 40_000
+    assert found == rows_of(costs.join_to(sales, "sold"))
