@@ -18,7 +18,7 @@ from starloom.operators.compare import union_all
 from starloom.operators.constraints import OVERFLOWS
 from starloom.operators.intervals import Timeline, flatten_versions
 from starloom.operators.lookups import highest_key_lookup, lookup, profiling
-from starloom.operators.skew import hot_keys, split_hot
+from starloom.operators.skew import hot_keys, in_bounded_tasks, split_hot
 from starloom.plans.dimensions import NO_CARD_NAME, channel_key
 from starloom.plans.model import FACT_ONLINE_SALES
 from starloom.runtime.scratch import materialize
@@ -157,7 +157,8 @@ def _join_orders(details: DataFrame, orders: DataFrame, wanted: set[str], huge:
     """Lines with their order and prices and, if wanted, with their number and their share of the freight."""
     if wanted & _PER_ORDER_COLUMNS and not huge:
         # No order here is hot. The window needs the lines shuffled by order anyway, so the join shares that shuffle.
-        lines = details.join(orders.hint("merge"), "sales_order_id")
+        lines = in_bounded_tasks(details, details.count(), "sales_order_id")
+        lines = lines.join(orders.hint("merge"), "sales_order_id")
     else:
         lines = lookup(details, orders, "sales_order_id", "inner", skewed_like=details, salt_by=_LINE_ID)
     # Prices come before the window and costs after it. In one stage their generated code would outgrow the

@@ -11,7 +11,7 @@ from starloom.operators.intervals import flatten_versions
 from starloom.operators.lookups import lookup, rows_among
 from starloom.operators.skew import MAX_GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from starloom.plans.star import fact_with
-from starloom.reports.sales import sales_star
+from starloom.reports.sales import sales_star, sales_summary
 from starloom.runtime.files import SharedPath
 from starloom.runtime.scratch import materialize
 from starloom.runtime.session import estimated_bytes
@@ -145,3 +145,7 @@ def test_sales_of_popular_products_get_their_cost_without_a_shuffle(spark):
         found = rows_of(costs.join_to(sales, "sold", skewed_like=sales))
     assert sum(metric("shuffleWriteRecords")) < 40_000
     assert found == rows_of(costs.join_to(sales, "sold"))
+
+
+def test_orders_are_numbered_and_summed_in_tasks_of_a_bounded_size(spark, make_sources):
+    assert_tasks_follow_the_rows(spark, make_sources, sales_summary)
