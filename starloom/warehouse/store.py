@@ -25,7 +25,7 @@ from starloom.operators.ranges import even_cuts, range_number
 from starloom.runtime.files import OwnFolder, SharedPath
 from starloom.runtime.manifest import Manifest
 from starloom.runtime.scratch import scratch_folder
-from starloom.runtime.session import estimated_bytes
+from starloom.runtime.session import estimated_bytes, fits_broadcast
 
 RANGE_ROWS_SETTING = "spark.starloom.rangeRows"
 DEFAULT_RANGE_ROWS = 4_000_000
@@ -38,6 +38,10 @@ _FILE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
 # A merge reads its ranges with up to this many separate scans.
 _MOST_SCANS = 64
 
+# A task writes a file into each range that it has rows of. With more ranges than this, or with very few rows, those
+# files would be tiny, so the rows are first shuffled by range.
+_MOST_FILES_PER_TASK = 64
+
 # Inspects staged rows, and returns their number or raises.
 Check = Callable[[DataFrame], int]
 
@@ -229,7 +233,9 @@ class TableStore:
         """
         if not cuts:
             return replace(self.stage(name, rows if staying is None else staying.unionByName(rows)), ranged_by=column)
-        placed = rows.withColumn(_RANGE, range_number(column, cuts)).hint("rebalance", F.col(_RANGE))
+        placed = rows.withColumn(_RANGE, range_number(column, cuts))
+        if len(cuts) - len(kept or {}) >= _MOST_FILES_PER_TASK or fits_broadcast(rows):
+            placed = placed.hint("rebalance", F.col(_RANGE))
         if staying is not None:
             placed = staying.withColumn(_RANGE, range_number(column, cuts)).unionByName(placed)
         writer = placed.sortWithinPartitions(_RANGE, *self.file_order(name)).write.partitionBy(_RANGE)

@@ -149,3 +149,12 @@ def test_sales_of_popular_products_get_their_cost_without_a_shuffle(spark):
 
 def test_orders_are_numbered_and_summed_in_tasks_of_a_bounded_size(spark, make_sources):
     assert_tasks_follow_the_rows(spark, make_sources, sales_summary)
+
+
+@pytest.mark.parametrize(("range_rows", "shuffled"), [(5000, False), (250, True)])
+def test_a_first_load_is_shuffled_only_for_very_many_ranges(spark, warehouse, range_rows, shuffled):
+    rows = spark.range(20_000).selectExpr("id * 7919 % 20000 as id")
+    with settings(spark, {RANGE_ROWS_SETTING: range_rows, BROADCAST_LIMIT: "10k"}), measuring_stages(spark) as metric:
+        staged = warehouse.stage_ranged("t", rows, "id")
+    assert (sum(metric("shuffleWriteRecords")) >= 20_000) == shuffled
+    assert rows_of(warehouse.scan_between(staged, 4000, 6000)) == [(key,) for key in range(4000, 6001)]
