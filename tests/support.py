@@ -101,11 +101,12 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def run_together(request: pytest.FixtureRequest, job: Callable[..., DataFrame]) -> dict[str, Future]:
-    """For a fixture: the result of `job` on the parameters of every selected test that uses it, by test name.
+    """For a fixture: the result of `job` on the parameters of its module's selected tests that use it, by name.
 
     A job on small tables keeps about one core busy, so running a few at once saves minutes.
     """
-    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    own = [test for test in request.session.items if test.module is request.module]
+    tests = [test for test in own if request.fixturename in test.fixturenames]
     with ThreadPoolExecutor(4) as pool:
         return {test.name: pool.submit(lambda case: job(**case).toArrow(), test.callspec.params) for test in tests}
 
