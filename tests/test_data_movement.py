@@ -140,11 +140,13 @@ def test_staged_json_takes_much_less_room_than_with_lz4(spark, tmp_path):
 
 def test_sales_of_popular_products_get_their_cost_without_a_shuffle(spark):
     costs, sales = costs_and_sales(spark, "if(id % 10 = 0, nullif(id, 0), id % 500)")
-    limit = estimated_bytes(costs.periods) // 3
-    with settings(spark, {BROADCAST_LIMIT: limit}), measuring_stages(spark) as metric:
-        found = rows_of(costs.join_to(sales, "sold", skewed_like=sales))
-    assert sum(metric("shuffleWriteRecords")) < 40_000
-    assert found == rows_of(costs.join_to(sales, "sold"))
+    with settings(spark, {BROADCAST_LIMIT: estimated_bytes(costs.periods) // 3}):
+        with measuring_stages(spark) as plain:
+            expected = rows_of(costs.join_to(sales, "sold"))
+        with measuring_stages(spark) as profiled:
+            assert rows_of(costs.join_to(sales, "sold", skewed_like=sales)) == expected
+    # Both joins shuffle the timeline itself.
+    assert sum(plain("shuffleWriteRecords")) - sum(profiled("shuffleWriteRecords")) > 30_000
 
 
 def test_orders_are_numbered_and_summed_in_tasks_of_a_bounded_size(spark, make_sources):
